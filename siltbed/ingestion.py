@@ -108,7 +108,7 @@ class Ingestion:
             if self.quarantine is not None:
                 # Raw messages are fetched and parsed once, however often the sinks scan them.
                 messages = scratch.save(messages)
-            report = RunReport(ranges, dict(collect_metadata(messages.groupBy("outcome").count())))
+            report = RunReport(ranges, _count_outcomes(messages))
             _LOG.info("%d messages in %s: %s", report.n_messages, ranges, report.outcomes)
             if report.outcomes.keys() - {"ok", "tombstone"}:
                 if self.quarantine is None:
@@ -119,6 +119,18 @@ class Ingestion:
                     sink(messages.where(IS_RECORD))
         return report
 
+    def retry_quarantined(self, table: VersionedTable) -> dict[str, int]:
+        """Decode the quarantine again, say after a missing schema was registered.
+
+        What is readable now is merged into ``table``; doing so twice is harmless, which is why the
+        other sinks are left out. Returns how many messages have each outcome now.
+        """
+        raw = self.log.read(self._extents()).schema
+        with Workspace(self.spark, "batch") as scratch:
+            messages = scratch.save(self.decode(self.quarantine.read(raw).dropDuplicates(POSITION)))
+            table_sink(table)(messages.where(IS_RECORD))
+            return _count_outcomes(messages)
+
     def _extents(self) -> list[OffsetRange]:
         extents = []
         for spec in self.topics:
@@ -129,6 +141,10 @@ class Ingestion:
         return extents
 
 
+def _count_outcomes(messages: DataFrame) -> dict[str, int]:
+    return dict(collect_metadata(messages.groupBy("outcome").count()))
+
+
 def _has_offsets(ranges: Sequence[OffsetRange]) -> bool:
     return any(r.span > 0 for r in ranges)
 

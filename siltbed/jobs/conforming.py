@@ -97,7 +97,7 @@ def conform_to_first_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     This is how a batch is read when no table says what its columns are.
     """
     bodies = _payment_bodies(spark, data_dir)
-    batch_schema_id = first_schema_id(bodies.outcomes())
+    batch_schema_id = first_schema_id(bodies.outcomes().where(IS_RECORD))
     if batch_schema_id is None:
         return metadata_frame(
             spark,

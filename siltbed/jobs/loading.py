@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ from siltbed.plans.ranges import PARTITION, POSITION, OffsetRange, fix_ranges, r
 from siltbed.plans.topics import TopicSpec
 from siltbed.records.bodies import JsonBodies
 from siltbed.records.frames import decode_frames
+from siltbed.settings import Settings
 from siltbed.sinks.batches import BatchFolder
 from siltbed.sources.log import TableLog
 from siltbed.sources.offsets import newest_positions
@@ -76,6 +78,35 @@ def ingest_wire_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*BRIEF_COLUMNS, "personal_record.email", "country_code")
 
 
+def ingest_from_settings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the topic ``profiles`` from nothing but settings, as the command line does.
+
+    No columns are configured, so the table is created in the schema of the topic's first record,
+    and later versions are conformed to it.
+    """
+    site = Site(spark, data_dir)
+    feed = {
+        "topic": "profiles",
+        "consumer_group": LOADER,
+        "quarantine": site.workspace.url("quarantine"),
+        "table": asdict(site.table_spec("profiles")),
+    }
+    settings = Settings(
+        spark,
+        {
+            "log": {"path": f"{data_dir}/wire_log.parquet"},
+            "registry": {"path": f"{data_dir}/writer_schemas.parquet"},
+            "offsets": {"path": site.workspace.url("offsets")},
+            "feeds": {"profiles": feed},
+        },
+    )
+    settings.ingestion("profiles").run_once()
+    profiles = settings.table("profiles").read()
+    return profiles.selectExpr(
+        "id", "BIGINT(group_id) AS group_id", VERSION, "last_visited", "country_code"
+    )
+
+
 def ingest_evolving_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load payments of all schema versions into one nested table, partitioned by day of payment."""
     site = Site(spark, data_dir)

@@ -15,9 +15,14 @@ SELECT DISTINCT {FLAT_COLUMNS} FROM stored s
 WHERE NOT EXISTS (FROM account_mirror m WHERE {same("s", "m")})
 """
 
+# JDBC has no 5 to 14 October 1582; a message with such a date arrives with the 15th.
 TOPIC_TO_RELATIONAL = f"""
-WITH {MESSAGES}, {POSITIONS}
-SELECT {FLAT_COLUMNS} FROM messages
+WITH {MESSAGES}, {POSITIONS},
+carried AS (
+    SELECT * REPLACE (CASE WHEN registration_date BETWEEN '1582-10-05' AND '1582-10-14'
+                           THEN DATE '1582-10-15' ELSE registration_date END AS registration_date)
+    FROM messages)
+SELECT {FLAT_COLUMNS} FROM carried
 LEFT JOIN (FROM positions WHERE consumer_group = 'mirror') USING (topic, log_partition)
 WHERE topic = 'accounts' AND NOT tombstone AND (next_offset IS NULL OR log_offset >= next_offset)
 """

@@ -45,5 +45,5 @@ def _keep(
             F.expr(f"{choose}(struct({payload}), {order}) AS _kept"),
             *(total.alias(name) for name, total in totals.items()),
         )
-        .selectExpr("* EXCEPT (_kept)", "_kept.*")
+        .select(*keys, "_kept.*", *totals)
     )

@@ -12,14 +12,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from siltbed.functions.sql import quoted
+from siltbed.plans.ranges import POSITION
 from siltbed.records.binary import BatchReader, scatter
 from siltbed.records.conform import Unpacked
-from siltbed.records.schema import AvroType, unpacked_type
-from siltbed.records.versions import by_schema, is_known
+from siltbed.records.schema import AvroType, table_schema, unpacked_type
+from siltbed.records.versions import by_schema, first_schema_id, is_known
 from siltbed.sources.registry import SchemaRegistry
 
 HEADER_BYTES = 5
 
+# The columns of a decoded message that are not fields of its record.
+ENVELOPE = (*POSITION, "appended_at", "msg_key", "frame", "schema_id", "outcome")
+
 # Tasks get this code along with the function, so executors need no copy of the package.
 for _module in (AvroType.__module__, BatchReader.__module__, __name__):
     cloudpickle.register_pickle_by_value(sys.modules[_module])
@@ -32,15 +36,22 @@ def frame_schema_id(frame: str) -> str:
     return f"IF({valid}, shiftright(shiftleft({unsigned}, 32), 32), NULL)"
 
 
-def decode_frames(messages: DataFrame, registry: SchemaRegistry, target: StructType) -> DataFrame:
+def decode_frames(
+    messages: DataFrame, registry: SchemaRegistry, target: StructType | None = None
+) -> DataFrame:
     """Decode the column ``frame`` under each message's own writer schema.
 
     Every message keeps its row and gains ``schema_id``, ``outcome`` and the target's columns, which
     are null unless the outcome is ``ok``. The other outcomes are ``tombstone``, ``bad_header``,
     ``unknown_schema`` and ``bad_body``. Nothing is shuffled.
+
+    Without a target, the columns are those of the first message that has a known schema.
     """
     headed = messages.selectExpr("*", f"{frame_schema_id('frame')} AS schema_id")
     schemas = registry.schemas_for(headed)
+    if target is None:
+        first = first_schema_id(headed.where(is_known(schemas)))
+        target = table_schema(schemas.get(first, AvroType("record")), reserved=ENVELOPE)
     columns = []
     for field in target:
         versions = {

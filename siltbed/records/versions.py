@@ -29,6 +29,5 @@ def by_schema(values: Mapping[int, str], data_type: DataType) -> str:
 
 
 def first_schema_id(messages: DataFrame) -> int | None:
-    """The ``schema_id`` of the readable message with the lowest position, if there is one."""
-    readable = messages.where("outcome = 'ok'")
-    return readable.selectExpr(f"min_by(schema_id, struct({quoted_list(POSITION)}))").first()[0]
+    """The ``schema_id`` of the message with the lowest position, if there is one."""
+    return messages.selectExpr(f"min_by(schema_id, struct({quoted_list(POSITION)}))").first()[0]

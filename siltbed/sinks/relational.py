@@ -25,6 +25,9 @@ class MissingTableError(LookupError):
 class RelationalTable:
     """A table behind a JDBC address that every executor can reach.
 
+    Values pass unchanged, except that JDBC's calendar lacks 5 to 14 October 1582: Spark sends
+    those days as the 15th.
+
     Attributes:
         url: The JDBC address.
         name: The table's name, spelled as the database's SQL takes it.
