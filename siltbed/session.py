@@ -1,24 +1,41 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""A Spark session with the settings that the jobs are tuned for, and ways to share it."""
 
-from collections.abc import Mapping
+import sys
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_PROVIDERS = "org.apache.spark.sql.execution.streaming.state"
+_JAVA_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m"
+if sys.platform == "linux":
+    _JAVA_OPTIONS += " -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=VFORK"
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streaming state has a row per id, which outgrows the heap.
+    f"{_STATE_STORE}.providerClass": f"{_PROVIDERS}.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    # Every run and streaming batch repeats the same plans; these let it reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# On one machine, listing folders directly is faster than starting a listing job, and recording
-# the Python call site of every column operation takes longer than many jobs do.
+# On one machine the data is small, so fixed costs count: listing jobs, opening RocksDB, and the
+# child process that Hadoop starts to set the permissions of each local file.
 SINGLE_MACHINE = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    f"{_STATE_STORE}.providerClass": f"{_PROVIDERS}.HDFSBackedStateStoreProvider",
+    "spark.driver.defaultJavaOptions": _JAVA_OPTIONS,
 }
 
 
@@ -40,3 +57,16 @@ def build_session(
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks of the session run on the machine that started it."""
     return spark.sparkContext.master.startswith("local")
+
+
+def side_by_side[T](
+    spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int = 8
+) -> list[T]:
+    """Run independent steps so that their jobs share the cluster; returns the results in order.
+
+    The jobs keep the caller's job group and scheduler pool. A failure is raised once all steps
+    have ended.
+    """
+    with ThreadPoolExecutor(at_once) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [step.result() for step in running]
