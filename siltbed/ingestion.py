@@ -7,16 +7,17 @@ and the insert-only merge makes the replayed messages harmless.
 import hashlib
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from siltbed.metadata import collect_metadata
-from siltbed.plans.ranges import POSITION, OffsetRange, fix_ranges, plan_ranges, range_frame
-from siltbed.plans.topics import TopicSpec, spec_frame
+from siltbed.plans.ranges import POSITION, OffsetRange
+from siltbed.plans.topics import TopicSpec, plan_topics
 from siltbed.sinks.batches import BatchFolder
 from siltbed.sources.log import MessageLog, UnknownTopicError
-from siltbed.sources.offsets import OffsetStore, commit_ranges, position_frame
+from siltbed.sources.offsets import OffsetStore, commit_ranges
 from siltbed.storage import Workspace
 from siltbed.table.merge import insert_new
 from siltbed.table.versioned import VersionedTable
@@ -56,6 +57,9 @@ class Ingestion:
             ``ok`` and ``tombstone`` mean that the message is unreadable.
         sinks: Each gets the batch's records, in this order.
         quarantine: Gets the unreadable messages. Without one, they fail the run.
+        store_batch: Whether the decoded batch is written to shared storage, so that messages are
+            fetched and parsed once however often the sinks scan them. A columnar log whose
+            decoding is a plain projection is faster without.
     """
 
     spark: SparkSession
@@ -65,6 +69,7 @@ class Ingestion:
     decode: Callable[[DataFrame], DataFrame]
     sinks: Sequence[Sink]
     quarantine: BatchFolder | None = None
+    store_batch: bool = True
 
     def run_once(self) -> RunReport:
         """Ingest the next batch."""
@@ -87,13 +92,8 @@ class Ingestion:
 
     def plan(self, extents: Sequence[OffsetRange] | None = None) -> list[OffsetRange]:
         """Fix the next range of every partition, within the log's extents or the given ones."""
-        return fix_ranges(
-            plan_ranges(
-                spec_frame(self.spark, self.topics),
-                range_frame(self.spark, self._extents() if extents is None else extents),
-                position_frame(self.spark, self.offsets, self.topics),
-            )
-        )
+        extents = self._extents() if extents is None else extents
+        return plan_topics(self.spark, self.topics, extents, self.offsets.positions)
 
     def records(self, ranges: Sequence[OffsetRange]) -> DataFrame:
         """The readable records in the ranges."""
@@ -103,11 +103,10 @@ class Ingestion:
         """Hand the ranges' messages to the quarantine and the sinks, committing nothing."""
         if not _has_offsets(ranges):
             return RunReport(ranges, {})
-        with Workspace(self.spark, "batch") as scratch:
+        with ExitStack() as cleanup:
             messages = self.decode(self.log.read(ranges))
-            if self.quarantine is not None:
-                # Raw messages are fetched and parsed once, however often the sinks scan them.
-                messages = scratch.save(messages)
+            if self.store_batch:
+                messages = cleanup.enter_context(Workspace(self.spark, "batch")).save(messages)
             report = RunReport(ranges, _count_outcomes(messages))
             _LOG.info("%d messages in %s: %s", report.n_messages, ranges, report.outcomes)
             if report.outcomes.keys() - {"ok", "tombstone"}:

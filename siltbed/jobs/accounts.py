@@ -1,26 +1,20 @@
-"""The account topic, the versioned table that it feeds, and the run between them."""
+"""The account records: their schema, their topic, and the versioned table that it feeds."""
 
-from dataclasses import replace
-from functools import cached_property
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siltbed.functions.compare import sorted_entries
 from siltbed.functions.sql import literal
-from siltbed.ingestion import Ingestion, table_sink
 from siltbed.jobs.tables import ACCOUNT_COLUMNS, read_table
+from siltbed.metadata import collect_metadata
 from siltbed.operators.joins import join_null_safe
-from siltbed.plans.ranges import PARTITION
-from siltbed.plans.topics import TopicSpec
+from siltbed.plans.ranges import HIGHEST_OFFSET, LOWEST_OFFSET, OffsetRange, select_ranges
 from siltbed.records.conform import Unpacked
 from siltbed.records.schema import parse_schema
 from siltbed.sources.log import TableLog
-from siltbed.sources.offsets import FileOffsetStore, newest_positions
-from siltbed.storage import Workspace, unique_name
-from siltbed.table.spec import VERSION, TableSpec
-from siltbed.table.transfer import restore_table
+from siltbed.sources.offsets import newest_positions
+from siltbed.table.spec import VERSION
 from siltbed.table.versioned import VersionedTable
 
 TOPIC = "accounts"
@@ -98,21 +92,33 @@ def account_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "account_log").where("NOT tombstone")
 
 
+def brokered_log(spark: SparkSession, data_dir: str) -> TableLog:
+    """The account log as the broker lists it; a topic that the broker lacks is refused."""
+    messages = read_table(spark, data_dir, "account_log")
+    return TableLog(messages, read_table(spark, data_dir, "broker_partitions"))
+
+
 def commits_of(spark: SparkSession, data_dir: str, consumer_group: str = LOADER) -> DataFrame:
     commits = read_table(spark, data_dir, "offset_commits")
     return commits.where(f"consumer_group = {literal(consumer_group)}")
 
 
-def loader_messages(spark: SparkSession, data_dir: str, pending: bool) -> DataFrame:
-    """The topic's raw messages that the loader has yet to read, or else those it has read."""
-    positions = newest_positions(commits_of(spark, data_dir)).drop("consumer_group")
-    return (
-        read_table(spark, data_dir, "account_log")
-        .where(f"topic = '{TOPIC}'")
-        .join(positions, PARTITION, "left")
-        .where(f"coalesce(log_offset >= next_offset, true) = {pending}")
-        .drop("next_offset")
-    )
+def pending_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's raw messages that the loader has yet to read. The scan skips the others."""
+    ranges = [OffsetRange(TOPIC, n, at, HIGHEST_OFFSET) for n, at in _positions(spark, data_dir)]
+    messages = read_table(spark, data_dir, "account_log").where(f"topic = '{TOPIC}'")
+    return select_ranges(messages, ranges, keep_unranged=True) if ranges else messages
+
+
+def consumed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The topic's raw messages that the loader has committed."""
+    ranges = [OffsetRange(TOPIC, n, LOWEST_OFFSET, at) for n, at in _positions(spark, data_dir)]
+    return select_ranges(read_table(spark, data_dir, "account_log"), ranges)
+
+
+def _positions(spark: SparkSession, data_dir: str) -> list[Row]:
+    positions = newest_positions(commits_of(spark, data_dir).where(f"topic = '{TOPIC}'"))
+    return collect_metadata(positions.select("log_partition", "next_offset"))
 
 
 def current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,63 +145,3 @@ def group_totals(table: VersionedTable, **aggregates: str) -> DataFrame:
     return join_null_safe(table.folder_frame(folders), totals, ["group_id"], "left").selectExpr(
         "group_id", VERSION, "coalesce(n_rows, 0) AS n_rows", *aggregates
     )
-
-
-class Site:
-    """A job's private installation: tables and consumer positions in a workspace of its own."""
-
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
-        self.spark = spark
-        self.data_dir = data_dir
-        self.workspace = Workspace(spark, "site")
-
-    def source(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name)
-
-    def table_spec(self, label: str, **settings) -> TableSpec:
-        """Settings for a new table of the site; by default those of an account table."""
-        name = unique_name(label)
-        database = self.spark.catalog.currentDatabase()
-        spec = TableSpec(f"{database}.{name}", self.workspace.url(name), ["id"], ["group_id"])
-        return replace(spec, **settings)
-
-    def create_table(self, label: str, columns: StructType, **settings) -> VersionedTable:
-        return VersionedTable.create(self.spark, self.table_spec(label, **settings), columns)
-
-    def restore_accounts(self) -> VersionedTable:
-        """The account table as the dump has it, with its superseded and stray folders."""
-        files = self.source("account_files").drop("file_name")
-        return restore_table(self.table_spec("accounts"), files, self.source("account_catalog"))
-
-    def offsets(self) -> FileOffsetStore:
-        """A fresh handle on the site's stored positions, of which there are none at first."""
-        return FileOffsetStore(self.spark, self.workspace.url("offsets"))
-
-    def restore_offsets(self) -> FileOffsetStore:
-        """Put all consumers where the commit history leaves them."""
-        store = self.offsets()
-        store.adopt(self.source("offset_commits"))
-        return store
-
-    @cached_property
-    def account_log(self) -> TableLog:
-        return TableLog(self.source("account_log"), self.source("broker_partitions"))
-
-    def loader(self, table: VersionedTable, **topic_settings) -> Ingestion:
-        """The loader's run into ``table``, knowing nothing but what is stored."""
-        reopened = VersionedTable.open(self.spark, table.spec.name, table.spec.identity)
-        return Ingestion(
-            self.spark,
-            topics=[TopicSpec(TOPIC, LOADER, **topic_settings)],
-            log=self.account_log,
-            offsets=self.offsets(),
-            decode=decode_accounts,
-            sinks=[table_sink(reopened)],
-        )
-
-
-def restored_site(spark: SparkSession, data_dir: str) -> tuple[Site, VersionedTable]:
-    """A site with the account table and the consumers' positions restored."""
-    site = Site(spark, data_dir)
-    site.restore_offsets()
-    return site, site.restore_accounts()

@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from siltbed.jobs.accounts import commits_of
 from siltbed.jobs.tables import read_table
 from siltbed.operators.joins import join_ranges
-from siltbed.plans.ranges import PARTITION, POSITION
+from siltbed.plans.ranges import HIGHEST_OFFSET, LOWEST_OFFSET, PARTITION, POSITION
 from siltbed.sources.offsets import newest_positions
 from siltbed.storage import Workspace
 
 CONSUMER_PARTITION = ["consumer_group", *PARTITION]
-LOWEST_OFFSET, HIGHEST_OFFSET = -(2**63), 2**63 - 1
 
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltbed.functions.times import HOUR_MICROS, time_slot, utc_day
-from siltbed.jobs.accounts import RECORD_KEY, account_records, current_rows, loader_messages, typed
+from siltbed.jobs.accounts import RECORD_KEY, account_records, current_rows, pending_messages, typed
 from siltbed.jobs.tables import read_table
 from siltbed.operators.bloom import BloomTable
 from siltbed.operators.forecast import forecast_hours
@@ -29,7 +29,7 @@ def approx_stored_id_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     location = Workspace(spark, "stored_ids").root
     summary = BloomTable.build(current_rows(spark, data_dir), RECORD_KEY, location)
     incoming = (
-        loader_messages(spark, data_dir, pending=True)
+        pending_messages(spark, data_dir)
         .where("NOT tombstone")
         .groupBy("group_id", "id")
         .agg(F.count("*").alias("n_messages"))

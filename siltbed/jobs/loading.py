@@ -1,8 +1,8 @@
 """Ingestion runs: from a log into a versioned table."""
 
 from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict
+from dataclasses import asdict, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -17,25 +17,26 @@ from siltbed.jobs.accounts import (
     LOADER,
     RECORD_KEY,
     TOPIC,
-    Site,
     account_records,
     account_schema,
+    brokered_log,
     commits_of,
     decode_accounts,
     group_totals,
-    restored_site,
     typed,
     with_preference_entries,
 )
 from siltbed.jobs.payments import HEAD_FIELDS, payment_schema
 from siltbed.jobs.planning import configured_plan, judged_specs
-from siltbed.metadata import collect_metadata, metadata_frame
+from siltbed.jobs.site import Site, restored_site
+from siltbed.metadata import collect_metadata, metadata_frame, pinned
 from siltbed.operators.dedup import keep_first
 from siltbed.operators.joins import absent_from, join_null_safe
 from siltbed.plans.ranges import PARTITION, POSITION, OffsetRange, fix_ranges, range_frame
 from siltbed.plans.topics import TopicSpec
 from siltbed.records.bodies import JsonBodies
 from siltbed.records.frames import decode_frames
+from siltbed.session import side_by_side
 from siltbed.settings import Settings
 from siltbed.sinks.batches import BatchFolder
 from siltbed.sources.log import TableLog
@@ -45,13 +46,17 @@ from siltbed.table.merge import insert_new
 from siltbed.table.spec import VERSION
 from siltbed.table.versioned import VersionedTable
 
-CONCURRENT_RUNS = 8
 RUNS_PER_BACKLOG = 4
 
 
-def ingest_topic_once(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the account topic's new messages into the table, commit, and return the table."""
-    site, table = restored_site(spark, data_dir)
+def ingest_topic_once(
+    spark: SparkSession, data_dir: str, max_files: int | None = None
+) -> DataFrame:
+    """Merge the account topic's new messages into the table, commit, and return the table.
+
+    A folder gets as many files as its size calls for, and never more than ``max_files``.
+    """
+    site, table = restored_site(spark, data_dir, brokered_log(spark, data_dir), max_files=max_files)
     site.loader(table).run_once()
     return with_preference_entries(table.read())
 
@@ -60,7 +65,8 @@ def ingest_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the account table and fill it from the start of all topics, as a new consumer does."""
     site = Site(spark, data_dir)
     table = site.create_table("accounts", account_schema())
-    _load_whole_log(site, "account_log", decode_accounts, table)
+    topics = [TopicSpec(topic, LOADER) for topic in site.account_log.topics()]
+    site.account_run(topics, table_sink(table)).run_once()
     return table.read().select(*FLAT_COLUMNS, VERSION)
 
 
@@ -73,8 +79,7 @@ def ingest_wire_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     def decode(messages: DataFrame) -> DataFrame:
         return decode_frames(messages, registry, table.schema())
 
-    quarantine = BatchFolder(spark, site.workspace.url("quarantine"))
-    _load_whole_log(site, "wire_log", decode, table, quarantine)
+    _load_raw_log(site, "wire_log", decode, table)
     return table.read().select(*BRIEF_COLUMNS, "personal_record.email", "country_code")
 
 
@@ -123,8 +128,7 @@ def ingest_evolving_payments(spark: SparkSession, data_dir: str) -> DataFrame:
         payments = JsonBodies(messages, registry).conform(payment_schema(*fields))
         return payments.withColumn("paid_day", F.expr(utc_day("paid_at")))
 
-    quarantine = BatchFolder(spark, site.workspace.url("quarantine"))
-    _load_whole_log(site, "payment_log", decode, table, quarantine)
+    _load_raw_log(site, "payment_log", decode, table)
     return table.read().selectExpr(
         "payment_id",
         "stage",
@@ -140,13 +144,11 @@ def ingest_evolving_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _load_whole_log(
-    site: Site,
-    log_name: str,
-    decode: Callable[[DataFrame], DataFrame],
-    table: VersionedTable,
-    quarantine: BatchFolder | None = None,
+def _load_raw_log(
+    site: Site, log_name: str, decode: Callable[[DataFrame], DataFrame], table: VersionedTable
 ) -> None:
+    """A new consumer's first run over all topics of a log whose messages may be unreadable."""
+    quarantine = BatchFolder(site.spark, site.workspace.url("quarantine"))
     log = TableLog(site.source(log_name))
     topics = [TopicSpec(topic, LOADER) for topic in log.topics()]
     sinks = [table_sink(table)]
@@ -159,13 +161,12 @@ def ingest_configured_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     All topics are validated and planned together; the runs then share the cluster. A refused topic
     has only its verdict and does not hold up the others.
     """
-    site = Site(spark, data_dir)
+    site = Site(spark, data_dir, brokered_log(spark, data_dir))
     site.restore_offsets()
-    specs = judged_specs(spark, data_dir)
+    specs = pinned(judged_specs(spark, data_dir))
     accepted = collect_metadata(specs.where("verdict = 'ok'"))
     ranges = fix_ranges(configured_plan(spark, data_dir, site.account_log))
-    with ThreadPoolExecutor(CONCURRENT_RUNS) as pool:
-        runs = list(pool.map(lambda spec: _run_configured(site, spec, ranges), accepted))
+    runs = side_by_side(spark, [partial(_run_configured, site, spec, ranges) for spec in accepted])
     left = (
         site.source("account_log")
         .join(range_frame(spark, ranges), PARTITION)
@@ -187,10 +188,8 @@ def _run_configured(site: Site, spec: Row, ranges: list[OffsetRange]) -> tuple[s
     stored = dict.fromkeys([*ACCOUNT_FIELDS, *identity])
     columns = decode(site.account_log.messages).select(*stored).schema
     table = site.create_table("topic", columns, identity=list(identity))
-    topics = [TopicSpec(spec.topic, spec.consumer_group)]
-    sinks = [table_sink(table)]
-    ingestion = Ingestion(site.spark, topics, site.account_log, site.offsets(), decode, sinks)
-    report = ingestion.run([r for r in ranges if r.topic == spec.topic])
+    run = site.account_run([TopicSpec(spec.topic, spec.consumer_group)], table_sink(table))
+    report = replace(run, decode=decode).run([r for r in ranges if r.topic == spec.topic])
     sizes = table.count_by_key(table.read())
     return spec.topic, report.n_messages, sum(sizes.values()), len(sizes)
 
@@ -198,7 +197,7 @@ def _run_configured(site: Site, spec: Row, ranges: list[OffsetRange]) -> tuple[s
 def ingest_drain_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off the loader's backlog in four capped runs, each merging and committing."""
     site, table = restored_site(spark, data_dir)
-    longest = max(r.span for r in site.loader(table).plan())
+    longest = max((r.span for r in site.loader(table).plan()), default=0)
     site.loader(table, max_messages=max(1, -(-longest // RUNS_PER_BACKLOG))).drain()
     return table.read().select(*BRIEF_COLUMNS)
 
@@ -232,7 +231,7 @@ def ingest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_scheduled_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load a table partitioned by day of visit in weekly runs; late records rewrite only their day."""
+    """Load a table partitioned by day of visit in weekly runs; a late record rewrites its day."""
     table = Site(spark, data_dir).create_table(
         "visits", account_schema().add("visit_day", DateType()), partition_by=["visit_day"]
     )
@@ -257,12 +256,9 @@ def ingest_topics_concurrently(spark: SparkSession, data_dir: str) -> DataFrame:
     so each builds on the versions that the others registered.
     """
     site, table = restored_site(spark, data_dir)
-    log = TableLog(site.source("account_log"))
-
-    def run(topic: str) -> None:
-        topics, sinks = [TopicSpec(topic, LOADER)], [table_sink(table)]
-        Ingestion(spark, topics, log, site.offsets(), decode_accounts, sinks).run_once()
-
-    with ThreadPoolExecutor(CONCURRENT_RUNS) as pool:
-        list(pool.map(run, log.topics()))
+    runs = [
+        site.account_run([TopicSpec(topic, LOADER)], table_sink(table))
+        for topic in site.account_log.topics()
+    ]
+    side_by_side(spark, [run.run_once for run in runs])
     return table.read().select("id", "group_id", VERSION, "amount_payed")

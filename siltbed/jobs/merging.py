@@ -13,16 +13,16 @@ from siltbed.jobs.accounts import (
     BRIEF_COLUMNS,
     RECORD_KEY,
     TOPIC,
-    Site,
     account_schema,
     current_rows,
     current_versions,
-    loader_messages,
-    restored_site,
+    pending_messages,
     typed,
 )
+from siltbed.jobs.site import Site, restored_site
 from siltbed.operators.dedup import keep_first, keep_last
 from siltbed.operators.joins import absent_from, join_null_safe, present_in
+from siltbed.plans.inserts import plan_inserts
 from siltbed.table.merge import delete_matching, insert_new, upsert
 from siltbed.table.spec import VERSION
 
@@ -31,18 +31,16 @@ IN_TOPIC = ["log_partition", "log_offset"]
 
 def merge_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the next run would do to each group: create, rewrite or skip it, and at what cost."""
-    batch = _next_batch(spark, data_dir).selectExpr(*RECORD_KEY, "0 AS stored", "1 AS sent")
+    batch = _next_batch(pending_messages(spark, data_dir))
     per_group = (
-        batch.union(current_rows(spark, data_dir).selectExpr(*RECORD_KEY, "1", "0"))
-        .groupBy(*RECORD_KEY)
-        .agg(F.expr("sum(stored) AS stored"), F.expr("sum(sent) AS sent"))
+        plan_inserts(batch, current_rows(spark, data_dir), ["id"], ["group_id"])
         .unionByName(current_versions(spark, data_dir), allowMissingColumns=True)
         .groupBy("group_id")
         .agg(
             F.expr(f"max({VERSION}) AS old_version"),
-            F.expr("coalesce(sum(stored), 0) AS n_current"),
-            F.expr("count_if(sent > 0) AS n_batch"),
-            F.expr("count_if(stored = 0) AS n_fresh"),
+            F.expr("coalesce(max(n_stored), 0) AS n_current"),
+            F.expr("coalesce(max(n_batch), 0) AS n_batch"),
+            F.expr("coalesce(max(n_fresh), 0) AS n_fresh"),
         )
     )
     return per_group.selectExpr(
@@ -66,17 +64,12 @@ def merge_message_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     Verdicts are joined back by position, which unlike the id is never shared by many messages.
     """
     held = current_rows(spark, data_dir).selectExpr(*RECORD_KEY, "'stored' AS verdict").distinct()
-    verdicts = join_null_safe(_next_batch(spark, data_dir), held, RECORD_KEY, "left").selectExpr(
+    pending = pending_messages(spark, data_dir)
+    verdicts = join_null_safe(_next_batch(pending), held, RECORD_KEY, "left").selectExpr(
         *IN_TOPIC, "coalesce(verdict, 'inserted') AS verdict"
     )
-    return (
-        loader_messages(spark, data_dir, pending=True)
-        .join(verdicts, ["log_offset", "log_partition"], "left")
-        .selectExpr(
-            *IN_TOPIC,
-            *RECORD_KEY,
-            "IF(tombstone, 'tombstone', coalesce(verdict, 'repeat')) AS outcome",
-        )
+    return pending.join(verdicts, ["log_offset", "log_partition"], "left").selectExpr(
+        *IN_TOPIC, *RECORD_KEY, "IF(tombstone, 'tombstone', coalesce(verdict, 'repeat')) AS outcome"
     )
 
 
@@ -160,10 +153,10 @@ def merge_any_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _pending_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return loader_messages(spark, data_dir, pending=True).where("NOT tombstone")
+    return pending_messages(spark, data_dir).where("NOT tombstone")
 
 
-def _next_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def _next_batch(pending: DataFrame) -> DataFrame:
     """Position and key of the one message per id that the next run would keep."""
-    records = _pending_records(spark, data_dir).select(*IN_TOPIC, *RECORD_KEY)
+    records = pending.where("NOT tombstone").select(*IN_TOPIC, *RECORD_KEY)
     return keep_first(records, ["id"], IN_TOPIC)

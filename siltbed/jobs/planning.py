@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltbed.jobs.accounts import FLAT_COLUMNS, LOADER, Site, commits_of, typed
+from siltbed.jobs.accounts import FLAT_COLUMNS, LOADER, brokered_log, commits_of, typed
+from siltbed.jobs.site import Site
 from siltbed.jobs.tables import read_table
 from siltbed.metadata import metadata_frame, pinned
 from siltbed.plans.ranges import (
@@ -12,13 +13,12 @@ from siltbed.plans.ranges import (
     POSITION,
     RANGE_COLUMNS,
     fix_ranges,
-    plan_ranges,
     range_frame,
     with_message_counts,
 )
-from siltbed.plans.topics import TopicSpec, spec_frame, validate_specs
+from siltbed.plans.topics import TopicSpec, plan_settings_table, plan_topics, validate_specs
 from siltbed.sources.log import TableLog
-from siltbed.sources.offsets import commit_ranges, newest_positions, position_frame
+from siltbed.sources.offsets import commit_ranges, newest_positions
 
 
 def judged_specs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +32,7 @@ def judged_specs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def configured_plan(spark: SparkSession, data_dir: str, log: TableLog) -> DataFrame:
     """The next range of every broker partition whose topic is validly configured."""
-    return plan_ranges(
+    return plan_settings_table(
         judged_specs(spark, data_dir).where("verdict = 'ok'"),
         range_frame(spark, log.all_extents(listed_only=True)),
         newest_positions(read_table(spark, data_dir, "offset_commits")),
@@ -51,14 +51,14 @@ def topic_spec_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offset_range_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The next batch of all topics: each range, where it comes from, and the messages inside."""
-    log = _brokered_log(spark, data_dir)
+    log = brokered_log(spark, data_dir)
     plan = configured_plan(spark, data_dir, log).selectExpr("*", "until_offset - from_offset span")
     return with_message_counts(pinned(plan), log.messages)
 
 
 def read_topic_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed records of the next batch of all topics. Nothing is committed."""
-    log = _brokered_log(spark, data_dir)
+    log = brokered_log(spark, data_dir)
     messages = log.read(fix_ranges(configured_plan(spark, data_dir, log)))
     return typed(messages.where("NOT tombstone").select(*POSITION, *FLAT_COLUMNS))
 
@@ -68,14 +68,15 @@ def capped_run_schedule(spark: SparkSession, data_dir: str, cap: int = 100) -> D
 
     A message's run follows from its offset, so runs that fall into gaps cost nothing.
     """
-    log = TableLog(read_table(spark, data_dir, "account_log"))
-    backlog = plan_ranges(
-        spec_frame(spark, [TopicSpec(topic, LOADER) for topic in log.topics()]),
-        range_frame(spark, log.all_extents()),
-        newest_positions(commits_of(spark, data_dir)),
+    messages = read_table(spark, data_dir, "account_log")
+    backlog = (
+        messages.groupBy(*PARTITION)
+        .agg(F.expr("min(log_offset) AS log_start"), F.expr("max(log_offset) + 1 AS until_offset"))
+        .join(newest_positions(commits_of(spark, data_dir)), PARTITION, "left")
+        .selectExpr(*PARTITION, "greatest(log_start, next_offset) AS from_offset", "until_offset")
     )
     return (
-        log.messages.join(pinned(backlog), PARTITION)
+        messages.join(pinned(backlog), PARTITION)
         .where(IN_RANGE)
         .selectExpr("*", f"(log_offset - from_offset) div {cap} + 1 AS run_no")
         .groupBy(*PARTITION, "run_no", "from_offset", "until_offset")
@@ -117,19 +118,8 @@ def commit_and_replan(
     planned = []
     for number, extents in enumerate([early, full, full], start=1):
         store = site.offsets()
-        plan = plan_ranges(
-            spec_frame(spark, specs),
-            range_frame(spark, extents),
-            position_frame(spark, store, specs),
-            rewind_to_end=False,
-        )
-        ranges = fix_ranges(plan)
+        ranges = plan_topics(spark, specs, extents, store.positions, rewind_to_end=False)
         commit_ranges(store, specs, ranges)
         planned += [(number, *r) for r in ranges]
     plans = metadata_frame(spark, planned, f"round_no INT, {RANGE_COLUMNS}")
     return with_message_counts(plans, messages)
-
-
-def _brokered_log(spark: SparkSession, data_dir: str) -> TableLog:
-    messages = read_table(spark, data_dir, "account_log")
-    return TableLog(messages, read_table(spark, data_dir, "broker_partitions"))

@@ -1,8 +1,8 @@
 """Feeding a relational database from the log and from the versioned table.
 
-The database is named by the session's ``spark.siltbed.jdbc.url``. Further settings with that prefix,
-such as ``user`` and ``password``, become connection options. Without an address, a session that runs
-in one process uses Spark's bundled in-memory Derby, which no other process can see.
+The database is named by the session's ``spark.siltbed.jdbc.url``. Further settings with that
+prefix, such as ``user`` and ``password``, become connection options. Without an address, a session
+that runs in one process uses Spark's bundled in-memory Derby, which no other process can see.
 """
 
 import logging
@@ -13,17 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siltbed.ingestion import Ingestion
-from siltbed.jobs.accounts import (
-    FLAT_COLUMNS,
-    RECORD_KEY,
-    TOPIC,
-    Site,
-    current_rows,
-    decode_accounts,
-    group_totals,
-    restored_site,
-)
+from siltbed.jobs.accounts import FLAT_COLUMNS, RECORD_KEY, TOPIC, current_rows, group_totals
+from siltbed.jobs.site import Site, restored_site
 from siltbed.jobs.tables import COLUMNS, read_table
 from siltbed.operators.dedup import keep_first
 from siltbed.operators.joins import join_null_safe
@@ -69,16 +60,14 @@ def mirror_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 def topic_to_relational(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the account records that consumer ``mirror`` has not read yet, then commit."""
     site = Site(spark, data_dir)
+    site.restore_offsets()
     target = new_relational_table(spark, "accounts")
     target.create(_flat_schema())
-    Ingestion(
-        spark,
-        topics=[TopicSpec(TOPIC, "mirror")],
-        log=site.account_log,
-        offsets=site.restore_offsets(),
-        decode=decode_accounts,
-        sinks=[lambda records: target.append(records.select(*FLAT_COLUMNS))],
-    ).run_once()
+
+    def append(records: DataFrame) -> None:
+        target.append(records.select(*FLAT_COLUMNS))
+
+    site.account_run([TopicSpec(TOPIC, "mirror")], append).run_once()
     return target.read(split_by="id")
 
 

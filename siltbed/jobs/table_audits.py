@@ -9,9 +9,9 @@ from siltbed.jobs.accounts import (
     ACCOUNT_FIELDS,
     FLAT_COLUMNS,
     RECORD_KEY,
+    consumed_messages,
     current_rows,
     current_versions,
-    loader_messages,
 )
 from siltbed.jobs.tables import read_table
 from siltbed.metadata import pinned
@@ -174,7 +174,7 @@ def reconcile_log_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
     ``finding`` tells whether the id is current in another group, lies in another version, or is lost.
     """
     position = ["log_partition", "log_offset"]
-    records = loader_messages(spark, data_dir, pending=False).where("NOT tombstone")
+    records = consumed_messages(spark, data_dir).where("NOT tombstone")
     consumed = keep_first(
         records.select(*RECORD_KEY, *position), RECORD_KEY, position, n_messages=F.count("*")
     )

@@ -1,7 +1,6 @@
 """Reading and maintaining the stored account table."""
 
-from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,12 +8,13 @@ from pyspark.sql import functions as F
 from siltbed.jobs.accounts import (
     BRIEF_COLUMNS,
     RECORD_KEY,
-    Site,
     current_rows,
     group_totals,
     with_preference_entries,
 )
+from siltbed.jobs.site import Site
 from siltbed.operators.joins import join_null_safe
+from siltbed.session import side_by_side
 from siltbed.table.maintenance import compact, count_files, purge_repeats, roll_back, vacuum
 from siltbed.table.spec import VERSION
 from siltbed.table.transfer import export_table, read_export, restore_table
@@ -127,5 +127,5 @@ def table_format_export(spark: SparkSession, data_dir: str) -> DataFrame:
         table = export_table(site.table_spec(file_format, file_format=file_format), flat)
         return read_export(table, flat.schema).selectExpr(f"'{file_format}' AS file_format", "*")
 
-    with ThreadPoolExecutor(len(FILE_FORMATS)) as pool:
-        return reduce(DataFrame.union, pool.map(export, FILE_FORMATS))
+    copies = side_by_side(spark, [partial(export, file_format) for file_format in FILE_FORMATS])
+    return reduce(DataFrame.union, copies)

@@ -1 +1 @@
-"""Deciding what a run reads: topic settings and offset ranges."""
+"""Deciding what a run reads and writes: topic settings, offset ranges and inserts."""

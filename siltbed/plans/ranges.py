@@ -1,20 +1,24 @@
 """Offset ranges: planning them, and picking out the messages inside."""
 
-from collections.abc import Iterable, Sequence
+import math
+from collections.abc import Collection, Iterable, Sequence
+from itertools import batched
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltbed.functions.sql import literal, literal_list
+from siltbed.functions.sql import literal_list, quoted
 from siltbed.metadata import collect_metadata, metadata_frame
 
 PARTITION = ["topic", "log_partition"]
 POSITION = [*PARTITION, "log_offset"]
 RANGE_COLUMNS = "topic STRING, log_partition INT, from_offset BIGINT, until_offset BIGINT"
 IN_RANGE = "log_offset >= from_offset AND log_offset < until_offset"
+LOWEST_OFFSET, HIGHEST_OFFSET = -(2**63), 2**63 - 1
 
-_MAX_RANGES_IN_PREDICATE = 64
+# More terms would make the scan's generated method too long for the JVM to compile.
+_MAX_PREDICATE_TERMS = 16
 
 
 class OffsetRange(NamedTuple):
@@ -40,68 +44,68 @@ def fix_ranges(plan: DataFrame) -> list[OffsetRange]:
     return sorted(OffsetRange(*row) for row in collect_metadata(plan.select(*OffsetRange._fields)))
 
 
-def plan_ranges(
-    specs: DataFrame, extents: DataFrame, positions: DataFrame, rewind_to_end: bool = True
-) -> DataFrame:
-    """The next range of every partition in ``extents`` whose topic has a spec.
+def plan_ranges(partitions: DataFrame, rewind_to_end: bool = True) -> DataFrame:
+    """The next range of every row of ``partitions``.
 
-    ``extents`` has the range that each partition holds, and ``positions`` the ``next_offset`` of
-    each consumer. A range begins at the spec's initial offset, else at the position, else where
-    the spec's mode says; ``origin`` tells which. It ends with the partition, or earlier if
-    ``capped`` by ``max_messages``.
+    A row has a partition's ``log_start`` and ``log_end``, the consumer's position ``next_offset``,
+    and the settings ``initial_offset``, ``offset_mode`` and ``max_messages``. A range begins at the
+    initial offset, else at the position, else where the mode says; ``origin`` tells which. It ends
+    with the partition, or earlier if ``capped``.
 
     A beginning below the partition's start moves up to it. One past the end moves back, as a
     truncated log needs, unless ``rewind_to_end`` is off, as a copy that lags behind needs.
     """
-    wanted = "coalesce(_initial, next_offset, IF(offset_mode = 'latest', _end, _start))"
+    wanted = "coalesce(initial_offset, next_offset, IF(offset_mode = 'latest', log_end, log_start))"
     if rewind_to_end:
-        wanted = f"least({wanted}, _end)"
-    capped = "coalesce(_end - from_offset > max_messages, false)"
-    return (
-        extents.selectExpr(*PARTITION, "from_offset AS _start", "until_offset AS _end")
-        .join(specs, "topic")
-        .join(positions, ["consumer_group", *PARTITION], "left")
-        .selectExpr(
-            "*",
-            "get(filter(initial_offsets, entry -> entry.log_partition = log_partition), 0)"
-            ".log_offset AS _initial",
-        )
-        .selectExpr("*", f"greatest({wanted}, _start) AS from_offset")
-        .selectExpr(
-            *PARTITION,
-            """CASE WHEN _initial IS NOT NULL THEN 'initial'
-                    WHEN next_offset IS NOT NULL THEN 'commit'
-                    ELSE 'reset' END AS origin""",
-            "from_offset",
-            f"IF({capped}, from_offset + max_messages, greatest(from_offset, _end)) until_offset",
-            f"{capped} AS capped",
-        )
+        wanted = f"least({wanted}, log_end)"
+    capped = "coalesce(log_end - from_offset > max_messages, false)"
+    return partitions.selectExpr("*", f"greatest({wanted}, log_start) AS from_offset").selectExpr(
+        *PARTITION,
+        """CASE WHEN initial_offset IS NOT NULL THEN 'initial'
+                WHEN next_offset IS NOT NULL THEN 'commit'
+                ELSE 'reset' END AS origin""",
+        "from_offset",
+        f"IF({capped}, from_offset + max_messages, greatest(from_offset, log_end)) AS until_offset",
+        f"{capped} AS capped",
     )
 
 
-def select_ranges(messages: DataFrame, ranges: Sequence[OffsetRange]) -> DataFrame:
-    """The messages inside the ranges, which must not overlap.
+def select_ranges(
+    messages: DataFrame, ranges: Sequence[OffsetRange], keep_unranged: bool = False
+) -> DataFrame:
+    """The messages inside the ranges, of which a partition has at most one.
 
-    A few ranges become a predicate, so the scan skips files and row groups by their statistics.
-    Many become a join, behind a coarser predicate.
+    The ranges become a predicate, so the scan skips files and row groups by their statistics. If
+    there are many, those that begin at similar offsets share a term, and a join does the rest.
+    With ``keep_unranged``, the partitions of the ranges' topics that have no range are kept whole.
     """
-    ranges = [r for r in ranges if r.span > 0]
-    if len(ranges) <= _MAX_RANGES_IN_PREDICATE:
-        terms = (
-            f"(log_partition = {r.log_partition} AND topic = {literal(r.topic)} "
-            f"AND log_offset >= {r.from_offset}L AND log_offset < {r.until_offset}L)"
-            for r in ranges
-        )
-        return messages.where(" OR ".join(terms) or "false")
+    filled = sorted((r for r in ranges if r.span > 0), key=lambda r: r.from_offset)
+    per_term = math.ceil(len(filled) / _MAX_PREDICATE_TERMS) or 1
+    terms = [_enclosing(similar) for similar in batched(filled, per_term)]
+    if keep_unranged:
+        for topic in sorted({r.topic for r in ranges}):
+            terms.append(_in_partitions([r for r in ranges if r.topic == topic], "NOT IN"))
+    near = messages.where(" OR ".join(terms) or "false")
+    if per_term == 1:
+        return near
     return (
-        messages.where(f"topic IN ({literal_list({r.topic for r in ranges})})")
-        .where(f"log_offset >= {min(r.from_offset for r in ranges)}L")
-        .join(range_frame(messages.sparkSession, ranges), PARTITION)
-        .where(IN_RANGE)
-        .select(*messages.columns)
+        near.join(range_frame(messages.sparkSession, ranges), PARTITION, "left")
+        .where(f"coalesce({IN_RANGE}, {keep_unranged})")
+        .select(*map(quoted, messages.columns))
     )
 
 
+def _enclosing(ranges: Collection[OffsetRange]) -> str:
+    low, high = min(r.from_offset for r in ranges), max(r.until_offset for r in ranges)
+    return f"{_in_partitions(ranges)} AND log_offset >= {low}L AND log_offset < {high}L"
+
+
+def _in_partitions(ranges: Collection[OffsetRange], test: str = "IN") -> str:
+    numbers = ", ".join(map(str, sorted({r.log_partition for r in ranges})))
+    topics = literal_list(sorted({r.topic for r in ranges}))
+    return f"log_partition {test} ({numbers}) AND topic IN ({topics})"
+
+
 def with_message_counts(ranges: DataFrame, messages: DataFrame) -> DataFrame:
     """Add ``n_messages``, the messages really in each range, for a few ranges per partition."""
     bounds = list(OffsetRange._fields)

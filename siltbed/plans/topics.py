@@ -1,6 +1,6 @@
-"""Settings per topic, and their validation against the broker."""
+"""Settings per topic, the ranges that follow from them, and their validation."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql.types import AtomicType, StructType
 
 from siltbed.functions.sql import literal_list
 from siltbed.metadata import metadata_frame
+from siltbed.plans.ranges import PARTITION, OffsetRange, fix_ranges, plan_ranges
 
 OFFSET_MODES = ("earliest", "latest")
 
@@ -38,16 +39,36 @@ class TopicSpec:
             raise ValueError(f"{self.topic}: max_messages must be at least 1")
 
 
-def spec_frame(spark: SparkSession, specs: Iterable[TopicSpec]) -> DataFrame:
-    """Specs in the form in which a settings table holds them."""
-    return metadata_frame(
-        spark,
-        [
-            (s.topic, s.consumer_group, s.offset_mode, s.max_messages, [*s.initial_offsets.items()])
-            for s in specs
-        ],
-        "topic STRING, consumer_group STRING, offset_mode STRING, max_messages BIGINT, "
-        "initial_offsets ARRAY<STRUCT<log_partition: INT, log_offset: BIGINT>>",
+def plan_topics(
+    spark: SparkSession,
+    specs: Iterable[TopicSpec],
+    extents: Sequence[OffsetRange],
+    positions_of: Callable[[str, str], Mapping[int, int]],
+    rewind_to_end: bool = True,
+) -> list[OffsetRange]:
+    """Fix the next range of each partition in ``extents``, which tell what the log holds.
+
+    ``positions_of`` gives the positions of a consumer group in a topic, by partition.
+    """
+    rows = []
+    for spec in specs:
+        positions = positions_of(spec.consumer_group, spec.topic)
+        for extent in (extent for extent in extents if extent.topic == spec.topic):
+            starts = (by.get(extent.log_partition) for by in (positions, spec.initial_offsets))
+            rows.append((*extent, *starts, spec.offset_mode, spec.max_messages))
+    columns = """topic STRING, log_partition INT, log_start BIGINT, log_end BIGINT,
+        next_offset BIGINT, initial_offset BIGINT, offset_mode STRING, max_messages BIGINT"""
+    return fix_ranges(plan_ranges(metadata_frame(spark, rows, columns), rewind_to_end))
+
+
+def plan_settings_table(specs: DataFrame, extents: DataFrame, positions: DataFrame) -> DataFrame:
+    """As :func:`plan_topics`, for all topics of a settings table at once."""
+    own_entry = "filter(initial_offsets, entry -> entry.log_partition = log_partition)"
+    return plan_ranges(
+        extents.selectExpr(*PARTITION, "from_offset AS log_start", "until_offset AS log_end")
+        .join(specs, "topic")
+        .join(positions, ["consumer_group", *PARTITION], "left")
+        .selectExpr("*", f"get({own_entry}, 0).log_offset AS initial_offset")
     )
 
 

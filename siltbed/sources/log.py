@@ -27,16 +27,19 @@ class TableLog:
     """A log kept as a table with ``topic``, ``log_partition`` and ``log_offset``.
 
     ``partitions`` lists what exists on the broker, including empty partitions. Without it, the
-    topics are those with messages. The extents are measured once, in one pass over three columns,
-    so make a new ``TableLog`` to see messages that arrived since.
+    topics are those with messages and those named in ``topics``. The extents are measured once, in
+    one pass over three columns, so make a new ``TableLog`` to see messages that arrived since.
     """
 
-    def __init__(self, messages: DataFrame, partitions: DataFrame | None = None) -> None:
+    def __init__(
+        self, messages: DataFrame, partitions: DataFrame | None = None, topics: Sequence[str] = ()
+    ) -> None:
         self.messages = messages
         self._partitions = partitions
+        self._named_topics = topics
 
     def topics(self) -> list[str]:
-        return sorted({row.topic for row in self._measured if row.listed})
+        return sorted({*self._named_topics, *(row.topic for row in self._measured if row.listed)})
 
     def extents(self, topic: str) -> list[OffsetRange]:
         if topic not in self.topics():

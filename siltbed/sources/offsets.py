@@ -10,13 +10,13 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltbed.metadata import collect_metadata, metadata_frame
+from siltbed.metadata import collect_metadata
 from siltbed.plans.ranges import PARTITION, OffsetRange
 from siltbed.plans.topics import TopicSpec
 from siltbed.storage import Storage
 
-POSITION_COLUMNS = "consumer_group STRING, topic STRING, log_partition INT, next_offset BIGINT"
-COMMIT_COLUMNS = f"commit_id BIGINT, {POSITION_COLUMNS}, committed_at TIMESTAMP"
+COMMIT_COLUMNS = """commit_id BIGINT, consumer_group STRING, topic STRING, log_partition INT,
+    next_offset BIGINT, committed_at TIMESTAMP"""
 
 
 class OffsetStore(Protocol):
@@ -34,18 +34,6 @@ def newest_positions(commits: DataFrame) -> DataFrame:
     )
 
 
-def position_frame(
-    spark: SparkSession, store: OffsetStore, specs: Iterable[TopicSpec]
-) -> DataFrame:
-    """The stored positions of the specs' consumers, in the form of :func:`newest_positions`."""
-    rows = [
-        (spec.consumer_group, spec.topic, *position)
-        for spec in specs
-        for position in store.positions(spec.consumer_group, spec.topic).items()
-    ]
-    return metadata_frame(spark, rows, POSITION_COLUMNS)
-
-
 def commit_ranges(
     store: OffsetStore, specs: Iterable[TopicSpec], ranges: Sequence[OffsetRange]
 ) -> None:

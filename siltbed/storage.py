@@ -6,16 +6,19 @@ PySpark has no file API, so this module reaches Hadoop's through the JVM. Only a
 
 import tempfile
 import uuid
-from collections.abc import Sequence
-from functools import cache
+from collections.abc import Iterable, Sequence
+from functools import cache, partial
+from itertools import batched, chain
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siltbed.session import is_single_machine
+from siltbed.session import is_single_machine, side_by_side
 
 ABANDONED = "_abandoned"
 
+_LOOKUPS_PER_THREAD = 200
+
 
 def unique_name(label: str) -> str:
     """``label`` with a random suffix; usable as a folder or table name."""
@@ -38,6 +41,12 @@ class Storage:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._path(name))
 
+    def existing(self, names: Iterable[str]) -> list[str]:
+        """Those of ``names`` that exist. Many are looked up at once, as object stores are slow."""
+        shares = batched(names, _LOOKUPS_PER_THREAD)
+        lookups = [partial(list, filter(self.exists, share)) for share in shares]
+        return list(chain.from_iterable(side_by_side(self.spark, lookups, at_once=32)))
+
     def make_folder(self, name: str = "") -> None:
         self._fs.mkdirs(self._path(name))
 

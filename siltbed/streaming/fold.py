@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import IntegerType, StructField, StructType
 
 from siltbed.operators.joins import present_in
-from siltbed.sinks.batches import BatchFolder
+from siltbed.streaming.changelog import Changelog
 
 SIGN = "change_sign"
 
@@ -24,9 +24,6 @@ class Fold:
     the stored rows of the same ``keys``. Only the difference is written: rows that appear with the
     sign 1 and rows that go with -1. The stored table is the state, so nothing lives in executor
     memory and both functions may be any DataFrame operation.
-
-    A full copy is kept every ``snapshot_every`` batches, which bounds what a read has to add up.
-    Use a new ``location`` with every new checkpoint location.
     """
 
     def __init__(
@@ -42,39 +39,28 @@ class Fold:
         self._keys = keys
         self._summarise = summarise
         self._combine = combine
-        self._snapshot_every = snapshot_every
-        self._changes = BatchFolder(stream.sparkSession, f"{location}/changes")
-        self._snapshots = BatchFolder(stream.sparkSession, f"{location}/snapshots")
-        self._schema = StructType([*summarise(stream).schema, StructField(SIGN, IntegerType())])
+        schema = StructType([*summarise(stream).schema, StructField(SIGN, IntegerType())])
+        self._log = Changelog(stream.sparkSession, location, schema, _net, snapshot_every)
 
     def writer(self) -> DataStreamWriter:
         return self._stream.writeStream.foreachBatch(self._apply)
 
     def read(self) -> DataFrame:
         """The result after all batches so far."""
-        n_batches = max(map(int, self._changes.names()), default=-1) + 1
-        return _net(self._signed_rows(n_batches)).drop(SIGN)
+        return self._log.read().drop(SIGN)
 
     def changes(self, batch_id: int) -> DataFrame:
         """What one batch added and withdrew, for consumers that follow the result."""
-        return self._changes.read(self._schema, [batch_id])
+        return self._log.changes(batch_id)
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self._summarise(batch)
         if batch_id == 0:
-            self._changes.write(_signed(self._combine(arrived), 1), batch_id)
+            self._log.record(_signed(self._combine(arrived), 1), batch_id)
             return
-        if batch_id % self._snapshot_every == 0:
-            self._snapshots.write(_net(self._signed_rows(batch_id)), batch_id)
-        before = _net(present_in(self._signed_rows(batch_id), arrived, self._keys)).drop(SIGN)
+        before = _net(present_in(self._log.before(batch_id), arrived, self._keys)).drop(SIGN)
         after = self._combine(before.unionByName(arrived))
-        self._changes.write(_net(_signed(before, -1).unionByName(_signed(after, 1))), batch_id)
-
-    def _signed_rows(self, n_batches: int) -> DataFrame:
-        """Rows that add up to the result of the first ``n_batches`` batches."""
-        snapshot = max((n for n in map(int, self._snapshots.names()) if n <= n_batches), default=0)
-        rows = self._changes.read(self._schema, range(snapshot, n_batches))
-        return rows.union(self._snapshots.read(self._schema, [snapshot])) if snapshot else rows
+        self._log.record(_net(_signed(before, -1).unionByName(_signed(after, 1))), batch_id)
 
 
 def _signed(rows: DataFrame, sign: int) -> DataFrame:

@@ -10,24 +10,22 @@ from siltbed.functions.sql import quoted
 from siltbed.functions.times import time_slot
 from siltbed.operators.dedup import keep_last
 from siltbed.operators.sequences import CHUNK_BITS, chunk_of, coalesce_intervals, take_until
+from siltbed.streaming.changelog import KeyedTable
 from siltbed.streaming.fold import Fold
 
 
-def fold_latest(
-    stream: DataFrame, location: str, keys: Sequence[str], order_by: Sequence[str]
-) -> Fold:
-    """Each key's highest row by ``order_by``.
+def latest_rows(
+    stream: DataFrame,
+    location: str,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    deleted: str = "false",
+) -> KeyedTable:
+    """Each key's highest row by ``order_by``, unless that meets the SQL condition ``deleted``.
 
-    Deletion markers stay in the result like any row; that is what stops an older message from
-    reviving a deleted key. Readers filter them out.
+    The state remembers a deletion like any row, so an older row cannot revive its key.
     """
-    return Fold(
-        stream,
-        location,
-        keys,
-        summarise=lambda batch: batch,
-        combine=lambda rows: keep_last(rows, keys, order_by),
-    )
+    return KeyedTable(keep_last(stream, keys, order_by), location, keys, deleted)
 
 
 def fold_bursts(

@@ -2,45 +2,54 @@
 
 from collections.abc import Collection
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
 from siltbed.functions.sql import quoted_list
 from siltbed.operators.dedup import keep_first
 from siltbed.storage import OwnFolder
 from siltbed.table.folders import Folder, Key, newest
 from siltbed.table.lock import WriterLock
 from siltbed.table.versioned import VersionedTable
+from siltbed.table.writer import Rewrite
 
 
 def compact(table: VersionedTable) -> list[Folder]:
-    """Rewrite the partitions that have more files than the table's settings give their size."""
+    """Rewrite the partitions that have more files than allowed, or twice as many as they need."""
+    spec = table.spec
+
+    def is_crowded(n_files: int, n_rows: int) -> bool:
+        return n_files > (spec.max_files or n_files) or n_files >= 2 * spec.files_for(n_rows)
 
     def stage() -> list[Folder]:
-        stored = table.read()
-        n_files = count_files(table)
-        sizes = {
-            folder.key: n_rows
-            for folder, n_rows in table.count_by_folder(stored).items()
-            if n_files[folder] > table.spec.files_for(n_rows)
-        }
-        return table.stage(stored.where(table.in_partitions(sizes)), sizes)
+        rewrite = Rewrite(table)
+        folders = (
+            _with_file_name(rewrite.stored)
+            .groupBy(*spec.partition_by, "_file")
+            .count()
+            .groupBy(*spec.partition_by)
+            .agg(F.expr("count(*) AS n_files"), F.expr("sum(count) AS n_rows"))
+        )
+        found = table.by_key(folders)
+        sizes = {key: f.n_rows for key, f in found.items() if is_crowded(f.n_files, f.n_rows)}
+        return rewrite.replace(rewrite.stored_in(sizes), sizes, full_files=True)
 
     return table.change(stage)
 
 
 def count_files(table: VersionedTable) -> dict[Folder, int]:
     """The number of data files in each current folder that has rows."""
-    located = table.read().selectExpr("*", "input_file_name() AS _file")
-    return table.count_by_folder(located, "count(DISTINCT _file)")
+    return table.count_by_folder(_with_file_name(table.read()), "count(DISTINCT _file)")
 
 
 def purge_repeats(table: VersionedTable) -> list[Folder]:
     """Rewrite the partitions that hold an identity more than once, keeping any one row of it."""
 
     def stage() -> list[Folder]:
-        stored = table.read()
+        rewrite = Rewrite(table)
         n_identities = f"count(DISTINCT struct({quoted_list(table.spec.identity)}))"
-        sizes = table.count_by_key(stored, having=f"count(*) > {n_identities}")
-        repeated = stored.where(table.in_partitions(sizes))
-        return table.stage(keep_first(repeated, table.spec.record_key), sizes)
+        sizes = table.count_by_key(rewrite.stored, having=f"count(*) > {n_identities}")
+        return rewrite.replace(keep_first(rewrite.stored_in(sizes), table.spec.record_key), sizes)
 
     return table.change(stage)
 
@@ -85,6 +94,10 @@ def vacuum(table: VersionedTable, owner: OwnFolder) -> set[Folder]:
     return obsolete
 
 
+def _with_file_name(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "input_file_name() AS _file")
+
+
 def _rollback_targets(table: VersionedTable, stored: Collection[Folder]) -> dict[Key, Folder]:
     current = table.current()
     return newest(f for f in stored if f.key in current and f.version < current[f.key].version)

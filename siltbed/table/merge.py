@@ -2,7 +2,7 @@
 
 Every merge first works out which rows really change something, and rewrites only the partitions
 that hold one. Applying a batch a second time therefore writes nothing, which is what makes it safe
-to replay messages after a crash. All changed partitions are written by one Spark job.
+to replay messages after a crash. A batch is read more than once, and must give the same rows.
 """
 
 from collections.abc import Sequence
@@ -14,44 +14,54 @@ from siltbed.functions.compare import fingerprint
 from siltbed.functions.sql import quoted
 from siltbed.operators.dedup import keep_first, keep_last
 from siltbed.operators.joins import absent_from, join_null_safe
+from siltbed.plans.inserts import plan_inserts
 from siltbed.storage import Workspace
 from siltbed.table.folders import Folder, Key
 from siltbed.table.spec import VERSION
 from siltbed.table.versioned import VersionedTable
+from siltbed.table.writer import Rewrite
 
 
 def insert_new(
     table: VersionedTable,
     batch: DataFrame,
     order_by: Sequence[str] = (),
-    one_per: Sequence[str] = (),
+    per_partition: bool = False,
 ) -> list[Folder]:
     """Add the records whose identity their partition lacks; stored rows always win.
 
-    The batch is first reduced to the lowest row by ``order_by`` of each identity, whatever its
-    partition, or of each value of ``one_per`` if given. Returns the folders written.
+    The batch is first reduced to each identity's lowest row by ``order_by``: one in all, or with
+    ``per_partition`` one in each partition. Returns the folders written.
     """
-    return table.change(lambda: stage_new(table, batch, order_by, one_per))
+    return table.change(lambda: stage_new(table, batch, order_by, per_partition))
 
 
 def stage_new(
     table: VersionedTable,
     batch: DataFrame,
     order_by: Sequence[str] = (),
-    one_per: Sequence[str] = (),
+    per_partition: bool = False,
 ) -> list[Folder]:
-    """The first half of :func:`insert_new`: write the folders, but show them to no reader yet."""
+    """The first half of :func:`insert_new`: write the folders, but show them to no reader yet.
+
+    The merge is planned on the key columns. A replayed batch ends there, and a batch of nothing but
+    new records is written without being joined to the table.
+    """
     spec = table.spec
-    batch = table.align(batch, keep=order_by)
-    reach = _Reach(table, batch)
-    # Ties go to the lowest partition, so a recomputed task sends a record where it went before.
-    records = keep_first(batch, one_per or spec.identity, [*order_by, *spec.partition_by])
-    with Workspace(table.spark, "merge") as scratch:
-        fresh = scratch.save(
-            absent_from(records, reach.stored, spec.record_key).select(*reach.stored.columns)
-        )
-        sizes = reach.sizes_with(fresh)
-        return table.stage(reach.stored_in(sizes).unionByName(fresh), sizes)
+    rows = table.align(batch, keep=order_by)
+    rewrite = Rewrite(table, rows)
+
+    def firsts(frame: DataFrame) -> DataFrame:
+        # Ties go to the lowest partition, so that plan, write and retried tasks all agree.
+        one_per = spec.record_key if per_partition else spec.identity
+        return keep_first(frame, one_per, [*order_by, *spec.partition_by])
+
+    keys = firsts(rows.select(*dict.fromkeys([*spec.record_key, *order_by])))
+    plan = table.by_key(plan_inserts(keys, rewrite.stored, spec.identity, spec.partition_by))
+    sizes = {key: (part.n_stored, part.n_fresh) for key, part in plan.items() if part.n_fresh}
+    overlapping = [key for key, part in plan.items() if part.n_fresh < part.n_batch]
+    fresh = absent_from(firsts(rows), rewrite.stored_in(overlapping), spec.record_key)
+    return rewrite.extend(fresh, sizes)
 
 
 def upsert(
@@ -70,20 +80,22 @@ def upsert(
         key, schema = table.spec.record_key, table.schema()
         deletes = f"{quoted(delete_flag)} <=> true" if delete_flag else "false"
         rows = table.align(batch.selectExpr("*", f"{deletes} AS _delete"), [*order_by, "_delete"])
-        reach = _Reach(table, rows)
+        rewrite = Rewrite(table, rows)
         content = fingerprint(schema, schema.names)
-        held = reach.stored.groupBy(*key).agg(
-            F.expr("count(*) AS _n_held"), F.expr(f"min({content}) AS _held")
+        held = (
+            rewrite.stored.selectExpr(*map(quoted, key), f"{content} AS _held")
+            .groupBy(*key)
+            .agg(F.expr("count(*) AS _n_held"), F.expr("min(_held) AS _held"))
         )
         effective = join_null_safe(keep_last(rows, key, order_by), held, key, "left").where(
             f"IF(_delete, _n_held > 0, NOT (_n_held <=> 1 AND _held <=> {content}))"
         )
         with Workspace(table.spark, "merge") as scratch:
-            changes = scratch.save(effective.select(*schema.names, "_delete"))
-            sizes = reach.sizes_with(changes)
-            kept = absent_from(reach.stored_in(sizes), changes, key)
+            changes = scratch.save(effective.select(*map(quoted, schema.names), "_delete"))
+            sizes = _sizes_after(table, rewrite.stored, changes)
+            kept = absent_from(rewrite.stored_in(sizes).drop(VERSION), changes, key)
             added = changes.where("NOT _delete").drop("_delete")
-            return table.stage(kept.unionByName(added), sizes)
+            return rewrite.replace(kept.unionByName(added), sizes)
 
     return table.change(stage)
 
@@ -96,37 +108,19 @@ def delete_matching(table: VersionedTable, keys: DataFrame) -> list[Folder]:
     """
 
     def stage() -> list[Folder]:
-        stored = table.read()
+        rewrite = Rewrite(table)
         with Workspace(table.spark, "merge") as scratch:
-            doomed = scratch.save(keys.distinct())
-            marked = stored.join(doomed.selectExpr("*", "true AS _doomed"), keys.columns, "left")
+            doomed = scratch.save(keys.distinct()).selectExpr("*", "true AS _doomed")
+            marked = rewrite.stored.join(doomed, keys.columns, "left")
             sizes = table.count_by_key(marked, having="bool_or(_doomed)")
-            touched = stored.where(table.in_partitions(sizes))
-            return table.stage(touched.join(doomed, keys.columns, "left_anti"), sizes)
+            kept = rewrite.stored_in(sizes).join(doomed, keys.columns, "left_anti")
+            return rewrite.replace(kept, sizes)
 
     return table.change(stage)
 
 
-class _Reach:
-    """The partitions that a batch names and their current rows; no other folder is listed."""
-
-    def __init__(self, table: VersionedTable, batch: DataFrame) -> None:
-        self._table = table
-        registered = table.current().keys()
-        keys = table.count_by_key(batch).keys() if registered else set()
-        self._unread = registered - keys
-        self.stored = table.read(keys).drop(VERSION)
-
-    def stored_in(self, keys: dict[Key, int]) -> DataFrame:
-        return self.stored.where(self._table.in_partitions(keys))
-
-    def sizes_with(self, changes: DataFrame) -> dict[Key, int]:
-        """Stored rows plus changes, for each partition that has changes."""
-        keys = [quoted(name) for name in self._table.spec.partition_by]
-        both = changes.selectExpr(*keys, "true AS _change").union(
-            self.stored.selectExpr(*keys, "false")
-        )
-        sizes = self._table.count_by_key(both, having="bool_or(_change)")
-        if self._unread & sizes.keys():
-            raise RuntimeError("the batch gave other rows when read again; store it before merging")
-        return sizes
+def _sizes_after(table: VersionedTable, stored: DataFrame, changes: DataFrame) -> dict[Key, int]:
+    """Stored rows plus changes, for each partition that has changes."""
+    keys = [quoted(name) for name in table.spec.partition_by]
+    both = changes.selectExpr(*keys, "true AS _change").union(stored.selectExpr(*keys, "false"))
+    return table.count_by_key(both, having="bool_or(_change)")

@@ -1,5 +1,6 @@
 """Settings of a versioned table."""
 
+import math
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -18,7 +19,7 @@ class TableSpec:
         partition_by: The partition columns, without the version.
         sort_by: The order of rows within each file; the identity if empty.
         file_format: ``parquet``, ``orc``, ``json``, ``csv`` or another Spark file format.
-        rows_per_file: A folder gets one file, and one task, for so many rows.
+        rows_per_file: The rows of a full file, and about the most that one task writes.
         max_files: The most files per folder. It also limits the tasks that share a partition, so
             leave it unset where partitions can grow large.
     """
@@ -47,7 +48,7 @@ class TableSpec:
         """The columns that identify a record within the whole table."""
         return list(dict.fromkeys([*self.identity, *self.partition_by]))
 
-    def files_for(self, n_rows: int) -> int:
-        """How many files a folder of that size gets."""
-        wanted = max(1, -(-n_rows // self.rows_per_file))
+    def files_for(self, n_rows: int, fill: float = 1) -> int:
+        """How many files a folder of that size gets if each is filled up to the share ``fill``."""
+        wanted = max(1, math.ceil(n_rows / (self.rows_per_file * fill)))
         return min(wanted, self.max_files or wanted)

@@ -1,6 +1,7 @@
 """Copying rows that already carry their version into a new versioned table."""
 
 from collections.abc import Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,9 +9,12 @@ from pyspark.sql.types import StructType
 
 from siltbed.functions.sql import quoted, quoted_list
 from siltbed.operators.joins import join_null_safe
+from siltbed.session import side_by_side
+from siltbed.table.folders import Folder
 from siltbed.table.formats import stored_form
 from siltbed.table.spec import VERSION, TableSpec
 from siltbed.table.versioned import VersionedTable
+from siltbed.table.writer import cut_into_files, write_folders
 
 
 def restore_table(
@@ -23,14 +27,20 @@ def restore_table(
     """
     rows_only = rows.drop(file_column) if file_column else rows
     table = VersionedTable.create(rows.sparkSession, spec, rows_only.drop(VERSION).schema)
-    if file_column:
-        _write_file_for_file(table, rows, file_column)
-    else:
-        table.write_folders(rows, table.count_by_folder(rows))
-    table.register(table.count_by_folder(registrations))
+    write = partial(_write_file_for_file, file_column=file_column) if file_column else _write
+    _, registered = side_by_side(
+        table.spark, [partial(write, table, rows), partial(table.count_by_folder, registrations)]
+    )
+    table.register(registered)
     return table
 
 
+def _write(table: VersionedTable, rows: DataFrame) -> list[Folder]:
+    sizes = table.count_by_folder(rows)
+    write_folders(table, cut_into_files(table, rows, sizes), sizes)
+    return list(sizes)
+
+
 def _write_file_for_file(table: VersionedTable, rows: DataFrame, file_column: str) -> None:
     folder = [*table.spec.partition_by, VERSION]
     file_no = F.row_number().over(Window.partitionBy(*folder).orderBy(file_column))
@@ -39,7 +49,8 @@ def _write_file_for_file(table: VersionedTable, rows: DataFrame, file_column: st
     numbered = join_null_safe(rows, files.withColumn("_file_no", file_no), files.columns, "inner")
     slot = F.expr(f"shiftrightunsigned(hash({quoted_list(folder)}), 2) + _file_no")
     n_tasks = max([table.spark.sparkContext.defaultParallelism, *n_files.values()])
-    table.write_slots(numbered, n_files, slot, n_tasks)
+    placed = numbered.repartitionById(n_tasks, slot).drop(file_column, "_file_no")
+    write_folders(table, placed, n_files)
 
 
 def export_table(spec: TableSpec, rows: DataFrame) -> VersionedTable:
@@ -49,9 +60,7 @@ def export_table(spec: TableSpec, rows: DataFrame) -> VersionedTable:
     """
     stored = rows.selectExpr(*(into for into, _ in _conversions(spec, rows.schema)))
     table = VersionedTable.create(rows.sparkSession, spec, stored.drop(VERSION).schema)
-    sizes = table.count_by_folder(stored)
-    table.write_folders(stored, sizes)
-    table.register(sizes)
+    table.register(_write(table, stored))
     return table
 
 

@@ -12,13 +12,12 @@ from itertools import batched
 from typing import Self
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from siltbed.functions.sql import literal, literal_list, null_of, quoted, quoted_list, type_name
 from siltbed.metadata import collect_metadata, metadata_frame
-from siltbed.operators.joins import join_null_safe
 from siltbed.storage import Storage
 from siltbed.table.folders import NULL_FOLDER, Folder, Key, newest
 from siltbed.table.formats import format_options
@@ -30,7 +29,7 @@ _PARTITIONS_PER_STATEMENT = 500
 
 
 class VersionedTable:
-    """Reads, writes and registers version folders. Get one from :meth:`create` or :meth:`open`."""
+    """Reads and registers version folders. Get one from :meth:`create` or :meth:`open`."""
 
     def __init__(self, spark: SparkSession, spec: TableSpec) -> None:
         self.spark = spark
@@ -156,12 +155,18 @@ class VersionedTable:
 
     def read_folders(self, folders: Collection[Folder]) -> DataFrame:
         """The rows of the given folders, whether or not these are registered."""
-        paths = (folder.path(self.spec.partition_by) for folder in folders)
-        return self._load([self.storage.url(path) for path in paths if self.storage.exists(path)])
+        paths = [folder.path(self.spec.partition_by) for folder in folders]
+        try:
+            return self._load(paths)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            # A version without a folder is an empty one.
+            return self._load(self.storage.existing(paths))
 
     def read_storage(self) -> DataFrame:
         """The rows of every folder on storage: current, superseded and stray."""
-        return self._load([self.storage.root])
+        return self._load([""])
 
     def folder_frame(self, folders: Iterable[Folder], **counts: Mapping[Folder, int]) -> DataFrame:
         """One row per folder: its typed key, its version and any ``counts``, 0 where absent."""
@@ -175,13 +180,18 @@ class VersionedTable:
             *counts,
         )
 
+    def by_key(self, summary: DataFrame) -> dict[Key, Row]:
+        """The rows of a frame that has one per partition, under their keys."""
+        figures = f"* EXCEPT ({quoted_list(self.spec.partition_by)})"
+        rows = collect_metadata(summary.selectExpr(self._key_text(), figures))
+        return {tuple(row[0]): row for row in rows}
+
     def count_by_key(self, rows: DataFrame, having: str = "true") -> dict[Key, int]:
         """How many of ``rows`` fall into each partition that meets an aggregate condition."""
         counts = rows.groupBy(*self.spec.partition_by).agg(
             F.expr("count(*) AS _n"), F.expr(f"{having} AS _wanted")
         )
-        found = collect_metadata(counts.where("_wanted").selectExpr(self._key_text(), "_n"))
-        return {tuple(key): n_rows for key, n_rows in found}
+        return {key: row["_n"] for key, row in self.by_key(counts.where("_wanted")).items()}
 
     def count_by_folder(self, rows: DataFrame, count: str = "count(*)") -> dict[Folder, int]:
         """An aggregate per folder, over rows that carry their version."""
@@ -194,78 +204,15 @@ class VersionedTable:
         arrays = ", ".join(f"array({literal_list(key)})" for key in keys)
         return F.expr(f"{self._key_text()} IN ({arrays})" if keys else "false")
 
-    def stage(self, rows: DataFrame, sizes: Mapping[Key, int]) -> list[Folder]:
-        """Write ``rows`` as the next version of the partitions in ``sizes``, still unregistered.
-
-        ``sizes`` gives about how many rows each partition gets; it may get none.
-        """
-        if not sizes:
-            return []
-        current = self.current()
-        planned = {
-            Folder(key, current[key].version + 1 if key in current else 1): n_rows
-            for key, n_rows in sizes.items()
-        }
-        self.write_folders(rows.drop(VERSION), planned)
-        return list(planned)
-
-    def write_folders(self, rows: DataFrame, sizes: Mapping[Folder, int]) -> None:
-        """Write unregistered folders in one job, each split into files according to its size.
-
-        Every file is a slot, and slots are dealt to tasks in turn. A huge partition is thus shared
-        by many tasks, while many tiny ones share a task and still get one file each.
-        """
-        n_files = {folder: self.spec.files_for(n_rows) for folder, n_rows in sizes.items()}
-        first_slot, n_slots = {}, 0
-        for folder in sorted(sizes, key=sizes.get, reverse=True):
-            first_slot[folder] = n_slots
-            n_slots += n_files[folder]
-        full_tasks = -(-sum(sizes.values()) // self.spec.rows_per_file)
-        n_tasks = min(n_slots, max(full_tasks, self.spark.sparkContext.defaultParallelism))
-
-        layout = self.folder_frame(sizes, _first_slot=first_slot, _n_files=n_files)
-        on = [name for name in (*self.spec.partition_by, VERSION) if name in rows.columns]
-        # The input partition's number spreads copies of one identity, and is the same on a retry.
-        spread = f"xxhash64({quoted_list(self.spec.identity)}, spark_partition_id())"
-        slot = F.expr(f"_first_slot + pmod({spread}, _n_files)")
-        self.write_slots(join_null_safe(rows, layout, on, "inner"), sizes, slot, n_tasks)
-
-    def write_slots(
-        self, rows: DataFrame, folders: Collection[Folder], slot: Column, n_tasks: int
-    ) -> None:
-        """Write ``rows`` into ``folders``, each row by the task that its ``slot`` is dealt to.
-
-        Whatever a stopped run left in these folders, or half committed, is set aside first.
-        """
-        if not folders:
-            return
-        if taken := set(folders) & set(self.registered()):
-            raise FileExistsError(f"{self.spec.name} has registered {taken.pop()} already")
-        for path in ["_temporary", *(folder.path(self.spec.partition_by) for folder in folders)]:
-            self.storage.set_aside(path)
-        partition_columns = [*self.spec.partition_by, VERSION]
-        (
-            rows.withColumn("_slot", slot.cast("int"))
-            .selectExpr(*map(quoted, self.schema().names), VERSION, "_slot")
-            .repartitionById(n_tasks, "_slot")
-            .drop("_slot")
-            .sortWithinPartitions(*partition_columns, *(self.spec.sort_by or self.spec.identity))
-            .write.format(self.spec.file_format)
-            .options(**format_options(self.spec.file_format))
-            .partitionBy(*partition_columns)
-            .mode("append")
-            .save(self.storage.root)
-        )
-
-    def _load(self, locations: list[str]) -> DataFrame:
+    def _load(self, paths: list[str]) -> DataFrame:
         schema = StructType([*self.schema(), StructField(VERSION, IntegerType())])
-        if not locations:
+        if not paths:
             return metadata_frame(self.spark, [], schema.toDDL())
         return (
             self.spark.read.format(self.spec.file_format)
             .options(basePath=self.storage.root, **format_options(self.spec.file_format))
             .schema(schema)
-            .load(locations)
+            .load([self.storage.url(path) for path in paths])
         )
 
     def _key_text(self) -> str:
