@@ -1,13 +1,15 @@
 """Incremental ingestion of message logs into versioned tables, on PySpark."""
 
-from siltbed.ingestion import Ingestion, RunReport, table_sink
+from siltbed.ingestion import Ingestion, RunReport
 from siltbed.plans.ranges import OffsetRange
 from siltbed.plans.topics import TopicSpec
 from siltbed.records.bodies import JsonBodies
 from siltbed.records.frames import decode_frames
 from siltbed.session import build_session
 from siltbed.sinks.batches import BatchFolder
+from siltbed.sinks.messages import relational_sink, table_sink
 from siltbed.sinks.relational import RelationalTable
+from siltbed.sources.kafka import KafkaBroker
 from siltbed.sources.log import TableLog
 from siltbed.sources.offsets import FileOffsetStore
 from siltbed.sources.registry import HttpRegistry, TableRegistry
@@ -21,6 +23,7 @@ __all__ = [
     "HttpRegistry",
     "Ingestion",
     "JsonBodies",
+    "KafkaBroker",
     "OffsetRange",
     "RelationalTable",
     "RunReport",
@@ -33,6 +36,7 @@ __all__ = [
     "decode_frames",
     "delete_matching",
     "insert_new",
+    "relational_sink",
     "table_sink",
     "upsert",
 ]

@@ -5,17 +5,25 @@ import importlib
 import logging
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from siltbed.audits.merges import dry_run
+from siltbed.audits.tables import Inventory
+from siltbed.plans.ranges import POSITION
 from siltbed.session import build_session
 from siltbed.settings import Settings
 from siltbed.table import maintenance
 
 MAINTENANCE = {
-    "compact": maintenance.compact,
-    "purge-repeats": maintenance.purge_repeats,
-    "roll-back": maintenance.roll_back,
-    "list-obsolete": maintenance.obsolete_folders,
+    "compact": (maintenance.compact, "rewrite partitions that have too many files"),
+    "purge-repeats": (maintenance.purge_repeats, "leave each partition one row per identity"),
+    "roll-back": (maintenance.roll_back, "return every partition to its version before"),
+    "list-obsolete": (maintenance.obsolete_folders, "list the folders that nothing needs"),
+}
+AUDITS = {
+    "audit-folders": (Inventory.folder_states, "compare storage with the catalog"),
+    "audit-versions": (Inventory.version_changes, "list what changed from version to version"),
+    "audit-identities": (Inventory.scattered_identities, "find identities in several partitions"),
 }
 
 
@@ -36,25 +44,25 @@ def _parser() -> argparse.ArgumentParser:
     feed = argparse.ArgumentParser(add_help=False)
     feed.add_argument("settings", help="path of the TOML settings")
     feed.add_argument("feed", help="name of a feed in the settings")
+    report = argparse.ArgumentParser(add_help=False)
+    report.add_argument("--output", help="new folder for the result; without it, show a preview")
 
-    ingest = commands.add_parser("ingest", parents=[feed], help="ingest a feed's next batch")
-    ingest.add_argument("--drain", action="store_true", help="repeat until the backlog is gone")
-    ingest.set_defaults(command=_ingest)
-
-    retry = commands.add_parser("retry", parents=[feed], help="decode quarantined messages again")
-    retry.set_defaults(command=_retry)
-
-    for name, task in MAINTENANCE.items():
-        summary = task.__doc__.splitlines()[0]
-        commands.add_parser(name, parents=[feed], help=summary).set_defaults(
-            command=_maintain, task=task
-        )
+    def add(name: str, summary: str, *parents: argparse.ArgumentParser, **defaults: object):
+        command = commands.add_parser(name, parents=parents, help=summary)
+        command.set_defaults(**defaults)
+        return command
 
-    job = commands.add_parser("job", help="run a ready-made job on a folder of tables")
+    ingest = add("ingest", "ingest a feed's next batch", feed, command=_ingest)
+    ingest.add_argument("--drain", action="store_true", help="repeat until the backlog is gone")
+    add("dry-run", "show what the next batch would do to the table", feed, report, command=_dry_run)
+    add("retry", "decode quarantined messages again", feed, command=_retry)
+    for name, (task, summary) in MAINTENANCE.items():
+        add(name, summary, feed, command=_maintain, task=task)
+    for name, (audit, summary) in AUDITS.items():
+        add(name, summary, feed, report, command=_audit, audit=audit)
+    job = add("job", "run a ready-made job on a folder of tables", report, command=_run_job)
     job.add_argument("job", help="module and function, such as consumers.consumer_lag")
     job.add_argument("data_dir")
-    job.add_argument("--output", help="new folder for the result; without it, a preview is shown")
-    job.set_defaults(command=_run_job)
     return parser
 
 
@@ -64,6 +72,14 @@ def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
         print(f"{report.n_messages} messages: {report.outcomes}")
 
 
+def _dry_run(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    settings = Settings.load(spark, arguments.settings)
+    ingestion, table = settings.ingestion(arguments.feed), settings.table(arguments.feed)
+    records = table.align(ingestion.records(ingestion.plan()), keep=POSITION)
+    versions, spec = table.folder_frame(table.current().values()), table.spec
+    _report(dry_run(records, table.read(), versions, spec.identity, spec.partition_by), arguments)
+
+
 def _retry(spark: SparkSession, arguments: argparse.Namespace) -> None:
     settings = Settings.load(spark, arguments.settings)
     print(settings.ingestion(arguments.feed).retry_quarantined(settings.table(arguments.feed)))
@@ -71,18 +87,26 @@ def _retry(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _maintain(spark: SparkSession, arguments: argparse.Namespace) -> None:
     table = Settings.load(spark, arguments.settings).table(arguments.feed)
-    for path in sorted(folder.path(table.spec.partition_by) for folder in arguments.task(table)):
+    for path in sorted(table.paths(arguments.task(table))):
         print(table.storage.url(path))
 
 
+def _audit(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    table = Settings.load(spark, arguments.settings).table(arguments.feed)
+    _report(arguments.audit(Inventory.of(table)), arguments)
+
+
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
     module, _, function = arguments.job.rpartition(".")
     job = getattr(importlib.import_module(f"siltbed.jobs.{module}"), function)
-    result = job(spark, arguments.data_dir)
+    _report(job(spark, arguments.data_dir), arguments)
+
+
+def _report(result: DataFrame, arguments: argparse.Namespace) -> None:
     if arguments.output:
         result.write.parquet(arguments.output)
     else:
-        result.show()
+        result.show(truncate=False)
 
 
 if __name__ == "__main__":

@@ -35,7 +35,7 @@ def key_values(key_path: str) -> str:
 
 
 def _unescaped(text: str) -> str:
-    """Decode ``%XX`` once. ``url_decode`` would also turn ``+`` into a space and fail on ``50%``."""
+    """Decode ``%XX`` once. ``url_decode`` would turn ``+`` into a space and fail on ``50%``."""
     pieces = f"split({text}, '(?={_ESCAPE})')"
     decoded = "chr(INT(conv(substring(piece, 2, 2), 16, 10))) || substring(piece, 4)"
     each = f"transform({pieces}, piece -> IF(piece RLIKE '^{_ESCAPE}', {decoded}, piece))"

@@ -16,10 +16,10 @@ from siltbed.metadata import collect_metadata
 from siltbed.plans.ranges import POSITION, OffsetRange
 from siltbed.plans.topics import TopicSpec, plan_topics
 from siltbed.sinks.batches import BatchFolder
+from siltbed.sinks.messages import Sink, table_sink
 from siltbed.sources.log import MessageLog, UnknownTopicError
 from siltbed.sources.offsets import OffsetStore, commit_ranges
 from siltbed.storage import Workspace
-from siltbed.table.merge import insert_new
 from siltbed.table.versioned import VersionedTable
 
 _LOG = logging.getLogger(__name__)
@@ -27,12 +27,7 @@ _LOG = logging.getLogger(__name__)
 IS_RECORD = "outcome = 'ok'"
 IS_UNREADABLE = "outcome NOT IN ('ok', 'tombstone')"
 
-Sink = Callable[[DataFrame], object]
-
-
-def table_sink(table: VersionedTable) -> Sink:
-    """A sink that merges insert-only; of several messages with one identity, the first wins."""
-    return lambda records: insert_new(table, records, order_by=POSITION)
+Decoder = Callable[[DataFrame], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -66,7 +61,7 @@ class Ingestion:
     topics: Sequence[TopicSpec]
     log: MessageLog
     offsets: OffsetStore
-    decode: Callable[[DataFrame], DataFrame]
+    decode: Decoder
     sinks: Sequence[Sink]
     quarantine: BatchFolder | None = None
     store_batch: bool = True

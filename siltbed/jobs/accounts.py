@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from siltbed.audits.tables import Inventory, group_figures
 from siltbed.functions.compare import sorted_entries
 from siltbed.functions.sql import literal
 from siltbed.jobs.tables import ACCOUNT_COLUMNS, read_table
 from siltbed.metadata import collect_metadata
-from siltbed.operators.joins import join_null_safe
 from siltbed.plans.ranges import HIGHEST_OFFSET, LOWEST_OFFSET, OffsetRange, select_ranges
 from siltbed.records.conform import Unpacked
 from siltbed.records.schema import parse_schema
@@ -19,8 +19,9 @@ from siltbed.table.versioned import VersionedTable
 
 TOPIC = "accounts"
 LOADER = "loader"
-RECORD_KEY = ["id", "group_id"]
-ARRIVAL_ORDER = ["appended_at", "log_partition", "log_offset"]
+IDENTITY = ["id"]
+GROUP = ["group_id"]
+RECORD_KEY = [*IDENTITY, *GROUP]
 BRIEF_COLUMNS = ["id", "group_id", VERSION, "account_level", "last_visited", "amount_payed"]
 FLAT_COLUMNS = [
     "id",
@@ -121,27 +122,18 @@ def _positions(spark: SparkSession, data_dir: str) -> list[Row]:
     return collect_metadata(positions.select("log_partition", "next_offset"))
 
 
-def current_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each registered group of the table dump with its highest registered version."""
-    catalog = read_table(spark, data_dir, "account_catalog")
-    return catalog.groupBy("group_id").agg(F.max(VERSION).alias(VERSION))
+def account_inventory(spark: SparkSession, data_dir: str) -> Inventory:
+    """The dump of the account table's folders and catalog entries."""
+    files = read_table(spark, data_dir, "account_files")
+    return Inventory(files, read_table(spark, data_dir, "account_catalog"), IDENTITY, GROUP)
 
 
 def current_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the table dump that a reader of the table would see."""
-    files = read_table(spark, data_dir, "account_files").drop("file_name")
-    versions = current_versions(spark, data_dir)
-    return join_null_safe(files, versions, ["group_id", VERSION], "left_semi")
+    """The rows of the dump that a reader of the table would see."""
+    return account_inventory(spark, data_dir).current_rows()
 
 
 def group_totals(table: VersionedTable, **aggregates: str) -> DataFrame:
     """One row per registered group as a reader sees it now: version, n_rows and ``aggregates``."""
     folders = table.current().values()
-    totals = (
-        table.read_folders(folders)
-        .groupBy("group_id")
-        .agg(F.expr("count(*) AS n_rows"), *(F.expr(f"{v} AS {k}") for k, v in aggregates.items()))
-    )
-    return join_null_safe(table.folder_frame(folders), totals, ["group_id"], "left").selectExpr(
-        "group_id", VERSION, "coalesce(n_rows, 0) AS n_rows", *aggregates
-    )
+    return group_figures(table.read_folders(folders), table.folder_frame(folders), **aggregates)

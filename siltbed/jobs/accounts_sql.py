@@ -61,7 +61,7 @@ pending AS (FROM followed WHERE next_offset IS NULL OR log_offset >= next_offset
 
 
 def after_run(name: str, messages: str, rows: str = "stored", versions: str = "versions") -> str:
-    """The table after merging ``messages``: ``<name>``, and its ``_batch``, ``_fresh``, ``_versions``."""
+    """The table ``<name>`` after a merge, with its ``_batch``, ``_fresh`` and ``_versions``."""
     return f"""
 {name}_batch AS (
     FROM ({messages}) WHERE NOT tombstone

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltbed.functions.compare import sorted_entries
-from siltbed.functions.sql import literal, quoted
+from siltbed.functions.sql import literal, quoted, quoted_list
 from siltbed.ingestion import IS_RECORD
 from siltbed.jobs.accounts import (
     ACCOUNT_FIELDS,
@@ -23,6 +23,7 @@ from siltbed.records.frames import decode_frames
 from siltbed.records.schema import table_schema
 from siltbed.records.validation import record_faults
 from siltbed.records.versions import first_schema_id
+from siltbed.sources.log import spread_for_decoding
 from siltbed.sources.registry import TableRegistry
 from siltbed.storage import Workspace
 
@@ -36,22 +37,21 @@ def conform_account_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_account_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store faultless account records converted, and the others raw with all their faults.
 
-    Returns each message's verdict as the two outputs hold it.
+    One pass over the log fills both outputs. Returns each message's verdict as they hold it.
     """
-    workspace = Workspace(spark)
-    checked = account_records(spark, data_dir).selectExpr(
-        *POSITION, *ACCOUNT_FIELDS, f"{record_faults(ACCOUNT_RECORD)} AS faults"
-    )
-    accepted = workspace.save(typed(checked.where("size(faults) = 0").drop("faults")), "accepted")
-    quarantined = workspace.save(checked.where("size(faults) > 0"), "quarantine")
-    return quarantined.selectExpr(*POSITION, "false AS accepted", "faults").union(
-        accepted.selectExpr(*POSITION, "true", "array()")
+    faults = record_faults(ACCOUNT_RECORD)
+    routed = (
+        account_records(spark, data_dir)
+        .selectExpr(*POSITION, *ACCOUNT_FIELDS, f"{faults} AS faults")
+        .selectExpr("*", "size(faults) = 0 AS accepted")
+        .selectExpr("*", f"IF(accepted, NULL, struct({quoted_list(ACCOUNT_FIELDS)})) AS raw")
     )
+    return _store_or_quarantine(typed(routed), "accounts").select(*POSITION, "accepted", "faults")
 
 
 def decode_wire_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every binary frame's outcome and, if readable, its record in the account table's columns."""
-    frames = read_table(spark, data_dir, "wire_log").select(*POSITION, "frame")
+    frames = spread_for_decoding(read_table(spark, data_dir, "wire_log").select(*POSITION, "frame"))
     decoded = decode_frames(frames, _registry(spark, data_dir), account_schema())
     return with_preference_entries(
         decoded.select(*POSITION, "outcome", "schema_id", *ACCOUNT_FIELDS)
@@ -80,14 +80,12 @@ def conform_string_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each readable payment's tags. A payment with a tag that is not text is quarantined."""
     bodies = _payment_bodies(spark, data_dir)
     judged = (
-        bodies.conform(payment_schema("tags"), has_tags=bodies.is_given("tags"))
+        bodies.conform(payment_schema("tags"), has_tags=bodies.is_given("tags"), sent="body")
         .where(IS_RECORD)
         .selectExpr("*", "tags IS NOT NULL OR NOT has_tags AS accepted")
-        .selectExpr(*POSITION, "accepted", "tags", "IF(accepted, NULL, body) AS body")
+        .selectExpr(*POSITION, "accepted", "tags", "IF(accepted, NULL, sent) AS body")
     )
-    # One pass fills both outputs, so that no body is parsed twice.
-    routed = judged.selectExpr("*", "IF(accepted, 'accepted', 'quarantine') AS destination")
-    stored = Workspace(spark).save(routed, "tags", partition_by=["destination"])
+    stored = _store_or_quarantine(judged, "tags")
     return stored.selectExpr(*POSITION, "accepted", f"{sorted_entries('tags')} AS tags")
 
 
@@ -129,9 +127,16 @@ def conform_to_first_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _store_or_quarantine(judged: DataFrame, label: str) -> DataFrame:
+    """Write the ``accepted`` rows to one folder and the others to a quarantine; read both back."""
+    routed = judged.selectExpr("*", "IF(accepted, 'accepted', 'quarantine') AS destination")
+    return Workspace(judged.sparkSession).save(routed, label, partition_by=["destination"])
+
+
 def _registry(spark: SparkSession, data_dir: str) -> TableRegistry:
     return TableRegistry(read_table(spark, data_dir, "writer_schemas"))
 
 
 def _payment_bodies(spark: SparkSession, data_dir: str) -> JsonBodies:
-    return JsonBodies(read_table(spark, data_dir, "payment_log"), _registry(spark, data_dir))
+    messages = spread_for_decoding(read_table(spark, data_dir, "payment_log"))
+    return JsonBodies(messages, _registry(spark, data_dir))

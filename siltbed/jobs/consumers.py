@@ -1,132 +1,30 @@
-"""Audits of consumers: how far behind they are, and what their commits covered."""
+"""Audits of the account topics' consumers."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from siltbed.audits.consumers import CONSUMER_PARTITION, commit_coverage, deliveries, lag
 from siltbed.jobs.accounts import commits_of
 from siltbed.jobs.tables import read_table
-from siltbed.operators.joins import join_ranges
-from siltbed.plans.ranges import HIGHEST_OFFSET, LOWEST_OFFSET, PARTITION, POSITION
-from siltbed.sources.offsets import newest_positions
 from siltbed.storage import Workspace
 
-CONSUMER_PARTITION = ["consumer_group", *PARTITION]
-
 
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each consumer's lag per partition in offsets, messages and time, and positions outside the log.
-
-    Consumers are listed for all partitions of every topic that they ever committed on.
-    """
-    positions = newest_positions(read_table(spark, data_dir, "offset_commits"))
-    subscriptions = positions.select("consumer_group", "topic").distinct()
-    pending = "coalesce(log_offset >= next_offset, true)"
-    waiting = (
-        read_table(spark, data_dir, "account_log")
-        .join(subscriptions, "topic")
-        .join(positions, CONSUMER_PARTITION, "left")
-        .groupBy(*CONSUMER_PARTITION)
-        .agg(
-            F.expr("min(log_offset) AS log_start"),
-            F.expr("max(log_offset) + 1 AS log_end"),
-            F.expr(f"count_if({pending}) AS n_pending"),
-            F.expr(f"min(IF({pending}, appended_at, NULL)) AS oldest_pending_at"),
-        )
-    )
-    return (
-        subscriptions.join(read_table(spark, data_dir, "broker_partitions").distinct(), "topic")
-        .join(positions, CONSUMER_PARTITION, "left")
-        .join(waiting, CONSUMER_PARTITION, "left")
-        .fillna(0, ["log_start", "log_end", "n_pending"])
-        .selectExpr(
-            *CONSUMER_PARTITION,
-            "next_offset AS committed",
-            "greatest(log_end - greatest(log_start, next_offset), 0) AS offset_lag",
-            "n_pending",
-            "oldest_pending_at",
-            """CASE WHEN next_offset IS NULL THEN 'uncommitted'
-                    WHEN next_offset < log_start THEN 'before_start'
-                    WHEN next_offset > log_end THEN 'past_end'
-                    WHEN next_offset = log_end THEN 'caught_up'
-                    ELSE 'behind' END AS lag_state""",
-        )
+    """Show how far each consumer is behind in each partition, and who stands outside the log."""
+    return lag(
+        read_table(spark, data_dir, "account_log"),
+        read_table(spark, data_dir, "offset_commits"),
+        read_table(spark, data_dir, "broker_partitions"),
     )
 
 
 def commit_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every commit: how it moved, and the count, ids and age of the messages it passed over."""
-    moves = _moves(read_table(spark, data_dir, "offset_commits"))
-    passed = moves.where("previous_offset IS NOT NULL").selectExpr(
-        *PARTITION,
-        "commit_id",
-        "least(previous_offset, next_offset) AS low",
-        "greatest(previous_offset, next_offset) AS high",
-    )
+    """Show what every commit advanced or rewound over, to explain stalls and replays."""
     messages = read_table(spark, data_dir, "account_log")
-    covered = (
-        join_ranges(messages, passed, PARTITION, "log_offset", ("low", "high"))
-        .groupBy("commit_id")
-        .agg(
-            F.expr("count(*) AS n_messages"),
-            F.expr("count(DISTINCT IF(tombstone, NULL, id)) AS n_ids"),
-            F.expr("min(appended_at) AS oldest_at"),
-        )
-    )
-    return moves.join(covered, "commit_id", "left").selectExpr(
-        "commit_id",
-        "previous_offset",
-        "next_offset",
-        """CASE WHEN previous_offset IS NULL THEN 'first'
-                WHEN next_offset > previous_offset THEN 'advance'
-                WHEN next_offset = previous_offset THEN 'stall'
-                ELSE 'rewind' END AS movement""",
-        "coalesce(n_messages, 0) AS n_messages",
-        "coalesce(n_ids, 0) AS n_ids",
-        "oldest_at",
-    )
+    commits = read_table(spark, data_dir, "offset_commits")
+    return commit_coverage(messages, commits, "IF(tombstone, NULL, id)").drop(*CONSUMER_PARTITION)
 
 
 def message_delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every message: how many of the loader's commits covered it, to find repeats and skips.
-
-    The answer is worked out on the commits alone, for the stretches between committed offsets.
-    Each message then looks up its one stretch, so the log is neither multiplied nor regrouped.
-    """
-    stretches = Workspace(spark).save(_delivery_stretches(commits_of(spark, data_dir)))
-    messages = read_table(spark, data_dir, "account_log").select(*POSITION)
-    placed = join_ranges(
-        messages, stretches, PARTITION, "log_offset", ("low", "high"), keep_unranged=True
-    )
-    return placed.selectExpr(
-        *POSITION,
-        "coalesce(n_deliveries, 0) AS n_deliveries",
-        "first_commit_id",
-        """CASE WHEN coalesce(log_offset >= next_offset, true) THEN 'pending'
-                WHEN n_deliveries IS NULL THEN 'skipped'
-                WHEN n_deliveries = 1 THEN 'once'
-                ELSE 'repeated' END AS delivery""",
-    )
-
-
-def _delivery_stretches(commits: DataFrame) -> DataFrame:
-    """All offsets of each committed partition, cut wherever a commit ever stood."""
-    cuts = commits.selectExpr(
-        *PARTITION, f"explode(array({LOWEST_OFFSET}L, next_offset)) AS low"
-    ).distinct()
-    deliveries = (
-        join_ranges(cuts, _moves(commits), PARTITION, "low", ("previous_offset", "next_offset"))
-        .groupBy(*PARTITION, "low")
-        .agg(F.count("*").alias("n_deliveries"), F.min("commit_id").alias("first_commit_id"))
-    )
-    next_cut = F.lead("low", 1, HIGHEST_OFFSET).over(Window.partitionBy(*PARTITION).orderBy("low"))
-    return (
-        cuts.withColumn("high", next_cut)
-        .join(deliveries, [*PARTITION, "low"], "left")
-        .join(newest_positions(commits), PARTITION)
-    )
-
-
-def _moves(commits: DataFrame) -> DataFrame:
-    """Commits with ``previous_offset``. A window holds one row per run, however long the log."""
-    history = Window.partitionBy(*CONSUMER_PARTITION).orderBy("commit_id")
-    return commits.withColumn("previous_offset", F.lag("next_offset").over(history))
+    """Tell for every message whether the loader got it once, repeatedly, never or not yet."""
+    messages = read_table(spark, data_dir, "account_log")
+    return deliveries(messages, commits_of(spark, data_dir), Workspace(spark))

@@ -69,7 +69,7 @@ def approx_file_boundaries(spark: SparkSession, data_dir: str, n_files: int = 4)
 
 
 def arrival_forecast(spark: SparkSession, data_dir: str, horizon_hours: int = 168) -> DataFrame:
-    """Each topic's hourly load in the log's last week, beside a forecast from the time before it."""
+    """Each topic's hourly load in the log's last week, beside a forecast from before it."""
     counts = Workspace(spark).save(
         read_table(spark, data_dir, "account_log")
         .groupBy("topic", F.expr(f"{time_slot('appended_at', HOUR_MICROS)} AS hour"))

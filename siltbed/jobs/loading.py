@@ -1,6 +1,5 @@
 """Ingestion runs: from a log into a versioned table."""
 
-from collections.abc import Callable
 from dataclasses import asdict, replace
 from functools import partial
 
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from siltbed.functions.times import DAY_MICROS, utc_day, utc_week_micros
-from siltbed.ingestion import Ingestion, table_sink
+from siltbed.ingestion import Decoder
 from siltbed.jobs.accounts import (
     ACCOUNT_FIELDS,
     BRIEF_COLUMNS,
@@ -38,8 +37,7 @@ from siltbed.records.bodies import JsonBodies
 from siltbed.records.frames import decode_frames
 from siltbed.session import side_by_side
 from siltbed.settings import Settings
-from siltbed.sinks.batches import BatchFolder
-from siltbed.sources.log import TableLog
+from siltbed.sinks.messages import table_sink
 from siltbed.sources.offsets import newest_positions
 from siltbed.sources.registry import TableRegistry
 from siltbed.table.merge import insert_new
@@ -61,6 +59,16 @@ def ingest_topic_once(
     return with_preference_entries(table.read())
 
 
+def ingest_capped_run(spark: SparkSession, data_dir: str, cap: int = 100) -> DataFrame:
+    """Do one run of at most ``cap`` offsets per partition, as a frequent schedule does.
+
+    Such a batch is tiny beside the table. Returns each group's version and totals afterwards.
+    """
+    site, table = restored_site(spark, data_dir)
+    site.loader(table, max_messages=cap).run_once()
+    return group_totals(table, total_payed="sum(amount_payed)")
+
+
 def ingest_first_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Create the account table and fill it from the start of all topics, as a new consumer does."""
     site = Site(spark, data_dir)
@@ -74,13 +82,13 @@ def ingest_wire_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge binary frames into the account table; unreadable ones go to a quarantine."""
     site = Site(spark, data_dir)
     table = site.restore_accounts()
-    registry = TableRegistry(site.source("writer_schemas"))
+    site.raw_run("wire_log", frame_decoder(site.source("writer_schemas"), table), table).run_once()
+    return table.read().select(*BRIEF_COLUMNS, "personal_record.email", "country_code")
 
-    def decode(messages: DataFrame) -> DataFrame:
-        return decode_frames(messages, registry, table.schema())
 
-    _load_raw_log(site, "wire_log", decode, table)
-    return table.read().select(*BRIEF_COLUMNS, "personal_record.email", "country_code")
+def frame_decoder(schemas: DataFrame, table: VersionedTable) -> Decoder:
+    """Decodes binary frames under the given writer schemas into the table's columns."""
+    return partial(decode_frames, registry=TableRegistry(schemas), target=table.schema())
 
 
 def ingest_from_settings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +136,7 @@ def ingest_evolving_payments(spark: SparkSession, data_dir: str) -> DataFrame:
         payments = JsonBodies(messages, registry).conform(payment_schema(*fields))
         return payments.withColumn("paid_day", F.expr(utc_day("paid_at")))
 
-    _load_raw_log(site, "payment_log", decode, table)
+    site.raw_run("payment_log", decode, table).run_once()
     return table.read().selectExpr(
         "payment_id",
         "stage",
@@ -144,17 +152,6 @@ def ingest_evolving_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _load_raw_log(
-    site: Site, log_name: str, decode: Callable[[DataFrame], DataFrame], table: VersionedTable
-) -> None:
-    """A new consumer's first run over all topics of a log whose messages may be unreadable."""
-    quarantine = BatchFolder(site.spark, site.workspace.url("quarantine"))
-    log = TableLog(site.source(log_name))
-    topics = [TopicSpec(topic, LOADER) for topic in log.topics()]
-    sinks = [table_sink(table)]
-    Ingestion(site.spark, topics, log, site.offsets(), decode, sinks, quarantine).run_once()
-
-
 def ingest_configured_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every validly configured topic once, into a table of its own, and report on all topics.
 

@@ -14,6 +14,20 @@ from siltbed.jobs.planning_sql import IN_RANGE, PLAN
 
 INGEST_TOPIC_ONCE = f"WITH {AFTER_ONE_RUN} SELECT {ACCOUNT_FIELDS}, partition_version FROM merged"
 
+INGEST_CAPPED_RUN = f"""
+WITH {PENDING},
+starts AS (
+    SELECT log_partition, greatest(min(log_offset), max(next_offset)) AS low
+    FROM followed GROUP BY ALL),
+capped AS (
+    SELECT pending.* FROM pending JOIN starts USING (log_partition) WHERE log_offset - low < 100),
+{after_run("merged", "FROM capped")}
+SELECT v.group_id, v.partition_version, count(r.partition_version) AS n_rows,
+       sum(r.amount_payed)::DECIMAL(18,2) AS total_payed
+FROM merged_versions v LEFT JOIN merged r ON {same("v", "r", "group_id")}
+GROUP BY v.group_id, v.partition_version
+"""
+
 INGEST_FIRST_LOAD = f"""
 WITH {MESSAGES}
 SELECT {FLAT_COLUMNS}, 1 AS partition_version FROM messages WHERE NOT tombstone

@@ -1,117 +1,47 @@
-"""Audits and digests of the message logs themselves.
-
-A log has few partitions and a few very busy ids, so nothing here puts a window over either.
-"""
+"""Audits and digests of the message logs themselves."""
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from siltbed.functions.compare import fingerprint
-from siltbed.functions.times import time_slot, utc_day
-from siltbed.jobs.accounts import ACCOUNT_FIELDS, ARRIVAL_ORDER, account_records, typed
+from siltbed.audits.logs import (
+    first_copies,
+    offset_gaps,
+    replay_offsets,
+    resends,
+    rewrite_costs,
+    split_keys,
+)
+from siltbed.jobs.accounts import ACCOUNT_FIELDS, GROUP, IDENTITY, account_records, typed
 from siltbed.jobs.tables import read_table
-from siltbed.operators.dedup import keep_first, keep_last
-from siltbed.operators.joins import join_ranges
-from siltbed.operators.sequences import chunk_of, with_previous
+from siltbed.operators.dedup import keep_last
 from siltbed.plans.ranges import PARTITION, POSITION
 from siltbed.storage import Workspace
 
 LOG_TABLES = ("account_log", "wire_log", "payment_log")
-RESEND_CHUNK_MICROS = 60_000_000
+VALUES = ["group_id", "last_visited", "amount_payed"]
 
 
 def offset_gap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per log partition: holes in the offsets, and steps back of the broker's clock.
-
-    Neighbours are compared inside chunks of offsets, and then across the chunks' edges.
-    """
-    partition = ["source_table", *PARTITION]
+    """Find, in all logs, the offset gaps and clock steps that mislead counts and timed replays."""
     logs = (
         read_table(spark, data_dir, name).selectExpr(
             f"'{name}' AS source_table", *POSITION, "appended_at"
         )
         for name in LOG_TABLES
     )
-    messages = reduce(DataFrame.union, logs).withColumn("chunk", chunk_of("log_offset", 20))
-    single = messages.selectExpr(
-        *partition,
-        "chunk",
-        "log_offset AS start_offset",
-        "log_offset + 1 AS end_offset",
-        "1L AS n_messages",
-        "0L AS n_gaps",
-        "0L AS n_missing",
-        "0L AS largest_gap",
-        "0L AS n_clock_steps",
-        "appended_at AS first_at",
-        "appended_at AS last_at",
-    )
-    chunks = _join_stretches(single, [*partition, "chunk"])
-    return _join_stretches(chunks, partition).drop("first_at", "last_at")
-
-
-def _join_stretches(stretches: DataFrame, keys: list[str]) -> DataFrame:
-    """Fuse the audited stretches of each key into one, counting what lies between them."""
-    in_order = Window.partitionBy(*keys).orderBy("start_offset")
-    return (
-        stretches.withColumns(
-            {
-                "gap": F.col("start_offset") - F.lag("end_offset").over(in_order),
-                "stepped": F.col("first_at") < F.lag("last_at").over(in_order),
-            }
-        )
-        .groupBy(*keys)
-        .agg(
-            F.expr("min(start_offset) AS start_offset"),
-            F.expr("max(end_offset) AS end_offset"),
-            F.expr("sum(n_messages) AS n_messages"),
-            F.expr("sum(n_gaps) + count_if(gap > 0) AS n_gaps"),
-            F.expr("sum(n_missing + coalesce(gap, 0)) AS n_missing"),
-            F.expr("max(greatest(largest_gap, gap)) AS largest_gap"),
-            F.expr("sum(n_clock_steps) + count_if(stepped) AS n_clock_steps"),
-            F.expr("min_by(first_at, start_offset) AS first_at"),
-            F.expr("max_by(last_at, start_offset) AS last_at"),
-        )
-    )
+    return offset_gaps(reduce(DataFrame.union, logs), partition=["source_table", *PARTITION])
 
 
 def replay_offsets_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day and partition: the initial offset for a replay from that day, and what it would read.
+    """List the initial offsets for a replay from any given day, and how much it would read."""
+    return replay_offsets(read_table(spark, data_dir, "account_log"), Workspace(spark))
 
-    The clock can step back, so the offset is the lowest of that day or any later one.
-    """
-    messages = read_table(spark, data_dir, "account_log")
-    daily = Workspace(spark).save(
-        messages.groupBy(*PARTITION, F.expr(f"{utc_day('appended_at')} AS replay_day")).agg(
-            F.expr("min(log_offset) AS day_start"), F.expr("max(log_offset) + 1 AS day_end")
-        )
-    )
-    all_days = daily.agg(F.collect_set("replay_day")).scalar()
-    latest_first = Window.partitionBy(*PARTITION).orderBy(F.desc("replay_day"))
-    starts = (
-        daily.groupBy(*PARTITION)
-        .agg(F.max("day_end").alias("log_end"))
-        .withColumn("days", all_days)
-        .selectExpr(*PARTITION, "log_end", "explode(days) AS replay_day")
-        .join(daily, [*PARTITION, "replay_day"], "left")
-        .withColumn("initial_offset", F.min(F.coalesce("day_start", "log_end")).over(latest_first))
-        .withColumn("next_start", F.coalesce(F.lag("initial_offset").over(latest_first), "log_end"))
-        .select("replay_day", *PARTITION, "initial_offset", "next_start")
-    )
-    starts = Workspace(spark).save(starts)
-    until_next = (
-        join_ranges(messages, starts, PARTITION, "log_offset", ("initial_offset", "next_start"))
-        .groupBy("replay_day", *PARTITION)
-        .count()
-    )
-    return starts.join(until_next, ["replay_day", *PARTITION], "left").select(
-        "replay_day",
-        *PARTITION,
-        "initial_offset",
-        F.expr("sum(coalesce(count, 0))").over(latest_first).alias("n_to_replay"),
-    )
+
+def key_order_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the keys sent to several partitions, for which "first" and "latest" are ambiguous."""
+    return split_keys(read_table(spark, data_dir, "account_log"))
 
 
 def latest_message_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,71 +54,24 @@ def latest_message_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
         keyed, ["msg_key", *PARTITION], ["log_offset"], n_superseded=F.expr("count(*) - 1")
     ).where("NOT tombstone")
     archived = Workspace(spark).save(compacted.hint("rebalance", *PARTITION), "archive", PARTITION)
-    return typed(archived.fillna({"topic": ""})).select(
-        *PARTITION,
-        "msg_key",
-        "log_offset",
-        "id",
-        "group_id",
-        "last_visited",
-        "amount_payed",
-        "n_superseded",
-    )
+    # A folder name cannot tell an empty topic from null, and a topic is never null.
+    kept = typed(archived.fillna({"topic": ""}))
+    return kept.select(*PARTITION, "msg_key", "log_offset", "id", *VALUES, "n_superseded")
 
 
 def dedup_batch_by_id(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each topic's first message per id, with how often and under how many groups the id came."""
-    columns = ["topic", "id", *POSITION[1:], "group_id", "last_visited", "amount_payed"]
-    records = account_records(spark, data_dir).select(*columns)
-    per_group = keep_first(records, ["id", "topic", "group_id"], POSITION, n_copies=F.count("*"))
-    per_id = keep_first(
-        per_group, ["id", "topic"], POSITION, n_copies=F.sum("n_copies"), n_groups=F.count("*")
-    )
-    return typed(per_id.select(*columns, "n_copies", "n_groups"))
+    """Keep each topic's first message per id, with how often and in how many groups the id came."""
+    columns = ["topic", "id", "log_partition", "log_offset", *VALUES]
+    firsts = first_copies(account_records(spark, data_dir).select(*columns), IDENTITY, GROUP)
+    return typed(firsts.select(*columns, "n_copies", "n_groups"))
 
 
 def resend_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per topic and day: first sends, moves to another group, exact resends and changes.
-
-    Each message is compared with its id's previous one by a digest, so records are not shuffled.
-    """
+    """Count per topic and day the first sends, moves, exact resends and changes."""
     records = account_records(spark, data_dir).where("id IS NOT NULL")
-    sends = records.selectExpr(
-        "id",
-        "topic",
-        *ARRIVAL_ORDER,
-        "group_id",
-        f"{fingerprint(records.schema, ACCOUNT_FIELDS)} AS digest",
-    )
-    chunk = F.expr(time_slot("appended_at", RESEND_CHUNK_MICROS))
-    moved = "previous IS NOT NULL AND NOT (group_id <=> previous.group_id)"
-    return (
-        with_previous(sends, ["id", "topic"], ARRIVAL_ORDER, chunk, carry=["group_id", "digest"])
-        .groupBy("topic", F.expr(f"{utc_day('appended_at')} AS append_day"))
-        .agg(
-            F.expr("count_if(previous IS NULL) AS n_first"),
-            F.expr(f"count_if({moved}) AS n_moved"),
-            F.expr("count_if(digest = previous.digest) AS n_identical"),
-            F.expr(f"count_if(digest <> previous.digest AND NOT ({moved})) AS n_changed"),
-        )
-    )
+    return resends(records, IDENTITY, GROUP, ACCOUNT_FIELDS)
 
 
 def rewrite_cost_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per group and day: the rows that daily runs would write for each fresh one."""
-    so_far = Window.partitionBy("group_id").orderBy("append_day")
-    return (
-        account_records(spark, data_dir)
-        .groupBy("id", "group_id")
-        .agg(F.min("appended_at").alias("first_at"))
-        .groupBy("group_id", F.expr(f"{utc_day('first_at')} AS append_day"))
-        .agg(F.count("*").alias("n_fresh"))
-        .select(
-            "group_id",
-            "append_day",
-            F.row_number().over(so_far).alias("partition_version"),
-            "n_fresh",
-            F.sum("n_fresh").over(so_far).alias("rows_written"),
-        )
-        .selectExpr("*", "rows_written / n_fresh AS amplification")
-    )
+    """Show per group and day how many rows a daily run would write for each fresh one."""
+    return rewrite_costs(account_records(spark, data_dir), IDENTITY, GROUP)

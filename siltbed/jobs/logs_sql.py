@@ -35,6 +35,20 @@ SELECT *, (SELECT count(*) FROM account_log m
 FROM starts s
 """
 
+KEY_ORDER_AUDIT = """
+WITH ranked AS (
+    SELECT msg_key, topic, log_partition,
+           row_number() OVER (own ORDER BY log_partition, log_offset) AS by_position,
+           row_number() OVER (own ORDER BY appended_at, log_partition, log_offset) AS by_time
+    FROM account_log WHERE msg_key IS NOT NULL
+    WINDOW own AS (PARTITION BY msg_key, topic))
+SELECT msg_key, topic, min(log_partition) AS lowest_partition,
+       max(log_partition) AS highest_partition, count(*) AS n_messages,
+       arg_min(by_time, by_position) <> 1 AS first_differs,
+       arg_max(by_time, by_position) <> count(*) AS last_differs
+FROM ranked GROUP BY msg_key, topic HAVING count(DISTINCT log_partition) > 1
+"""
+
 LATEST_MESSAGE_PER_KEY = f"""
 WITH {MESSAGES}
 SELECT topic, log_partition, msg_key, log_offset, id, group_id, last_visited, amount_payed,

@@ -6,93 +6,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from siltbed.functions.compare import fingerprint
+from siltbed.audits.merges import dry_run, ignored_changes, message_outcomes
 from siltbed.jobs.accounts import (
-    ACCOUNT_FIELDS,
-    ARRIVAL_ORDER,
     BRIEF_COLUMNS,
+    GROUP,
+    IDENTITY,
     RECORD_KEY,
     TOPIC,
+    account_inventory,
     account_schema,
     current_rows,
-    current_versions,
     pending_messages,
     typed,
 )
 from siltbed.jobs.site import Site, restored_site
-from siltbed.operators.dedup import keep_first, keep_last
-from siltbed.operators.joins import absent_from, join_null_safe, present_in
-from siltbed.plans.inserts import plan_inserts
+from siltbed.operators.dedup import keep_last
+from siltbed.plans.ranges import ARRIVAL_ORDER
 from siltbed.table.merge import delete_matching, insert_new, upsert
 from siltbed.table.spec import VERSION
 
-IN_TOPIC = ["log_partition", "log_offset"]
-
 
 def merge_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the next run would do to each group: create, rewrite or skip it, and at what cost."""
-    batch = _next_batch(pending_messages(spark, data_dir))
-    per_group = (
-        plan_inserts(batch, current_rows(spark, data_dir), ["id"], ["group_id"])
-        .unionByName(current_versions(spark, data_dir), allowMissingColumns=True)
-        .groupBy("group_id")
-        .agg(
-            F.expr(f"max({VERSION}) AS old_version"),
-            F.expr("coalesce(max(n_stored), 0) AS n_current"),
-            F.expr("coalesce(max(n_batch), 0) AS n_batch"),
-            F.expr("coalesce(max(n_fresh), 0) AS n_fresh"),
-        )
-    )
-    return per_group.selectExpr(
-        "group_id",
-        """CASE WHEN old_version IS NULL THEN 'create'
-                WHEN n_fresh > 0 THEN 'rewrite'
-                WHEN n_batch > 0 THEN 'skip'
-                ELSE 'absent' END AS merge_action""",
-        "old_version",
-        "coalesce(old_version, 0) + INT(n_fresh > 0) AS new_version",
-        "n_current",
-        "n_batch",
-        "n_fresh",
-        "IF(n_fresh > 0, n_current + n_fresh, 0) AS rows_to_write",
-    )
+    """Show what the loader's next run would do to each group, without writing anything."""
+    records, inventory = _pending_records(spark, data_dir), account_inventory(spark, data_dir)
+    return dry_run(records, inventory.current_rows(), inventory.current_versions(), IDENTITY, GROUP)
 
 
 def merge_message_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fate of every pending message: inserted, stored already, a repeat or a tombstone.
-
-    Verdicts are joined back by position, which unlike the id is never shared by many messages.
-    """
-    held = current_rows(spark, data_dir).selectExpr(*RECORD_KEY, "'stored' AS verdict").distinct()
-    pending = pending_messages(spark, data_dir)
-    verdicts = join_null_safe(_next_batch(pending), held, RECORD_KEY, "left").selectExpr(
-        *IN_TOPIC, "coalesce(verdict, 'inserted') AS verdict"
-    )
-    return pending.join(verdicts, ["log_offset", "log_partition"], "left").selectExpr(
-        *IN_TOPIC, *RECORD_KEY, "IF(tombstone, 'tombstone', coalesce(verdict, 'repeat')) AS outcome"
-    )
+    """Account for every pending message: inserted, stored already, a repeat or a tombstone."""
+    pending, stored = pending_messages(spark, data_dir), current_rows(spark, data_dir)
+    return message_outcomes(pending, stored, IDENTITY, GROUP).drop("topic")
 
 
 def merge_ignored_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The updates that an insert-only merge drops: stored ids that come with other values.
-
-    A field has changed if no stored row of the record has its value. Values are looked up field by
-    field, so many messages and many stored copies of one id are never paired with each other.
-    """
-    messages, stored = typed(_pending_records(spark, data_dir)), current_rows(spark, data_dir)
-    digests = ", ".join(
-        f"'{name}', {fingerprint(stored.schema, [name])}"
-        for name in ACCOUNT_FIELDS
-        if name not in RECORD_KEY
-    )
-    by_field = f"explode(map({digests})) AS (field, digest)"
-    sent = present_in(messages, stored, RECORD_KEY).selectExpr(*IN_TOPIC, *RECORD_KEY, by_field)
-    known = present_in(stored, messages, RECORD_KEY).selectExpr(*RECORD_KEY, by_field)
-    return (
-        absent_from(sent, known, known.columns)
-        .groupBy(*IN_TOPIC, *RECORD_KEY)
-        .agg(F.expr("sort_array(collect_list(field)) AS changed_fields"))
-    )
+    """List the updates that the insert-only merge would drop, with the fields that they change."""
+    records = typed(_pending_records(spark, data_dir))
+    return ignored_changes(records, current_rows(spark, data_dir), RECORD_KEY).drop("topic")
 
 
 def merge_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,9 +103,3 @@ def merge_any_frame(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _pending_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return pending_messages(spark, data_dir).where("NOT tombstone")
-
-
-def _next_batch(pending: DataFrame) -> DataFrame:
-    """Position and key of the one message per id that the next run would keep."""
-    records = pending.where("NOT tombstone").select(*IN_TOPIC, *RECORD_KEY)
-    return keep_first(records, ["id"], IN_TOPIC)

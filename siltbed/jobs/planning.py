@@ -8,10 +8,10 @@ from siltbed.jobs.site import Site
 from siltbed.jobs.tables import read_table
 from siltbed.metadata import metadata_frame, pinned
 from siltbed.plans.ranges import (
-    IN_RANGE,
     PARTITION,
     POSITION,
     RANGE_COLUMNS,
+    capped_runs,
     fix_ranges,
     range_frame,
     with_message_counts,
@@ -64,31 +64,9 @@ def read_topic_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def capped_run_schedule(spark: SparkSession, data_dir: str, cap: int = 100) -> DataFrame:
-    """The runs that the loader needs to catch up at ``cap`` offsets per partition and run.
-
-    A message's run follows from its offset, so runs that fall into gaps cost nothing.
-    """
-    messages = read_table(spark, data_dir, "account_log")
-    backlog = (
-        messages.groupBy(*PARTITION)
-        .agg(F.expr("min(log_offset) AS log_start"), F.expr("max(log_offset) + 1 AS until_offset"))
-        .join(newest_positions(commits_of(spark, data_dir)), PARTITION, "left")
-        .selectExpr(*PARTITION, "greatest(log_start, next_offset) AS from_offset", "until_offset")
-    )
-    return (
-        messages.join(pinned(backlog), PARTITION)
-        .where(IN_RANGE)
-        .selectExpr("*", f"(log_offset - from_offset) div {cap} + 1 AS run_no")
-        .groupBy(*PARTITION, "run_no", "from_offset", "until_offset")
-        .count()
-        .selectExpr(
-            *PARTITION,
-            "run_no",
-            f"from_offset + {cap} * (run_no - 1) AS from_offset",
-            f"least(from_offset + {cap} * run_no, until_offset) AS until_offset",
-            "count AS n_messages",
-        )
-    )
+    """List the runs that the loader needs to catch up at ``cap`` offsets per partition and run."""
+    positions = newest_positions(commits_of(spark, data_dir))
+    return capped_runs(read_table(spark, data_dir, "account_log"), positions, cap)
 
 
 def commit_and_replan(

@@ -1,6 +1,7 @@
 """What the recovery drills return, in DuckDB SQL."""
 
 from siltbed.jobs.accounts_sql import AFTER_ONE_RUN, PENDING, after_run, same
+from siltbed.jobs.relational_sql import TOPIC_TO_RELATIONAL
 
 
 def _view(stage: str, rows: str, versions: str, groups: str = "true") -> str:
@@ -37,3 +38,6 @@ first_half AS (
 UNION ALL {_view("restarted", "run2", "run2_versions")}
 UNION ALL {_view("replayed", "run3", "run3_versions")}
 """
+
+# The same as one undisturbed run.
+RESTART_RELATIONAL_APPEND = TOPIC_TO_RELATIONAL

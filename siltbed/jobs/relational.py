@@ -13,17 +13,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from siltbed.jobs.accounts import FLAT_COLUMNS, RECORD_KEY, TOPIC, current_rows, group_totals
+from siltbed.ingestion import Ingestion
+from siltbed.jobs.accounts import (
+    FLAT_COLUMNS,
+    IDENTITY,
+    LOADER,
+    RECORD_KEY,
+    TOPIC,
+    current_rows,
+    group_totals,
+)
 from siltbed.jobs.site import Site, restored_site
 from siltbed.jobs.tables import COLUMNS, read_table
 from siltbed.operators.dedup import keep_first
 from siltbed.operators.joins import join_null_safe
 from siltbed.plans.ranges import POSITION
 from siltbed.plans.topics import TopicSpec
+from siltbed.sinks.messages import relational_sink
 from siltbed.sinks.relational import MissingTableError, RelationalTable
 from siltbed.storage import unique_name
 from siltbed.table.spec import VERSION
 
+MIRROR = "mirror"
+
 _LOG = logging.getLogger(__name__)
 _SETTINGS = "spark.siltbed.jdbc."
 _IN_PROCESS_URL = "jdbc:derby:memory:siltbed;create=true"
@@ -59,16 +71,19 @@ def mirror_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_to_relational(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the account records that consumer ``mirror`` has not read yet, then commit."""
+    run, target = mirror_run(spark, data_dir)
+    run.run_once()
+    return target.read(split_by="id")
+
+
+def mirror_run(spark: SparkSession, data_dir: str) -> tuple[Ingestion, RelationalTable]:
+    """The run of consumer ``mirror``, and the new, empty relational table that it appends to."""
     site = Site(spark, data_dir)
     site.restore_offsets()
     target = new_relational_table(spark, "accounts")
     target.create(_flat_schema())
-
-    def append(records: DataFrame) -> None:
-        target.append(records.select(*FLAT_COLUMNS))
-
-    site.account_run([TopicSpec(TOPIC, "mirror")], append).run_once()
-    return target.read(split_by="id")
+    sink = relational_sink(target, FLAT_COLUMNS, MIRROR)
+    return site.account_run([TopicSpec(TOPIC, MIRROR)], sink), target
 
 
 def ingest_to_both_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,8 +97,8 @@ def ingest_to_both_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     target = new_relational_table(spark, "accounts")
 
     def append(records: DataFrame) -> None:
-        batch = keep_first(records.select(*POSITION, *FLAT_COLUMNS), ["id"], POSITION)
-        target.append(batch.select(*FLAT_COLUMNS))
+        batch = keep_first(records.select(*POSITION, *FLAT_COLUMNS), IDENTITY, POSITION)
+        relational_sink(target, FLAT_COLUMNS, LOADER)(batch)
 
     def run() -> None:
         loader = site.loader(table)

@@ -1,61 +1,25 @@
-"""Reports on the schema registry and on how its versions are used."""
+"""Reports on the schema registry and on how the binary and JSON logs use it."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from siltbed.functions.times import utc_day
+from siltbed.audits.schemas import drift, field_mappings
 from siltbed.jobs.tables import read_table
-from siltbed.records.describe import describe_fields
 from siltbed.records.frames import frame_schema_id
 
 
 def writer_schema_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The column that each field of each writer schema maps to, and the messages that it affects.
-
-    ``column_type`` is null for an unsupported shape, and ``name_clash`` marks names that matching
-    without case cannot tell apart.
-    """
-    usage = _schema_uses(spark, data_dir).groupBy("schema_id").count()
-    return (
-        read_table(spark, data_dir, "writer_schemas")
-        .select("schema_id", F.inline(describe_fields("schema_text")))
-        .join(usage, "schema_id", "left")
-        .selectExpr("* EXCEPT (count)", "coalesce(count, 0) AS n_messages")
-    )
+    """Map every schema's fields to column types, flagging those that cannot be stored."""
+    schemas = read_table(spark, data_dir, "writer_schemas")
+    return field_mappings(schemas, _schema_uses(spark, data_dir))
 
 
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each schema version's share per topic and day, and how it differs from its subject's newest."""
-    names = "from_json(schema_text, 'fields ARRAY<STRUCT<name: STRING>>').fields.name"
-    schemas = read_table(spark, data_dir, "writer_schemas").selectExpr(
-        "*", f"transform({names}, name -> lower(name)) AS names"
-    )
-    newest = schemas.groupBy("subject").agg(
-        F.expr("max_by(names, struct(schema_version, schema_id)) AS newest_names")
-    )
-    day_total = F.sum("n_messages").over(Window.partitionBy("topic", "append_day"))
-    return (
-        _schema_uses(spark, data_dir)
-        .groupBy("topic", F.expr(f"{utc_day('appended_at')} AS append_day"), "schema_id")
-        .agg(F.count("*").alias("n_messages"))
-        .withColumn("day_total", day_total)
-        .join(schemas.join(newest, "subject"), "schema_id", "left")
-        .selectExpr(
-            "topic",
-            "append_day",
-            "schema_id",
-            "schema_version",
-            "n_messages",
-            "n_messages / day_total AS day_share",
-            "sort_array(array_except(newest_names, names)) AS missing_fields",
-            "sort_array(array_except(names, newest_names)) AS extra_fields",
-        )
-    )
+    """Follow the rollout of schema versions by day, with the fields that each lacks or adds."""
+    return drift(read_table(spark, data_dir, "writer_schemas"), _schema_uses(spark, data_dir))
 
 
 def _schema_uses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The messages of both encodings that name a schema; their bodies are not decoded."""
+    """The messages of both encodings that name a schema."""
     frames = read_table(spark, data_dir, "wire_log").selectExpr(
         "topic", "appended_at", f"{frame_schema_id('frame')} AS schema_id"
     )

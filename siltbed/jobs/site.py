@@ -7,12 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from siltbed.ingestion import Ingestion, Sink, table_sink
-from siltbed.jobs.accounts import LOADER, TOPIC, decode_accounts
+from siltbed.ingestion import Decoder, Ingestion
+from siltbed.jobs.accounts import GROUP, IDENTITY, LOADER, TOPIC, decode_accounts
 from siltbed.jobs.tables import read_table
 from siltbed.plans.topics import TopicSpec
 from siltbed.session import side_by_side
-from siltbed.sources.log import TableLog
+from siltbed.sinks.batches import BatchFolder
+from siltbed.sinks.messages import Sink, table_sink
+from siltbed.sources.log import TableLog, spread_for_decoding
 from siltbed.sources.offsets import FileOffsetStore
 from siltbed.storage import Workspace, unique_name
 from siltbed.table.spec import TableSpec
@@ -36,7 +38,7 @@ class Site:
         """Settings for a new table of the site; by default those of an account table."""
         name = unique_name(label)
         database = self.spark.catalog.currentDatabase()
-        spec = TableSpec(f"{database}.{name}", self.workspace.url(name), ["id"], ["group_id"])
+        spec = TableSpec(f"{database}.{name}", self.workspace.url(name), IDENTITY, GROUP)
         return replace(spec, **settings)
 
     def create_table(self, label: str, columns: StructType, **settings) -> VersionedTable:
@@ -65,6 +67,19 @@ class Site:
         """The loader's run from the account topic into ``table``."""
         return self.account_run([TopicSpec(TOPIC, LOADER, **topic_settings)], table_sink(table))
 
+    def raw_run(self, log_name: str, decode: Decoder, table: VersionedTable) -> Ingestion:
+        """The loader's run over all topics of a log of encoded messages, with a quarantine."""
+        log = TableLog(self.source(log_name))
+        return Ingestion(
+            self.spark,
+            [TopicSpec(topic, LOADER) for topic in log.topics()],
+            log,
+            self.offsets(),
+            decode=lambda messages: decode(spread_for_decoding(messages)),
+            sinks=[table_sink(table)],
+            quarantine=BatchFolder(self.spark, self.workspace.url("quarantine")),
+        )
+
 
 def restored_site(
     spark: SparkSession, data_dir: str, log: TableLog | None = None, **table_settings

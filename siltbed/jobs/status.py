@@ -47,7 +47,7 @@ def status_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def app_state_durations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each spell that an application spent in one state: its polls, its length and what followed."""
+    """Each spell that an application spent in one state: its polls, length and what followed."""
     polls = read_table(spark, data_dir, "app_polls").where(SUCCEEDED).select(*POLL, STATE)
     spells = distinct_until_changed(polls, APP, "poll_no", "state", Workspace(spark))
     return with_next(spells.drop("poll_no", "previous"), APP, "change_no").selectExpr(

@@ -1,30 +1,18 @@
 """Audits of the account table: its folders, its history, and its agreement with log and mirror."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siltbed.audits.tables import compare_with_mirror, group_figures
 from siltbed.functions import partition_paths
-from siltbed.functions.compare import fingerprint
-from siltbed.jobs.accounts import (
-    ACCOUNT_FIELDS,
-    FLAT_COLUMNS,
-    RECORD_KEY,
-    consumed_messages,
-    current_rows,
-    current_versions,
-)
+from siltbed.jobs.accounts import account_inventory, consumed_messages, current_rows
 from siltbed.jobs.tables import read_table
-from siltbed.metadata import pinned
-from siltbed.operators.dedup import keep_first
-from siltbed.operators.joins import join_null_safe
 from siltbed.storage import Workspace
 from siltbed.table.spec import VERSION
 
-FOLDER = ["group_id", VERSION]
-
 
 def catalog_listing_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A warehouse's raw partition listing as keys with their current versions.
+    """Turn a warehouse's raw partition listing into keys with their current versions.
 
     Malformed paths are set aside in the job's workspace.
     """
@@ -50,174 +38,49 @@ def catalog_listing_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def version_folder_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every folder on storage or in the catalog: current, shadowed, superseded or stray, and its size."""
-    files = read_table(spark, data_dir, "account_files").select(*FOLDER, "id", "file_name")
-    entries = read_table(spark, data_dir, "account_catalog").select(*FOLDER)
-    folders = (
-        files.unionByName(entries, allowMissingColumns=True)
-        .groupBy(*FOLDER)
-        .agg(
-            F.expr("bool_or(file_name IS NULL) AS registered"),
-            F.expr("count(file_name) AS n_rows"),
-            F.expr("count(DISTINCT id) + max(INT(id IS NULL AND file_name IS NOT NULL)) AS n_ids"),
-            F.expr("count(DISTINCT file_name) AS n_files"),
-        )
-    )
-    current = f"max(IF(registered, {VERSION}, NULL)) OVER (PARTITION BY group_id)"
-    return folders.selectExpr("*", f"{current} AS current_version").selectExpr(
-        *FOLDER,
-        f"""CASE WHEN {VERSION} = current_version THEN 'current'
-                 WHEN {VERSION} < current_version THEN IF(registered, 'shadowed', 'superseded')
-                 ELSE 'stray' END AS folder_state""",
-        "n_rows",
-        "n_ids",
-        "n_files",
-    )
+    """Compare storage with the catalog, to find old, doubly registered, stray and empty folders."""
+    return account_inventory(spark, data_dir).folder_states()
 
 
 def version_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids added, removed or changed from each retained version of a group to the next.
-
-    Anything but ``added`` breaks the insert-only rule. Each row votes, by its digest, in the step
-    into its version and in the step out of it, so versions are never joined with each other.
-    """
-    files = read_table(spark, data_dir, "account_files")
-    rows = files.selectExpr(*FOLDER, "id", f"{fingerprint(files.schema, ACCOUNT_FIELDS)} AS digest")
-    steps = pinned(_version_steps(files, current_versions(spark, data_dir)))
-    step_and_id = ["group_id", "to_version", "id", "from_version"]
-    return (
-        join_null_safe(rows, steps, FOLDER, "inner")
-        .groupBy(*step_and_id, "digest")
-        .agg(
-            F.expr(f"bool_or({VERSION} = from_version) AS before"),
-            F.expr(f"bool_or({VERSION} = to_version) AS after"),
-        )
-        .groupBy(*step_and_id)
-        .agg(
-            F.expr(
-                """CASE WHEN NOT bool_or(before) THEN 'added'
-                        WHEN NOT bool_or(after) THEN 'removed'
-                        WHEN bool_or(before <> after) THEN 'changed' END AS change"""
-            )
-        )
-        .where("change IS NOT NULL")
-    )
-
-
-def _version_steps(files: DataFrame, current: DataFrame) -> DataFrame:
-    """Each step between neighbouring retained versions, listed under both of its folders."""
-    limits = current.withColumnRenamed(VERSION, "current_version")
-    retained = (
-        join_null_safe(files.select(*FOLDER), limits, ["group_id"], "inner")
-        .where(f"{VERSION} < current_version")
-        .select(*FOLDER)
-        .union(current)
-        .distinct()
-    )
-    version_before = F.lag(VERSION).over(Window.partitionBy("group_id").orderBy(VERSION))
-    return (
-        retained.withColumn("from_version", version_before)
-        .where("from_version IS NOT NULL")
-        .withColumnRenamed(VERSION, "to_version")
-        .selectExpr("*", f"explode(array(from_version, to_version)) AS {VERSION}")
-    )
+    """List what changed between each group's versions, to expose breaches of insert-only."""
+    changes = account_inventory(spark, data_dir).version_changes()
+    return changes.select("group_id", "to_version", "id", "from_version", "change")
 
 
 def partition_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each current partition's size, share of the table and value bounds, to spot skew."""
-    rows = current_rows(spark, data_dir)
-    statistics = rows.groupBy("group_id").agg(
-        F.expr("count(*) AS n_rows"),
-        F.expr("count_if(id IS NULL) AS n_null_ids"),
-        F.expr("min(id) AS min_id"),
-        F.expr("max(id) AS max_id"),
-        F.expr("min(last_visited) AS first_visit"),
-        F.expr("max(last_visited) AS last_visit"),
-        F.expr("sum(amount_payed) AS total_payed"),
-    )
+    """Give each group's size, share of the table and value bounds, to spot skew."""
+    inventory = account_inventory(spark, data_dir)
+    rows = inventory.current_rows()
+    values = {
+        "min_id": "min(id)",
+        "max_id": "max(id)",
+        "first_visit": "min(last_visited)",
+        "last_visit": "max(last_visited)",
+        "total_payed": "sum(amount_payed)",
+    }
+    row_share = F.try_divide("n_rows", rows.selectExpr("count(*)").scalar()).alias("row_share")
     return (
-        join_null_safe(current_versions(spark, data_dir), statistics, ["group_id"], "left")
-        .fillna(0, ["n_rows", "n_null_ids"])
-        .select(
-            *FOLDER,
-            "n_rows",
-            "n_null_ids",
-            F.try_divide("n_rows", rows.selectExpr("count(*)").scalar()).alias("row_share"),
-            "min_id",
-            "max_id",
-            "first_visit",
-            "last_visit",
-            "total_payed",
-        )
+        group_figures(rows, inventory.current_versions(), n_ids="count(id)", **values)
+        .withColumn("n_null_ids", F.expr("n_rows - coalesce(n_ids, 0)"))
+        .select("group_id", VERSION, "n_rows", "n_null_ids", row_share, *values)
     )
 
 
 def ids_in_several_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids stored in more than one group, which a merge within each partition lets through.
-
-    A list has at most one entry per partition of the table, however many rows the id has.
-    """
-    # The struct keeps the null group, which collecting a bare column would drop.
-    groups = "sort_array(collect_set(struct(group_id))).group_id"
-    return (
-        current_rows(spark, data_dir)
-        .where("id IS NOT NULL")
-        .groupBy("id")
-        .agg(F.expr(f"{groups} AS group_ids"), F.expr("count(*) AS n_rows"))
-        .where("size(group_ids) > 1")
-    )
+    """Find the ids stored in more than one group, which a merge within each group lets through."""
+    scattered = account_inventory(spark, data_dir).scattered_identities().where("id IS NOT NULL")
+    return scattered.selectExpr("id", "groups.group_id AS group_ids", "n_rows")
 
 
 def reconcile_log_with_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that the loader committed but the table lacks, with the offsets to replay.
-
-    ``finding`` tells whether the id is current in another group, lies in another version, or is lost.
-    """
-    position = ["log_partition", "log_offset"]
-    records = consumed_messages(spark, data_dir).where("NOT tombstone")
-    consumed = keep_first(
-        records.select(*RECORD_KEY, *position), RECORD_KEY, position, n_messages=F.count("*")
-    )
-    files = read_table(spark, data_dir, "account_files")
-    current = current_versions(spark, data_dir).selectExpr("*", "true AS is_current")
-    stored = (
-        join_null_safe(files, current, FOLDER, "left")
-        .groupBy(*RECORD_KEY)
-        .agg(F.expr("count(is_current) > 0 AS is_current"))
-    )
-    current_ids = stored.where("is_current").selectExpr("id", "true AS id_is_current").distinct()
-    missing = join_null_safe(consumed, stored, RECORD_KEY, "left").where("is_current IS NOT TRUE")
-    return join_null_safe(missing, current_ids, ["id"], "left").selectExpr(
-        "group_id",
-        "id",
-        """CASE WHEN id_is_current THEN 'other_group'
-                WHEN NOT is_current THEN 'other_version'
-                ELSE 'lost' END AS finding""",
-        "n_messages",
-        *position,
-    )
+    """List the records that the loader committed but the table lacks, with offsets to replay."""
+    consumed = consumed_messages(spark, data_dir).where("NOT tombstone")
+    missing = account_inventory(spark, data_dir).missing_records(consumed)
+    return missing.select("group_id", "id", "finding", "n_messages", "log_partition", "log_offset")
 
 
 def reconcile_table_with_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per record: its rows in the table and in the relational mirror, and whether they agree.
-
-    Both sides are counted together instead of joined, so repeats on both never multiply.
-    """
-    table = current_rows(spark, data_dir).selectExpr(*FLAT_COLUMNS, "true AS in_table")
-    mirror = read_table(spark, data_dir, "account_mirror").selectExpr(*FLAT_COLUMNS, "false")
-    return (
-        table.union(mirror)
-        .groupBy(*FLAT_COLUMNS)
-        .agg(F.expr("count_if(in_table) AS here"), F.expr("count_if(NOT in_table) AS there"))
-        .groupBy("group_id", "id")
-        .agg(
-            F.expr("sum(here) AS n_table"),
-            F.expr("sum(there) AS n_mirror"),
-            F.expr(
-                """CASE WHEN sum(there) = 0 THEN 'table_only'
-                        WHEN sum(here) = 0 THEN 'mirror_only'
-                        WHEN bool_and(here > 0 AND there > 0) THEN 'equal'
-                        ELSE 'differs' END AS verdict"""
-            ),
-        )
-    )
+    """Compare the table with its relational mirror for missing, extra and differing rows."""
+    mirror = read_table(spark, data_dir, "account_mirror")
+    return compare_with_mirror(current_rows(spark, data_dir), mirror, key=["group_id", "id"])

@@ -67,11 +67,16 @@ def vacuum_old_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = dict.fromkeys(vacuum(table, site.workspace), 1)
     after = table.count_by_folder(table.read_storage())
     report = table.folder_frame(before, removed=removed, rows_before=before, rows_after=after)
-    return report.selectExpr("group_id", VERSION, "removed = 0 AS kept", "rows_before", "rows_after")
+    return report.selectExpr(
+        "group_id", VERSION, "removed = 0 AS kept", "rows_before", "rows_after"
+    )
 
 
 def compact_small_files(spark: SparkSession, data_dir: str, max_files: int = 1) -> DataFrame:
-    """Rewrite the groups that have too many files, sorted by id; returns each group before and after."""
+    """Rewrite the groups that have too many files, sorted by id; returns each before and after.
+
+    One task writes each file, so raise ``max_files`` where a group can outgrow a task.
+    """
     site = Site(spark, data_dir)
     table = restore_table(
         site.table_spec("accounts", max_files=max_files),

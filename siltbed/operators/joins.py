@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltbed.functions.sql import quoted
+from siltbed.functions.sql import quoted, quoted_list
+
+# The most key hashes that are broadcast: 16 MB of values.
+MAX_BROADCAST_KEYS = 2_000_000
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -31,6 +34,19 @@ def _keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     return rows.select(*on).distinct()
 
 
+def narrow_to(rows: DataFrame, others: DataFrame, on: Sequence[str], n_others: int) -> DataFrame:
+    """Drop, without a shuffle, rows whose key surely does not occur in ``others``.
+
+    This prepares an exact join and does not replace it. The key columns must have the same types
+    on both sides. If ``others``, which has ``n_others`` rows, is too large to broadcast, all stay.
+    """
+    if n_others > MAX_BROADCAST_KEYS:
+        return rows
+    key_hash = f"xxhash64({quoted_list(on)})"
+    wanted = F.broadcast(others.selectExpr(f"{key_hash} AS _wanted"))
+    return rows.join(wanted, F.expr(f"{key_hash} = _wanted"), "left_semi")
+
+
 def join_ranges(
     points: DataFrame,
     ranges: DataFrame,

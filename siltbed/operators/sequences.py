@@ -105,19 +105,18 @@ def with_previous(
     ``order_by`` must be a total order, and ``chunk`` must never fall along it. Only the first and
     last row of each chunk meet in a window over the whole entity.
     """
-    carried = F.struct(*carry)
+    before = F.lag(F.struct(*carry))
     in_chunk = Window.partitionBy(*entity, "_chunk").orderBy(*order_by)
-    in_entity = Window.partitionBy(*entity).orderBy(*order_by)
-    placed = rows.withColumn("_chunk", chunk).withColumns(
-        {"previous": F.lag(carried).over(in_chunk), "_followed": F.lead(F.lit(1)).over(in_chunk)}
-    )
-    firsts = (
-        placed.where("previous IS NULL OR _followed IS NULL")
-        .withColumn("_across", F.lag(carried).over(in_entity))
-        .where("previous IS NULL")
-        .select(*rows.columns, "_across")
+    is_inner = "previous IS NOT NULL AND _followed"
+    among_edges = Window.partitionBy(*entity, "_inner_chunk").orderBy(*order_by)
+    return (
+        rows.withColumn("_chunk", chunk)
+        .withColumns(
+            {"previous": before.over(in_chunk), "_followed": F.lead(F.lit(True)).over(in_chunk)}
+        )
+        .withColumn("_inner_chunk", F.expr(f"IF({is_inner}, _chunk, NULL)"))
+        .select(*rows.columns, F.coalesce("previous", before.over(among_edges)).alias("previous"))
     )
-    return placed.where("previous IS NOT NULL").select(*rows.columns, "previous").union(firsts)
 
 
 def with_next(rows: DataFrame, entity: Sequence[str], number: str) -> DataFrame:

@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from siltbed.table.spec import record_key
+
 
 def plan_inserts(
     records: DataFrame, stored: DataFrame, identity: Sequence[str], partition_by: Sequence[str]
@@ -14,7 +16,7 @@ def plan_inserts(
     A record is fresh if its partition's stored rows lack its identity; null equals null. The two
     sides are counted together instead of joined, so copies of one key are summed where they lie.
     """
-    key = list(dict.fromkeys([*identity, *partition_by]))
+    key = record_key(identity, partition_by)
     return (
         records.select(*key, F.lit(False).alias("_stored"))
         .union(stored.select(*key, F.lit(True)))

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltbed.functions.sql import literal_list, quoted
-from siltbed.metadata import collect_metadata, metadata_frame
+from siltbed.metadata import collect_metadata, metadata_frame, pinned
 
 PARTITION = ["topic", "log_partition"]
 POSITION = [*PARTITION, "log_offset"]
+ARRIVAL_ORDER = ["appended_at", "log_partition", "log_offset"]
 RANGE_COLUMNS = "topic STRING, log_partition INT, from_offset BIGINT, until_offset BIGINT"
 IN_RANGE = "log_offset >= from_offset AND log_offset < until_offset"
 LOWEST_OFFSET, HIGHEST_OFFSET = -(2**63), 2**63 - 1
@@ -106,6 +107,34 @@ def _in_partitions(ranges: Collection[OffsetRange], test: str = "IN") -> str:
     return f"log_partition {test} ({numbers}) AND topic IN ({topics})"
 
 
+def capped_runs(messages: DataFrame, positions: DataFrame, cap: int) -> DataFrame:
+    """The ranges that one consumer's backlog falls into at ``cap`` offsets per partition and run.
+
+    A message's run follows from its offset, so runs that fall into gaps cost nothing. They keep
+    their ``run_no`` but give no row.
+    """
+    backlog = (
+        messages.groupBy(*PARTITION)
+        .agg(F.expr("min(log_offset) AS log_start"), F.expr("max(log_offset) + 1 AS until_offset"))
+        .join(positions, PARTITION, "left")
+        .selectExpr(*PARTITION, "greatest(log_start, next_offset) AS from_offset", "until_offset")
+    )
+    return (
+        messages.join(pinned(backlog), PARTITION)
+        .where(IN_RANGE)
+        .selectExpr("*", f"(log_offset - from_offset) div {cap} + 1 AS run_no")
+        .groupBy(*PARTITION, "run_no", "from_offset", "until_offset")
+        .count()
+        .selectExpr(
+            *PARTITION,
+            "run_no",
+            f"from_offset + {cap} * (run_no - 1) AS from_offset",
+            f"least(from_offset + {cap} * run_no, until_offset) AS until_offset",
+            "count AS n_messages",
+        )
+    )
+
+
 def with_message_counts(ranges: DataFrame, messages: DataFrame) -> DataFrame:
     """Add ``n_messages``, the messages really in each range, for a few ranges per partition."""
     bounds = list(OffsetRange._fields)

@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from siltbed.functions.sql import quoted
+from siltbed.functions.sql import literal, quoted
 from siltbed.records.conform import AvroJson
 from siltbed.records.versions import by_schema, is_known
 from siltbed.sources.registry import SchemaRegistry
 
-# Spark's parser ignores whatever follows the first value; inside a list, that is an error.
-_PARSED = "try_cast(try_parse_json(concat('[', body, ',0]')) AS array<variant>)"
-_RECORD = f"""transform(array({_PARSED}), parts ->
-    IF(size(parts) = 2 AND try_cast(parts[0] AS struct<>) IS NOT NULL, parts[0], NULL))"""
+# Spark's parser ignores whatever follows the first value; inside a list, that is an error. So a
+# body is parsed as the first of two elements, and kept if it is one object.
+_PARSED = r"""transform(array(try_parse_json(concat('[', body, ',0]'))), list -> IF(
+    startswith(trim(LEADING ' \t\r\n' FROM body), '{')
+        AND try_variant_get(list, '$[1]') IS NOT NULL
+        AND try_variant_get(list, '$[2]') IS NULL,
+    list, NULL))"""
 
 
 class JsonBodies:
@@ -19,23 +22,27 @@ class JsonBodies:
 
     def __init__(self, messages: DataFrame, registry: SchemaRegistry) -> None:
         self.schemas = registry.schemas_for(messages)
-        self._carried = [*map(quoted, messages.columns), "outcome"]
+        envelope = map(quoted, messages.drop("body").columns)
+        self._carried = [*envelope, "IF(outcome = 'ok', NULL, body) AS body", "outcome"]
         # Filters cannot move below a generator, where each would parse the body once more.
-        self._parsed = messages.selectExpr("*", f"explode_outer({_RECORD}) AS _record").selectExpr(
+        self._parsed = messages.selectExpr("*", f"explode_outer({_PARSED}) AS _parsed").selectExpr(
             "*",
             f"""CASE
                 WHEN body IS NULL THEN 'tombstone'
                 WHEN NOT {is_known(self.schemas)} THEN 'unknown_schema'
-                WHEN _record IS NULL THEN 'bad_body'
+                WHEN _parsed IS NULL THEN 'bad_body'
                 ELSE 'ok' END AS outcome""",
         )
 
     def outcomes(self) -> DataFrame:
-        """Every message with its ``outcome``: tombstone, unknown_schema, bad_body or ok."""
+        """Every message with its ``outcome``: tombstone, unknown_schema, bad_body or ok.
+
+        The body is kept only where it is unreadable, for a quarantine.
+        """
         return self._parsed.selectExpr(*self._carried)
 
     def conform(self, target: StructType, **extra: str) -> DataFrame:
-        """As :meth:`outcomes`, with the target's columns and ``extra`` expressions.
+        """As :meth:`outcomes`, with the target's columns and ``extra`` expressions over a message.
 
         The target's columns are null unless the outcome is ``ok``. Nothing is shuffled.
         """
@@ -46,16 +53,20 @@ class JsonBodies:
     def is_given(self, name: str) -> str:
         """An expression for :meth:`conform`: whether the producer sent a value in that field."""
         versions = {
-            schema_id: f"schema_of_variant({AvroJson().field('_record', found[0])}) <> 'VOID'"
+            schema_id: f"schema_of_variant({_written(found[0])}) <> 'VOID'"
             for schema_id, writer in self.schemas.items()
             if (found := writer.field(name))
         }
         return f"coalesce({by_schema(versions, BooleanType())}, false)"
 
-    def _value(self, field: StructField) -> str:
-        versions = {
-            schema_id: AvroJson().conform_field("_record", writer, field)
-            for schema_id, writer in self.schemas.items()
-            if writer.source_of(field)
-        }
-        return by_schema(versions, field.dataType)
+    def _value(self, column: StructField) -> str:
+        versions = {}
+        for schema_id, writer in self.schemas.items():
+            if found := writer.source_of(column):
+                name, field = found
+                versions[schema_id] = AvroJson().conform(_written(name), field, column.dataType)
+        return by_schema(versions, column.dataType)
+
+
+def _written(name: str) -> str:
+    return f"try_variant_get(_parsed, {literal(f'$[0]["{name}"]')})"

@@ -5,6 +5,7 @@ projection of built-in functions.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import types as T
 
@@ -149,9 +150,7 @@ def _as_object(value: str) -> str:
 
 def _json_scalar(value: str, writer: AvroType) -> str:
     """A JSON scalar as the writer's unpacked type, or null if it is not of that type."""
-    found, text = f"schema_of_variant({value})", f"CAST({value} AS STRING)"
-    unpacked = f"try_cast({value} AS {type_name(unpacked_type(writer))})"
-    fits = f"{found} = 'STRING'"
+    found, unpacked = f"schema_of_variant({value})", type_name(unpacked_type(writer))
     match writer.kind:
         case "boolean":
             fits = f"{found} = 'BOOLEAN'"
@@ -159,14 +158,20 @@ def _json_scalar(value: str, writer: AvroType) -> str:
             fits = f"{found} = 'BIGINT'"
         case "float" | "double":
             fits = f"{found} RLIKE '^(BIGINT|DECIMAL|DOUBLE)'"
-        case "enum":
-            fits += f" AND {text} IN ({literal_list(writer.symbols)})"
-        case "bytes" | "fixed":
-            fits += f" AND {text} NOT RLIKE {literal(r'[^\x00-\xff]')}"
-            if writer.kind == "fixed":
-                fits += f" AND length({text}) = {writer.size}"
-            unpacked = f"encode({text}, 'ISO-8859-1')"
-    return f"IF({fits}, {unpacked}, NULL)"
+        case "enum" | "bytes" | "fixed":
+            return bind(_json_scalar(value, AvroType("string")), partial(_from_text, writer))
+        case _:
+            fits = f"{found} = 'STRING'"
+    return f"IF({fits}, try_cast({value} AS {unpacked}), NULL)"
+
+
+def _from_text(writer: AvroType, text: str) -> str:
+    if writer.kind == "enum":
+        return f"IF({text} IN ({literal_list(writer.symbols)}), {text}, NULL)"
+    fits = f"{text} NOT RLIKE {literal(r'[^\x00-\xff]')}"
+    if writer.kind == "fixed":
+        fits += f" AND length({text}) = {writer.size}"
+    return f"IF({fits}, encode({text}, 'ISO-8859-1'), NULL)"
 
 
 def _scalar_conversion(writer: AvroType, target: T.DataType) -> Callable[[str], str] | None:

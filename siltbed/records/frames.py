@@ -43,7 +43,7 @@ def decode_frames(
 
     Every message keeps its row and gains ``schema_id``, ``outcome`` and the target's columns, which
     are null unless the outcome is ``ok``. The other outcomes are ``tombstone``, ``bad_header``,
-    ``unknown_schema`` and ``bad_body``. Nothing is shuffled.
+    ``unknown_schema`` and ``bad_body``; only with these is the frame kept. Nothing is shuffled.
 
     Without a target, the columns are those of the first message that has a known schema.
     """
@@ -67,7 +67,11 @@ def decode_frames(
         WHEN NOT _unpacked.readable THEN 'bad_body'
         ELSE 'ok' END AS outcome"""
     replaced = {name.lower() for name in target.names}
-    carried = [quoted(name) for name in headed.columns if name.lower() not in replaced]
+    carried = [
+        "IF(_unpacked.readable, NULL, frame) AS frame" if name == "frame" else quoted(name)
+        for name in headed.columns
+        if name.lower() not in replaced
+    ]
     unpacked = _unpacker(schemas, target)("frame", "schema_id")
     return headed.withColumn("_unpacked", unpacked).selectExpr(*carried, outcome, *columns)
 

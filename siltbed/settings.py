@@ -9,10 +9,11 @@ from typing import Any, Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from siltbed.ingestion import Ingestion, Sink, table_sink
+from siltbed.ingestion import Ingestion
 from siltbed.plans.topics import TopicSpec
 from siltbed.records.frames import ENVELOPE, decode_frames
 from siltbed.sinks.batches import BatchFolder
+from siltbed.sinks.messages import Sink, relational_sink, table_sink
 from siltbed.sinks.relational import RelationalTable
 from siltbed.sources.kafka import KafkaBroker
 from siltbed.sources.log import MessageLog, TableLog
@@ -43,7 +44,7 @@ class Settings:
         if "table" in feed:
             sinks.append(self._table_sink(name))
         if "relational" in feed:
-            sinks.append(self._relational_sink(**feed["relational"]))
+            sinks.append(self._relational_sink(feed["consumer_group"], **feed["relational"]))
         if not sinks:
             raise ValueError(f"feed {name} needs a table or a relational target")
         return Ingestion(
@@ -107,6 +108,7 @@ class Settings:
 
     def _relational_sink(
         self,
+        consumer_group: str,
         columns: list[str],
         password_variable: str | None = None,
         options: Mapping[str, str] | None = None,
@@ -114,7 +116,7 @@ class Settings:
     ) -> Sink:
         secret = {"password": os.environ[password_variable]} if password_variable else {}
         target = RelationalTable(self._spark, options={**(options or {}), **secret}, **address)
-        return lambda records: target.append(records.select(*columns))
+        return relational_sink(target, columns, consumer_group)
 
 
 def _topic_spec(initial_offsets: Mapping[str, int] | None = None, **settings: Any) -> TopicSpec:

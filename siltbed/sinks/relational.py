@@ -1,20 +1,21 @@
 """Appending to, and reading from, a table in a relational database over JDBC."""
 
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field, replace
+from typing import Self
 
-from py4j.java_gateway import JavaObject
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from siltbed.metadata import metadata_frame
 from siltbed.operators.joins import absent_from
+from siltbed.sinks.transactions import Transaction, transaction
 from siltbed.storage import unique_name
 
 _STAGING_ATTEMPTS = 3
 _ROW_NO = "staged_row_no"
+_LEDGER_COLUMNS = "source_name VARCHAR(800) NOT NULL PRIMARY KEY, next_position BIGINT NOT NULL"
 
 
 class MissingTableError(LookupError):
@@ -47,46 +48,48 @@ class RelationalTable:
 
     def exists(self) -> bool:
         with self._transaction() as session:
-            try:
-                session.numbers(f"SELECT COUNT(*) FROM {self.name} WHERE 1 = 0")
-            except Py4JJavaError:
-                return False
-        return True
+            return session.can_read(self.name)
 
-    def append(self, rows: DataFrame, batch: str | None = None) -> None:
+    def append(self, rows: DataFrame, covers: Mapping[str, range] | None = None) -> None:
         """Append all rows to the existing table or, on any failure, none.
 
         Spark commits each task's rows separately, so a task that is run again after an executor
         was lost can store them twice. The rows therefore go, numbered, to a staging table first.
         Once no number is there twice, one transaction moves them over.
 
-        A named ``batch`` is entered in ``<table>_batches`` by that same transaction, and is skipped
-        if it comes again.
+        ``covers`` tells which positions of which named sources the rows stem from. That same
+        transaction moves :meth:`progress` past them, and fails if it is past their start already.
         """
         if not self.exists():
             raise MissingTableError(f"the database has no readable table {self.name}")
-        if batch is not None and self._has_batch(batch):
-            return
+        if covers and not self._ledger.exists():
+            with self._transaction() as session:
+                session.update(f"CREATE TABLE {self._ledger.name} ({_LEDGER_COLUMNS})")
         for _ in range(_STAGING_ATTEMPTS):
             with self._staged(rows) as staging, self._transaction() as session:
-                row_no = session.quoted(_ROW_NO)
-                count = f"SELECT COUNT(*), COUNT(DISTINCT {row_no}) FROM {staging.name}"
-                if len(set(session.numbers(count))) > 1:
-                    continue
-                columns = ", ".join(map(session.quoted, rows.columns))
-                session.update(
-                    f"INSERT INTO {self.name} ({self._spelled(session, rows.columns)}) "
-                    f"SELECT {columns} FROM {staging.name}"
+                [(n_rows, n_numbers)] = session.rows(
+                    f"SELECT COUNT(*), COUNT(DISTINCT {session.quoted(_ROW_NO)}) FROM {staging}"
                 )
-                if batch is not None:
-                    session.update(f"INSERT INTO {self._ledger.name} VALUES (?)", batch)
-                return
+                if n_rows == n_numbers:
+                    self._record_progress(session, covers or {})
+                    session.update(
+                        f"INSERT INTO {self.name} ({self._spelled(session, rows.columns)}) "
+                        f"SELECT {', '.join(map(session.quoted, rows.columns))} FROM {staging}"
+                    )
+                    return
         raise RuntimeError(f"tasks kept being repeated while staging rows for {self.name}")
 
     def append_missing(self, rows: DataFrame, key: Sequence[str], split_by: str) -> None:
         """Append the rows whose key the table lacks, so that doing it again adds nothing."""
         self.append(absent_from(rows, self.read(split_by), key))
 
+    def progress(self) -> dict[str, int]:
+        """The first position of each source that no append covered, from ``<table>_progress``."""
+        if not self._ledger.exists():
+            return {}
+        with self._transaction() as session:
+            return dict(session.rows(f"SELECT source_name, next_position FROM {self._ledger.name}"))
+
     def read(self, split_by: str) -> DataFrame:
         """The whole table, shared among the connections by the remainders of an integer column.
 
@@ -101,26 +104,25 @@ class RelationalTable:
         return self.spark.read.jdbc(self.url, self.name, predicates=shares, properties=properties)
 
     @property
-    def _ledger(self) -> "RelationalTable":
-        return replace(self, name=f"{self.name}_batches")
+    def _ledger(self) -> Self:
+        return replace(self, name=f"{self.name}_progress")
 
-    def _has_batch(self, batch: str) -> bool:
-        ledger = self._ledger
-        is_new = not ledger.exists()
-        with self._transaction() as session:
-            if is_new:
-                session.update(f"CREATE TABLE {ledger.name} (batch_name VARCHAR(400) PRIMARY KEY)")
-            count = f"SELECT COUNT(*) FROM {ledger.name} WHERE batch_name = ?"
-            return session.numbers(count, batch) != [0]
+    def _record_progress(self, session: Transaction, covers: Mapping[str, range]) -> None:
+        ledger = self._ledger.name
+        for source, positions in covers.items():
+            # An entry that is past the start stays, and the primary key then refuses the new one.
+            behind = "source_name = ? AND next_position <= ?"
+            session.update(f"DELETE FROM {ledger} WHERE {behind}", source, positions.start)
+            session.update(f"INSERT INTO {ledger} VALUES (?, ?)", source, positions.stop)
 
     @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator["RelationalTable"]:
+    def _staged(self, rows: DataFrame) -> Iterator[str]:
         staging = replace(self, name=unique_name(self.name))
         try:
             spread = rows.repartition(self.max_connections)
             numbered = spread.selectExpr("*", f"monotonically_increasing_id() AS {_ROW_NO}")
             staging._write(numbered, "errorifexists")
-            yield staging
+            yield staging.name
         finally:
             if staging.exists():
                 with self._transaction() as session:
@@ -129,58 +131,10 @@ class RelationalTable:
     def _write(self, rows: DataFrame, mode: str) -> None:
         rows.write.jdbc(self.url, self.name, mode, {"batchsize": "10000", **self.options})
 
-    def _spelled(self, session: "_Transaction", columns: Sequence[str]) -> str:
+    def _spelled(self, session: Transaction, columns: Sequence[str]) -> str:
         """Column names in the case that the database stores them in, ready for its SQL."""
         stored = {name.lower(): name for name in session.column_names(self.name)}
         return ", ".join(session.quoted(stored.get(name.lower(), name)) for name in columns)
 
-    @contextmanager
-    def _transaction(self) -> Iterator["_Transaction"]:
-        """A connection made the way Spark makes its own, committed unless the block fails."""
-        jvm = self.spark._jvm
-        settings = jvm.PythonUtils.toScalaMap(dict(self.options))
-        options = getattr(jvm, "org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions")
-        dialect = getattr(jvm, "org.apache.spark.sql.jdbc.JdbcDialects").get(self.url)
-        factory = dialect.createConnectionFactory(options(self.url, self.name, settings))
-        connection = factory.apply(-1)
-        try:
-            connection.setAutoCommit(False)
-            yield _Transaction(connection)
-            connection.commit()
-        except BaseException:
-            connection.rollback()
-            raise
-        finally:
-            connection.close()
-
-
-class _Transaction:
-    """The few statements that Spark's JDBC source has no call for."""
-
-    def __init__(self, connection: JavaObject) -> None:
-        self._connection = connection
-        self._quote = connection.getMetaData().getIdentifierQuoteString()
-
-    def quoted(self, name: str) -> str:
-        return self._quote + name.replace(self._quote, self._quote * 2) + self._quote
-
-    def update(self, sql: str, *texts: str) -> None:
-        self._prepare(sql, texts).executeUpdate()
-
-    def numbers(self, sql: str, *texts: str) -> list[int]:
-        """The one row of an aggregate query."""
-        result = self._prepare(sql, texts).executeQuery()
-        result.next()
-        numbers = [result.getLong(n + 1) for n in range(result.getMetaData().getColumnCount())]
-        result.close()
-        return numbers
-
-    def column_names(self, table: str) -> list[str]:
-        described = self._prepare(f"SELECT * FROM {table} WHERE 1 = 0", ()).getMetaData()
-        return [described.getColumnName(n + 1) for n in range(described.getColumnCount())]
-
-    def _prepare(self, sql: str, texts: Sequence[str]) -> JavaObject:
-        statement = self._connection.prepareStatement(sql)
-        for place, text in enumerate(texts, start=1):
-            statement.setString(place, text)
-        return statement
+    def _transaction(self) -> AbstractContextManager[Transaction]:
+        return transaction(self.spark, self.url, self.name, self.options)

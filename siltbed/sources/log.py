@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from siltbed.metadata import collect_metadata
-from siltbed.plans.ranges import PARTITION, OffsetRange, select_ranges
+from siltbed.plans.ranges import PARTITION, POSITION, OffsetRange, select_ranges
 
 
 class UnknownTopicError(LookupError):
@@ -23,6 +23,17 @@ class MessageLog(Protocol):
         """Exactly the messages in the ranges."""
 
 
+def spread_for_decoding(messages: DataFrame) -> DataFrame:
+    """Share messages among all cores if they lie in fewer files than that.
+
+    Decoding costs many times what this shuffle does. A log in many files is left as it is.
+    """
+    n_cores = messages.sparkSession.sparkContext.defaultParallelism
+    if 0 < len(messages.inputFiles()) < n_cores:
+        return messages.repartition(n_cores, *POSITION)
+    return messages
+
+
 class TableLog:
     """A log kept as a table with ``topic``, ``log_partition`` and ``log_offset``.
 

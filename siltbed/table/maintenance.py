@@ -88,9 +88,9 @@ def vacuum(table: VersionedTable, owner: OwnFolder) -> set[Folder]:
     with WriterLock(table.storage) as lock:
         table.unregister_shadowed()
         obsolete = obsolete_folders(table)
-        for folder in obsolete:
+        for path in table.paths(obsolete):
             lock.check()
-            owner.remove(table.storage.url(folder.path(table.spec.partition_by)))
+            owner.remove(table.storage.url(path))
     return obsolete
 
 

@@ -1,19 +1,20 @@
 """Merging batches into a versioned table.
 
-Every merge first works out which rows really change something, and rewrites only the partitions
-that hold one. Applying a batch a second time therefore writes nothing, which is what makes it safe
-to replay messages after a crash. A batch is read more than once, and must give the same rows.
+Every merge first works out which partitions really change, from the key columns where it can, and
+rewrites only those. Applying a batch a second time therefore writes nothing, which is what makes it
+safe to replay messages after a crash. A batch is read more than once, and must give the same rows.
 """
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from siltbed.functions.compare import fingerprint
 from siltbed.functions.sql import quoted
 from siltbed.operators.dedup import keep_first, keep_last
-from siltbed.operators.joins import absent_from, join_null_safe
+from siltbed.operators.joins import absent_from, join_null_safe, narrow_to
 from siltbed.plans.inserts import plan_inserts
 from siltbed.storage import Workspace
 from siltbed.table.folders import Folder, Key
@@ -21,6 +22,9 @@ from siltbed.table.spec import VERSION
 from siltbed.table.versioned import VersionedTable
 from siltbed.table.writer import Rewrite
 
+# A batch counts as small if its partitions hold at least so many times its rows.
+SMALL_BATCH_RATIO = 8
+
 
 def insert_new(
     table: VersionedTable,
@@ -44,24 +48,26 @@ def stage_new(
 ) -> list[Folder]:
     """The first half of :func:`insert_new`: write the folders, but show them to no reader yet.
 
-    The merge is planned on the key columns. A replayed batch ends there, and a batch of nothing but
-    new records is written without being joined to the table.
+    A replayed batch ends with the plan, and a batch of nothing but new records is written without
+    being joined to the table.
     """
     spec = table.spec
     rows = table.align(batch, keep=order_by)
-    rewrite = Rewrite(table, rows)
+    merge = _Merge(table, rows)
 
     def firsts(frame: DataFrame) -> DataFrame:
         # Ties go to the lowest partition, so that plan, write and retried tasks all agree.
         one_per = spec.record_key if per_partition else spec.identity
         return keep_first(frame, one_per, [*order_by, *spec.partition_by])
 
-    keys = firsts(rows.select(*dict.fromkeys([*spec.record_key, *order_by])))
-    plan = table.by_key(plan_inserts(keys, rewrite.stored, spec.identity, spec.partition_by))
-    sizes = {key: (part.n_stored, part.n_fresh) for key, part in plan.items() if part.n_fresh}
+    if not merge.n_stored:
+        # Nothing to plan. A partition whose rows all lose to copies elsewhere gets no folder.
+        return table.on_storage(merge.rewrite.replace(firsts(rows), merge.n_sent))
+    plan = merge.plan(firsts(_only(rows, *spec.record_key, *order_by)))
+    sizes = {key: (merge.n_stored[key], part.n_fresh) for key, part in plan.items() if part.n_fresh}
     overlapping = [key for key, part in plan.items() if part.n_fresh < part.n_batch]
-    fresh = absent_from(firsts(rows), rewrite.stored_in(overlapping), spec.record_key)
-    return rewrite.extend(fresh, sizes)
+    fresh = absent_from(firsts(rows), merge.candidates_in(overlapping), spec.record_key)
+    return merge.rewrite.extend(fresh, sizes)
 
 
 def upsert(
@@ -72,30 +78,29 @@ def upsert(
 ) -> list[Folder]:
     """Let each record's highest row by ``order_by`` replace its stored rows in that partition.
 
-    Where the boolean column ``delete_flag`` is true, the stored rows are removed instead. Returns
-    the folders written.
+    Where the boolean column ``delete_flag`` is true, the stored rows are removed instead. Values
+    are compared only in partitions that gain no record, since the others change in any case.
+    Returns the folders written.
     """
+    record_key, order = table.spec.record_key, [*order_by, "_delete"]
+    deletes = f"{quoted(delete_flag)} <=> true" if delete_flag else "false"
 
     def stage() -> list[Folder]:
-        key, schema = table.spec.record_key, table.schema()
-        deletes = f"{quoted(delete_flag)} <=> true" if delete_flag else "false"
-        rows = table.align(batch.selectExpr("*", f"{deletes} AS _delete"), [*order_by, "_delete"])
-        rewrite = Rewrite(table, rows)
-        content = fingerprint(schema, schema.names)
-        held = (
-            rewrite.stored.selectExpr(*map(quoted, key), f"{content} AS _held")
-            .groupBy(*key)
-            .agg(F.expr("count(*) AS _n_held"), F.expr("min(_held) AS _held"))
-        )
-        effective = join_null_safe(keep_last(rows, key, order_by), held, key, "left").where(
-            f"IF(_delete, _n_held > 0, NOT (_n_held <=> 1 AND _held <=> {content}))"
-        )
-        with Workspace(table.spark, "merge") as scratch:
-            changes = scratch.save(effective.select(*map(quoted, schema.names), "_delete"))
-            sizes = _sizes_after(table, rewrite.stored, changes)
-            kept = absent_from(rewrite.stored_in(sizes).drop(VERSION), changes, key)
-            added = changes.where("NOT _delete").drop("_delete")
-            return rewrite.replace(kept.unionByName(added), sizes)
+        rows = table.align(batch.selectExpr("*", f"{deletes} AS _delete"), keep=order)
+        merge = _Merge(table, rows)
+
+        def winners_in(keys: Collection[Key]) -> DataFrame:
+            return keep_last(rows.where(table.in_partitions(keys)), record_key, order)
+
+        winning_keys = keep_last(_only(rows, *record_key, *order), record_key, order)
+        plan = merge.plan(winning_keys.where("NOT _delete"))
+        sizes = {key: merge.n_stored[key] + p.n_fresh for key, p in plan.items() if p.n_fresh}
+        if unsure := merge.n_stored.keys() - sizes.keys():
+            changes = _effective(table, winners_in(unsure), merge.candidates_in(unsure))
+            sizes |= {key: merge.n_stored[key] for key in table.count_by_key(changes)}
+        kept = absent_from(merge.rewrite.stored_in(sizes).drop(VERSION), rows, record_key)
+        added = _only(winners_in(sizes).where("NOT _delete"), *kept.columns)
+        return merge.rewrite.replace(kept.union(added), sizes)
 
     return table.change(stage)
 
@@ -119,8 +124,46 @@ def delete_matching(table: VersionedTable, keys: DataFrame) -> list[Folder]:
     return table.change(stage)
 
 
-def _sizes_after(table: VersionedTable, stored: DataFrame, changes: DataFrame) -> dict[Key, int]:
-    """Stored rows plus changes, for each partition that has changes."""
-    keys = [quoted(name) for name in table.spec.partition_by]
-    both = changes.selectExpr(*keys, "true AS _change").union(stored.selectExpr(*keys, "false"))
-    return table.count_by_key(both, having="bool_or(_change)")
+class _Merge:
+    """A batch beside the stored rows of the partitions that it names, both counted by partition.
+
+    The stored rows that may share a key with the batch are its candidates. For a small batch they
+    are picked out in the scan, so that a huge table's keys are not shuffled for its sake.
+    """
+
+    def __init__(self, table: VersionedTable, rows: DataFrame) -> None:
+        self._table = table
+        self.n_sent = Counter(table.count_by_key(rows))
+        self.rewrite = Rewrite(table, self.n_sent)
+        self.n_stored = Counter(table.count_by_key(self.rewrite.stored))
+        self._candidates = self.rewrite.stored
+        n_rows = self.n_sent.total()
+        if self.n_stored.total() >= max(table.spec.rows_per_file, SMALL_BATCH_RATIO * n_rows):
+            self._candidates = narrow_to(self._candidates, rows, table.spec.record_key, n_rows)
+
+    def candidates_in(self, keys: Collection[Key]) -> DataFrame:
+        return self._candidates.where(self._table.in_partitions(keys))
+
+    def plan(self, records: DataFrame) -> dict[Key, Row]:
+        """Per partition, how many ``records`` there are (``n_batch``) and are new (``n_fresh``)."""
+        spec = self._table.spec
+        counts = plan_inserts(records, self._candidates, spec.identity, spec.partition_by)
+        return self._table.by_key(counts.drop("n_stored"))
+
+
+def _effective(table: VersionedTable, winners: DataFrame, stored: DataFrame) -> DataFrame:
+    """The winners that delete a stored row, or are not stored exactly once just as they are."""
+    key, schema = table.spec.record_key, table.schema()
+    content = fingerprint(schema, schema.names)
+    held = (
+        stored.selectExpr(*map(quoted, key), f"{content} AS _held")
+        .groupBy(*key)
+        .agg(F.expr("count(*) AS _n_held"), F.expr("min(_held) AS _held"))
+    )
+    return join_null_safe(winners, held, key, "left").where(
+        f"IF(_delete, _n_held > 0, NOT (_n_held <=> 1 AND _held <=> {content}))"
+    )
+
+
+def _only(rows: DataFrame, *names: str) -> DataFrame:
+    return rows.select(*map(quoted, dict.fromkeys(names)))

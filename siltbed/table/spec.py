@@ -8,6 +8,11 @@ from dataclasses import dataclass
 VERSION = "partition_version"
 
 
+def record_key(identity: Sequence[str], partition_by: Sequence[str]) -> list[str]:
+    """The columns that identify a record within a whole table."""
+    return list(dict.fromkeys([*identity, *partition_by]))
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """Where a versioned table lives and how its files are laid out.
@@ -45,8 +50,7 @@ class TableSpec:
 
     @property
     def record_key(self) -> list[str]:
-        """The columns that identify a record within the whole table."""
-        return list(dict.fromkeys([*self.identity, *self.partition_by]))
+        return record_key(self.identity, self.partition_by)
 
     def files_for(self, n_rows: int, fill: float = 1) -> int:
         """How many files a folder of that size gets if each is filled up to the share ``fill``."""

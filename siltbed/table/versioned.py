@@ -62,6 +62,8 @@ class VersionedTable:
         *partition_by, last = entry.get("partition_columns") or [None]
         if last != VERSION:
             raise ValueError(f"the last partition column of {name} is not {VERSION}")
+        if entry["type"] != "EXTERNAL":
+            raise ValueError(f"{name} is not external, so unregistering would delete its files")
         if entry["provider"] != "hive":
             layout["file_format"] = entry["provider"]
         return cls(spark, TableSpec(name, entry["location"], identity, partition_by, **layout))
@@ -155,14 +157,21 @@ class VersionedTable:
 
     def read_folders(self, folders: Collection[Folder]) -> DataFrame:
         """The rows of the given folders, whether or not these are registered."""
-        paths = [folder.path(self.spec.partition_by) for folder in folders]
         try:
-            return self._load(paths)
+            return self._load(self.paths(folders))
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             # A version without a folder is an empty one.
-            return self._load(self.storage.existing(paths))
+            return self._load(self.paths(self.on_storage(folders)))
+
+    def paths(self, folders: Iterable[Folder]) -> list[str]:
+        """The folders' paths below the table's location."""
+        return [folder.path(self.spec.partition_by) for folder in folders]
+
+    def on_storage(self, folders: Iterable[Folder]) -> list[Folder]:
+        """Those of ``folders`` that exist."""
+        return [Folder.from_path(path) for path in self.storage.existing(self.paths(folders))]
 
     def read_storage(self) -> DataFrame:
         """The rows of every folder on storage: current, superseded and stray."""

@@ -26,16 +26,14 @@ _UNSTABLE = "the batch gave other rows when it was read again; store it before m
 class Rewrite:
     """Writes the next versions of a table's partitions, without showing them to any reader.
 
-    ``stored`` has the current rows to build on. Given a ``batch``, it has only the partitions that
-    the batch names, and no other folder is even listed.
+    ``stored`` has the current rows to build on. Given ``keys``, it has only those partitions, and
+    no other folder is even listed.
     """
 
-    def __init__(self, table: VersionedTable, batch: DataFrame | None = None) -> None:
+    def __init__(self, table: VersionedTable, keys: Collection[Key] | None = None) -> None:
         self._table = table
         self._current = table.current()
-        self._read = set(self._current)
-        if batch is not None and self._read:
-            self._read &= table.count_by_key(batch).keys()
+        self._read = self._current.keys() if keys is None else self._current.keys() & keys
         self.stored = table.read_folders([self._current[key] for key in self._read])
 
     def stored_in(self, keys: Collection[Key]) -> DataFrame:
@@ -138,7 +136,7 @@ def write_folders(table: VersionedTable, placed: DataFrame, folders: Collection[
     spec, storage = table.spec, table.storage
     if taken := set(folders) & set(table.registered()):
         raise FileExistsError(f"{spec.name} has registered {taken.pop()} already")
-    for path in storage.existing(["_temporary", *(f.path(spec.partition_by) for f in folders)]):
+    for path in storage.existing(["_temporary", *table.paths(folders)]):
         storage.set_aside(path)
     partition_columns = [*spec.partition_by, VERSION]
     in_order = map(quoted, [*partition_columns, *(spec.sort_by or spec.identity)])

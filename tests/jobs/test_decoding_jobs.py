@@ -121,7 +121,8 @@ def test_first_schema_decides_the_columns(spark, data_dir):
 def test_schema_columns_list_every_field_with_its_use(spark, data_dir):
     uses = Counter(m["schema_id"] for m in wire_messages(data_dir) + payment_messages(data_dir))
     rows = rows_of(schemas.writer_schema_columns(spark, data_dir))
-    assert sorted((r["schema_id"], r["field_no"], r["field_name"], r["n_messages"]) for r in rows) == [
+    listed = sorted((r["schema_id"], r["field_no"], r["field_name"], r["n_messages"]) for r in rows)
+    assert listed == [
         (schema_id, place, field["name"], uses[schema_id])
         for schema_id, schema in sorted(writer_schemas(data_dir).items())
         for place, field in enumerate(schema["fields"], start=1)

@@ -206,7 +206,9 @@ def conformed(read, target: T.DataType):
     match target:
         case T.StructType() if target.names[0] == "member0":
             members = {
-                f.name: conformed(read, f.dataType) if schema["name"] in f.metadata.values() else None
+                f.name: conformed(read, f.dataType)
+                if schema["name"] in f.metadata.values()
+                else None
                 for f in target
             }
             return members if any(member is not None for member in members.values()) else None
@@ -216,9 +218,11 @@ def conformed(read, target: T.DataType):
         case T.ArrayType():
             return [conformed(item, target.elementType) for item in value]
         case T.MapType():
-            return [{"key": k, "value": conformed(value[k], target.valueType)} for k in sorted(value)]
+            return [
+                {"key": k, "value": conformed(value[k], target.valueType)} for k in sorted(value)
+            ]
         case T.DecimalType():
-            exact = Decimal(int.from_bytes(value, "big", signed=True)).scaleb(-schema["scale"], _WIDE)
+            exact = Decimal(int.from_bytes(value, signed=True)).scaleb(-schema["scale"], _WIDE)
             amount = _WIDE.quantize(exact, Decimal(1).scaleb(-target.scale))
             fits = amount.copy_abs() < 10 ** (target.precision - target.scale)
             return amount if value and fits else None

@@ -1,4 +1,4 @@
-"""A small data folder full of edge cases. Every value, and all damage to it, is made up for the tests."""
+"""A small data folder full of edge cases. All values and damage are made up for the tests."""
 
 import json
 import random
@@ -103,7 +103,8 @@ class AwkwardTables:
                 position = {"topic": topic, "log_partition": partition, "log_offset": offset}
                 messages.append({**position, "appended_at": time})
                 offset += self.pick([1, 1, 1, 1, 2, 150, 2**21])
-                time += timedelta(hours=self.pick([0, 0, 1, 1, -3, 30]), microseconds=self.pick([0, 1]))
+                time += timedelta(hours=self.pick([0, 0, 1, 1, -3, 30]))
+                time += timedelta(microseconds=self.pick([0, 1]))
         self.random.shuffle(messages)
         return messages
 
@@ -121,7 +122,8 @@ class AwkwardTables:
             friends_ids=[None, [], [None], [1, 2], [2, 1]],
             preferences=[None, [], [("theme", "a"), ("b", "")], [("b", ""), ("theme", "a")]]
             + [preferences] * 3,
-            personal_record=[None, {}, *[{"name": "", "surname": "", "email": self.pick(TEXTS)}] * 4],
+            personal_record=[None, {}]
+            + [{"name": "", "surname": "", "email": self.pick(TEXTS)}] * 4,
             country_code=[None, "", "us", "US", "US", "UK"],
         )
         return fields
@@ -268,7 +270,10 @@ class AwkwardTables:
     def app_polls(self) -> list[dict]:
         statuses = [None, {}, {"application_state": {}}] + [
             {
-                "application_state": {"state": state, "error_message": self.pick([None, "", "oom"])},
+                "application_state": {
+                    "state": state,
+                    "error_message": self.pick([None, "", "oom"]),
+                },
                 "submission_attempts": attempts,
                 "driver_info": self.pick([None, {"pod_name": "pod"}]),
             }

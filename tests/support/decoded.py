@@ -19,7 +19,8 @@ def wire_messages(data_dir: str) -> list[dict]:
     schemas, target = writer_schemas(data_dir), account_schema()
     messages = sql_rows(data_dir, f"FROM wire_log {IN_LOG_ORDER}")
     for message in messages:
-        message["outcome"], message["schema_id"], record = avro.read_frame(message["frame"], schemas)
+        outcome, schema_id, record = avro.read_frame(message["frame"], schemas)
+        message.update(outcome=outcome, schema_id=schema_id)
         message.update(avro.conformed(record, target) or dict.fromkeys(target.names))
     return messages
 

@@ -35,7 +35,7 @@ def sql_rows(data_dir: str, sql: str) -> list[dict]:
         for path in Path(data_dir).glob("*.parquet"):
             files = f"{path}/*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {path.stem} AS FROM '{files}'")
-        return connection.execute(sql).to_arrow_table().to_pylist()
+        return connection.sql(sql).to_arrow_table().to_pylist()
 
 
 def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterable) -> None:

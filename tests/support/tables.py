@@ -23,3 +23,8 @@ def contents(table: VersionedTable, *more: str) -> list[tuple]:
 def data_files(table: VersionedTable) -> set[Path]:
     root = Path(table.spec.location)
     return {path.relative_to(root) for path in root.glob("*=*/**/part-*")}
+
+
+def current_files(table: VersionedTable) -> list[Path]:
+    folders = (Path(table.spec.location, path) for path in table.paths(table.current().values()))
+    return [path for folder in folders for path in folder.glob("part-*")]

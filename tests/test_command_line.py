@@ -34,8 +34,8 @@ def settings_file(spark, tmp_path, register):
     """A feed over three messages, the last under a schema that is not registered yet."""
     register(1)
     messages = [
-        ("t", 0, n, avro.framed(version, avro.to_binary(SCHEMAS[version], {"id": n, "group_id": 7})))
-        for n, version in enumerate([1, 1, 2])
+        ("t", 0, n, avro.framed(used, avro.to_binary(SCHEMAS[used], {"id": n, "group_id": 7})))
+        for n, used in enumerate([1, 1, 2])
     ]
     columns = "topic STRING, log_partition INT, log_offset BIGINT, frame BINARY"
     metadata_frame(spark, messages, columns).write.parquet(str(tmp_path / "log"))
@@ -83,6 +83,19 @@ def test_ingest_retry_and_maintain_a_feed(spark, settings_file, register, capsys
     assert contents(table) == [(0, 7, 2), (1, 7, 2)]
 
 
+def test_reports_on_a_feed_change_nothing(spark, settings_file, tmp_path):
+    def report(command: str) -> list:
+        main([command, str(settings_file), "ids", "--output", str(tmp_path / command)])
+        return sorted(spark.read.parquet(str(tmp_path / command)).collect())
+
+    main(["ingest", str(settings_file), "ids"])
+    assert report("dry-run") == [(7, "rewrite", 1, 2, 1, 1, 1, 2)]
+    main(["ingest", str(settings_file), "ids"])
+    assert report("audit-folders") == [(7, 1, "superseded", 1, 1, 1), (7, 2, "current", 2, 2, 1)]
+    assert report("audit-versions") == [(1, 7, 1, 2, "added")]
+    assert report("audit-identities") == []
+
+
 def test_a_feed_can_also_fill_a_relational_table(spark, settings_file):
     target = new_relational_table(spark, "ids")
     target.create(spark.range(0).schema)

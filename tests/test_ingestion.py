@@ -20,6 +20,10 @@ def received() -> list[int]:
 def ingestion(spark, tmp_path, received):
     """Makes runs over a one-partition topic with the given offsets; offset 13 is unreadable."""
 
+    def receive(records) -> None:
+        # Batches come in order; the rows within one do not.
+        received.extend(sorted(row.log_offset for row in records.collect()))
+
     def make(offsets, topic: str = "t", **settings) -> Ingestion:
         rows = [("t", 0, offset) for offset in offsets]
         log = TableLog(
@@ -32,7 +36,7 @@ def ingestion(spark, tmp_path, received):
             log,
             FileOffsetStore(spark, str(tmp_path / "offsets")),
             decode=lambda raw: raw.selectExpr("*", "IF(log_offset = 13, 'bad', 'ok') AS outcome"),
-            sinks=[lambda records: received.extend(row.log_offset for row in records.collect())],
+            sinks=[receive],
         )
 
     return make

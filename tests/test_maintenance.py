@@ -5,6 +5,7 @@ from dataclasses import replace
 import pytest
 
 from siltbed import TableSpec, insert_new
+from siltbed.functions.compare import sorted_entries
 from siltbed.metadata import metadata_frame
 from siltbed.storage import Workspace, unique_name
 from siltbed.table import maintenance
@@ -89,4 +90,8 @@ def test_exports_round_trip_every_type(spark, workspace, file_format):
         FROM range(3)"""
     )
     table = export_table(spec_in(workspace, file_format=file_format), rows)
-    assert_same_rows(read_export(table, rows.schema), rows)
+    copy = read_export(table, rows.schema)
+    assert copy.dtypes == rows.dtypes
+    # A map has no order, and ORC gives its entries back in another.
+    as_entries = ["* EXCEPT (nested)", f"{sorted_entries('nested.tags')} AS tags"]
+    assert_same_rows(copy.selectExpr(*as_entries), rows.selectExpr(*as_entries))

@@ -10,10 +10,13 @@ from pyspark.errors import AnalysisException
 
 from siltbed import TableSpec, VersionedTable, delete_matching, insert_new, upsert
 from siltbed.metadata import metadata_frame
+from siltbed.operators import joins
+from siltbed.storage import unique_name
 from siltbed.table.folders import Folder
 from siltbed.table.merge import stage_new
+from siltbed.table.writer import RECUT_EVERY, deal_tasks, write_folders
 from tests.support.awkward import TEXTS
-from tests.support.tables import batch, contents, data_files
+from tests.support.tables import batch, contents, current_files, data_files
 
 
 def test_batches_accumulate_and_only_changed_groups_move_on(spark, new_table):
@@ -52,6 +55,7 @@ def test_an_id_is_unique_within_a_batch_but_only_per_group_across_batches(spark,
     table = new_table()
     insert_new(table, batch(spark, (1, 1, "second"), (1, 2, "first")), order_by=["note"])
     assert contents(table) == [(1, 2, 1)]
+    assert table.registered() == [Folder(("2",), 1)]
     insert_new(table, batch(spark, (1, 1)))
     assert contents(table) == [(1, 1, 1), (1, 2, 1)]
 
@@ -101,7 +105,7 @@ def test_a_registered_folder_is_never_written_again(spark, new_table):
     table = new_table()
     (folder,) = insert_new(table, batch(spark, (1, 1)))
     with pytest.raises(FileExistsError):
-        table.write_folders(batch(spark, (2, 1)), {folder: 1})
+        write_folders(table, table.read(), [folder])
 
 
 def test_concurrent_writers_lose_nothing(spark, new_table):
@@ -144,6 +148,57 @@ def test_large_partitions_are_split_into_sorted_files(spark, new_table, max_file
         assert ids == sorted(ids)
 
 
+def test_a_hot_folder_gets_many_tasks_and_tiny_ones_share():
+    spec = TableSpec("db.t", "/t", ["id"], ["group_id"])
+    hot, *tiny = (Folder((str(n),), 1) for n in range(1001))
+    tasks = deal_tasks({hot: 10**9, **dict.fromkeys(tiny, 10)}, spec, n_cores=100)
+    assert len(tasks[hot]) == 10**9 // spec.rows_per_file
+    shared = {task for folder in tiny for task in tasks[folder]}
+    assert 1 < len(shared) < 10 and shared.isdisjoint(tasks[hot])
+
+
+def test_a_large_partition_is_copied_as_it_lies_and_now_and_then_cut_anew(spark, new_table):
+    table = new_table(rows_per_file=100)
+    stored = spark.range(60).selectExpr("id", "STRING(id) AS note").coalesce(1)
+    start = Folder(("1",), RECUT_EVERY - 2)
+    stored.write.parquet(table.storage.url(start.path(["group_id"])))
+    table.register([start])
+
+    def rows_per_file_after(record_id: int) -> list[int]:
+        insert_new(table, batch(spark, (record_id, 1), (5, 1)))
+        return sorted(pq.read_metadata(path).num_rows for path in current_files(table))
+
+    assert rows_per_file_after(60) == [1, 60]
+    recut = rows_per_file_after(61)
+    assert sum(recut) == 62 and 60 not in recut
+
+
+@pytest.mark.parametrize("most_broadcast", [0, 10])
+def test_a_small_batch_finds_its_keys_in_a_large_table(
+    spark, new_table, monkeypatch, most_broadcast
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", most_broadcast)
+    table = new_table(rows_per_file=100)
+    stored = spark.range(300).selectExpr("nullif(id, 0) AS id", "nullif(id % 3, 0) AS group_id")
+    insert_new(table, stored)
+    known = [(None, None, "new"), (1, 1, "new")]
+    assert insert_new(table, batch(spark, *known, (4, 2, "new"))) == [Folder(("2",), 2)]
+    assert set(upsert(table, batch(spark, *known, (2, 2)))) == {((None,), 2), (("1",), 2)}
+    rows = contents(table, "note")
+    assert len(rows) == 301
+    assert [row[:2] for row in rows if row[3]] == [(None, None), (1, 1), (4, 2)]
+
+
+def test_a_managed_table_is_refused_as_unregistering_would_delete_files(spark):
+    name = f"default.{unique_name('managed')}"
+    spark.sql(
+        f"CREATE TABLE {name} (id INT) USING parquet "
+        "PARTITIONED BY (group_id INT, partition_version INT)"
+    )
+    with pytest.raises(ValueError, match="external"):
+        VersionedTable.open(spark, name, ["id"])
+
+
 def test_a_merge_opens_no_file_of_a_partition_outside_its_batch(spark, new_table):
     table = new_table()
     insert_new(table, batch(spark, (1, 1)))
@@ -175,7 +230,8 @@ def test_upsert_replaces_adds_and_deletes(spark, new_table):
     insert_new(table, batch(spark, (1, 1, "a"), (2, 2, "a"), (3, 3, "a"), (4, 3, "a")))
     changes = batch(spark, (1, 1, "b"), (1, 1, "c"), (2, 2, "a"), (3, 3), (5, 5, "a"), (6, 6))
     upsert(table, changes.selectExpr("*", "note IS NULL AS gone"), ["note"], delete_flag="gone")
-    assert contents(table, "note") == [(1, 1, 2, "c"), (2, 2, 1, "a"), (4, 3, 2, "a"), (5, 5, 1, "a")]
+    expected = [(1, 1, 2, "c"), (2, 2, 1, "a"), (4, 3, 2, "a"), (5, 5, 1, "a")]
+    assert contents(table, "note") == expected
 
 
 def test_an_emptied_partition_shows_neither_older_nor_stray_rows(spark, new_table):

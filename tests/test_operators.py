@@ -51,8 +51,8 @@ def test_distinct_until_changed(spark, events, histories, chunk_bits):
             run = list(run)
             expected[entity, run[0][0], value, number, previous, left] += 1
             previous, left = value, left - len(run)
-    doubled = events.union(events)
-    changes = distinct_until_changed(doubled, ["entity"], "seq", "value", Workspace(spark), chunk_bits)
+    doubled, workspace = events.union(events), Workspace(spark)
+    changes = distinct_until_changed(doubled, ["entity"], "seq", "value", workspace, chunk_bits)
     assert tuples_of(changes) == expected
 
 
@@ -109,7 +109,12 @@ def test_join_ranges(spark, keep_unranged):
     points = [(draw.randrange(3), place) for place in places]
     ranges = [(draw.randrange(2), *draw.choices(places, k=2)) for _ in range(60)]
     ranges += [(0, -(2**63), 2**63 - 1), *((key, at, at + 1) for key, at in points[2:] if key < 2)]
-    expected = [(k, at, lo, hi) for k, at in points for r, lo, hi in ranges if k == r and lo <= at < hi]
+    expected = [
+        (key, at, low, high)
+        for key, at in points
+        for owner, low, high in ranges
+        if key == owner and low <= at < high
+    ]
     expected += [(key, at, None, None) for key, at in points if key == 2 and keep_unranged]
     joined = join_ranges(
         metadata_frame(spark, points, "key INT, at BIGINT"),
@@ -155,7 +160,8 @@ def test_a_reopened_bloom_table_misses_nothing_and_rarely_errs(spark, tmp_path):
 def predictions(spark, count: str) -> dict[int, float]:
     counts = spark.range(5, 700).selectExpr("'s' AS series", "id AS hour", f"{count} AS n")
     wanted = counts.where("hour >= 532").drop("n")
-    return {r.hour: r.predicted for r in forecast_hours(counts, "series", range(5, 532), wanted).collect()}
+    forecast = forecast_hours(counts, "series", range(5, 532), wanted)
+    return {row.hour: row.predicted for row in forecast.collect()}
 
 
 def test_the_forecast_learns_a_weekly_rhythm_from_the_training_hours_alone(spark):

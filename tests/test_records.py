@@ -32,7 +32,8 @@ def array(items) -> dict:
 
 def registry_of(spark, schemas: dict, **settings) -> TableRegistry:
     rows = [(schema_id, json.dumps(schema)) for schema_id, schema in schemas.items()]
-    return TableRegistry(metadata_frame(spark, rows, "schema_id LONG, schema_text STRING"), **settings)
+    entries = metadata_frame(spark, rows, "schema_id LONG, schema_text STRING")
+    return TableRegistry(entries, **settings)
 
 
 MONEY = {"type": "fixed", "name": "m", "size": 4, "logicalType": "decimal", "precision": 9}
@@ -126,7 +127,9 @@ def unpacked(schema, read):
     """What the columnar reader should give for a value read one record at a time."""
     if avro.kind(schema) == "union" and len(schema) > 2:
         members = enumerate(branch for branch in schema if branch != "null")
-        return {f"member{n}": unpacked(m, read if read and read[0] == m else None) for n, m in members}
+        return {
+            f"member{n}": unpacked(m, read if read and read[0] == m else None) for n, m in members
+        }
     match read and avro.kind(read[0]):
         case "record":
             return {f["name"]: unpacked(f["type"], read[1][f["name"]]) for f in read[0]["fields"]}
@@ -163,7 +166,11 @@ WRITTEN = [
 ]
 CONFORMED = [
     {"id": 1, "price": None, "pet": {"member0": {"lives": 9}, "member1": None}},
-    {"id": 2**60, "price": Decimal("-1.01"), "pet": {"member0": None, "member1": {"tricks": ["sit"]}}},
+    {
+        "id": 2**60,
+        "price": Decimal("-1.01"),
+        "pet": {"member0": None, "member1": {"tricks": ["sit"]}},
+    },
 ]
 
 

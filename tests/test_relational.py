@@ -3,9 +3,10 @@
 from dataclasses import replace
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from siltbed import RelationalTable
+from siltbed import RelationalTable, relational_sink
 from siltbed.jobs.relational import new_relational_table
 from siltbed.sinks.relational import MissingTableError
 from tests.support.results import assert_same_rows
@@ -57,12 +58,29 @@ def test_tasks_that_commit_twice_double_no_row(target, rows, monkeypatch):
     assert_same_rows(target.read(split_by="id"), rows)
 
 
-def test_a_named_batch_arrives_once(target, rows):
-    for name in ("it's/0", "it's/0", "it's/1"):
-        target.append(rows, batch=name)
+def test_positions_are_covered_once(target, rows):
+    assert target.progress() == {}
+    target.append(rows, covers={"it's": range(3), "other": range(2**40)})
+    with pytest.raises(Py4JJavaError, match="duplicate key"):
+        target.append(rows, covers={"new": range(1), "it's": range(2, 5)})
+    target.append(rows, covers={"it's": range(7, 9)})
+    assert target.progress() == {"it's": 9, "other": 2**40}
     assert target.read(split_by="id").count() == 8
 
 
+def test_replayed_messages_are_appended_once_per_consumer(spark, target):
+    def deliver(consumer_group: str, n_messages: int) -> None:
+        messages = spark.range(n_messages).selectExpr(
+            "id", "'t' AS topic", "INT(id % 2) AS log_partition", "id AS log_offset"
+        )
+        relational_sink(target, ["id"], consumer_group)(messages)
+
+    for n_messages in (1, 4, 4):
+        deliver("mirror", n_messages)
+    deliver("other", 1)
+    assert sorted(row.id for row in target.read(split_by="id").collect()) == [0, 0, 1, 2, 3]
+
+
 def test_append_missing_matches_null_keys(spark, target, rows):
     target.append(rows)
     target.append_missing(batch(spark, (None, None), (5, 2)), ["id", "group_id"], split_by="id")

@@ -1,4 +1,4 @@
-"""Streams equal their batch counterparts, however the rows arrive and though a batch is repeated."""
+"""Streams equal their batch counterparts, however rows arrive and though a batch is repeated."""
 
 from collections import Counter
 from datetime import timedelta
@@ -10,7 +10,7 @@ from siltbed.operators.dedup import keep_last
 from siltbed.operators.sequences import distinct_until_changed, take_until
 from siltbed.storage import Workspace
 from siltbed.streaming.fold import Fold
-from siltbed.streaming.ordered import fold_bursts, fold_latest, fold_stretches, fold_until
+from siltbed.streaming.ordered import fold_bursts, fold_stretches, fold_until, latest_rows
 from siltbed.streaming.replay import Replay
 from siltbed.streaming.writers import first_sightings, upsert_stream
 from tests.support.results import assert_same_rows, tuples_of
@@ -22,7 +22,9 @@ SHUFFLED = "hash(entity, seq)"
 def events(spark):
     rows = spark.range(600).where("pmod(hash(id, 1), 9) > 0")
     rows = rows.selectExpr(
-        "nullif(id % 5, 0) AS entity", "id div 5 AS seq", "nullif(pmod(hash(id div 35), 4), 0) value"
+        "nullif(id % 5, 0) AS entity",
+        "id div 5 AS seq",
+        "nullif(pmod(hash(id div 35), 4), 0) AS value",
     )
     return rows.union(rows.where("seq % 7 = 0"))
 
@@ -50,9 +52,20 @@ def test_a_fold_writes_differences_and_restarts_from_snapshots(spark, tmp_path):
 
 def test_latest_rows(events, tmp_path):
     replay = Replay(events, SHUFFLED)
-    fold = fold_latest(replay.stream, str(tmp_path), ["entity"], ["seq"])
-    replay.play(fold.writer(), crash=True)
-    assert_same_rows(fold.read(), keep_last(events, ["entity"], ["seq"]))
+    latest = latest_rows(replay.stream, str(tmp_path), ["entity"], ["seq"])
+    replay.play(latest.writer(), crash=True)
+    assert_same_rows(latest.read(), keep_last(events, ["entity"], ["seq"]))
+
+
+def test_an_outdated_row_does_not_revive_a_deleted_key(spark, tmp_path):
+    rows = spark.sql(
+        """SELECT * FROM VALUES (0, 'gone', 2, true), (1, 'back', 1, true),
+            (2, 'gone', 1, false), (3, 'back', 2, false) AS sent(arrival, key, seq, tombstone)"""
+    )
+    replay = Replay(rows, "arrival", n_deliveries=2)
+    latest = latest_rows(replay.stream, str(tmp_path), ["key"], ["seq"], deleted="tombstone")
+    replay.play(latest.writer())
+    assert latest.read().select("key", "seq").collect() == [("back", 2)]
 
 
 @pytest.mark.parametrize("arrival", [SHUFFLED, "-seq"])
@@ -101,7 +114,8 @@ def test_a_streaming_aggregate_keeps_a_table_current_through_a_crash(events, new
     def counted(rows):
         return rows.groupBy("entity", "value").count()
 
-    table = new_table("entity LONG, value LONG, count LONG", identity=["entity"], partition_by=["value"])
+    columns = "entity LONG, value LONG, count LONG"
+    table = new_table(columns, identity=["entity"], partition_by=["value"])
     replay = Replay(events, SHUFFLED)
     replay.play(upsert_stream(counted(replay.stream), table), crash=True)
     assert_same_rows(table.read().select("entity", "value", "count"), counted(events))
