@@ -1,4 +1,4 @@
-"""Parsing partition listings, ``name=value/.../partition_version=N``, as a column."""
+"""Partition paths, ``name=value/.../partition_version=N``: their values, and parsing them."""
 
 from siltbed.functions.sql import literal
 from siltbed.table.folders import NULL_FOLDER
@@ -6,6 +6,17 @@ from siltbed.table.spec import VERSION
 
 _WELL_FORMED = rf"\A(?:[^/=]+=[^/]*/)+{VERSION}=[0-9]{{1,9}}\z"
 _ESCAPE = "%[0-9A-Fa-f]{2}"
+# Escaped, so many bytes still fit into a file name. A digest is longer, so it equals no such text.
+_LONGEST_VALUE = 64
+
+
+def folder_value(text: str) -> str:
+    """A partition value for any text: the text itself, unless no folder can be named after it.
+
+    Text that is too long, holds a NUL or spells the null folder becomes ``~`` and a digest.
+    """
+    fits = f"octet_length({text}) <= {_LONGEST_VALUE} AND instr({text}, chr(0)) = 0"
+    return f"IF({fits} AND {text} <> '{NULL_FOLDER}', {text}, '~' || sha2({text}, 256))"
 
 
 def is_version_path(path: str) -> str:

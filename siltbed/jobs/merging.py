@@ -4,17 +4,17 @@ from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from siltbed.audits.merges import dry_run, ignored_changes, message_outcomes
+from siltbed.functions.partition_paths import folder_value
 from siltbed.jobs.accounts import (
+    ACCOUNT_FIELDS,
     BRIEF_COLUMNS,
     GROUP,
     IDENTITY,
     RECORD_KEY,
     TOPIC,
     account_inventory,
-    account_schema,
     current_rows,
     pending_messages,
     typed,
@@ -68,16 +68,22 @@ def merge_tombstone_deletes(spark: SparkSession, data_dir: str) -> DataFrame:
 def repartition_by_text_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the accounts to a table partitioned by country and segment, and go on merging into it.
 
-    Returns each partition's version and size. Keys such as ``007``, ``a/b`` or ``null`` stay exact.
+    Returns each partition's version and size. Keys such as ``007``, ``a/b`` or ``null`` name their
+    folders exactly. For those that no folder can be named after, rows also carry the key's text.
     """
-    keys = ["country_code", "segment"]
-    columns = account_schema().add("segment", StringType())
-    table = Site(spark, data_dir).create_table("by_segment", columns, partition_by=keys)
-    for batch in (current_rows(spark, data_dir), typed(_pending_records(spark, data_dir))):
-        insert_new(table, batch.selectExpr("*", "preferences['segment'] AS segment"))
+    texts = {"country_code": "country_code", "segment": "preferences['segment']"}
+    key_text = F.struct(*(F.expr(f"nullif({text}, '') AS {name}") for name, text in texts.items()))
+    keys = {name: F.expr(folder_value(f"key_text.{name}")) for name in texts}
+    batches = [
+        rows.select(*ACCOUNT_FIELDS, key_text.alias("key_text")).withColumns(keys)
+        for rows in (current_rows(spark, data_dir), typed(_pending_records(spark, data_dir)))
+    ]
+    table = Site(spark, data_dir).create_table("segments", batches[0].schema, partition_by=[*keys])
+    for batch in batches:
+        insert_new(table, batch, order_by=["key_text"])
     return (
         table.read()
-        .groupBy(*keys, VERSION)
+        .groupBy("key_text.country_code", "key_text.segment", VERSION)
         .agg(F.expr("count(*) AS n_rows"), F.expr("min(id) AS min_id"), F.expr("max(id) AS max_id"))
     )
 
@@ -91,7 +97,13 @@ def merge_any_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = site.source("lineitem").selectExpr("*", "year(l_shipdate) AS ship_year")
     identity, keys = ["l_orderkey", "l_linenumber"], ["ship_year", "l_returnflag"]
     table = site.create_table(
-        "lines", lines.schema, identity=identity, partition_by=keys, file_format="orc", max_files=4
+        "lines",
+        lines.schema,
+        identity=identity,
+        partition_by=keys,
+        sort_by=identity,
+        file_format="orc",
+        max_files=4,
     )
     for extract in (
         "l_shipdate < TIMESTAMP_NTZ '1998-07-01'",

@@ -34,13 +34,17 @@ def _keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
     return rows.select(*on).distinct()
 
 
+def can_broadcast(n_keys: int) -> bool:
+    return n_keys <= MAX_BROADCAST_KEYS
+
+
 def narrow_to(rows: DataFrame, others: DataFrame, on: Sequence[str], n_others: int) -> DataFrame:
     """Drop, without a shuffle, rows whose key surely does not occur in ``others``.
 
     This prepares an exact join and does not replace it. The key columns must have the same types
     on both sides. If ``others``, which has ``n_others`` rows, is too large to broadcast, all stay.
     """
-    if n_others > MAX_BROADCAST_KEYS:
+    if not can_broadcast(n_others):
         return rows
     key_hash = f"xxhash64({quoted_list(on)})"
     wanted = F.broadcast(others.selectExpr(f"{key_hash} AS _wanted"))

@@ -74,6 +74,8 @@ def frequent_values(rows: DataFrame, value: str, share: float) -> DataFrame:
             F.count("*").alias("n_rows"),
             F.expr(f"approx_top_k_accumulate({quoted(value)}, {tracked}) AS _sketch"),
         )
+        # Without a grouping key, a task that has no sketch would fail on writing an empty one.
+        .groupBy(F.lit("all"))
         .agg(F.sum("n_rows").alias("n_rows"), F.expr(f"{top} AS _top"))
         .selectExpr(f"inline(_top) AS ({quoted(value)}, estimate)", "n_rows")
         .where(f"estimate > {0.75 * share}D * n_rows")

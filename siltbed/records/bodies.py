@@ -5,7 +5,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 
 from siltbed.functions.sql import literal, quoted
 from siltbed.records.conform import AvroJson
-from siltbed.records.versions import by_schema, is_known
+from siltbed.records.versions import by_schema, is_known, record_columns
 from siltbed.sources.registry import SchemaRegistry
 
 # Spark's parser ignores whatever follows the first value; inside a list, that is an error. So a
@@ -46,7 +46,7 @@ class JsonBodies:
 
         The target's columns are null unless the outcome is ``ok``. Nothing is shuffled.
         """
-        columns = {field.name: self._value(field) for field in target} | extra
+        columns = {f.name: self._value(f) for f in record_columns(target, self._parsed)} | extra
         named = (f"{value} AS {quoted(name)}" for name, value in columns.items())
         return self._parsed.selectExpr(*self._carried, *named)
 

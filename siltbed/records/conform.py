@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 from siltbed.functions.decimals import decimal_from_bytes
 from siltbed.functions.sql import bind, literal, literal_list, null_of, quoted, type_name
 from siltbed.functions.times import date_from_days, instant_from_epoch
-from siltbed.records.schema import BRANCH, AvroType, unpacked_type
+from siltbed.records.schema import AvroType, source_name, unpacked_type
 
 _WHOLE = ("int", "long")
 _NUMBERS = (*_WHOLE, "float", "double")
@@ -74,7 +74,7 @@ class Unpacked:
         members = []
         for place, field in enumerate(target):
             matching = choices[place : place + 1]
-            if branch := field.metadata.get(BRANCH):
+            if branch := source_name(field):
                 matching = [(m, chosen) for m, chosen in choices if branch in (m.name, m.label)]
             filled = [self.conform(chosen, member, field.dataType) for member, chosen in matching]
             members.append(f"'{field.name}', {filled[0] if filled else null_of(field.dataType)}")

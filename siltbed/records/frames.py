@@ -9,14 +9,14 @@ import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import BooleanType, StructField, StructType
 
 from siltbed.functions.sql import quoted
 from siltbed.plans.ranges import POSITION
 from siltbed.records.binary import BatchReader, scatter
 from siltbed.records.conform import Unpacked
 from siltbed.records.schema import AvroType, table_schema, unpacked_type
-from siltbed.records.versions import by_schema, first_schema_id, is_known
+from siltbed.records.versions import by_schema, first_schema_id, is_known, record_columns
 from siltbed.sources.registry import SchemaRegistry
 
 HEADER_BYTES = 5
@@ -45,35 +45,37 @@ def decode_frames(
     are null unless the outcome is ``ok``. The other outcomes are ``tombstone``, ``bad_header``,
     ``unknown_schema`` and ``bad_body``; only with these is the frame kept. Nothing is shuffled.
 
-    Without a target, the columns are those of the first message that has a known schema.
+    Without a target, the columns are those of the first message that has a known schema. A target
+    column that the messages have themselves, such as ``log_offset``, keeps their value.
     """
     headed = messages.selectExpr("*", f"{frame_schema_id('frame')} AS schema_id")
     schemas = registry.schemas_for(headed)
     if target is None:
         first = first_schema_id(headed.where(is_known(schemas)))
-        target = table_schema(schemas.get(first, AvroType("record")), reserved=ENVELOPE)
-    columns = []
-    for field in target:
-        versions = {
-            schema_id: Unpacked().conform_field(f"_unpacked.{_slot(schema_id)}", writer, field)
-            for schema_id, writer in schemas.items()
-            if writer.source_of(field)
-        }
-        columns.append(f"{by_schema(versions, field.dataType)} AS {quoted(field.name)}")
+        writer = schemas.get(first, AvroType("record"))
+        target = table_schema(writer, reserved=[*ENVELOPE, *headed.columns])
+    target = record_columns(target, headed)
     outcome = f"""CASE
         WHEN frame IS NULL THEN 'tombstone'
         WHEN schema_id IS NULL THEN 'bad_header'
         WHEN NOT {is_known(schemas)} THEN 'unknown_schema'
         WHEN NOT _unpacked.readable THEN 'bad_body'
         ELSE 'ok' END AS outcome"""
-    replaced = {name.lower() for name in target.names}
-    carried = [
-        "IF(_unpacked.readable, NULL, frame) AS frame" if name == "frame" else quoted(name)
-        for name in headed.columns
-        if name.lower() not in replaced
-    ]
-    unpacked = _unpacker(schemas, target)("frame", "schema_id")
-    return headed.withColumn("_unpacked", unpacked).selectExpr(*carried, outcome, *columns)
+    unread_frame = F.expr("IF(_unpacked.readable, NULL, frame) AS frame")
+    carried = [unread_frame if name == "frame" else quoted(name) for name in headed.columns]
+    unpacked = headed.withColumn("_unpacked", _unpacker(schemas, target)("frame", "schema_id"))
+    return unpacked.select(*carried, F.expr(outcome), *(_conformed(c, schemas) for c in target))
+
+
+def _conformed(column: StructField, schemas: Mapping[int, AvroType]) -> Column:
+    """A target column with its comments, so that a table created from it is filled alike."""
+    versions = {
+        schema_id: Unpacked().conform_field(f"_unpacked.{_slot(schema_id)}", writer, column)
+        for schema_id, writer in schemas.items()
+        if writer.source_of(column)
+    }
+    value = F.expr(by_schema(versions, column.dataType)).cast(column.dataType)
+    return value.alias(column.name, metadata=column.metadata)
 
 
 def _unpacker(schemas: Mapping[int, AvroType], target: StructType) -> Callable[..., Column]:

@@ -28,9 +28,8 @@ _LOGICAL_TYPES = {
     "decimal": ("bytes", "fixed"),
 }
 
-# Metadata keys by which a column names the union branch, or the record field, that fills it.
-BRANCH = "avro_branch"
-FIELD = "avro_field"
+# A column's comment, which catalogs keep, can name the field or union branch that fills it.
+_SOURCE_MARK = "avro:"
 
 
 @dataclass(frozen=True)
@@ -69,7 +68,18 @@ class AvroType:
 
     def source_of(self, column: T.StructField) -> tuple[str, "AvroType"] | None:
         """The record field that fills a column."""
-        return self.field(column.metadata.get(FIELD, column.name))
+        return self.field(source_name(column) or column.name)
+
+
+def source_name(column: T.StructField) -> str | None:
+    """The name in a column's ``COMMENT 'avro:<name>'``, if it has such a comment."""
+    comment = column.metadata.get("comment", "")
+    return comment.removeprefix(_SOURCE_MARK) if comment.startswith(_SOURCE_MARK) else None
+
+
+def _filled_by(source: str, name: str, data_type: T.DataType) -> T.StructField:
+    comment = {} if source == name else {"comment": _SOURCE_MARK + source}
+    return T.StructField(name, data_type, metadata=comment)
 
 
 def parse_schema(text: str) -> AvroType:
@@ -120,7 +130,7 @@ def union_struct(members: dict[str, T.DataType]) -> T.StructType:
     """The column type of a union of records: one ``memberN`` per named branch."""
     return T.StructType(
         [
-            T.StructField(f"member{place}", member, metadata={BRANCH: branch})
+            _filled_by(branch, f"member{place}", member)
             for place, (branch, member) in enumerate(members.items())
         ]
     )
@@ -168,7 +178,7 @@ def table_schema(
         while column.lower() in taken:
             column += "_"
         taken.add(column.lower())
-        columns.add(column, T.StringType() if data_type is None else data_type, True, {FIELD: name})
+        columns.add(_filled_by(name, column, T.StringType() if data_type is None else data_type))
     return columns
 
 

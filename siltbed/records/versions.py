@@ -4,7 +4,7 @@ from collections import defaultdict
 from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from siltbed.functions.sql import null_of, quoted_list
 from siltbed.plans.ranges import POSITION
@@ -28,6 +28,12 @@ def by_schema(values: Mapping[int, str], data_type: DataType) -> str:
     return f"CASE {' '.join(cases)} END" if cases else null_of(data_type)
 
 
+def record_columns(target: StructType, messages: DataFrame) -> StructType:
+    """The target's columns that records are to fill: those that the messages lack themselves."""
+    taken = {"outcome", *(name.lower() for name in messages.columns)}
+    return StructType([field for field in target if field.name.lower() not in taken]).toNullable()
+
+
 def first_schema_id(messages: DataFrame) -> int | None:
     """The ``schema_id`` of the message with the lowest position, if there is one."""
     return messages.selectExpr(f"min_by(schema_id, struct({quoted_list(POSITION)}))").first()[0]

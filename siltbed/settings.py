@@ -47,6 +47,7 @@ class Settings:
             sinks.append(self._relational_sink(feed["consumer_group"], **feed["relational"]))
         if not sinks:
             raise ValueError(f"feed {name} needs a table or a relational target")
+        quarantine = BatchFolder(self._spark, feed["quarantine"]) if "quarantine" in feed else None
         return Ingestion(
             self._spark,
             topics=[_topic_spec(**{k: v for k, v in feed.items() if k not in _TARGETS})],
@@ -54,7 +55,7 @@ class Settings:
             offsets=self._offsets(log),
             decode=lambda messages: decode_frames(messages, registry, self._columns(name)),
             sinks=sinks,
-            quarantine=BatchFolder(self._spark, feed["quarantine"]),
+            quarantine=quarantine,
         )
 
     def table(self, name: str) -> VersionedTable:

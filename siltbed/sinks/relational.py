@@ -1,8 +1,10 @@
 """Appending to, and reading from, a table in a relational database over JDBC."""
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,11 +12,11 @@ from pyspark.sql.types import StructType
 
 from siltbed.metadata import metadata_frame
 from siltbed.operators.joins import absent_from
+from siltbed.session import side_by_side
 from siltbed.sinks.transactions import Transaction, transaction
-from siltbed.storage import unique_name
+from siltbed.storage import Workspace, unique_name
 
 _STAGING_ATTEMPTS = 3
-_ROW_NO = "staged_row_no"
 _LEDGER_COLUMNS = "source_name VARCHAR(800) NOT NULL PRIMARY KEY, next_position BIGINT NOT NULL"
 
 
@@ -34,6 +36,7 @@ class RelationalTable:
         name: The table's name, spelled as the database's SQL takes it.
         options: Spark JDBC options and connection properties, such as ``user`` and ``password``.
         max_connections: The most tasks that talk to the database at once.
+        rows_per_connection: The rows that make it worth opening another connection.
     """
 
     spark: SparkSession = field(repr=False)
@@ -41,6 +44,7 @@ class RelationalTable:
     name: str
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 8
+    rows_per_connection: int = 10_000
 
     def create(self, columns: StructType) -> None:
         """Create the table, empty, with the database's usual types for ``columns``."""
@@ -54,8 +58,8 @@ class RelationalTable:
         """Append all rows to the existing table or, on any failure, none.
 
         Spark commits each task's rows separately, so a task that is run again after an executor
-        was lost can store them twice. The rows therefore go, numbered, to a staging table first.
-        Once no number is there twice, one transaction moves them over.
+        was lost can store them twice. The rows therefore go to staging tables first. One
+        transaction moves them over, and stands only if it moved as many as there should be.
 
         ``covers`` tells which positions of which named sources the rows stem from. That same
         transaction moves :meth:`progress` past them, and fails if it is past their start already.
@@ -65,18 +69,15 @@ class RelationalTable:
         if covers and not self._ledger.exists():
             with self._transaction() as session:
                 session.update(f"CREATE TABLE {self._ledger.name} ({_LEDGER_COLUMNS})")
-        for _ in range(_STAGING_ATTEMPTS):
-            with self._staged(rows) as staging, self._transaction() as session:
-                [(n_rows, n_numbers)] = session.rows(
-                    f"SELECT COUNT(*), COUNT(DISTINCT {session.quoted(_ROW_NO)}) FROM {staging}"
-                )
-                if n_rows == n_numbers:
+        with Workspace(self.spark, "append") as scratch:
+            saved = scratch.save(rows.repartition(self.max_connections))
+            n_rows = saved.count()
+            for _ in range(_STAGING_ATTEMPTS):
+                with self._staged(saved, n_rows) as stagings, self._transaction() as session:
                     self._record_progress(session, covers or {})
-                    session.update(
-                        f"INSERT INTO {self.name} ({self._spelled(session, rows.columns)}) "
-                        f"SELECT {', '.join(map(session.quoted, rows.columns))} FROM {staging}"
-                    )
-                    return
+                    if self._move_over(session, stagings, rows.columns) == n_rows:
+                        return
+                    session.roll_back()
         raise RuntimeError(f"tasks kept being repeated while staging rows for {self.name}")
 
     def append_missing(self, rows: DataFrame, key: Sequence[str], split_by: str) -> None:
@@ -116,18 +117,26 @@ class RelationalTable:
             session.update(f"INSERT INTO {ledger} VALUES (?, ?)", source, positions.stop)
 
     @contextmanager
-    def _staged(self, rows: DataFrame) -> Iterator[str]:
-        staging = replace(self, name=unique_name(self.name))
+    def _staged(self, saved: DataFrame, n_rows: int) -> Iterator[list[Self]]:
+        """Copy the files of ``saved`` into one new table per connection, so that none contend."""
+        files, reader = saved.inputFiles(), self.spark.read.schema(saved.schema)
+        n_shares = min(len(files), math.ceil(n_rows / self.rows_per_connection))
+        shares = [reader.parquet(*files[n::n_shares]).coalesce(1) for n in range(n_shares)]
+        stagings = [replace(self, name=unique_name(self.name)) for _ in shares]
         try:
-            spread = rows.repartition(self.max_connections)
-            numbered = spread.selectExpr("*", f"monotonically_increasing_id() AS {_ROW_NO}")
-            staging._write(numbered, "errorifexists")
-            yield staging.name
+            copies = [partial(t._write, rows, "errorifexists") for t, rows in zip(stagings, shares)]
+            side_by_side(self.spark, copies, at_once=self.max_connections)
+            yield stagings
         finally:
-            if staging.exists():
+            for staging in filter(RelationalTable.exists, stagings):
                 with self._transaction() as session:
                     session.update(f"DROP TABLE {staging.name}")
 
+    def _move_over(self, session: Transaction, stagings: list[Self], columns: list[str]) -> int:
+        insert = f"INSERT INTO {self.name} ({self._spelled(session, columns)})"
+        select = f"SELECT {', '.join(map(session.quoted, columns))}"
+        return sum(session.update(f"{insert} {select} FROM {table.name}") for table in stagings)
+
     def _write(self, rows: DataFrame, mode: str) -> None:
         rows.write.jdbc(self.url, self.name, mode, {"batchsize": "10000", **self.options})
 

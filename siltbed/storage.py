@@ -6,7 +6,8 @@ PySpark has no file API, so this module reaches Hadoop's through the JVM. Only a
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import cache, partial
 from itertools import batched, chain
 from typing import Self
@@ -141,6 +142,15 @@ class Workspace(OwnFolder):
         return self.spark.read.schema(frame.schema).parquet(location)
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep a frame on the executors for a few passes. What a lost one held is computed again."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if folder:

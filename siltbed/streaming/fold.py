@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from siltbed.operators.joins import present_in
+from siltbed.operators.joins import can_broadcast, narrow_to, present_in
 from siltbed.streaming.changelog import Changelog
 
 SIGN = "change_sign"
@@ -23,7 +23,10 @@ class Fold:
     For each batch, ``summarise`` turns its rows into result rows, and ``combine`` fuses these with
     the stored rows of the same ``keys``. Only the difference is written: rows that appear with the
     sign 1 and rows that go with -1. The stored table is the state, so nothing lives in executor
-    memory and both functions may be any DataFrame operation.
+    memory and both functions may be any DataFrame operation. ``summarise`` must not multiply rows,
+    and ``combine`` must leave its own result as it is.
+
+    A small batch picks its keys out of the stored rows as they are scanned, without shuffling them.
     """
 
     def __init__(
@@ -58,7 +61,12 @@ class Fold:
         if batch_id == 0:
             self._log.record(_signed(self._combine(arrived), 1), batch_id)
             return
-        before = _net(present_in(self._log.before(batch_id), arrived, self._keys)).drop(SIGN)
+        stored, n_rows = self._log.before(batch_id), batch.count()
+        if can_broadcast(n_rows):
+            stored = narrow_to(stored, arrived, self._keys, n_rows)
+        else:
+            stored = present_in(stored, arrived, self._keys)
+        before = _net(stored).drop(SIGN)
         after = self._combine(before.unionByName(arrived))
         self._log.record(_net(_signed(before, -1).unionByName(_signed(after, 1))), batch_id)
 

@@ -64,9 +64,11 @@ def roll_back(table: VersionedTable, keys: Collection[Key] | None = None) -> lis
         if keys is not None:
             targets = {key: targets[key] for key in keys if key in targets}
         lock.check()
-        table.unregister_shadowed()
-        undone = [folder for key, folder in table.current().items() if key in targets]
         table.register(targets.values())
+        # The current version goes last, so that a reader never sees one between the two.
+        others = {f for f in table.registered() if targets.get(f.key, f) != f}
+        undone = set(newest(others).values())
+        table.unregister(others - undone)
         table.unregister(undone)
     return list(targets.values())
 

@@ -39,7 +39,7 @@ class VersionedTable:
     @classmethod
     def create(cls, spark: SparkSession, spec: TableSpec, columns: StructType) -> Self:
         """Create an empty table of ``columns``, the partition columns among them."""
-        definitions = ", ".join(f"{quoted(f.name)} {type_name(f.dataType)}" for f in columns)
+        definitions = columns.toNullable().toDDL()
         options = {**format_options(spec.file_format), "path": spec.location}
         spark.sql(
             f"CREATE TABLE {spec.name} ({definitions}, {VERSION} INT) USING {spec.file_format} "

@@ -10,8 +10,13 @@ from siltbed.storage import unique_name
 from tests.support.awkward import AwkwardTables
 
 
+def pytest_addoption(parser):
+    parser.addoption("--hive", action="store_true", help="use an in-process Hive catalog")
+
+
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark(pytestconfig, tmp_path_factory):
+    catalog = "hive" if pytestconfig.getoption("--hive", False) else "in-memory"
     folder = tmp_path_factory.mktemp("spark")
     session = build_session(
         "siltbed-tests",
@@ -19,6 +24,8 @@ def spark(tmp_path_factory):
         conf={
             "spark.checkpoint.dir": str(folder / "checkpoints"),
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.sql.catalogImplementation": catalog,
+            "spark.hadoop.javax.jdo.option.ConnectionURL": "jdbc:derby:memory:catalog;create=true",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={folder}/derby.log",
             # Far from UTC, to show that no result depends on the session's time zone.

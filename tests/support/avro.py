@@ -207,7 +207,7 @@ def conformed(read, target: T.DataType):
         case T.StructType() if target.names[0] == "member0":
             members = {
                 f.name: conformed(read, f.dataType)
-                if schema["name"] in f.metadata.values()
+                if f.metadata["comment"] == f"avro:{schema['name']}"
                 else None
                 for f in target
             }

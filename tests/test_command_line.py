@@ -12,6 +12,8 @@ from siltbed.storage import unique_name
 from tests.support import avro
 from tests.support.tables import contents
 
+MESSAGE = "topic STRING, log_partition INT, log_offset BIGINT, frame BINARY"
+ENTRY = "schema_id BIGINT, schema_text STRING"
 FIELDS = [{"name": "id", "type": "long"}, {"name": "group_id", "type": "int"}]
 SCHEMAS = {
     1: {"type": "record", "name": "r", "fields": FIELDS},
@@ -23,7 +25,7 @@ SCHEMAS = {
 def register(spark, tmp_path):
     def add(schema_id: int) -> None:
         row = [(schema_id, json.dumps(SCHEMAS[schema_id]))]
-        entry = metadata_frame(spark, row, "schema_id BIGINT, schema_text STRING")
+        entry = metadata_frame(spark, row, ENTRY)
         entry.write.parquet(str(tmp_path / "registry"), mode="append")
 
     return add
@@ -37,8 +39,7 @@ def settings_file(spark, tmp_path, register):
         ("t", 0, n, avro.framed(used, avro.to_binary(SCHEMAS[used], {"id": n, "group_id": 7})))
         for n, used in enumerate([1, 1, 2])
     ]
-    columns = "topic STRING, log_partition INT, log_offset BIGINT, frame BINARY"
-    metadata_frame(spark, messages, columns).write.parquet(str(tmp_path / "log"))
+    metadata_frame(spark, messages, MESSAGE).write.parquet(str(tmp_path / "log"))
     path = tmp_path / "settings.toml"
     path.write_text(
         f"""
@@ -105,6 +106,27 @@ def test_a_feed_can_also_fill_a_relational_table(spark, settings_file):
     assert sorted(target.read(split_by="id").collect()) == [(0,), (1,)]
 
 
+def test_a_created_table_remembers_which_fields_fill_its_columns(spark, settings_file, tmp_path):
+    pets = [{"type": "record", "name": name, "fields": FIELDS[:1]} for name in ("cat", "dog")]
+    settings_file.write_text(settings_file.read_text().replace('topic = "t"', 'topic = "pets"'))
+    for number, branches in enumerate([pets, pets[::-1]], start=10):
+        own = [{"name": "topic", "type": "string"}, {"name": "pet", "type": branches}]
+        schema = {"type": "record", "name": "r", "fields": FIELDS + own}
+        cat = (branches.index(pets[0]), {"id": 9})
+        body = avro.to_binary(schema, {"id": number, "group_id": 7, "topic": "own", "pet": cat})
+        message = [("pets", 0, number, avro.framed(number, body))]
+        metadata_frame(spark, message, MESSAGE).write.parquet(f"{tmp_path}/log", mode="append")
+        entry = metadata_frame(spark, [(number, json.dumps(schema))], ENTRY)
+        entry.write.parquet(f"{tmp_path}/registry", mode="append")
+
+    main(["ingest", str(settings_file), "ids"])
+    table = Settings.load(spark, settings_file).table("ids")
+    table.add_columns("topic STRING, log_offset BIGINT")
+    main(["ingest", str(settings_file), "ids"])
+    rows = table.read().select("id", "topic_", "pet.member0.id", "topic", "log_offset").collect()
+    assert sorted(rows) == [(10, "own", 9, None, None), (11, "own", 9, "pets", 11)]
+
+
 def test_an_unknown_feed_is_refused(spark, settings_file):
     with pytest.raises(LookupError, match="ids"):
         main(["ingest", str(settings_file), "other"])

@@ -148,6 +148,12 @@ def test_frequent_values_stand_out_from_a_long_tail(spark):
     assert found == pytest.approx({-1: 330_000, -2: 1000}, abs=990_000 / 4000)
 
 
+def test_frequent_values_with_empty_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    assert frequent_values(session.range(1), "id", 0.5).collect() == [(0, 1, 1)]
+
+
 def test_a_reopened_bloom_table_misses_nothing_and_rarely_errs(spark, tmp_path):
     keys = spark.range(200_000).selectExpr("id", "nullif(id % 5, 0) AS part")
     BloomTable.build(keys.where("id < 100000"), ["id", "part"], str(tmp_path))

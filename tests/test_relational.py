@@ -20,7 +20,7 @@ def rows(spark):
 
 @pytest.fixture
 def target(spark, rows) -> RelationalTable:
-    table = new_relational_table(spark, "test")
+    table = replace(new_relational_table(spark, "test"), rows_per_connection=2)
     table.create(rows.schema)
     return table
 

@@ -6,6 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from siltbed.operators import joins
 from siltbed.operators.dedup import keep_last
 from siltbed.operators.sequences import distinct_until_changed, take_until
 from siltbed.storage import Workspace
@@ -37,7 +38,12 @@ def test_a_crash_hands_the_middle_batch_over_twice(events):
     assert sum(dict(seen).values()) == events.count()
 
 
-def test_a_fold_writes_differences_and_restarts_from_snapshots(spark, tmp_path):
+@pytest.mark.parametrize("most_broadcast", [0, 100])
+def test_a_fold_writes_differences_and_restarts_from_snapshots(
+    spark, tmp_path, monkeypatch, most_broadcast
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", most_broadcast)
+
     def total(rows):
         return rows.groupBy("key").agg(F.sum("n").alias("n"))
 
