@@ -7,8 +7,10 @@ from siltbed.records.bodies import JsonBodies
 from siltbed.records.frames import decode_frames
 from siltbed.session import build_session
 from siltbed.sinks.batches import BatchFolder
+from siltbed.sinks.jdbc import JdbcTable
 from siltbed.sinks.messages import relational_sink, table_sink
 from siltbed.sinks.relational import RelationalTable
+from siltbed.sinks.sqlite import SqliteTable
 from siltbed.sources.kafka import KafkaBroker
 from siltbed.sources.log import TableLog
 from siltbed.sources.offsets import FileOffsetStore
@@ -22,11 +24,13 @@ __all__ = [
     "FileOffsetStore",
     "HttpRegistry",
     "Ingestion",
+    "JdbcTable",
     "JsonBodies",
     "KafkaBroker",
     "OffsetRange",
     "RelationalTable",
     "RunReport",
+    "SqliteTable",
     "TableLog",
     "TableRegistry",
     "TableSpec",

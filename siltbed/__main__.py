@@ -31,7 +31,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("siltbed").setLevel(logging.INFO)
-    conf = {"spark.sql.catalogImplementation": "hive"} if arguments.hive else {}
+    conf = dict(setting.split("=", 1) for setting in arguments.conf)
+    if arguments.hive:
+        conf["spark.sql.catalogImplementation"] = "hive"
     arguments.command(build_session(master=arguments.master, conf=conf), arguments)
 
 
@@ -39,6 +41,9 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="siltbed")
     parser.add_argument("--master", help="Spark master, if spark-submit does not set one")
     parser.add_argument("--hive", action="store_true", help="use the Hive metastore as catalog")
+    parser.add_argument(
+        "--conf", action="append", default=[], metavar="KEY=VALUE", help="override a Spark setting"
+    )
     commands = parser.add_subparsers(required=True, metavar="command")
 
     feed = argparse.ArgumentParser(add_help=False)

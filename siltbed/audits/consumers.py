@@ -6,6 +6,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from siltbed.metadata import lookup, pinned
 from siltbed.operators.joins import join_ranges
 from siltbed.plans.ranges import HIGHEST_OFFSET, LOWEST_OFFSET, PARTITION, POSITION
 from siltbed.sources.offsets import newest_positions
@@ -21,11 +22,15 @@ def lag(messages: DataFrame, commits: DataFrame, partitions: DataFrame) -> DataF
     A consumer is listed for all ``partitions`` of every topic that it ever committed on.
     """
     positions = newest_positions(commits)
-    subscriptions = positions.select("consumer_group", "topic").distinct()
+    followed = pinned(
+        positions.select("consumer_group", "topic")
+        .distinct()
+        .join(partitions.select(*PARTITION).distinct(), "topic")
+        .join(positions, CONSUMER_PARTITION, "left")
+    )
     pending = "coalesce(log_offset >= next_offset, true)"
     waiting = (
-        messages.join(subscriptions, "topic")
-        .join(positions, CONSUMER_PARTITION, "left")
+        messages.join(lookup(followed), PARTITION)
         .groupBy(*CONSUMER_PARTITION)
         .agg(
             F.expr("min(log_offset) AS log_start"),
@@ -35,9 +40,7 @@ def lag(messages: DataFrame, commits: DataFrame, partitions: DataFrame) -> DataF
         )
     )
     return (
-        subscriptions.join(partitions.select(*PARTITION).distinct(), "topic")
-        .join(positions, CONSUMER_PARTITION, "left")
-        .join(waiting, CONSUMER_PARTITION, "left")
+        followed.join(waiting, CONSUMER_PARTITION, "left")
         .fillna(0, ["log_start", "log_end", "n_pending"])
         .selectExpr(
             *CONSUMER_PARTITION,

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from siltbed.functions.compare import fingerprint
 from siltbed.functions.sql import literal, quoted
 from siltbed.operators.dedup import keep_first
-from siltbed.operators.joins import absent_from, join_null_safe, present_in
+from siltbed.operators.joins import join_null_safe, narrow_to, present_in
 from siltbed.plans.inserts import plan_inserts
 from siltbed.plans.ranges import POSITION
+from siltbed.storage import Workspace
 from siltbed.table.spec import VERSION, record_key
 
 
@@ -68,22 +69,29 @@ def message_outcomes(
     return messages.join(verdicts, POSITION[::-1], "left").select(*POSITION, *key, F.expr(outcome))
 
 
-def ignored_changes(records: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+def ignored_changes(
+    records: DataFrame, stored: DataFrame, key: Sequence[str], workspace: Workspace
+) -> DataFrame:
     """The records whose ``key`` is stored with other values, and their ``changed_fields``.
 
     A field has changed if no stored row of the key has its value. Values are looked up field by
     field, so many messages and many stored copies of one key are never paired with each other.
+    Only the rows of keys that both sides have are digested.
     """
     fields = [name for name in stored.columns if name in records.columns and name not in key]
-    digests = ", ".join(f"{literal(name)}, {fingerprint(stored.schema, [name])}" for name in fields)
-    by_field = F.expr(f"explode(map({digests})) AS (field, digest)")
-    sent = present_in(records, stored, key).select(*POSITION, *key, by_field)
-    known = present_in(stored, records, key).select(*key, by_field)
-    return (
-        absent_from(sent, known, known.columns)
-        .groupBy(*POSITION, *key)
+    digests = (f"{literal(name)}, {fingerprint(stored.schema, [*key, name])}" for name in fields)
+    by_field = F.expr(f"explode(map({', '.join(digests)})) AS (field, digest)")
+    shared = workspace.save(present_in(records.select(*key).distinct(), stored, key))
+    n_shared = shared.count()
+    sent = narrow_to(records, shared, key, n_shared).select(*POSITION, *key, by_field)
+    known = narrow_to(stored, shared, key, n_shared).select(by_field).select("digest", "field")
+    changed = (
+        sent.join(known.distinct(), known.columns, "left_anti")
+        .groupBy(*key, *POSITION)
         .agg(F.expr("sort_array(collect_list(field)) AS changed_fields"))
     )
+    # Narrowing goes by hashes, so it may have let a record through whose key is not stored.
+    return present_in(changed, shared, key).select(*POSITION, *key, "changed_fields")
 
 
 def _kept(records: DataFrame, identity: Sequence[str], partition_by: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from siltbed.functions.compare import fingerprint
 from siltbed.functions.sql import quoted, quoted_list
-from siltbed.metadata import pinned
+from siltbed.metadata import lookup
 from siltbed.operators.dedup import keep_first
 from siltbed.operators.joins import join_null_safe
 from siltbed.plans.ranges import POSITION
@@ -46,7 +46,7 @@ class Inventory:
     def current_rows(self) -> DataFrame:
         """The rows that a reader of the table sees."""
         rows = self.files.drop(FILE_NAME)
-        return join_null_safe(rows, self.current_versions(), self._folder, "left_semi")
+        return join_null_safe(rows, lookup(self.current_versions()), self._folder, "left_semi")
 
     def folder_states(self) -> DataFrame:
         """Every folder with its rows, identities and files, and its ``folder_state``.
@@ -92,7 +92,7 @@ class Inventory:
                          WHEN NOT bool_or(after) THEN 'removed'
                          WHEN bool_or(before <> after) THEN 'changed' END"""
         return (
-            join_null_safe(rows, pinned(self._version_steps()), self._folder, "inner")
+            join_null_safe(rows, lookup(self._version_steps()), self._folder, "inner")
             .groupBy(*step, "digest")
             .agg(
                 F.expr(f"bool_or({VERSION} = from_version) AS before"),
@@ -124,7 +124,7 @@ class Inventory:
         """
         key = self._key
         sent = keep_first(consumed.select(*key, *POSITION), key, POSITION, n_messages=F.count("*"))
-        current = self.current_versions().withColumn("_current", F.lit(True))
+        current = lookup(self.current_versions().withColumn("_current", F.lit(True)))
         stored = (
             join_null_safe(self.files, current, self._folder, "left")
             .groupBy(*key)
@@ -151,12 +151,12 @@ class Inventory:
         """Each step between neighbouring retained versions, listed under both of its folders."""
         current = self.current_versions()
         limits = current.withColumnRenamed(VERSION, "current_version")
+        stored = self.files.select(*self._folder).distinct()
         retained = (
-            join_null_safe(self.files.select(*self._folder), limits, self.partition_by, "inner")
+            join_null_safe(stored, limits, self.partition_by, "inner")
             .where(f"{VERSION} < current_version")
             .select(*self._folder)
             .union(current)
-            .distinct()
         )
         in_group = Window.partitionBy(*self.partition_by).orderBy(VERSION)
         return (

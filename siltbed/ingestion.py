@@ -51,7 +51,8 @@ class Ingestion:
         decode: Gives each message an ``outcome`` and its typed record columns. Outcomes other than
             ``ok`` and ``tombstone`` mean that the message is unreadable.
         sinks: Each gets the batch's records, in this order.
-        quarantine: Gets the unreadable messages. Without one, they fail the run.
+        quarantine: Gets the unreadable messages. Without one, they fail the run. A restart that
+            reads further than the stopped run did stores them there a second time.
         store_batch: Whether the decoded batch is written to shared storage, so that messages are
             fetched and parsed once however often the sinks scan them. A columnar log whose
             decoding is a plain projection is faster without.

@@ -13,6 +13,7 @@ from siltbed.jobs.accounts import (
     ACCOUNT_FIELDS,
     BRIEF_COLUMNS,
     FLAT_COLUMNS,
+    IDENTITY,
     LOADER,
     RECORD_KEY,
     TOPIC,
@@ -28,7 +29,7 @@ from siltbed.jobs.accounts import (
 from siltbed.jobs.payments import HEAD_FIELDS, payment_schema
 from siltbed.jobs.planning import configured_plan, judged_specs
 from siltbed.jobs.site import Site, restored_site
-from siltbed.metadata import collect_metadata, metadata_frame, pinned
+from siltbed.metadata import collect_metadata, lookup, metadata_frame, pinned
 from siltbed.operators.dedup import keep_first
 from siltbed.operators.joins import absent_from, join_null_safe
 from siltbed.plans.ranges import PARTITION, POSITION, OffsetRange, fix_ranges, range_frame
@@ -166,7 +167,7 @@ def ingest_configured_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     runs = side_by_side(spark, [partial(_run_configured, site, spec, ranges) for spec in accepted])
     left = (
         site.source("account_log")
-        .join(range_frame(spark, ranges), PARTITION)
+        .join(lookup(range_frame(spark, ranges), len(ranges)), PARTITION)
         .groupBy("topic")
         .agg(F.expr("count_if(log_offset >= until_offset) AS n_left"))
     )
@@ -211,8 +212,8 @@ def ingest_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     backfill = site.loader(table, initial_offsets=starts)
     records = backfill.records(backfill.run_once().ranges).select(*POSITION, *RECORD_KEY)
     restored = (
-        absent_from(keep_first(records, ["id"], POSITION), stored_before, RECORD_KEY)
-        .join(newest_positions(commits_of(spark, data_dir)), PARTITION)
+        absent_from(keep_first(records, IDENTITY, POSITION), stored_before, RECORD_KEY)
+        .join(lookup(newest_positions(commits_of(spark, data_dir))), PARTITION)
         .groupBy("group_id")
         .agg(F.expr("count_if(log_offset < next_offset) AS n_restored"))
     )

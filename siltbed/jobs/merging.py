@@ -22,6 +22,7 @@ from siltbed.jobs.accounts import (
 from siltbed.jobs.site import Site, restored_site
 from siltbed.operators.dedup import keep_last
 from siltbed.plans.ranges import ARRIVAL_ORDER
+from siltbed.storage import Workspace
 from siltbed.table.merge import delete_matching, insert_new, upsert
 from siltbed.table.spec import VERSION
 
@@ -40,8 +41,8 @@ def merge_message_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_ignored_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the updates that the insert-only merge would drop, with the fields that they change."""
-    records = typed(_pending_records(spark, data_dir))
-    return ignored_changes(records, current_rows(spark, data_dir), RECORD_KEY).drop("topic")
+    records, stored = typed(_pending_records(spark, data_dir)), current_rows(spark, data_dir)
+    return ignored_changes(records, stored, RECORD_KEY, Workspace(spark)).drop("topic")
 
 
 def merge_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,11 @@
 """Feeding a relational database from the log and from the versioned table.
 
 The database is named by the session's ``spark.siltbed.jdbc.url``. Further settings with that
-prefix, such as ``user`` and ``password``, become connection options. Without an address, a session
-that runs in one process uses Spark's bundled in-memory Derby, which no other process can see.
+prefix, such as ``user`` and ``password``, become connection options. Without an address, each job
+uses a SQLite file in its workspace, which must then be on a mounted file system.
 """
 
 import logging
-import re
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,16 +28,17 @@ from siltbed.operators.dedup import keep_first
 from siltbed.operators.joins import join_null_safe
 from siltbed.plans.ranges import POSITION
 from siltbed.plans.topics import TopicSpec
+from siltbed.sinks.jdbc import JdbcTable
 from siltbed.sinks.messages import relational_sink
 from siltbed.sinks.relational import MissingTableError, RelationalTable
-from siltbed.storage import unique_name
+from siltbed.sinks.sqlite import SqliteTable
+from siltbed.storage import Workspace, unique_name
 from siltbed.table.spec import VERSION
 
 MIRROR = "mirror"
 
 _LOG = logging.getLogger(__name__)
 _SETTINGS = "spark.siltbed.jdbc."
-_IN_PROCESS_URL = "jdbc:derby:memory:siltbed;create=true"
 
 
 def new_relational_table(spark: SparkSession, label: str) -> RelationalTable:
@@ -48,16 +48,18 @@ def new_relational_table(spark: SparkSession, label: str) -> RelationalTable:
         for name, value in spark.conf.getAll.items()
         if name.startswith(_SETTINGS)
     }
-    if "url" not in options and not re.fullmatch(r"local(\[.*])?", spark.sparkContext.master):
-        raise RuntimeError(f"set {_SETTINGS}url to a database that all executors can reach")
-    return RelationalTable(spark, options.pop("url", _IN_PROCESS_URL), unique_name(label), options)
+    if url := options.pop("url", None):
+        return JdbcTable(spark, url, unique_name(label), options)
+    if folder := Workspace(spark, "database").mounted_path():
+        return SqliteTable(spark, folder / f"{label}.sqlite", label)
+    raise RuntimeError(f"set {_SETTINGS}url to a database that all executors can reach")
 
 
 def relational_append_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the table's current rows to its relational mirror, without de-duplication."""
     mirror = _restore_mirror(spark, data_dir)
     mirror.append(current_rows(spark, data_dir).select(*FLAT_COLUMNS))
-    return mirror.read(split_by="id")
+    return mirror.read()
 
 
 def mirror_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,15 +67,15 @@ def mirror_catch_up(spark: SparkSession, data_dir: str) -> DataFrame:
     mirror = _restore_mirror(spark, data_dir)
     rows = current_rows(spark, data_dir).select(*FLAT_COLUMNS).distinct()
     for _ in range(2):
-        mirror.append_missing(rows, RECORD_KEY, split_by="id")
-    return mirror.read(split_by="id")
+        mirror.append_missing(rows, RECORD_KEY)
+    return mirror.read()
 
 
 def topic_to_relational(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the account records that consumer ``mirror`` has not read yet, then commit."""
     run, target = mirror_run(spark, data_dir)
     run.run_once()
-    return target.read(split_by="id")
+    return target.read()
 
 
 def mirror_run(spark: SparkSession, data_dir: str) -> tuple[Ingestion, RelationalTable]:
@@ -112,7 +114,7 @@ def ingest_to_both_sinks(spark: SparkSession, data_dir: str) -> DataFrame:
     run()
 
     appended = (
-        target.read(split_by="id")
+        target.read()
         .groupBy("group_id")
         .agg(F.count("*").alias("n"), F.sum("amount_payed").alias("relational_payed"))
     )

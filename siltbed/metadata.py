@@ -1,17 +1,19 @@
-"""The only way rows travel between Spark and Python.
+"""Rows that travel between Spark and the Python program that runs the jobs.
 
 What travels is metadata: one row per log partition, table partition, schema or day. Records never
-do. The size is checked, and a result that is too large is an error rather than cut short.
+do. The size is always checked, and a result that is too large is never cut short.
 """
 
 from collections.abc import Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 MAX_METADATA_ROWS = 1_000_000
+MAX_LOOKUP_ROWS = 250_000
 
 
 def collect_metadata(frame: DataFrame, limit: int = MAX_METADATA_ROWS) -> list[Row]:
@@ -22,22 +24,29 @@ def collect_metadata(frame: DataFrame, limit: int = MAX_METADATA_ROWS) -> list[R
 
 
 def pinned(frame: DataFrame, limit: int = MAX_METADATA_ROWS) -> DataFrame:
-    """A metadata frame evaluated once, now.
-
-    Spark estimates an aggregate from the size of its input, and would shuffle a whole log to join
-    it. Pinned, it has its true size.
-    """
+    """A metadata frame evaluated once, now, so that all its uses see the same rows."""
     rows = frame.limit(limit + 1).toArrow()
     _check_size(frame, len(rows), limit)
     return frame.sparkSession.createDataFrame(rows, frame.schema)
 
 
-def metadata_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
-    """A frame of Python rows.
+def lookup(frame: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Metadata as the small side of a join with records: broadcast, unless it proves too large.
 
-    Spark knows its exact size, so it broadcasts the frame while that is below the session's
-    threshold and shuffles it otherwise.
+    Spark estimates an aggregate from the size of its input, and would shuffle a whole log by its
+    few partitions to join one. So the frame is measured, unless the caller knows ``n_rows``. One
+    that is too large takes a shuffled join, in which adaptive execution splits the hot keys.
     """
+    if n_rows is None:
+        rows = frame.limit(MAX_LOOKUP_ROWS + 1).toArrow()
+        n_rows = len(rows)
+        if n_rows <= MAX_LOOKUP_ROWS:
+            frame = frame.sparkSession.createDataFrame(rows, frame.schema)
+    return F.broadcast(frame) if n_rows <= MAX_LOOKUP_ROWS else frame
+
+
+def metadata_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A frame of Python rows. It lives in the plan, so using it starts no Python worker."""
     columns = StructType.fromDDL(schema)
     named = [dict(zip(columns.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(named, to_arrow_schema(columns)), columns)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltbed.functions.sql import quoted, quoted_list
+from siltbed.metadata import lookup
 
 # The most key hashes that are broadcast: 16 MB of values.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -39,13 +40,13 @@ def can_broadcast(n_keys: int) -> bool:
 
 
 def narrow_to(rows: DataFrame, others: DataFrame, on: Sequence[str], n_others: int) -> DataFrame:
-    """Drop, without a shuffle, rows whose key surely does not occur in ``others``.
+    """The rows whose key occurs in ``others``, which has ``n_others`` rows, and rarely a few more.
 
-    This prepares an exact join and does not replace it. The key columns must have the same types
-    on both sides. If ``others``, which has ``n_others`` rows, is too large to broadcast, all stay.
+    While the keys are few enough, their hashes are broadcast and no row is shuffled. The key
+    columns must have the same types on both sides.
     """
     if not can_broadcast(n_others):
-        return rows
+        return present_in(rows, others, on)
     key_hash = f"xxhash64({quoted_list(on)})"
     wanted = F.broadcast(others.selectExpr(f"{key_hash} AS _wanted"))
     return rows.join(wanted, F.expr(f"{key_hash} = _wanted"), "left_semi")
@@ -77,10 +78,10 @@ def join_ranges(
     widths = sized.groupBy(*on).agg(F.collect_set("_shift").alias("_shifts"))
     how = "left" if keep_unranged else "inner"
     return (
-        points.join(widths, list(on), how)
+        points.join(lookup(widths), list(on), how)
         .selectExpr("* EXCEPT (_shifts)", "explode_outer(_shifts) AS _shift")
         .selectExpr("*", f"shiftright({at}, _shift) AS _bin")
-        .join(binned, [*on, "_shift", "_bin"], how)
+        .join(lookup(binned), [*on, "_shift", "_bin"], how)
         .where(f"_shift IS NULL OR ({at} >= {low} AND {at} < {high})")
         .drop("_shift", "_bin")
     )

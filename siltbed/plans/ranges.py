@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltbed.functions.sql import literal_list, quoted
-from siltbed.metadata import collect_metadata, metadata_frame, pinned
+from siltbed.metadata import collect_metadata, lookup, metadata_frame
 
 PARTITION = ["topic", "log_partition"]
 POSITION = [*PARTITION, "log_offset"]
@@ -89,8 +89,9 @@ def select_ranges(
     near = messages.where(" OR ".join(terms) or "false")
     if per_term == 1:
         return near
+    bounds = lookup(range_frame(messages.sparkSession, ranges), len(ranges))
     return (
-        near.join(range_frame(messages.sparkSession, ranges), PARTITION, "left")
+        near.join(bounds, PARTITION, "left")
         .where(f"coalesce({IN_RANGE}, {keep_unranged})")
         .select(*map(quoted, messages.columns))
     )
@@ -120,7 +121,7 @@ def capped_runs(messages: DataFrame, positions: DataFrame, cap: int) -> DataFram
         .selectExpr(*PARTITION, "greatest(log_start, next_offset) AS from_offset", "until_offset")
     )
     return (
-        messages.join(pinned(backlog), PARTITION)
+        messages.join(lookup(backlog), PARTITION)
         .where(IN_RANGE)
         .selectExpr("*", f"(log_offset - from_offset) div {cap} + 1 AS run_no")
         .groupBy(*PARTITION, "run_no", "from_offset", "until_offset")
@@ -140,7 +141,7 @@ def with_message_counts(ranges: DataFrame, messages: DataFrame) -> DataFrame:
     bounds = list(OffsetRange._fields)
     counts = (
         messages.select(*POSITION)
-        .join(ranges.select(*bounds).distinct(), PARTITION)
+        .join(lookup(ranges.select(*bounds).distinct()), PARTITION)
         .where(IN_RANGE)
         .groupBy(*bounds)
         .agg(F.count("*").alias("n_messages"))

@@ -13,8 +13,8 @@ from siltbed.ingestion import Ingestion
 from siltbed.plans.topics import TopicSpec
 from siltbed.records.frames import ENVELOPE, decode_frames
 from siltbed.sinks.batches import BatchFolder
+from siltbed.sinks.jdbc import JdbcTable
 from siltbed.sinks.messages import Sink, relational_sink, table_sink
-from siltbed.sinks.relational import RelationalTable
 from siltbed.sources.kafka import KafkaBroker
 from siltbed.sources.log import MessageLog, TableLog
 from siltbed.sources.offsets import FileOffsetStore, OffsetStore
@@ -39,7 +39,8 @@ class Settings:
 
     def ingestion(self, name: str) -> Ingestion:
         """The run of one feed."""
-        feed, log, registry = self._feed(name), self._log(), self._registry()
+        feed = self._feed(name)
+        log, registry = self._log(feed["topic"]), self._registry()
         sinks = []
         if "table" in feed:
             sinks.append(self._table_sink(name))
@@ -70,10 +71,11 @@ class Settings:
             raise LookupError(f"no feed {name!r}; the settings have {sorted(feeds)}")
         return feeds[name]
 
-    def _log(self) -> MessageLog:
+    def _log(self, topic: str) -> MessageLog:
         settings = self._values["log"]
         if "path" in settings:
-            return TableLog(self._spark.read.parquet(settings["path"]))
+            messages = self._spark.read.parquet(settings["path"])
+            return TableLog(messages.where(messages["topic"] == topic))
         return KafkaBroker(self._spark, **settings)
 
     def _registry(self) -> SchemaRegistry:
@@ -116,7 +118,7 @@ class Settings:
         **address: Any,
     ) -> Sink:
         secret = {"password": os.environ[password_variable]} if password_variable else {}
-        target = RelationalTable(self._spark, options={**(options or {}), **secret}, **address)
+        target = JdbcTable(self._spark, options={**(options or {}), **secret}, **address)
         return relational_sink(target, columns, consumer_group)
 
 

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltbed.metadata import collect_metadata, metadata_frame
+from siltbed.metadata import collect_metadata, lookup, metadata_frame
 from siltbed.plans.ranges import PARTITION, POSITION
 from siltbed.sinks.relational import RelationalTable
 from siltbed.table.merge import insert_new
@@ -30,12 +30,11 @@ def relational_sink(target: RelationalTable, columns: Sequence[str], consumer_gr
     """
 
     def append(records: DataFrame) -> None:
-        progress = metadata_frame(
-            records.sparkSession, target.progress().items(), "_source STRING, _reached BIGINT"
-        )
+        reached = target.progress().items()
+        progress = metadata_frame(records.sparkSession, reached, "_source STRING, _reached BIGINT")
         judged = (
             records.withColumn("_source", F.concat_ws("/", F.lit(consumer_group), *PARTITION))
-            .join(progress, "_source", "left")
+            .join(lookup(progress, len(reached)), "_source", "left")
             .selectExpr("*", "coalesce(log_offset >= _reached, true) AS _new")
         )
         spans = judged.groupBy("_source", "_new").agg(F.min("log_offset"), F.max("log_offset"))

@@ -1,149 +1,57 @@
-"""Appending to, and reading from, a table in a relational database over JDBC."""
+"""What every table in a relational database offers as a target."""
 
-import math
+from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import AbstractContextManager, contextmanager
-from dataclasses import dataclass, field, replace
-from functools import partial
-from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from siltbed.metadata import metadata_frame
 from siltbed.operators.joins import absent_from
-from siltbed.session import side_by_side
-from siltbed.sinks.transactions import Transaction, transaction
-from siltbed.storage import Workspace, unique_name
 
-_STAGING_ATTEMPTS = 3
-_LEDGER_COLUMNS = "source_name VARCHAR(800) NOT NULL PRIMARY KEY, next_position BIGINT NOT NULL"
+LEDGER_COLUMNS = "source_name VARCHAR(800) NOT NULL PRIMARY KEY, next_position BIGINT NOT NULL"
 
 
 class MissingTableError(LookupError):
     """The table to append to is not there; appending never creates it."""
 
 
-@dataclass(frozen=True)
-class RelationalTable:
-    """A table behind a JDBC address that every executor can reach.
+class RelationalTable(ABC):
+    """A table that takes each append whole or not at all, and remembers what it was given."""
 
-    Values pass unchanged, except that JDBC's calendar lacks 5 to 14 October 1582: Spark sends
-    those days as the 15th.
-
-    Attributes:
-        url: The JDBC address.
-        name: The table's name, spelled as the database's SQL takes it.
-        options: Spark JDBC options and connection properties, such as ``user`` and ``password``.
-        max_connections: The most tasks that talk to the database at once.
-        rows_per_connection: The rows that make it worth opening another connection.
-    """
-
-    spark: SparkSession = field(repr=False)
-    url: str = field(repr=False)
     name: str
-    options: Mapping[str, str] = field(default_factory=dict, repr=False)
-    max_connections: int = 8
-    rows_per_connection: int = 10_000
 
+    @abstractmethod
     def create(self, columns: StructType) -> None:
         """Create the table, empty, with the database's usual types for ``columns``."""
-        self._write(metadata_frame(self.spark, [], columns.toDDL()), "errorifexists")
-
-    def exists(self) -> bool:
-        with self._transaction() as session:
-            return session.can_read(self.name)
 
+    @abstractmethod
     def append(self, rows: DataFrame, covers: Mapping[str, range] | None = None) -> None:
-        """Append all rows to the existing table or, on any failure, none.
-
-        Spark commits each task's rows separately, so a task that is run again after an executor
-        was lost can store them twice. The rows therefore go to staging tables first. One
-        transaction moves them over, and stands only if it moved as many as there should be.
+        """Append all rows to the existing table, each once, or on any failure none.
 
-        ``covers`` tells which positions of which named sources the rows stem from. That same
+        ``covers`` tells which positions of which named sources the rows stem from. The same
         transaction moves :meth:`progress` past them, and fails if it is past their start already.
         """
-        if not self.exists():
-            raise MissingTableError(f"the database has no readable table {self.name}")
-        if covers and not self._ledger.exists():
-            with self._transaction() as session:
-                session.update(f"CREATE TABLE {self._ledger.name} ({_LEDGER_COLUMNS})")
-        with Workspace(self.spark, "append") as scratch:
-            saved = scratch.save(rows.repartition(self.max_connections))
-            n_rows = saved.count()
-            for _ in range(_STAGING_ATTEMPTS):
-                with self._staged(saved, n_rows) as stagings, self._transaction() as session:
-                    self._record_progress(session, covers or {})
-                    if self._move_over(session, stagings, rows.columns) == n_rows:
-                        return
-                    session.roll_back()
-        raise RuntimeError(f"tasks kept being repeated while staging rows for {self.name}")
-
-    def append_missing(self, rows: DataFrame, key: Sequence[str], split_by: str) -> None:
-        """Append the rows whose key the table lacks, so that doing it again adds nothing."""
-        self.append(absent_from(rows, self.read(split_by), key))
 
+    @abstractmethod
     def progress(self) -> dict[str, int]:
-        """The first position of each source that no append covered, from ``<table>_progress``."""
-        if not self._ledger.exists():
-            return {}
-        with self._transaction() as session:
-            return dict(session.rows(f"SELECT source_name, next_position FROM {self._ledger.name}"))
+        """The first position of each source that no append has covered."""
 
-    def read(self, split_by: str) -> DataFrame:
-        """The whole table, shared among the connections by the remainders of an integer column.
+    @abstractmethod
+    def read(self) -> DataFrame:
+        """The whole table, shared among several tasks."""
 
-        Remainders stay even where a few extreme values would leave equal ranges nearly empty.
-        """
-        with self._transaction() as session:
-            column = self._spelled(session, [split_by])
-        remainder = f"{{fn ABS({{fn MOD({column}, {self.max_connections})}})}}"
-        shares = [f"{remainder} = {share}" for share in range(self.max_connections)]
-        shares[0] += f" OR {column} IS NULL"
-        properties = {"fetchsize": "10000", **self.options}
-        return self.spark.read.jdbc(self.url, self.name, predicates=shares, properties=properties)
+    def append_missing(self, rows: DataFrame, key: Sequence[str]) -> None:
+        """Append the rows whose key the table lacks, so that doing it again adds nothing."""
+        self.append(absent_from(rows, self.read(), key))
 
     @property
-    def _ledger(self) -> Self:
-        return replace(self, name=f"{self.name}_progress")
+    def ledger(self) -> str:
+        """The name of the table that holds :meth:`progress`."""
+        return f"{self.name}_progress"
 
-    def _record_progress(self, session: Transaction, covers: Mapping[str, range]) -> None:
-        ledger = self._ledger.name
-        for source, positions in covers.items():
+    def _ledger_updates(self, covers: Mapping[str, range] | None) -> Iterator[tuple[str, tuple]]:
+        for source, positions in (covers or {}).items():
             # An entry that is past the start stays, and the primary key then refuses the new one.
             behind = "source_name = ? AND next_position <= ?"
-            session.update(f"DELETE FROM {ledger} WHERE {behind}", source, positions.start)
-            session.update(f"INSERT INTO {ledger} VALUES (?, ?)", source, positions.stop)
-
-    @contextmanager
-    def _staged(self, saved: DataFrame, n_rows: int) -> Iterator[list[Self]]:
-        """Copy the files of ``saved`` into one new table per connection, so that none contend."""
-        files, reader = saved.inputFiles(), self.spark.read.schema(saved.schema)
-        n_shares = min(len(files), math.ceil(n_rows / self.rows_per_connection))
-        shares = [reader.parquet(*files[n::n_shares]).coalesce(1) for n in range(n_shares)]
-        stagings = [replace(self, name=unique_name(self.name)) for _ in shares]
-        try:
-            copies = [partial(t._write, rows, "errorifexists") for t, rows in zip(stagings, shares)]
-            side_by_side(self.spark, copies, at_once=self.max_connections)
-            yield stagings
-        finally:
-            for staging in filter(RelationalTable.exists, stagings):
-                with self._transaction() as session:
-                    session.update(f"DROP TABLE {staging.name}")
-
-    def _move_over(self, session: Transaction, stagings: list[Self], columns: list[str]) -> int:
-        insert = f"INSERT INTO {self.name} ({self._spelled(session, columns)})"
-        select = f"SELECT {', '.join(map(session.quoted, columns))}"
-        return sum(session.update(f"{insert} {select} FROM {table.name}") for table in stagings)
-
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        rows.write.jdbc(self.url, self.name, mode, {"batchsize": "10000", **self.options})
-
-    def _spelled(self, session: Transaction, columns: Sequence[str]) -> str:
-        """Column names in the case that the database stores them in, ready for its SQL."""
-        stored = {name.lower(): name for name in session.column_names(self.name)}
-        return ", ".join(session.quoted(stored.get(name.lower(), name)) for name in columns)
-
-    def _transaction(self) -> AbstractContextManager[Transaction]:
-        return transaction(self.spark, self.url, self.name, self.options)
+            yield f"DELETE FROM {self.ledger} WHERE {behind}", (source, positions.start)
+            yield f"INSERT INTO {self.ledger} VALUES (?, ?)", (source, positions.stop)

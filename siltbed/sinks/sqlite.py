@@ -1,0 +1,143 @@
+"""A table in a SQLite file, for running the relational jobs where there is no database server."""
+
+import math
+import sqlite3
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
+from dataclasses import dataclass, field
+from pathlib import Path
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from siltbed.functions.sql import quoted, quoted_list
+from siltbed.sinks.relational import LEDGER_COLUMNS, MissingTableError, RelationalTable
+from siltbed.storage import OwnFolder
+
+# One transaction can attach at most ten files.
+_PARTS_PER_APPEND = 8
+_ROWS_PER_READ_TASK = 100_000
+_LOCK_WAIT_SECONDS = 600
+
+
+@dataclass(frozen=True)
+class SqliteTable(RelationalTable):
+    """A table in a database file whose folder all executors have mounted.
+
+    To append, each task writes a small database of its own. One transaction then copies those of
+    the tasks that succeeded, so an attempt that was lost or repeated leaves no trace.
+    """
+
+    spark: SparkSession = field(repr=False)
+    path: Path
+    name: str
+
+    def create(self, columns: T.StructType) -> None:
+        # SQLite goes by the first word of a type; the second tells ``read`` what it stands for.
+        definitions = (
+            f"{quoted(f.name)} {'TEXT' if _stored_as(f.dataType) == T.StringType() else 'PLAIN'} "
+            f"{f.dataType.simpleString()}"
+            for f in columns
+        )
+        with self._transaction() as database:
+            database.execute(f"CREATE TABLE {self.ledger} ({LEDGER_COLUMNS})")
+            database.execute(f"CREATE TABLE {self.name} ({', '.join(definitions)})")
+
+    def append(self, rows: DataFrame, covers: Mapping[str, range] | None = None) -> None:
+        types = {column.name.lower(): column.dataType for column in self._schema()}
+        stored = rows.selectExpr(*(_into_storage(n, types[n.lower()]) for n in rows.columns))
+        with OwnFolder(self.spark, f"file:{self.path.absolute().parent}", "parts") as folder:
+            parts = _write_parts(stored, self.path.absolute().parent / folder.name)
+            with self._transaction(*parts) as database:
+                for statement, values in self._ledger_updates(covers):
+                    database.execute(statement, values)
+                for number in range(len(parts)):
+                    database.execute(
+                        f"INSERT INTO main.{self.name} ({quoted_list(rows.columns)}) "
+                        f"SELECT * FROM attached_{number}.part"
+                    )
+
+    def progress(self) -> dict[str, int]:
+        with self._transaction() as database:
+            if not database.execute(f"PRAGMA table_info({self.ledger})").fetchall():
+                return {}
+            return dict(database.execute(f"SELECT source_name, next_position FROM {self.ledger}"))
+
+    def read(self) -> DataFrame:
+        """The rows that the table has now, each task fetching a range of row numbers."""
+        schema, path = self._schema(), self.path.absolute()
+        stored = T.StructType([T.StructField(f.name, _stored_as(f.dataType)) for f in schema])
+        row_type = pa.struct(to_arrow_schema(stored))
+        select = f"SELECT * FROM {self.name} WHERE rowid BETWEEN ? AND ?"
+        with self._transaction() as database:
+            [(last,)] = database.execute(f"SELECT coalesce(max(rowid), 0) FROM {self.name}")
+
+        def fetch(row_numbers: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with closing(sqlite3.connect(path, timeout=_LOCK_WAIT_SECONDS)) as connection:
+                for batch in row_numbers:
+                    bounds = batch["id"][0].as_py(), batch["id"][-1].as_py()
+                    rows = connection.execute(select, bounds).fetchall()
+                    yield pa.RecordBatch.from_struct_array(pa.array(rows, row_type))
+
+        # One input row per row lets Spark estimate the table's true size when it plans a join.
+        n_tasks = max(1, math.ceil(last / _ROWS_PER_READ_TASK))
+        fetched = self.spark.range(1, last + 1, 1, n_tasks).mapInArrow(fetch, stored)
+        return fetched.selectExpr(*(_out_of_storage(f.name, f.dataType) for f in schema))
+
+    def _schema(self) -> T.StructType:
+        with self._transaction() as database:
+            columns = database.execute("SELECT name, type FROM pragma_table_info(?)", [self.name])
+            definitions = [f"{quoted(name)} {words.partition(' ')[2]}" for name, words in columns]
+        if not definitions:
+            raise MissingTableError(f"{self.path} has no table {self.name}")
+        return T.StructType.fromDDL(", ".join(definitions))
+
+    @contextmanager
+    def _transaction(self, *attached: str) -> Iterator[sqlite3.Connection]:
+        with closing(sqlite3.connect(self.path, timeout=_LOCK_WAIT_SECONDS)) as database:
+            for number, path in enumerate(attached):
+                database.execute(f"ATTACH ? AS attached_{number}", [path])
+            database.execute("BEGIN IMMEDIATE")
+            yield database
+            database.commit()
+
+
+def _write_parts(rows: DataFrame, folder: Path) -> list[str]:
+    """Let each task write its rows into a new database in ``folder``; returns one path each."""
+    create = f"CREATE TABLE part ({quoted_list(rows.columns)})"
+    insert = f"INSERT INTO part VALUES ({', '.join('?' * len(rows.columns))})"
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        path = str(folder / f"{uuid.uuid4().hex}.sqlite")
+        with closing(sqlite3.connect(path, autocommit=False)) as part:
+            part.execute(create)
+            for batch in batches:
+                part.executemany(insert, zip(*batch.to_pydict().values()))
+            part.commit()
+        yield pa.record_batch({"path": [path]})
+
+    written = rows.repartition(_PARTS_PER_APPEND).mapInArrow(write, "path STRING")
+    return [path for (path,) in written.collect()]
+
+
+def _stored_as(data_type: T.DataType) -> T.DataType:
+    """Instants are epoch microseconds. Text keeps exact what SQLite lacks: decimals, dates, NaN."""
+    if isinstance(data_type, T.IntegralType | T.BooleanType | T.TimestampType):
+        return T.LongType()
+    return data_type if isinstance(data_type, T.BinaryType) else T.StringType()
+
+
+def _into_storage(name: str, data_type: T.DataType) -> str:
+    value = f"CAST({quoted(name)} AS {data_type.simpleString()})"
+    if isinstance(data_type, T.TimestampType):
+        return f"unix_micros({value}) AS {quoted(name)}"
+    return f"CAST({value} AS {_stored_as(data_type).simpleString()}) AS {quoted(name)}"
+
+
+def _out_of_storage(name: str, data_type: T.DataType) -> str:
+    if isinstance(data_type, T.TimestampType):
+        return f"timestamp_micros({quoted(name)}) AS {quoted(name)}"
+    return f"CAST({quoted(name)} AS {data_type.simpleString()}) AS {quoted(name)}"

@@ -10,6 +10,7 @@ from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache, partial
 from itertools import batched, chain
+from pathlib import Path
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,11 @@ class Storage:
         """The full location of ``name``."""
         return f"{self.root}/{name}" if name else self.root
 
+    def mounted_path(self) -> Path | None:
+        """The root as ordinary programs can open it; None on HDFS and object stores."""
+        address = self._fs.makeQualified(self._path("")).toUri()
+        return Path(address.getPath()) if address.getScheme() == "file" else None
+
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._path(name))
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from siltbed.operators.joins import can_broadcast, narrow_to, present_in
+from siltbed.operators.joins import narrow_to
 from siltbed.streaming.changelog import Changelog
 
 SIGN = "change_sign"
@@ -61,11 +61,7 @@ class Fold:
         if batch_id == 0:
             self._log.record(_signed(self._combine(arrived), 1), batch_id)
             return
-        stored, n_rows = self._log.before(batch_id), batch.count()
-        if can_broadcast(n_rows):
-            stored = narrow_to(stored, arrived, self._keys, n_rows)
-        else:
-            stored = present_in(stored, arrived, self._keys)
+        stored = narrow_to(self._log.before(batch_id), arrived, self._keys, batch.count())
         before = _net(stored).drop(SIGN)
         after = self._combine(before.unionByName(arrived))
         self._log.record(_net(_signed(before, -1).unionByName(_signed(after, 1))), batch_id)

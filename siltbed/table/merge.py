@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from siltbed.functions.compare import fingerprint
 from siltbed.functions.sql import quoted
+from siltbed.metadata import lookup
 from siltbed.operators.dedup import keep_first, keep_last
-from siltbed.operators.joins import absent_from, join_null_safe, narrow_to
+from siltbed.operators.joins import absent_from, can_broadcast, join_null_safe, narrow_to
 from siltbed.plans.inserts import plan_inserts
 from siltbed.storage import Workspace
 from siltbed.table.folders import Folder, Key
@@ -98,7 +99,8 @@ def upsert(
         if unsure := merge.n_stored.keys() - sizes.keys():
             changes = _effective(table, winners_in(unsure), merge.candidates_in(unsure))
             sizes |= {key: merge.n_stored[key] for key in table.count_by_key(changes)}
-        kept = absent_from(merge.rewrite.stored_in(sizes).drop(VERSION), rows, record_key)
+        sent = lookup(_only(rows, *record_key), merge.n_sent.total())
+        kept = absent_from(merge.rewrite.stored_in(sizes).drop(VERSION), sent, record_key)
         added = _only(winners_in(sizes).where("NOT _delete"), *kept.columns)
         return merge.rewrite.replace(kept.union(added), sizes)
 
@@ -138,7 +140,8 @@ class _Merge:
         self.n_stored = Counter(table.count_by_key(self.rewrite.stored))
         self._candidates = self.rewrite.stored
         n_rows = self.n_sent.total()
-        if self.n_stored.total() >= max(table.spec.rows_per_file, SMALL_BATCH_RATIO * n_rows):
+        worthwhile = max(table.spec.rows_per_file, SMALL_BATCH_RATIO * n_rows)
+        if can_broadcast(n_rows) and self.n_stored.total() >= worthwhile:
             self._candidates = narrow_to(self._candidates, rows, table.spec.record_key, n_rows)
 
     def candidates_in(self, keys: Collection[Key]) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from siltbed.functions.sql import quoted, quoted_list
+from siltbed.metadata import lookup
 from siltbed.operators.joins import join_null_safe
 from siltbed.session import side_by_side
 from siltbed.table.folders import Folder
@@ -46,7 +47,8 @@ def _write_file_for_file(table: VersionedTable, rows: DataFrame, file_column: st
     file_no = F.row_number().over(Window.partitionBy(*folder).orderBy(file_column))
     files = rows.select(*folder, file_column).distinct()
     n_files = table.count_by_folder(files)
-    numbered = join_null_safe(rows, files.withColumn("_file_no", file_no), files.columns, "inner")
+    numbers = lookup(files.withColumn("_file_no", file_no), sum(n_files.values()))
+    numbered = join_null_safe(rows, numbers, files.columns, "inner")
     slot = F.expr(f"shiftrightunsigned(hash({quoted_list(folder)}), 2) + _file_no")
     n_tasks = max([table.spark.sparkContext.defaultParallelism, *n_files.values()])
     placed = numbered.repartitionById(n_tasks, slot).drop(file_column, "_file_no")

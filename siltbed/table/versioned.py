@@ -38,7 +38,15 @@ class VersionedTable:
 
     @classmethod
     def create(cls, spark: SparkSession, spec: TableSpec, columns: StructType) -> Self:
-        """Create an empty table of ``columns``, the partition columns among them."""
+        """Create an empty table of ``columns``, the partition columns among them.
+
+        A location that holds partitions already is refused. It belongs to a table in some other
+        catalog, whose folders would be taken for leftovers.
+        """
+        table = cls(spark, spec)
+        if table.storage.modified_at("*=*"):
+            raise FileExistsError(f"{spec.location} holds partitions; is this the right catalog?")
+        table.storage.make_folder()
         definitions = columns.toNullable().toDDL()
         options = {**format_options(spec.file_format), "path": spec.location}
         spark.sql(
@@ -46,8 +54,6 @@ class VersionedTable:
             f"OPTIONS ({', '.join(f'{literal(k)} {literal(v)}' for k, v in options.items())}) "
             f"PARTITIONED BY ({quoted_list(spec.partition_by)}, {VERSION})"
         )
-        table = cls(spark, spec)
-        table.storage.make_folder()
         return table
 
     @classmethod

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltbed.functions.sql import quoted, quoted_list
+from siltbed.metadata import lookup
 from siltbed.operators.joins import join_null_safe
 from siltbed.table.folders import Folder, Key
 from siltbed.table.formats import format_options
@@ -121,7 +122,7 @@ def cut_into_files(
     spread = f"xxhash64({quoted_list(spec.identity)}, spark_partition_id())"
     task = f"coalesce(INT(_first_task + pmod({spread}, _n_tasks)), raise_error('{_UNSTABLE}'))"
     return (
-        join_null_safe(rows, layout, on, "left")
+        join_null_safe(rows, lookup(layout, len(tasks)), on, "left")
         .selectExpr(*map(quoted, table.schema().names), VERSION, f"{task} AS _task")
         .repartitionById(max((own.stop for own in tasks.values()), default=1), "_task")
         .drop("_task")

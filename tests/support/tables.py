@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from siltbed import VersionedTable
 from siltbed.metadata import metadata_frame
 
+DERBY_URL = "jdbc:derby:memory:tests;create=true"
+
 
 def batch(spark: SparkSession, *rows: tuple) -> DataFrame:
     """Rows of id, group_id and an optional note."""

@@ -4,13 +4,13 @@ import json
 
 import pytest
 
+from siltbed import JdbcTable
 from siltbed.__main__ import main
-from siltbed.jobs.relational import new_relational_table
 from siltbed.metadata import metadata_frame
 from siltbed.settings import Settings
 from siltbed.storage import unique_name
 from tests.support import avro
-from tests.support.tables import contents
+from tests.support.tables import DERBY_URL, contents
 
 MESSAGE = "topic STRING, log_partition INT, log_offset BIGINT, frame BINARY"
 ENTRY = "schema_id BIGINT, schema_text STRING"
@@ -98,12 +98,12 @@ def test_reports_on_a_feed_change_nothing(spark, settings_file, tmp_path):
 
 
 def test_a_feed_can_also_fill_a_relational_table(spark, settings_file):
-    target = new_relational_table(spark, "ids")
+    target = JdbcTable(spark, DERBY_URL, unique_name("ids"))
     target.create(spark.range(0).schema)
     section = f'[feeds.ids.relational]\nurl = "{target.url}"\nname = "{target.name}"\n'
     settings_file.write_text(f'{settings_file.read_text()}{section}columns = ["id"]')
     main(["ingest", str(settings_file), "ids", "--drain"])
-    assert sorted(target.read(split_by="id").collect()) == [(0,), (1,)]
+    assert sorted(target.read().collect()) == [(0,), (1,)]
 
 
 def test_a_created_table_remembers_which_fields_fill_its_columns(spark, settings_file, tmp_path):

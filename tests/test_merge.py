@@ -1,6 +1,7 @@
 """Merging into versioned tables: results, versions and what lands on storage."""
 
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -199,6 +200,13 @@ def test_a_managed_table_is_refused_as_unregistering_would_delete_files(spark):
         VersionedTable.open(spark, name, ["id"])
 
 
+def test_a_new_table_may_not_take_over_the_folders_of_another(spark, new_table):
+    table = new_table()
+    insert_new(table, batch(spark, (1, 1)))
+    with pytest.raises(FileExistsError):
+        VersionedTable.create(spark, replace(table.spec, name="default.usurper"), table.schema())
+
+
 def test_a_merge_opens_no_file_of_a_partition_outside_its_batch(spark, new_table):
     table = new_table()
     insert_new(table, batch(spark, (1, 1)))

@@ -1,16 +1,18 @@
-"""The relational sink, on the in-process Derby that comes with Spark."""
+"""The relational sinks: SQLite, and JDBC on the in-process Derby that comes with Spark."""
 
-from dataclasses import replace
+import sqlite3
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from siltbed import RelationalTable, relational_sink
-from siltbed.jobs.relational import new_relational_table
+from siltbed import JdbcTable, RelationalTable, SqliteTable, relational_sink
+from siltbed.jobs import recovery, recovery_sql, relational, relational_sql, streams, streams_sql
+from siltbed.sinks import sqlite
 from siltbed.sinks.relational import MissingTableError
-from tests.support.results import assert_same_rows
-from tests.support.tables import batch
+from siltbed.storage import unique_name
+from tests.support.results import assert_same_rows, sql_rows
+from tests.support.tables import DERBY_URL, batch
 
 
 @pytest.fixture
@@ -19,53 +21,94 @@ def rows(spark):
 
 
 @pytest.fixture
-def target(spark, rows) -> RelationalTable:
-    table = replace(new_relational_table(spark, "test"), rows_per_connection=2)
-    table.create(rows.schema)
-    return table
+def over_jdbc(spark) -> JdbcTable:
+    return JdbcTable(spark, DERBY_URL, unique_name("test"), rows_per_connection=2)
 
 
-def tables_like(target: RelationalTable) -> int:
+@pytest.fixture
+def in_sqlite(spark, tmp_path) -> SqliteTable:
+    return SqliteTable(spark, tmp_path / "test.sqlite", "test")
+
+
+@pytest.fixture(params=["over_jdbc", "in_sqlite"])
+def uncreated(request) -> RelationalTable:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def target(uncreated, rows) -> RelationalTable:
+    uncreated.create(rows.schema)
+    return uncreated
+
+
+def leftovers(target: RelationalTable) -> set:
+    if isinstance(target, SqliteTable):
+        return set(target.path.parent.iterdir()) - {target.path}
     listing = target.spark.read.jdbc(target.url, "SYS.SYSTABLES").select("TABLENAME").collect()
-    return sum(name.startswith(target.name.upper()) for (name,) in listing)
+    return {name for (name,) in listing if name.startswith(f"{target.name.upper()}_")}
 
 
-def test_appends_add_up_and_leave_no_staging_table(target, rows):
+def test_appends_add_up_and_leave_nothing_staged(target, rows):
+    assert target.read().isEmpty()
     target.append(rows)
+    target.append(rows.limit(0))
     target.append(rows.select("note", "group_id", "id"))
-    assert_same_rows(target.read(split_by="id"), rows.union(rows))
-    assert tables_like(target) == 1
+    assert_same_rows(target.read(), rows.union(rows))
+    assert not leftovers(target)
+
+
+def test_values_come_back_unchanged(spark, uncreated):
+    rows = spark.sql(
+        """SELECT id, id = 1 AS flag, array(-999999.99, 0.10, NULL)[id] AS amount,
+            array(DATE '0001-01-01', DATE '9999-12-31', NULL)[id] AS day,
+            timestamp_micros(array(-1, 1743861600000001, NULL)[id]) AS seen_at,
+            array('007', ' 1e3', '')[id] AS text, array(0.1D, 1e300D, NULL)[id] AS ratio,
+            array(X'00FF', X'', NULL)[id] AS raw
+        FROM range(3)"""
+    )
+    uncreated.create(rows.schema)
+    uncreated.append(rows)
+    assert uncreated.read().dtypes == rows.dtypes
+    assert_same_rows(uncreated.read(), rows)
 
 
 def test_a_failed_append_leaves_nothing_behind(spark, target):
     failing = spark.range(100).selectExpr("IF(id = 99, raise_error('lost'), id) AS id")
     with pytest.raises(PySparkException):
-        target.append(failing)
-    assert target.read(split_by="id").count() == 0
-    assert tables_like(target) == 1
-
+        target.append(failing, covers={"source": range(100)})
+    assert target.read().count() == 0
+    assert target.progress() == {}
+    assert leftovers(target) <= {target.ledger.upper()}
 
-def test_tasks_that_commit_twice_double_no_row(target, rows, monkeypatch):
-    write = RelationalTable._write
 
-    def write_twice(table, staged, mode):
+def test_tasks_that_commit_twice_double_no_row(over_jdbc, rows, monkeypatch):
+    def write_twice(table, staged, name):
         monkeypatch.undo()
-        write(table, staged, mode)
-        write(table, staged, "append")
+        table._write(staged, name)
+        table._write(staged, name, "append")
+
+    over_jdbc.create(rows.schema)
+    monkeypatch.setattr(JdbcTable, "_write", write_twice)
+    over_jdbc.append(rows)
+    assert_same_rows(over_jdbc.read(), rows)
 
-    monkeypatch.setattr(RelationalTable, "_write", write_twice)
-    target.append(rows)
-    assert_same_rows(target.read(split_by="id"), rows)
+
+def test_parts_of_lost_tasks_double_no_row(in_sqlite, rows, monkeypatch):
+    write = sqlite._write_parts
+    monkeypatch.setattr(sqlite, "_write_parts", lambda *work: write(*work) and write(*work))
+    in_sqlite.create(rows.schema)
+    in_sqlite.append(rows)
+    assert_same_rows(in_sqlite.read(), rows)
 
 
 def test_positions_are_covered_once(target, rows):
     assert target.progress() == {}
     target.append(rows, covers={"it's": range(3), "other": range(2**40)})
-    with pytest.raises(Py4JJavaError, match="duplicate key"):
+    with pytest.raises((Py4JJavaError, sqlite3.IntegrityError), match="(?i)unique"):
         target.append(rows, covers={"new": range(1), "it's": range(2, 5)})
     target.append(rows, covers={"it's": range(7, 9)})
     assert target.progress() == {"it's": 9, "other": 2**40}
-    assert target.read(split_by="id").count() == 8
+    assert target.read().count() == 8
 
 
 def test_replayed_messages_are_appended_once_per_consumer(spark, target):
@@ -78,27 +121,44 @@ def test_replayed_messages_are_appended_once_per_consumer(spark, target):
     for n_messages in (1, 4, 4):
         deliver("mirror", n_messages)
     deliver("other", 1)
-    assert sorted(row.id for row in target.read(split_by="id").collect()) == [0, 0, 1, 2, 3]
+    assert sorted(row.id for row in target.read().collect()) == [0, 0, 1, 2, 3]
 
 
 def test_append_missing_matches_null_keys(spark, target, rows):
     target.append(rows)
-    target.append_missing(batch(spark, (None, None), (5, 2)), ["id", "group_id"], split_by="id")
-    assert_same_rows(target.read(split_by="id"), rows.union(batch(spark, (5, 2))))
+    target.append_missing(batch(spark, (None, None), (5, 2)), ["id", "group_id"])
+    assert_same_rows(target.read(), rows.union(batch(spark, (5, 2))))
 
 
-def test_columns_match_whatever_case_the_database_keeps(spark, rows):
-    target = new_relational_table(spark, "test")
-    target.create(rows.toDF("ID", "GROUP_ID", "NOTE").schema)
-    target.append(rows)
-    assert_same_rows(target.read(split_by="id").toDF(*rows.columns), rows)
+def test_columns_match_whatever_case_the_database_keeps(uncreated, rows):
+    uncreated.create(rows.toDF("ID", "GROUP_ID", "NOTE").schema)
+    uncreated.append(rows)
+    assert_same_rows(uncreated.read().toDF(*rows.columns), rows)
 
 
-def test_appending_never_creates_the_table(spark, rows):
+def test_appending_never_creates_the_table(uncreated, rows):
     with pytest.raises(MissingTableError):
-        new_relational_table(spark, "test").append(rows)
+        uncreated.append(rows)
 
 
-def test_credentials_stay_out_of_logs(target):
+def test_credentials_stay_out_of_logs(spark):
     # The password is made up for the test.
-    assert "made-up" not in repr(replace(target, options={"password": "made-up"}))
+    assert "made-up" not in repr(JdbcTable(spark, DERBY_URL, "t", {"password": "made-up"}))
+
+
+@pytest.mark.parametrize(
+    ("job", "sql"),
+    [
+        (relational.mirror_catch_up, relational_sql.MIRROR_CATCH_UP),
+        (recovery.restart_relational_append, recovery_sql.RESTART_RELATIONAL_APPEND),
+        (streams.stream_relational_append, streams_sql.STREAM_RELATIONAL_APPEND),
+    ],
+    ids=["catch_up", "restart", "stream"],
+)
+def test_jobs_use_the_database_that_the_session_names(spark, sample_dir, capsys, job, sql):
+    session = spark.newSession()
+    session.conf.set("spark.siltbed.jdbc.url", DERBY_URL)
+    result = job(session, sample_dir)
+    result.explain()
+    assert "JDBCRelation" in capsys.readouterr().out
+    assert_same_rows(result, sql_rows(sample_dir, sql))
