@@ -1,8 +1,9 @@
 """A Spark session with the settings that the jobs are tuned for, and ways to share it."""
 
 import sys
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -13,6 +14,15 @@ _JAVA_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:Metaspace
 if sys.platform == "linux":
     _JAVA_OPTIONS += " -XX:+UseTransparentHugePages -Djdk.lang.Process.launchMechanism=VFORK"
 
+# Streaming state has a row per id, which outgrows the heap.
+STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": f"{_PROVIDERS}.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# Listing a folder on a mounted file system is quicker than starting a task to do it.
+LIST_WITHOUT_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1024"}
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -21,9 +31,7 @@ DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A JSON body that repeats a key is still an object; its last value counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
-    # Streaming state has a row per id, which outgrows the heap.
-    f"{_STATE_STORE}.providerClass": f"{_PROVIDERS}.RocksDBStateStoreProvider",
-    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    **STATE_ON_DISK,
     # Every run and streaming batch repeats the same plans; these let it reuse the compiled code.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -36,7 +44,7 @@ SINGLE_MACHINE = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.files.openCostInBytes": "512k",
-    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    **LIST_WITHOUT_TASKS,
     f"{_STATE_STORE}.providerClass": f"{_PROVIDERS}.HDFSBackedStateStoreProvider",
     "spark.driver.defaultJavaOptions": _JAVA_OPTIONS,
 }
@@ -57,6 +65,19 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
+@contextmanager
+def unless_set(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for the block only, those of ``settings`` that the session's owner has not chosen."""
+    free = [name for name in settings if spark.conf.get(name, None) is None]
+    try:
+        for name in free:
+            spark.conf.set(name, settings[name])
+        yield
+    finally:
+        for name in free:
+            spark.conf.unset(name)
+
+
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks of the session run on the machine that started it."""
     return spark.sparkContext.master.startswith("local")

@@ -18,6 +18,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from siltbed.functions.sql import literal, literal_list, null_of, quoted, quoted_list, type_name
 from siltbed.metadata import collect_metadata, metadata_frame
+from siltbed.session import LIST_WITHOUT_TASKS, unless_set
 from siltbed.storage import Storage
 from siltbed.table.folders import NULL_FOLDER, Folder, Key, newest
 from siltbed.table.formats import format_options
@@ -223,12 +224,10 @@ class VersionedTable:
         schema = StructType([*self.schema(), StructField(VERSION, IntegerType())])
         if not paths:
             return metadata_frame(self.spark, [], schema.toDDL())
-        return (
-            self.spark.read.format(self.spec.file_format)
-            .options(basePath=self.storage.root, **format_options(self.spec.file_format))
-            .schema(schema)
-            .load([self.storage.url(path) for path in paths])
-        )
+        options = {"basePath": self.storage.root, **format_options(self.spec.file_format)}
+        locations = [self.storage.url(path) for path in paths]
+        with unless_set(self.spark, LIST_WITHOUT_TASKS if self.storage.mounted_path() else {}):
+            return self.spark.read.load(locations, self.spec.file_format, schema, **options)
 
     def _key_text(self) -> str:
         values = ", ".join(f"CAST({quoted(name)} AS STRING)" for name in self.spec.partition_by)

@@ -15,27 +15,30 @@ from tests.support.decoded import (
     wire_messages,
     writer_schemas,
 )
-from tests.support.results import assert_same_rows, rows_of, sql_rows
+from tests.support.results import assert_same_rows, rows_of, runs, sql_rows, tuples_of
 
 
-def assert_shows(result, expected: list[dict]) -> None:
-    assert expected
-    assert_same_rows(result, narrowed(expected, result.columns))
+def assert_shows(result: list[dict], expected: list[dict]) -> None:
+    assert result
+    assert_same_rows(result, narrowed(expected, list(result[0])))
 
 
-def test_wire_records(spark, data_dir):
-    assert_shows(conforming.decode_wire_records(spark, data_dir), wire_messages(data_dir))
+@runs(conforming.decode_wire_records)
+def test_wire_records(result, data_dir):
+    assert_shows(result, wire_messages(data_dir))
 
 
-def test_streamed_wire_records(spark, data_dir):
+@runs(streams.stream_decode_wire)
+def test_streamed_wire_records(result, data_dir):
     expected = [
         {**m, "destination": "landing" if m["outcome"] in ("ok", "tombstone") else "quarantine"}
         for m in wire_messages(data_dir)
     ]
-    assert_shows(streams.stream_decode_wire(spark, data_dir), expected)
+    assert_shows(result, expected)
 
 
-def test_wire_topic_is_merged_into_the_stored_table(spark, data_dir):
+@runs(loading.ingest_wire_topic)
+def test_wire_topic_is_merged_into_the_stored_table(result, data_dir):
     stored = sql_rows(data_dir, f"WITH {STORED} FROM stored")
     registered = sql_rows(data_dir, f"WITH {STORED} FROM versions")
     held = {(row["group_id"], row["id"]) for row in stored}
@@ -51,39 +54,44 @@ def test_wire_topic_is_merged_into_the_stored_table(spark, data_dir):
         }
         for row in stored + fresh
     ]
-    assert_shows(loading.ingest_wire_topic(spark, data_dir), expected)
+    assert_shows(result, expected)
 
 
 def test_settings_alone_create_and_fill_a_table(spark, sample_dir):
     records = firsts(readable(wire_messages(sample_dir)), "id")
     expected = [{**record, "partition_version": 1} for record in records]
-    assert_shows(loading.ingest_from_settings(spark, sample_dir), expected)
+    assert_shows(rows_of(loading.ingest_from_settings(spark, sample_dir)), expected)
 
 
-def test_evolved_payments(spark, data_dir):
-    assert_shows(conforming.conform_evolved_payments(spark, data_dir), payment_messages(data_dir))
+@runs(conforming.conform_evolved_payments)
+def test_evolved_payments(result, data_dir):
+    assert_shows(result, payment_messages(data_dir))
 
 
-def test_payment_lines(spark, data_dir):
+@runs(conforming.conform_payment_lines)
+def test_payment_lines(result, data_dir):
     expected = readable(payment_messages(data_dir))
-    assert_shows(conforming.conform_payment_lines(spark, data_dir), expected)
+    assert_shows(result, expected)
 
 
-def test_payment_unions(spark, data_dir):
+@runs(conforming.conform_payment_unions)
+def test_payment_unions(result, data_dir):
     expected = readable(payment_messages(data_dir))
-    assert_shows(conforming.conform_payment_unions(spark, data_dir), expected)
+    assert_shows(result, expected)
 
 
-def test_string_maps(spark, data_dir):
+@runs(conforming.conform_string_maps)
+def test_string_maps(result, data_dir):
     expected = [
         {**m, "accepted": m["tags"] is not None or json.loads(m["body"]).get("tags") is None}
         for m in readable(payment_messages(data_dir))
     ]
     assert {m["accepted"] for m in expected} == {True, False}
-    assert_shows(conforming.conform_string_maps(spark, data_dir), expected)
+    assert_shows(result, expected)
 
 
-def test_payments_are_stored_once_per_identity(spark, data_dir):
+@runs(loading.ingest_evolving_payments)
+def test_payments_are_stored_once_per_identity(result, data_dir):
     expected = firsts(readable(payment_messages(data_dir)), "payment_id", "stage")
     for payment in expected:
         members = zip(("card", "transfer", "voucher"), (payment["method"] or {}).values())
@@ -93,10 +101,11 @@ def test_payments_are_stored_once_per_identity(spark, data_dir):
             n_lines=None if payment["lines"] is None else len(payment["lines"]),
             method_kind=next((kind for kind, member in members if member), None),
         )
-    assert_shows(loading.ingest_evolving_payments(spark, data_dir), expected)
+    assert_shows(result, expected)
 
 
-def test_first_schema_decides_the_columns(spark, data_dir):
+@runs(conforming.conform_to_first_schema)
+def test_first_schema_decides_the_columns(result, data_dir):
     payments = readable(payment_messages(data_dir))
     batch_schema_id = payments[0]["schema_id"]
     writer = parse_schema(json.dumps(writer_schemas(data_dir)[batch_schema_id]))
@@ -115,19 +124,19 @@ def test_first_schema_decides_the_columns(spark, data_dir):
             }
             for place, name in enumerate(target.names, start=1)
         ]
-    assert_shows(conforming.conform_to_first_schema(spark, data_dir), expected)
+    assert_shows(result, expected)
 
 
-def test_schema_columns_list_every_field_with_its_use(spark, data_dir):
+@runs(schemas.writer_schema_columns)
+def test_schema_columns_list_every_field_with_its_use(result, data_dir):
     uses = Counter(m["schema_id"] for m in wire_messages(data_dir) + payment_messages(data_dir))
-    rows = rows_of(schemas.writer_schema_columns(spark, data_dir))
-    listed = sorted((r["schema_id"], r["field_no"], r["field_name"], r["n_messages"]) for r in rows)
-    assert listed == [
+    listed = tuples_of(result, "schema_id", "field_no", "field_name", "n_messages")
+    assert sorted(listed.elements()) == [
         (schema_id, place, field["name"], uses[schema_id])
         for schema_id, schema in sorted(writer_schemas(data_dir).items())
         for place, field in enumerate(schema["fields"], start=1)
     ]
-    assert {r["field_name"] for r in rows if r["name_clash"]} == {"code", "Code"}
-    assert [(r["field_name"], r["is_nullable"]) for r in rows if not r["column_type"]] == [
+    assert {r["field_name"] for r in result if r["name_clash"]} == {"code", "Code"}
+    assert [(r["field_name"], r["is_nullable"]) for r in result if not r["column_type"]] == [
         ("level", True)
     ]

@@ -6,34 +6,37 @@ from siltbed.jobs import conforming, estimates, loading, merging, schemas, strea
 from siltbed.jobs.merging_sql import REPARTITION_BY_TEXT_KEYS
 from siltbed.table.folders import NULL_FOLDER
 from tests.support.awkward import START, write_tables
-from tests.support.results import assert_same_rows, sql_rows
+from tests.support.results import assert_same_rows, runs, sql_rows
+
+WITHOUT_SQL = [
+    conforming.decode_wire_records,
+    conforming.conform_payment_lines,
+    conforming.conform_string_maps,
+    conforming.conform_to_first_schema,
+    estimates.approx_arrival_delay,
+    estimates.approx_distinct_ids,
+    estimates.approx_file_boundaries,
+    estimates.approx_hot_ids,
+    estimates.approx_stored_id_screen,
+    estimates.arrival_forecast,
+    loading.ingest_evolving_payments,
+    loading.ingest_topics_concurrently,
+    loading.ingest_wire_topic,
+    schemas.writer_schema_columns,
+    streams.stream_decode_wire,
+    streams.stream_dedup_by_id,
+    streams.stream_ingest_versioned,
+    upkeep.purge_stored_repeats,
+]
 
 
 @pytest.mark.parametrize(
-    "job",
-    [
-        conforming.decode_wire_records,
-        conforming.conform_payment_lines,
-        conforming.conform_string_maps,
-        conforming.conform_to_first_schema,
-        estimates.approx_arrival_delay,
-        estimates.approx_distinct_ids,
-        estimates.approx_file_boundaries,
-        estimates.approx_hot_ids,
-        estimates.approx_stored_id_screen,
-        estimates.arrival_forecast,
-        loading.ingest_evolving_payments,
-        loading.ingest_topics_concurrently,
-        loading.ingest_wire_topic,
-        schemas.writer_schema_columns,
-        streams.stream_decode_wire,
-        streams.stream_dedup_by_id,
-        streams.stream_ingest_versioned,
-        upkeep.purge_stored_repeats,
-    ],
+    "data_dir",
+    [pytest.param("empty", marks=runs(job), id=job.__name__) for job in WITHOUT_SQL],
+    indirect=True,
 )
-def test_empty_tables_give_an_empty_result(spark, tmp_path, job):
-    assert job(spark, write_tables(tmp_path)).collect() == []
+def test_empty_tables_give_an_empty_result(result, data_dir):
+    assert result == []
 
 
 def test_keys_that_no_folder_can_be_named_after_stay_exact(spark, tmp_path):

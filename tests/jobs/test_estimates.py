@@ -7,7 +7,7 @@ from statistics import fmean
 
 from siltbed.jobs import estimates
 from siltbed.jobs.accounts_sql import APPEND_DAY, MESSAGES, PENDING, STORED, same
-from tests.support.results import rows_of, sql_rows
+from tests.support.results import runs, sql_rows
 
 HOUR = timedelta(hours=1)
 
@@ -18,17 +18,17 @@ def assert_near_rank(value: int, values: list[int], share: float, tolerance: flo
     assert any(abs(place - share * len(values)) <= tolerance * len(values) + 1 for place in places)
 
 
-def paired(result, exact: list[dict], *key: str) -> list[tuple[dict, dict]]:
-    rows = {tuple(row[name] for name in key): row for row in rows_of(result)}
+def paired(result: list[dict], exact: list[dict], *key: str) -> list[tuple[dict, dict]]:
+    rows = {tuple(row[name] for name in key): row for row in result}
     assert len(rows) == len(exact) > 0
     return [(rows[tuple(truth[name] for name in key)], truth) for truth in exact]
 
 
-def test_distinct_ids(spark, data_dir):
+@runs(estimates.approx_distinct_ids)
+def test_distinct_ids(result, data_dir):
     exact = f"""SELECT topic, {APPEND_DAY} AS append_day, list(id) AS ids FROM account_log
         WHERE NOT tombstone AND id IS NOT NULL GROUP BY ALL ORDER BY append_day"""
     seen = defaultdict(set)
-    result = estimates.approx_distinct_ids(spark, data_dir)
     for row, truth in paired(result, sql_rows(data_dir, exact), "topic", "append_day"):
         seen[row["topic"]].update(truth["ids"])
         assert row["n_messages"] == len(truth["ids"])
@@ -36,11 +36,11 @@ def test_distinct_ids(spark, data_dir):
             assert abs(row[column] - len(ids)) <= max(2, 0.05 * len(ids))
 
 
-def test_stored_id_screen(spark, data_dir):
+@runs(estimates.approx_stored_id_screen)
+def test_stored_id_screen(result, data_dir):
     exact = f"""WITH {PENDING}
         SELECT *, EXISTS (FROM stored s WHERE {same("p", "s")}) AS is_stored
         FROM (SELECT group_id, id, count(*) AS n FROM pending WHERE NOT tombstone GROUP BY ALL) p"""
-    result = estimates.approx_stored_id_screen(spark, data_dir)
     pairs = paired(result, sql_rows(data_dir, exact), "group_id", "id")
     assert all(row["n_messages"] == truth["n"] for row, truth in pairs)
     assert all(row["maybe_stored"] for row, truth in pairs if truth["is_stored"])
@@ -48,39 +48,40 @@ def test_stored_id_screen(spark, data_dir):
     assert sum(others) <= max(10, 0.02 * len(others))
 
 
-def test_arrival_delay(spark, data_dir):
+@runs(estimates.approx_arrival_delay)
+def test_arrival_delay(result, data_dir):
     exact = f"""WITH {MESSAGES}
         SELECT topic, {APPEND_DAY} AS append_day,
                list(epoch_us(appended_at) // 1000 - epoch_ms(last_visited)) AS delays
         FROM messages WHERE NOT tombstone AND last_visited IS NOT NULL GROUP BY ALL"""
-    result = estimates.approx_arrival_delay(spark, data_dir)
     for row, truth in paired(result, sql_rows(data_dir, exact), "topic", "append_day"):
         assert row["n_messages"] == len(truth["delays"])
         for percent in (50, 90, 99):
             assert_near_rank(row[f"p{percent}_ms"], truth["delays"], percent / 100, 0.005)
 
 
-def test_hot_ids(spark, data_dir):
+@runs(estimates.approx_hot_ids)
+def test_hot_ids(result, data_dir):
     sent = sql_rows(data_dir, "SELECT id FROM account_log WHERE NOT tombstone AND id IS NOT NULL")
     counts, total = Counter(row["id"] for row in sent), len(sent)
-    rows = rows_of(estimates.approx_hot_ids(spark, data_dir))
-    assert {row["id"] for row in rows} >= {key for key, n in counts.items() if n > total / 1000}
-    for row in rows:
+    assert {row["id"] for row in result} >= {key for key, n in counts.items() if n > total / 1000}
+    for row in result:
         assert row["n_total"] == total
         assert counts[row["id"]] >= total / 2000
         assert abs(row["approx_messages"] - counts[row["id"]]) <= total / 2000
 
 
-def test_file_boundaries(spark, data_dir):
+@runs(estimates.approx_file_boundaries)
+def test_file_boundaries(result, data_dir):
     exact = f"""WITH {STORED} SELECT *, unnest([1, 2, 3]) AS cut_no
         FROM (SELECT group_id, list(id) AS ids FROM stored WHERE id IS NOT NULL GROUP BY ALL)"""
-    result = estimates.approx_file_boundaries(spark, data_dir)
     for row, truth in paired(result, sql_rows(data_dir, exact), "group_id", "cut_no"):
         assert row["n_rows"] == len(truth["ids"])
         assert_near_rank(row["boundary_id"], truth["ids"], row["cut_no"] / 4, 0.01)
 
 
-def test_forecast_on_the_held_out_week_against_the_hourly_mean(spark, data_dir, sample_dir):
+@runs(estimates.arrival_forecast)
+def test_forecast_on_the_held_out_week_against_the_hourly_mean(result, data_dir, sample_dir):
     arrivals = sql_rows(data_dir, "SELECT topic, date_trunc('hour', appended_at) FROM account_log")
     counts = Counter(tuple(row.values()) for row in arrivals)
     first, last = min(hour for _, hour in counts), max(hour for _, hour in counts)
@@ -95,7 +96,7 @@ def test_forecast_on_the_held_out_week_against_the_hourly_mean(spark, data_dir,
         for topic in {topic for topic, _ in counts}
         for hour in hours[-168:]
     ]
-    pairs = paired(estimates.arrival_forecast(spark, data_dir), expected, "topic", "hour_start")
+    pairs = paired(result, expected, "topic", "hour_start")
     assert all(row["actual"] == plain["actual"] and row["predicted"] >= 0 for row, plain in pairs)
     ours, plain = (sum((r["predicted"] - r["actual"]) ** 2 for r in side) for side in zip(*pairs))
     has_weekly_rhythm = data_dir == sample_dir

@@ -4,7 +4,7 @@ from collections import Counter
 
 from siltbed.jobs import loading, streams, upkeep
 from siltbed.jobs.accounts_sql import PENDING, STORED
-from tests.support.results import rows_of, sql_rows, tuples_of
+from tests.support.results import rows_of, runs, sql_rows, tuples_of
 
 VALUE = "group_id, id, amount_payed"
 
@@ -17,45 +17,47 @@ def assert_merged_somehow(table, data_dir: str, offered: Counter, most_runs: int
     """Stored rows stay, each missing pair is added once, and only groups that gained move on."""
     stored = sql_tuples(data_dir, f"WITH {STORED} SELECT {VALUE} FROM stored")
     before = dict(sql_tuples(data_dir, f"WITH {STORED} FROM versions").keys())
-    after = tuples_of(table.select("group_id", "id", "amount_payed"))
+    after = tuples_of(table, "group_id", "id", "amount_payed")
     missing = {row[:2] for row in offered} - {row[:2] for row in stored}
     added = after - stored
     assert not stored - after
     assert added.keys() <= offered.keys()
     assert Counter(row[:2] for row in added.elements()) == Counter(missing)
-    versions = tuples_of(table.select("group_id", "partition_version"))
+    versions = tuples_of(table, "group_id", "partition_version")
     assert len(versions) == len(dict(versions.keys()))
     for group_id, version in versions:
         steps = version - before.get(group_id, 0)
         assert 1 <= steps <= most_runs if group_id in dict(missing) else steps == 0
 
 
-def test_concurrent_topics_lose_no_rows(spark, data_dir):
+@runs(loading.ingest_topics_concurrently)
+def test_concurrent_topics_lose_no_rows(result, data_dir):
     kept = f"""WITH {PENDING}
         SELECT {VALUE} FROM messages
         LEFT JOIN (FROM positions WHERE consumer_group = 'loader') USING (topic, log_partition)
         WHERE NOT tombstone AND coalesce(log_offset >= next_offset, true)
         QUALIFY row_number() OVER (PARTITION BY topic, id ORDER BY log_partition, log_offset) = 1"""
     n_topics = len(sql_rows(data_dir, "SELECT DISTINCT topic FROM account_log"))
-    table = loading.ingest_topics_concurrently(spark, data_dir)
-    assert_merged_somehow(table, data_dir, sql_tuples(data_dir, kept), n_topics)
+    assert_merged_somehow(result, data_dir, sql_tuples(data_dir, kept), n_topics)
 
 
-def test_streamed_merge_adds_each_pending_pair_once(spark, data_dir):
+@runs(streams.stream_ingest_versioned)
+def test_streamed_merge_adds_each_pending_pair_once(result, data_dir):
     pending = f"WITH {PENDING} SELECT {VALUE} FROM pending WHERE NOT tombstone"
-    table = streams.stream_ingest_versioned(spark, data_dir)
-    assert_merged_somehow(table, data_dir, sql_tuples(data_dir, pending), most_runs=3)
+    assert_merged_somehow(result, data_dir, sql_tuples(data_dir, pending), most_runs=3)
 
 
-def test_streamed_dedup_emits_one_real_message_per_id(spark, data_dir):
+@runs(streams.stream_dedup_by_id)
+def test_streamed_dedup_emits_one_real_message_per_id(result, data_dir):
     columns = "topic, id, log_partition, log_offset, group_id"
     messages = sql_tuples(data_dir, f"SELECT {columns} FROM account_log WHERE NOT tombstone")
-    emitted = tuples_of(streams.stream_dedup_by_id(spark, data_dir))
+    emitted = tuples_of(result)
     assert not emitted - messages
     assert Counter(row[:2] for row in emitted.elements()) == Counter({m[:2] for m in messages})
 
 
-def test_purge_keeps_one_stored_row_per_pair(spark, data_dir):
+@runs(upkeep.purge_stored_repeats)
+def test_purge_keeps_one_stored_row_per_pair(result, data_dir):
     allowed = sql_tuples(
         data_dir,
         f"""WITH {STORED},
@@ -64,7 +66,7 @@ def test_purge_keeps_one_stored_row_per_pair(spark, data_dir):
                surplus, amount_payed
         FROM counted""",
     )
-    kept = tuples_of(upkeep.purge_stored_repeats(spark, data_dir))
+    kept = tuples_of(result)
     assert not kept - allowed
     assert Counter(row[:2] for row in kept.elements()) == Counter({row[:2] for row in allowed})
 

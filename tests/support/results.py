@@ -7,8 +7,12 @@ from datetime import UTC, datetime
 from pathlib import Path
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame
 
+# Names the job whose rows a test gets as ``result``.
+runs = pytest.mark.job.with_args
+
 
 def plain(value):
     """A hashable form in which equal values are equal: NaN, instants, records and lists."""
@@ -51,6 +55,7 @@ def assert_same_rows(actual: DataFrame | Iterable, expected: DataFrame | Iterabl
     )
 
 
-def tuples_of(frame: DataFrame) -> Counter:
-    """The rows as a bag of tuples, for comparing with short literal expectations."""
-    return Counter(plain(tuple(row.values())) for row in rows_of(frame))
+def tuples_of(rows: DataFrame | list[dict], *columns: str) -> Counter:
+    """The rows, or some columns of them, as a bag of tuples."""
+    rows = rows_of(rows) if isinstance(rows, DataFrame) else rows
+    return Counter(plain([row[name] for name in columns or row]) for row in rows)

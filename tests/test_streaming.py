@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from siltbed.operators import joins
 from siltbed.operators.dedup import keep_last
 from siltbed.operators.sequences import distinct_until_changed, take_until
+from siltbed.session import STATE_ON_DISK
 from siltbed.storage import Workspace
 from siltbed.streaming.fold import Fold
 from siltbed.streaming.ordered import fold_bursts, fold_stretches, fold_until, latest_rows
@@ -63,6 +65,23 @@ def test_latest_rows(events, tmp_path):
     assert_same_rows(latest.read(), keep_last(events, ["entity"], ["seq"]))
 
 
+def test_a_large_replay_keeps_its_state_on_disk_and_leaves_the_session_as_it_was(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr("siltbed.streaming.replay.ROWS_PER_STATE_PARTITION", 1)
+    session = spark.newSession()
+    for name in ("spark.sql.shuffle.partitions", *STATE_ON_DISK):
+        session.conf.unset(name)
+    settings, n_rows = session.conf.getAll, spark.sparkContext.defaultParallelism + 1
+    replay = Replay(session.range(n_rows).selectExpr("id", "0 AS key"), "id", n_deliveries=2)
+    latest = latest_rows(replay.stream, str(tmp_path), ["key"], ["id"])
+    replay.play(latest.writer(), crash=True)
+    assert latest.read().collect() == [(0, n_rows - 1)]
+    recorded = Path(replay.checkpoint, "offsets", "0").read_text()
+    assert "RocksDBStateStoreProvider" in recorded and f'partitions":"{n_rows}"' in recorded
+    assert session.conf.getAll == settings
+
+
 def test_an_outdated_row_does_not_revive_a_deleted_key(spark, tmp_path):
     rows = spark.sql(
         """SELECT * FROM VALUES (0, 'gone', 2, true), (1, 'back', 1, true),
