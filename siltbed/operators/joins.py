@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltbed.functions.sql import quoted, quoted_list
-from siltbed.metadata import lookup
+from siltbed.metadata import collect_metadata, lookup, metadata_frame
 
 # The most key hashes that are broadcast: 16 MB of values.
 MAX_BROADCAST_KEYS = 2_000_000
@@ -65,7 +65,7 @@ def join_ranges(
     A join on the key alone would test every point against every range. Instead each range is
     filed under bins whose width is the power of 16 just below its length, so it covers at most 17
     of them, and a point looks up one bin per width in use. The work follows the number of matches
-    however long, sparse or uneven the ranges are.
+    however long, sparse or uneven the ranges are. The keys must be few, as log partitions are.
 
     With ``keep_unranged``, the points of keys without any range stay, with null range columns.
     """
@@ -75,13 +75,15 @@ def join_ranges(
     binned = sized.selectExpr(
         "*", f"explode(sequence(shiftright({low}, _shift), shiftright({high} - 1, _shift))) AS _bin"
     )
-    widths = sized.groupBy(*on).agg(F.collect_set("_shift").alias("_shifts"))
+    per_key = binned.groupBy(*on).agg(F.expr("collect_set(_shift) AS _shifts"), F.count("*"))
+    measured = collect_metadata(per_key)
+    widths = metadata_frame(points.sparkSession, measured, per_key.schema.toDDL())
     how = "left" if keep_unranged else "inner"
     return (
-        points.join(lookup(widths), list(on), how)
+        points.join(lookup(widths.select(*on, "_shifts"), len(measured)), list(on), how)
         .selectExpr("* EXCEPT (_shifts)", "explode_outer(_shifts) AS _shift")
         .selectExpr("*", f"shiftright({at}, _shift) AS _bin")
-        .join(lookup(binned), [*on, "_shift", "_bin"], how)
+        .join(lookup(binned, sum(n for *_, n in measured)), [*on, "_shift", "_bin"], how)
         .where(f"_shift IS NULL OR ({at} >= {low} AND {at} < {high})")
         .drop("_shift", "_bin")
     )

@@ -21,7 +21,10 @@ STATE_ON_DISK = {
 }
 
 # Listing a folder on a mounted file system is quicker than starting a task to do it.
-LIST_WITHOUT_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1024"}
+LIST_WITH_FEW_TASKS = {
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
+}
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -44,7 +47,7 @@ SINGLE_MACHINE = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.shuffle.partitions": "8",
     "spark.sql.files.openCostInBytes": "512k",
-    **LIST_WITHOUT_TASKS,
+    **LIST_WITH_FEW_TASKS,
     f"{_STATE_STORE}.providerClass": f"{_PROVIDERS}.HDFSBackedStateStoreProvider",
     "spark.driver.defaultJavaOptions": _JAVA_OPTIONS,
 }

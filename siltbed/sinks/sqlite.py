@@ -21,6 +21,7 @@ from siltbed.storage import OwnFolder
 _PARTS_PER_APPEND = 8
 _ROWS_PER_READ_TASK = 100_000
 _LOCK_WAIT_SECONDS = 600
+_AFFINITIES = {T.LongType(): "INTEGER", T.StringType(): "TEXT", T.BinaryType(): "BLOB"}
 
 
 @dataclass(frozen=True)
@@ -36,10 +37,9 @@ class SqliteTable(RelationalTable):
     name: str
 
     def create(self, columns: T.StructType) -> None:
-        # SQLite goes by the first word of a type; the second tells ``read`` what it stands for.
+        # SQLite allows any words as a type; the Spark type among them is there for ``read``.
         definitions = (
-            f"{quoted(f.name)} {'TEXT' if _stored_as(f.dataType) == T.StringType() else 'PLAIN'} "
-            f"{f.dataType.simpleString()}"
+            f"{quoted(f.name)} {_AFFINITIES[_stored_as(f.dataType)]} {f.dataType.simpleString()}"
             for f in columns
         )
         with self._transaction() as database:

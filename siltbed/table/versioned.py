@@ -18,7 +18,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from siltbed.functions.sql import literal, literal_list, null_of, quoted, quoted_list, type_name
 from siltbed.metadata import collect_metadata, metadata_frame
-from siltbed.session import LIST_WITHOUT_TASKS, unless_set
+from siltbed.session import LIST_WITH_FEW_TASKS, unless_set
 from siltbed.storage import Storage
 from siltbed.table.folders import NULL_FOLDER, Folder, Key, newest
 from siltbed.table.formats import format_options
@@ -226,7 +226,7 @@ class VersionedTable:
             return metadata_frame(self.spark, [], schema.toDDL())
         options = {"basePath": self.storage.root, **format_options(self.spec.file_format)}
         locations = [self.storage.url(path) for path in paths]
-        with unless_set(self.spark, LIST_WITHOUT_TASKS if self.storage.mounted_path() else {}):
+        with unless_set(self.spark, LIST_WITH_FEW_TASKS if self.storage.mounted_path() else {}):
             return self.spark.read.load(locations, self.spec.file_format, schema, **options)
 
     def _key_text(self) -> str:
