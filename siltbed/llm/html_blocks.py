@@ -41,6 +41,7 @@ _FURNITURE_WORDS = frozenset(
 _DESCRIBING_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_MARKUP = re.compile(r"<[!/?A-Za-z]")
 _MOST_NESTING = 256
 
 
@@ -85,7 +86,9 @@ def text_blocks(html: str) -> list[Block]:
     """The visible, non-empty blocks in page order, with references decoded and spaces reduced."""
     parser = _Parser()
     parser.feed(html)
-    parser.close()
+    # What is still unread and begins like markup is a tag or comment that the page's end cut off.
+    if not _MARKUP.match(parser.rawdata):
+        parser.close()
     parser.end_block()
     return parser.blocks
 
