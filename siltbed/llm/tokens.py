@@ -22,7 +22,7 @@ BYTES_PER_BATCH = 4 << 20
 
 _REMEMBERED_BYTES = 20 << 20
 _WORDS_PER_CALL = 128
-_TRIAL = "It's 12.5% of\tthe text,\n\n  née ́x...\n(Done!)\r\nIn a-b 1 000   ΑΣ c. \n"
+_TRIAL = "It's 12.5% of\tthe text,\n\n  née \u0301x...\n(Done!)\r\nIn a-b 1 000   ΑΣ c. \n"
 
 
 def tokenizer_path(name: str) -> str:

@@ -1,11 +1,16 @@
 """Small tables for the corpus tests. All texts in these tests are made up."""
 
 import random
+import struct
 from collections.abc import Iterable, Sequence
+from functools import cache
 
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Tokenizer
 
+from siltbed.llm.jobs import END_ID
+from siltbed.llm.tokens import tokenizer_path
 from siltbed.metadata import metadata_frame
 
 DOCUMENTS = "doc_id BIGINT, text STRING"
@@ -32,3 +37,17 @@ def sample_rows(data_dir: str, table: str, *columns: str) -> list[tuple]:
 def invented_words(seed: int, n_words: int) -> list[str]:
     draw = random.Random(seed)
     return ["".join(draw.choices("abdeghiknoprsé", k=draw.randint(3, 11))) for _ in range(n_words)]
+
+
+@cache
+def _tokenizer(name: str) -> Tokenizer:
+    return Tokenizer.from_file(tokenizer_path(name))
+
+
+def plain_ids(tokenizer: str, text: str | None) -> list[int]:
+    """What the library gives for the whole text at once, and the end id."""
+    return [*_tokenizer(tokenizer).encode(text or "", add_special_tokens=False).ids, END_ID]
+
+
+def as_bytes(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
