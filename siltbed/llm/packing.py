@@ -74,20 +74,23 @@ def pack(pieces: DataFrame, capacity: int, key: Sequence[str] = ("doc_id", "piec
     places = metadata_frame(spark, _places(plan_bins(demand, capacity)), _PLACES)
     ranked = _ranked(pieces, demand, key)
     placed = join_ranges(ranked, places, ["length"], "rank", ("from_rank", "until_rank"))
-    return placed.selectExpr("row.*", "first_sequence + rank - from_rank AS sequence_id", "offset")
+    # The length that the pieces were ranked by lets a later filter on it reach the scan.
+    own = [F.col(name) if name == "length" else F.col("row")[name] for name in pieces.columns]
+    place = F.expr("first_sequence + rank - from_rank"), "offset"
+    return placed.select(*own, *place).toDF(*pieces.columns, "sequence_id", "offset")
 
 
-def assemble(packed: DataFrame) -> DataFrame:
-    """One row for each sequence of packed :func:`cut_pieces`.
+def assemble(packed: DataFrame, capacity: int) -> DataFrame:
+    """One row for each sequence of packed :func:`cut_pieces`; full pieces are not shuffled again.
 
     Beside ``n_tokens`` and ``ids`` it lists its pieces' ``doc_ids``, ``starts`` and ``lengths``,
     from which a trainer builds the attention mask.
     """
-    piece = F.struct("offset", "doc_id", "start", "length", "ids")
-    sequences = packed.groupBy("sequence_id").agg(
-        F.sum("length").alias("n_tokens"), F.sort_array(F.collect_list(piece)).alias("pieces")
-    )
-    return sequences.selectExpr(
+    piece, length = F.struct("offset", "doc_id", "start", "length", "ids"), F.col("length")
+    alone = packed.where(length == capacity).select("sequence_id", length, F.array(piece))
+    shared = packed.where(length < capacity).groupBy("sequence_id")
+    shared = shared.agg(F.sum(length), F.sort_array(F.collect_list(piece)))
+    return alone.union(shared).toDF("sequence_id", "n_tokens", "pieces").selectExpr(
         "sequence_id",
         "n_tokens",
         "pieces.doc_id AS doc_ids",
