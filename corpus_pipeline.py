@@ -48,7 +48,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Tokenize all that is left and return one row for each training sequence."""
     encoder = Encoder(tokenizer_path(PACKING_TOKENIZER), END_ID)
-    return assemble(pack(cut_pieces(docs, encoder, SEQUENCE_TOKENS), SEQUENCE_TOKENS))
+    packed = pack(cut_pieces(docs, encoder, SEQUENCE_TOKENS), SEQUENCE_TOKENS)
+    return assemble(packed, SEQUENCE_TOKENS)
 
 
 STAGES = [
