@@ -216,7 +216,7 @@ class _Join:
         texts = docs.select(column(id_col).cast("long").alias("id"), utf8(text_col).alias("text"))
         with Steps(docs.sparkSession, "shingles") as scratch:
             blocks = TextBlocks(texts.where("id IS NOT NULL"), scratch)
-            rarities = blocks.tally(shingles.counts, _rarities, _BYTES_PER_SHINGLE)
+            rarities = scratch.save(blocks.tally(shingles.counts, _rarities, _BYTES_PER_SHINGLE))
             self.sets = steps.save(blocks.with_answers(rarities, shingles.ordered, _SETS), "sets")
         self._open = self.sets.where("digest IS NOT NULL")
         self.firsts = self._open.groupBy("digest").agg(F.min("id").alias("first"))

@@ -5,14 +5,13 @@ from pyspark.sql import functions as F
 
 from siltbed.jobs.tables import read_table
 from siltbed.llm.chat import rotate_perspectives
-from siltbed.llm.cluster import utf8
 from siltbed.llm.decontamination import find_leaks
 from siltbed.llm.jaccard import near_duplicate_groups
 from siltbed.llm.main_text import extract_main_text
 from siltbed.llm.neighbours import VectorIndex
 from siltbed.llm.packing import cut_pieces, pack
 from siltbed.llm.quality import QualityModel
-from siltbed.llm.repeats import kept_bytes, repeated_spans
+from siltbed.llm.repeats import cut_repeats
 from siltbed.llm.token_shards import TokenShards
 from siltbed.llm.tokens import Encoder, tokenizer_path
 from siltbed.llm.warc import WarcArchive
@@ -91,10 +90,11 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut out every 50 bytes that an earlier document has, and report what is left of each."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    return repeated_spans(docs, min_bytes=50).select(
+    n_removed = "aggregate(repeats, 0L, (n, span) -> n + span.end - span.start)"
+    return cut_repeats(docs, min_bytes=50).selectExpr(
         "doc_id",
-        F.length(utf8("text")).cast("long").alias("n_bytes"),
-        F.expr("aggregate(repeats, 0L, (n, span) -> n + span.end - span.start) AS n_removed"),
-        F.size("repeats").cast("long").alias("n_spans"),
-        F.sha2(kept_bytes(), 256).alias("kept_sha256"),
+        f"length(kept) + {n_removed} AS n_bytes",
+        f"{n_removed} AS n_removed",
+        "BIGINT(size(repeats)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
     )

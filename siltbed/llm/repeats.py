@@ -14,117 +14,108 @@ occurrences of a window must reach the same shard:
 Hashes only route pieces; bytes decide what is removed.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from siltbed.llm import arrays
 from siltbed.llm.bwt import START, build_transform, smallest_labels
-from siltbed.llm.cluster import Steps, beside_texts, column, task_count, utf8
+from siltbed.llm.cluster import Steps, column, task_count, utf8
 from siltbed.llm.tally import TextBlocks
-from siltbed.storage import unique_name
 
-_SPAN = "id BIGINT, version BIGINT, start INT, end INT"
-_SPANS = "ARRAY<STRUCT<start: INT, end: INT>>"
+# Between the steps, a range counts in the bytes of all texts of its block.
+_SPAN = "block BIGINT, start INT, end INT"
+_CUT = "repeats ARRAY<STRUCT<start: INT, end: INT>>, kept BINARY"
 _SIGHTING = np.dtype([("cell", "<u4"), ("count", "<u2")])
 _WINDOWS_PER_SLICE = 1 << 16
 _PIECES_PER_SHARD = 40_000
 _PIECES_PER_SLICE = 4_000
 
 
-def repeated_spans(
+def cut_repeats(
     docs: DataFrame,
     min_bytes: int = 50,
     id_col: str = "doc_id",
     text_col: str = "text",
+    whole_characters: bool = False,
     crowded_above: int = 30_000,
 ) -> DataFrame:
-    """Add ``repeats``: the byte ranges of each text that documents with a smaller id have too.
+    """Replace each text by its ``repeats`` and by ``kept``, the bytes outside them.
 
-    A byte is in a range if it lies in a string of ``min_bytes`` bytes of UTF-8 that also starts in
-    such a document. The ranges are maximal, ascending and half-open. The pieces of an anchor that
-    occurs more than ``crowded_above`` times would overload a shard; they are spread over all tasks
-    as single windows and compared whole. The result does not depend on that setting.
+    A byte is repeated if it lies in a string of ``min_bytes`` bytes of UTF-8 that also starts in a
+    document with a smaller id. ``repeats`` lists the maximal ranges of such bytes, ascending and
+    half-open. With ``whole_characters``, they take in the characters that they cover in part.
 
-    Every row stays, with all its columns but an older ``repeats``. Null and short texts have no
-    ranges. Rows without an id take no part, and rows that share one do not count against each
+    The pieces of an anchor that occurs more than ``crowded_above`` times would overload a shard.
+    They are spread over all tasks as single windows and compared whole, with the same result.
+
+    Every row stays with its other columns, apart from older ones of the two new names. A null text
+    is empty. Rows without an id take no part, and rows that share one never count against each
     other.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     spark, windows = docs.sparkSession, _Windows(min_bytes)
-    doc_id, version = column(id_col).cast("long"), F.xxhash64(utf8(text_col))
-    texts = docs.select(doc_id.alias("id"), version.alias("version"), utf8(text_col).alias("text"))
-
-    with Steps(spark, "repeats") as steps:
-        blocks = TextBlocks(texts.where("id IS NOT NULL"), steps)
-        cells = blocks.tally(
-            windows.sightings, partial(_choose_cells, crowded_above), (windows.choices + 1) / 2
-        )
-        cut = blocks.with_answers(cells, windows.pieces, f"{_SPAN}, cell BIGINT, piece BINARY")
-        spans = _repeats_among(steps.save(cut, "pieces"), min_bytes, steps.root)
-        found = Steps(spark, "spans").save(_merged(spans))
+    others = [name for name in docs.columns if name not in (text_col, "repeats", "kept")]
+    rows = docs.select(column(id_col).cast("long"), utf8(text_col), F.struct(*map(column, others)))
+    rows = rows.toDF("id", "text", "row")
+    blocks = TextBlocks(rows.where("id IS NOT NULL"), results := Steps(spark, "repeats"))
 
-    name = unique_name("found")
-    # A text's list has no bound, so what counts for a broadcast is the number of ranges.
-    n_spans = found.agg(F.sum(F.size("spans") + 1)).first()[0] or 0
-    found, its = beside_texts(found.select(F.struct("*").alias(name)), n_spans), F.col(name)
-    joined = docs.join(found, (doc_id == its["id"]) & (version == its["version"]), "left")
-    return joined.withColumn("repeats", F.coalesce(its["spans"], F.array().cast(_SPANS))).drop(name)
+    with Steps(spark, "pieces") as steps:
+        choose = partial(_choose_cells, crowded_above)
+        cells = steps.save(blocks.tally(windows.sightings, choose, (windows.choices + 1) / 2))
+        schema = f"{_SPAN}, id BIGINT, cell BIGINT, piece BINARY"
+        pieces = steps.save(blocks.with_answers(cells, windows.pieces, schema))
+        spans = results.save(_repeats_among(pieces, min_bytes, steps), "spans")
 
-
-def kept_bytes(text_col: str = "text") -> Column:
-    """The bytes of a text outside its ``repeats``."""
-    return _outside_repeats(text_col, b"".join)
+    schema = StructType([rows.schema["row"], *StructType.fromDDL(_CUT)]).toNullable()
+    cut_block = partial(_cut_block, to_arrow_schema(schema), whole_characters)
+    unnumbered = rows.where("id IS NULL").selectExpr("row", "array()", "text")
+    cut = blocks.meet(spans, cut_block, schema, carried=["row"]).union(unnumbered)
+    return cut.select("row.*", "repeats", "kept")
 
 
 def remove_repeats(
     docs: DataFrame, min_bytes: int = 50, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """Cut the :func:`repeated_spans` out of each text, and drop the rows that lose all of theirs.
+    """Leave each text what :func:`cut_repeats` keeps, and drop the rows that lose all of theirs.
 
-    A character that a range covers in part goes whole, so texts stay valid. All other columns stay
-    as they are, and so do texts that were null or empty before.
+    Texts stay valid, as characters go whole. All other columns stay as they are, and so do texts
+    that were null or empty before.
     """
-
-    def join_whole_characters(parts: list[bytes]) -> bytes:
-        return "".join(part.decode(errors="ignore") for part in parts).encode()
-
-    wrapped = docs.select(F.struct("*"), column(id_col), column(text_col))
-    marked = repeated_spans(wrapped.toDF("row", "doc_id", "text"), min_bytes)
-    is_cut, kept = F.size("repeats") > 0, _outside_repeats("text", join_whole_characters)
-    text = F.when(is_cut, kept.cast("string")).otherwise(F.col("text"))
-    cut = marked.withColumn("text", text).where(~is_cut | (F.col("text") != ""))
-    fields = {name: F.col("row")[name] for name in docs.columns} | {text_col: F.col("text")}
-    return cut.select([value.alias(name) for name, value in fields.items()])
-
-
-def _outside_repeats(text_col: str, join: Callable[[list[bytes]], bytes]) -> Column:
-    def cut(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.Array:
-        kept = (
-            join([text[low:high] for low, high in zip([0, *resumes], [*cuts, len(text)])])
-            for text, cuts, resumes in zip(texts.to_pylist(), starts.to_pylist(), ends.to_pylist())
-        )
-        return pa.array(kept, pa.binary())
-
-    # Marked so that a filter on its result does not make Spark compute it twice.
-    once = F.arrow_udf(cut, "binary").asNondeterministic()
-    return once(utf8(text_col), F.col("repeats.start"), F.col("repeats.end"))
+    others = [column(name) for name in docs.columns if name != text_col]
+    text = column(text_col)
+    wrapped = docs.select(column(id_col), text, text.isNull(), F.struct(others))
+    wrapped = wrapped.toDF("doc_id", "text", "is_null", "others")
+    cut = cut_repeats(wrapped, min_bytes, whole_characters=True)
+    fields = {name: F.col("others")[name] for name in docs.columns}
+    fields[text_col] = F.expr("IF(is_null, NULL, CAST(kept AS STRING))")
+    staying = cut.where("length(kept) > 0 OR size(repeats) = 0")
+    return staying.select([value.alias(name) for name, value in fields.items()])
 
 
 class _Runs(NamedTuple):
-    """Runs of neighbouring windows in a block's bytes, with a value each."""
+    """Runs of neighbouring windows or bytes, with a value each."""
 
     starts: np.ndarray
     sizes: np.ndarray
     values: np.ndarray
 
+    @classmethod
+    def where(cls, marks: np.ndarray, offsets: np.ndarray) -> Self:
+        """The longest runs of marks that cross none of the offsets."""
+        opens = np.append(arrays.opens_run(marks), True)
+        opens[offsets] = True
+        edges = np.flatnonzero(opens)
+        return cls(edges[:-1], np.diff(edges), np.zeros_like(edges[1:])).take(marks[edges[:-1]])
+
     def take(self, which: np.ndarray | slice) -> Self:
         return _Runs(*(field[which] for field in self))
 
@@ -240,13 +231,13 @@ class _PieceWriter:
     """Turns the runs of a block into rows, so that equal pieces leave the block only once."""
 
     def __init__(self, block: pa.Table, data: np.ndarray, offsets: np.ndarray, width: int) -> None:
-        self._ids, self._versions = block["id"].to_numpy(), block["version"].to_numpy()
+        self._ids, self._number = block["id"].to_numpy(), block["block"][0]
         self._data, self._offsets, self._width = data, offsets, width
-        self._copied = np.zeros(len(data) + 1, bool)
+        self._copied = np.zeros(len(data), bool)
 
     def without_copies(self, runs: _Runs) -> _Runs:
         """Set aside the pieces that a text of the block with a smaller id has too."""
-        ids = self._ids[self._text_of(runs.starts)]
+        ids = self._ids_at(runs.starts)
         distinct = self._content(runs).dictionary_encode()
         kinds = distinct.indices.to_numpy()
         is_copy = ids > _least_by_kind(ids, kinds, len(distinct.dictionary))[kinds]
@@ -258,15 +249,11 @@ class _PieceWriter:
 
     def copies(self) -> pa.Table:
         """All that was set aside, in as few rows as possible."""
-        opens = arrays.opens_run(self._copied)
-        opens[self._offsets] = True
-        edges = np.flatnonzero(opens)
-        runs = _Runs(edges[:-1], np.diff(edges), np.zeros_like(edges[1:]))
-        runs = runs.take(self._copied[runs.starts])
+        runs = _Runs.where(self._copied, self._offsets)
         return self._table(runs, pa.nulls(len(runs.starts), pa.binary()))
 
-    def _text_of(self, positions: np.ndarray) -> np.ndarray:
-        return np.searchsorted(self._offsets, positions, "right") - 1
+    def _ids_at(self, positions: np.ndarray) -> np.ndarray:
+        return self._ids[np.searchsorted(self._offsets, positions, "right") - 1]
 
     def _content(self, runs: _Runs) -> pa.Array:
         lengths = runs.sizes + self._width - 1
@@ -274,13 +261,11 @@ class _PieceWriter:
         return arrays.binary_array(content, arrays.offsets_of(lengths))
 
     def _table(self, runs: _Runs, content: pa.Array) -> pa.Table:
-        texts = self._text_of(runs.starts)
-        starts = runs.starts - self._offsets[texts]
         return pa.table({
-            "id": self._ids[texts],
-            "version": self._versions[texts],
-            "start": starts.astype(np.int32),
-            "end": (starts + runs.sizes + self._width - 1).astype(np.int32),
+            "block": pa.repeat(self._number, len(runs.starts)),
+            "start": runs.starts.astype(np.int32),
+            "end": (runs.starts + runs.sizes + self._width - 1).astype(np.int32),
+            "id": self._ids_at(runs.starts),
             "cell": pa.array(runs.values, mask=runs.values <= 0),
             "piece": content,
         })
@@ -292,27 +277,23 @@ def _least_by_kind(values: np.ndarray, kinds: np.ndarray, n_kinds: int) -> np.nd
     return least
 
 
-def _repeats_among(pieces: DataFrame, width: int, folder: str) -> DataFrame:
+def _repeats_among(pieces: DataFrame, width: int, steps: Steps) -> DataFrame:
     """The ranges of the pieces whose windows occur under a smaller id."""
-    span = ["id", "version", "start", "end"]
-    filed = pieces.where("cell IS NOT NULL")
+    filed, folder = pieces.where("cell IS NOT NULL"), steps.root
     n_shards = task_count(pieces.sparkSession, filed.count(), _PIECES_PER_SHARD)
-
-    def search(shard: pa.Table) -> pa.Table:
-        return _search_shard(shard, width, folder)
-
-    by_suffix = (
+    by_suffix = steps.save(
         filed.withColumn("shard", F.pmod(F.xxhash64("cell"), F.lit(n_shards)).cast("int"))
         .repartitionById(n_shards, "shard")
         .groupBy("shard")
-        .applyInArrow(search, _SPAN)
+        .applyInArrow(lambda shard: _search_shard(shard, width, folder), _SPAN)
     )
     crowded = (
         pieces.where("cell IS NULL AND piece IS NOT NULL")
         .withColumn("first", F.min("id").over(Window.partitionBy("piece")))
         .where("id > first")
     )
-    return by_suffix.union(crowded.select(span)).union(pieces.where("piece IS NULL").select(span))
+    copies, span = pieces.where("piece IS NULL"), by_suffix.columns
+    return by_suffix.union(crowded.select(span)).union(copies.select(span))
 
 
 def _search_shard(shard: pa.Table, width: int, folder: str) -> pa.Table:
@@ -328,30 +309,35 @@ def _search_shard(shard: pa.Table, width: int, folder: str) -> pa.Table:
     n_windows = lengths - width + 1
     windows = arrays.ranges(arrays.offsets_of(n_windows)[kinds], n_windows[kinds])
     repeated = first_holders[windows] < np.repeat(holders, n_windows[kinds])
-    bounds, opens = arrays.offsets_of(n_windows[kinds]), arrays.opens_run(repeated)
-    opens[bounds[:-1]] = True
-    firsts = np.flatnonzero(opens)
-    runs = _Runs(firsts, np.diff(firsts, append=len(repeated)), repeated[firsts])
-    runs = runs.take(runs.values)
+    bounds = arrays.offsets_of(n_windows[kinds])
+    runs = _Runs.where(repeated, bounds)
     rows = np.searchsorted(bounds, runs.starts, "right") - 1
     starts = shard["start"].to_numpy()[rows] + runs.starts - bounds[rows]
     return pa.table({
-        "id": shard["id"].take(rows),
-        "version": shard["version"].take(rows),
+        "block": shard["block"].take(rows),
         "start": starts.astype(np.int32),
         "end": (starts + runs.sizes + width - 1).astype(np.int32),
     })
 
 
-def _merged(spans: DataFrame) -> DataFrame:
-    """Each text's ranges as one ascending list, with those that touch or overlap joined."""
-    in_text = Window.partitionBy("id", "version").orderBy("start", "end")
-    reached = F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        spans.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
-        .withColumn("run", F.count_if("opens").over(in_text))
-        .groupBy("id", "version", "run")
-        .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("span"))
-        .groupBy("id", "version")
-        .agg(F.sort_array(F.collect_list("span")).alias("spans"))
-    )
+def _cut_block(
+    schema: pa.Schema, whole_characters: bool, block: pa.Table, spans: pa.Table
+) -> pa.Table:
+    data, offsets = arrays.flat_bytes(block["text"])
+    starts, ends = spans["start"].to_numpy(), spans["end"].to_numpy()
+    if whole_characters:
+        continues = np.append(data & 0xC0 == 0x80, False)
+        for _ in range(3):
+            starts, ends = starts - continues[starts], ends + continues[ends]
+    depth = np.zeros(len(data) + 1, np.int32)
+    np.add.at(depth, starts, np.int32(1))
+    np.add.at(depth, ends, np.int32(-1))
+    is_cut = np.cumsum(depth[:-1], dtype=np.int32) > 0
+
+    runs = _Runs.where(is_cut, offsets)
+    firsts = np.searchsorted(runs.starts, offsets)
+    starts = runs.starts - np.repeat(offsets[:-1], np.diff(firsts))
+    repeats = pa.StructArray.from_arrays([starts, starts + runs.sizes], ["start", "end"])
+    kept = arrays.binary_array(data[~is_cut], offsets - arrays.offsets_of(runs.sizes)[firsts])
+    columns = [block["row"], pa.ListArray.from_arrays(firsts.astype(np.int32), repeats), kept]
+    return pa.table(columns, names=schema.names).cast(schema)

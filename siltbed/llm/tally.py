@@ -10,13 +10,14 @@ Fingerprints travel as their bucket and 32 more bits. Two of them are therefore
 and then, in all blocks alike, so answers may steer work but must not decide results.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from siltbed.llm.arrays import binary_array, flat_bytes, opens_run
 from siltbed.llm.cluster import Steps, ship_code, task_count
@@ -31,15 +32,17 @@ type Combine = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 class TextBlocks:
-    """Rows with an ``id`` and a binary ``text``, shuffled once and then read block by block."""
+    """Rows with an ``id`` and a binary ``text``, shuffled once into a table in ``home``.
 
-    def __init__(self, texts: DataFrame, steps: Steps) -> None:
+    Every pass then reads them block by block, in the same order, without another shuffle.
+    """
+
+    def __init__(self, texts: DataFrame, home: Steps) -> None:
         ship_code(texts.sparkSession)
-        self._steps = steps
         self._n_bytes = texts.agg(F.sum(F.length("text") + _BYTES_PER_ROW)).first()[0] or 0
-        n_tasks = task_count(steps.spark, self._n_bytes, _BYTES_PER_BLOCK * _BLOCKS_PER_TASK)
+        n_tasks = task_count(home.spark, self._n_bytes, _BYTES_PER_BLOCK * _BLOCKS_PER_TASK)
         block = F.pmod(F.xxhash64("id"), F.lit(n_tasks * _BLOCKS_PER_TASK))
-        self._rows = steps.save_bucketed(texts.withColumn("block", block), "block", n_tasks)
+        self._rows = home.save_bucketed(texts.withColumn("block", block), "block", n_tasks)
 
     def tally(self, ask: Ask, combine: Combine, bytes_per_fingerprint: float) -> DataFrame:
         """Every block's answers, for :meth:`with_answers`.
@@ -79,11 +82,8 @@ class TextBlocks:
             return bucket.select(["block", "bucket"]).append_column("answers", packed)
 
         address = "block BIGINT, bucket BIGINT"
-        sent = self._rows.groupBy("block").applyInArrow(
-            send, f"{address}, keys BINARY, facts BINARY"
-        )
-        answers = sent.groupBy("bucket").applyInArrow(answer, f"{address}, answers BINARY")
-        return self._steps.save(answers, "answers")
+        sent = self._blocks().applyInArrow(send, f"{address}, keys BINARY, facts BINARY")
+        return sent.groupBy("bucket").applyInArrow(answer, f"{address}, answers BINARY")
 
     def with_answers(
         self, answers: DataFrame, use: Callable[[pa.Table, np.ndarray], pa.Table], schema: str
@@ -91,10 +91,23 @@ class TextBlocks:
         """What ``use`` makes of each block and the bytes of its answers, in the order asked."""
 
         def apply(block: pa.Table, replies: pa.Table) -> pa.Table:
-            return use(_in_order(block), flat_bytes(replies.sort_by("bucket")["answers"])[0])
+            return use(block, flat_bytes(replies.sort_by("bucket")["answers"])[0])
+
+        return self.meet(answers, apply, schema)
+
+    def meet(
+        self,
+        others: DataFrame,
+        use: Callable[[pa.Table, pa.Table], pa.Table],
+        schema: str | StructType,
+        carried: Sequence[str] = (),
+    ) -> DataFrame:
+        """What ``use`` makes of each block, with its ``carried`` columns, and its ``others``."""
+        both = self._blocks(*carried).cogroup(others.groupBy("block"))
+        return both.applyInArrow(lambda block, own: use(_in_order(block), own), schema)
 
-        blocks = self._rows.groupBy("block")
-        return blocks.cogroup(answers.groupBy("block")).applyInArrow(apply, schema)
+    def _blocks(self, *carried: str) -> GroupedData:
+        return self._rows.select("block", "id", "text", *carried).groupBy("block")
 
 
 def _in_order(block: pa.Table) -> pa.Table:

@@ -9,26 +9,29 @@ from hypothesis import strategies as st
 
 from siltbed.llm import bwt, jobs
 from siltbed.llm.arrays import flat_bytes
-from siltbed.llm.repeats import remove_repeats, repeated_spans
+from siltbed.llm.repeats import cut_repeats, remove_repeats
 from tests.llm.support import frame, invented_words, sample_rows, tuples, with_clashes
 
 
 def brute_force(rows: list[tuple], width: int) -> list[tuple]:
-    """Each row's id, text and removed ranges, from a table of all windows."""
-    encoded = [(doc_id, text, (text or "").encode()) for doc_id, text in rows]
+    """Each row's id, removed ranges and other bytes, from a table of all windows."""
+    encoded = [(doc_id, (text or "").encode()) for doc_id, text in rows]
     first: dict[bytes, int] = {}
-    for doc_id, _, data in encoded:
+    for doc_id, data in encoded:
         for at in range(len(data) - width + 1) if doc_id is not None else ():
             window = data[at : at + width]
             first[window] = min(first.get(window, doc_id), doc_id)
     found = []
-    for doc_id, text, data in encoded:
+    for doc_id, data in encoded:
         spans = []
         for at in range(len(data) - width + 1) if doc_id is not None else ():
             if first[data[at : at + width]] < doc_id:
                 start = spans.pop()[0] if spans and spans[-1][1] >= at else at
                 spans.append((start, at + width))
-        found.append((doc_id, text, spans))
+        kept = bytearray(data)
+        for start, end in reversed(spans):
+            del kept[start:end]
+        found.append((doc_id, spans, bytes(kept)))
     return sorted(found, key=repr)
 
 
@@ -67,31 +70,30 @@ def test_the_transform_is_that_of_the_sorted_suffixes(tmp_path_factory, texts, r
 @pytest.mark.parametrize(("width", "crowded_above"), [(50, 30_000), (50, 20), (5, 500), (130, 40)])
 def test_spans_equal_brute_force(spark, width, crowded_above):
     rows = awkward_rows()
-    found = repeated_spans(frame(spark, rows), width, crowded_above=crowded_above).collect()
-    spans = [(row.doc_id, row.text, list(map(tuple, row.repeats))) for row in found]
+    found = cut_repeats(frame(spark, rows), width, crowded_above=crowded_above).collect()
+    spans = [(row.doc_id, list(map(tuple, row.repeats)), row.kept) for row in found]
     assert sorted(spans, key=repr) == brute_force(rows, width)
 
 
 def test_the_job_reports_what_brute_force_leaves(spark, sample_dir):
-    expected = []
-    for doc_id, text, spans in brute_force(sample_rows(sample_dir, "documents", "doc_id", "text"), 50):
-        kept = bytearray(text.encode())
-        for start, end in reversed(spans):
-            del kept[start:end]
-        n_bytes = len(text.encode())
-        expected.append((doc_id, n_bytes, n_bytes - len(kept), len(spans), sha256(kept).hexdigest()))
+    rows, expected = sample_rows(sample_dir, "documents", "doc_id", "text"), []
+    for doc_id, spans, kept in brute_force(rows, 50):
+        n_cut = sum(end - start for start, end in spans)
+        expected.append((doc_id, len(kept) + n_cut, n_cut, len(spans), sha256(kept).hexdigest()))
     assert tuples(jobs.repeated_passages(spark, sample_dir)) == sorted(expected, key=repr)
 
 
 def test_removal_keeps_characters_whole_and_other_columns_as_they_are(spark):
     shared = " ".join(invented_words(5, 12))
     rows = [(1, f"{shared}é"), (2, f"own {shared}è end"), (3, shared), (4, None), (5, "")]
-    docs = with_clashes(frame(spark, rows), "repeats", "row", "id", "version")
+    docs = with_clashes(frame(spark, rows), "repeats", "row", "id", "kept")
+    docs = docs.selectExpr("*", "map(1, array(timestamp_micros(doc_id))) AS times")
     cut = remove_repeats(docs)
-    assert cut.columns == docs.columns
+    assert cut.dtypes == docs.dtypes
     expected = [(1, f"{shared}é"), (2, "own  end"), (4, None), (5, "")]
-    assert tuples(cut) == [(*row, *["mine"] * 5) for row in expected]
+    cut = cut.selectExpr("* EXCEPT (times)", "unix_micros(times[1][0])")
+    assert tuples(cut) == [(*row, *["mine"] * 5, row[0]) for row in expected]
 
 
 def test_an_empty_table_stays_empty(spark):
-    assert repeated_spans(frame(spark, [])).collect() == []
+    assert cut_repeats(frame(spark, [])).collect() == []
