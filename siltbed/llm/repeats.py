@@ -70,7 +70,7 @@ def cut_repeats(
 
     with Steps(spark, "pieces") as steps:
         choose = partial(_choose_cells, crowded_above)
-        cells = steps.save(blocks.tally(windows.sightings, choose, (windows.choices + 1) / 2))
+        cells = steps.save(blocks.tally(windows.sightings, choose, 0.7 * windows.choices))
         schema = f"{_SPAN}, id BIGINT, cell BIGINT, piece BINARY"
         pieces = steps.save(blocks.with_answers(cells, windows.pieces, schema))
         spans = results.save(_repeats_among(pieces, min_bytes, steps), "spans")
@@ -136,7 +136,7 @@ class _Windows:
     @property
     def anchor_bytes(self) -> int:
         """Long enough to be rare by chance, short enough to serve many windows."""
-        return min(self.width, max(8, self.width * 2 // 3 // 8 * 8))
+        return min(self.width, 8 * min(max(self.width // 10, 1), 7))
 
     @property
     def choices(self) -> int:
@@ -148,13 +148,20 @@ class _Windows:
         return self.width + 14
 
     def sightings(self, block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The block's distinct anchors, where each comes first and how often."""
-        runs = self._anchored(*arrays.flat_bytes(block["text"]))
+        """The block's distinct anchors, where each comes first and how often.
+
+        Repeats within a single text remove nothing, so they count as one.
+        """
+        data, offsets = arrays.flat_bytes(block["text"])
+        runs = self._anchored(data, offsets)
         order = np.argsort(runs.values)
         starts = np.flatnonzero(arrays.opens_run(runs.values[order]))
         seen = np.empty(len(starts), _SIGHTING)
-        seen["cell"] = np.minimum.reduceat(runs.starts[order], starts) // self.cell_bytes
-        seen["count"] = np.minimum(np.diff(starts, append=len(order)), 0xFFFF)
+        first, last = np.minimum.reduceat(order, starts), np.maximum.reduceat(order, starts)
+        texts = _per_run(np.arange(len(block)), runs, offsets)
+        counts = np.minimum(np.diff(starts, append=len(order)), 0xFFFF)
+        seen["cell"] = runs.starts[first] // self.cell_bytes
+        seen["count"] = np.where(texts[first] == texts[last], 1, counts)
         return runs.values[order[starts]], seen
 
     def pieces(self, block: pa.Table, answers: np.ndarray) -> pa.Table:
@@ -182,12 +189,12 @@ class _Windows:
         eights = arrays.eight_bytes_at(data)
         if self.width < 8:
             eights = eights << np.uint64(64 - 8 * self.width)
-        n_windows = max(len(data) - self.width + 1, 0)
+        n_windows, reach = max(len(data) - self.width + 1, 0), max(self.width - 7, 1)
         edges = np.sort(np.concatenate([offsets, offsets - self.width + 1]))
         starts, anchors = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
         for low in range(0, n_windows, _WINDOWS_PER_SLICE):
             high = min(low + _WINDOWS_PER_SLICE, n_windows)
-            chosen = _minimizers(eights[low : high + self.choices - 1], self.choices)
+            chosen = _sample(eights[low : high + reach - 1], reach, self.choices)
             opens = arrays.opens_run(chosen)
             opens[edges[slice(*np.searchsorted(edges, (low, high)))] - low] = True
             firsts = np.flatnonzero(opens)
@@ -196,16 +203,24 @@ class _Windows:
 
         starts = np.concatenate(starts)
         runs = _Runs(starts, np.diff(starts, append=n_windows), np.concatenate(anchors))
-        text_ends = np.repeat(offsets[1:], np.diff(np.searchsorted(starts, offsets)))
-        runs = runs.take(starts + self.width <= text_ends)
+        runs = runs.take(starts + self.width <= _per_run(offsets[1:], runs, offsets))
         hashes = np.zeros(len(runs.starts), np.uint64)
         for skipped in range(0, self.anchor_bytes, 8):
             hashes = arrays.scramble(hashes + eights[runs.values + skipped])
         return runs._replace(values=hashes)
 
 
-def _minimizers(values: np.ndarray, reach: int) -> np.ndarray:
-    """For each ``reach`` values in a row, the position of the first with the least hash."""
+def _per_run(values: np.ndarray, runs: _Runs, offsets: np.ndarray) -> np.ndarray:
+    """Each text's value, once for each run that starts in it."""
+    return np.repeat(values, np.diff(np.searchsorted(runs.starts, offsets)))
+
+
+def _sample(values: np.ndarray, reach: int, choices: int) -> np.ndarray:
+    """For each ``reach`` values in a row, one of their first ``choices`` positions.
+
+    It is the place of the least hash, modulo ``choices``, which moves on less often than the least
+    of so few would. See Groot Koerkamp and Pibiri, "The mod-minimizer" (2024).
+    """
     ranked = values * arrays.GOLDEN
     ranked &= np.uint64(0xFFFFFFFF00000000)
     ranked |= np.arange(len(values), dtype=np.uint64)
@@ -214,7 +229,8 @@ def _minimizers(values: np.ndarray, reach: int) -> np.ndarray:
         step = min(covered, reach - covered)
         ranked = np.minimum(ranked[:-step], ranked[step:])
         covered += step
-    return ranked.astype(np.uint32)
+    least = ranked.astype(np.uint32)
+    return least - (least - np.arange(len(least), dtype=np.uint32)) // choices * choices
 
 
 def _choose_cells(
