@@ -90,6 +90,16 @@ class Steps(Workspace):
             self.spark.sql(f"DROP TABLE {name}")
 
 
+def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
+    """Aggregates to be joined back to their rows, however many of these have one key.
+
+    Adaptive execution splits a hot key only if both sides are shuffled for the join itself.
+    Grouping by the key in a struct keeps the join from building on the aggregation's shuffle.
+    """
+    grouped = rows.groupBy(F.struct(key).alias(key)).agg(*aggregates)
+    return grouped.withColumn(key, F.col(key)[key])
+
+
 def beside_texts(facts: DataFrame, n_facts: int | None = None) -> DataFrame:
     """Saved, narrow rows as one side of a join with texts.
 

@@ -28,6 +28,7 @@ from siltbed.llm.cluster import (
     beside_texts,
     column,
     file_system,
+    per_key,
     ship_code,
     task_count,
     utf8,
@@ -105,7 +106,7 @@ class WarcArchive:
         with Steps(spark, "archive") as steps:
             large = pages.where(F.length("payload") >= min_revisit_bytes)
             contents = steps.save(large.select("page_id", "content"))
-            firsts = contents.groupBy("content").agg(F.min("page_id").alias("refers_to"))
+            firsts = per_key(contents, "content", F.min("page_id").alias("refers_to"))
             revisits = contents.join(firsts, "content").where("page_id > refers_to").distinct()
             marked = pages.join(beside_texts(steps.save(revisits)), ["page_id", "content"], "left")
             index = marked.select("page_id", "url", "refers_to", "payload").mapInArrow(
