@@ -7,7 +7,7 @@ before each shuffle and split in each join, so no task needs a whole component.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltbed.llm.cluster import Steps
+from siltbed.llm.cluster import Steps, per_key
 
 
 def connected_components(links: DataFrame, steps: Steps) -> DataFrame:
@@ -25,13 +25,13 @@ def connected_components(links: DataFrame, steps: Steps) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge from its smaller end to that end's smallest neighbour."""
-    lowest = edges.groupBy("node").agg(F.min("root")).toDF("root", "lowest")
+    lowest = per_key(edges, "node", F.min("root")).toDF("root", "lowest")
     return edges.join(lowest, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
-    lowest = edges.groupBy("node").agg(F.min("root").alias("lowest"))
+    lowest = per_key(edges, "node", F.min("root").alias("lowest"))
     moved = edges.join(lowest, "node")
     return moved.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
 

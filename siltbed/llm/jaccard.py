@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltbed.llm import arrays
-from siltbed.llm.cluster import Steps, column, task_count, utf8, without_ids
+from siltbed.llm.cluster import Steps, column, per_key, task_count, utf8, without_ids
 from siltbed.llm.components import connected_components
 from siltbed.llm.prefix_tree import PrefixTree, as_bits
 from siltbed.llm.tally import TextBlocks
@@ -219,7 +219,7 @@ class _Join:
             rarities = scratch.save(blocks.tally(shingles.counts, _rarities, _BYTES_PER_SHINGLE))
             self.sets = steps.save(blocks.with_answers(rarities, shingles.ordered, _SETS), "sets")
         self._open = self.sets.where("digest IS NOT NULL")
-        self.firsts = self._open.groupBy("digest").agg(F.min("id").alias("first"))
+        self.firsts = per_key(self._open, "digest", F.min("id").alias("first"))
         self._members = steps.save(self._group_members(), "members")
 
     def all_links(self) -> DataFrame:
@@ -249,11 +249,8 @@ class _Join:
         prefixes = distinct.selectExpr(
             "id", "size", "n_early", "posexplode(prefix) AS (place, shingle)"
         ).selectExpr("id", "size", "shingle", "place < n_early AS early")
-        homes = (
-            prefixes.groupBy("shingle")
-            .agg(F.min("id").alias("home"), F.expr("count(*) > 1 AND max(early) AS useful"))
-            .where("useful")
-        )
+        useful = F.expr("count(*) > 1 AND max(early) AS useful")
+        homes = per_key(prefixes, "shingle", F.min("id").alias("home"), useful).where("useful")
         return prefixes.join(homes, "shingle").select("home", "id", "size").distinct()
 
     def _links(self, members: DataFrame, partners: Column, spanning: bool = False) -> DataFrame:
@@ -288,7 +285,7 @@ def _n_chunks(chunk_size: int, among: str = "true") -> Column:
 
 
 def _chunked(members: DataFrame, chunk_size: int) -> DataFrame:
-    counts = members.groupBy("home").agg(_n_chunks(chunk_size).alias("n_chunks"))
+    counts = per_key(members, "home", _n_chunks(chunk_size).alias("n_chunks"))
     chunk = F.pmod(F.xxhash64("home", "id"), "n_chunks")
     return members.join(counts, "home").withColumn("chunk", chunk)
 
@@ -296,9 +293,11 @@ def _chunked(members: DataFrame, chunk_size: int) -> DataFrame:
 def _bulk_last(members: DataFrame, chunk_size: int) -> DataFrame:
     """Chunk each group anew, with its largest component in chunks that need not meet each other."""
     sizes = members.groupBy("home", "root").count()
-    bulks = sizes.groupBy("home").agg(F.max(F.struct("count", "root"))["root"].alias("bulk"))
+    bulks = per_key(sizes, "home", F.max(F.struct("count", "root"))["root"].alias("bulk"))
     members = members.join(bulks, "home")
-    counts = members.groupBy("home").agg(
+    counts = per_key(
+        members,
+        "home",
         _n_chunks(chunk_size, "root <> bulk").alias("n_outside"),
         _n_chunks(chunk_size, "root = bulk").alias("n_inside"),
     )

@@ -77,8 +77,8 @@ def test_the_tree_finds_exactly_the_similar_sets(sets, threshold):
 
 @pytest.mark.parametrize(("threshold", "width", "chunk_size"), [("0.9", 3, 5), ("0.8", 5, 256)])
 def test_groups_equal_brute_force(spark, threshold, width, chunk_size):
-    rows = awkward_rows()
-    groups = near_duplicate_groups(frame(spark, rows), float(threshold), width, chunk_size=chunk_size)
+    docs = frame(spark, rows := awkward_rows())
+    groups = near_duplicate_groups(docs, float(threshold), width, chunk_size=chunk_size)
     assert tuples(groups) == brute_force_groups(rows, threshold, width)
 
 
