@@ -4,7 +4,7 @@ A text's *template* is its words in one case, with a typed placeholder in each *
 unit or a capitalised name. Windows of templates, and of the plain words, are hashed and joined with
 the benchmark's. Windows that hit one item at about the same shift form a passage. A passage counts
 if it is long enough and fills the item's slots consistently: what is the same in the item is the
-same in the passage, and different people stay different.
+same in the passage, and different people stay different. A long literal quotation always counts.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -69,15 +69,16 @@ def find_leaks(
     n_slots = f"size(array_compact(slice(slots, at + 1, {window})))"
     wanted = _windows(items, window).where(f"NOT is_template OR 2 * {n_slots} <= {window}")
     wanted = steps.save(wanted.selectExpr("key", "item_id", "item_version", "at AS item_at"))
-    hits = _windows(_canonical(docs), window).select("doc_id", "doc_version", "at", "key")
+    hits = _windows(_canonical(docs), window).select(*_DOCUMENT, "at", "key", "is_template")
     passages = steps.save(_passages(hits.join(beside_texts(wanted), "key"), window))
 
     suspects = _canonical(narrow_to(docs, passages, ["doc_id"], passages.count()))
     judged = _with_slot_checks(
         passages.join(items, ["item_id", "item_version"])
-        .where(f"size(pairs) >= least({min_words}, size(words))")
+        .withColumn("n_needed", F.least(F.lit(min_words), F.size("words")))
+        .where("size(pairs) >= n_needed")
         .join(suspects.selectExpr("doc_id", "doc_version", "words AS found"), _DOCUMENT)
-    ).where(F.col("consistency") >= min_consistency)
+    ).where(f"consistency >= {min_consistency} OR is_quotation")
     facts = F.struct("first_word", "n_matched", "n_item_words", "n_changed", "consistency")
     best = F.min(F.struct(-F.col("n_matched"), facts.alias("facts")))["facts"].alias("best")
     return judged.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
@@ -153,17 +154,29 @@ def _passages(hits: DataFrame, window: int) -> DataFrame:
     match = [*_DOCUMENT, "item_id", "item_version"]
     by_shift = Window.partitionBy(match).orderBy("shift")
     drift = F.col("shift") - F.lag("shift").over(by_shift)
-    covered = f"array_distinct(flatten(transform(starts, at -> sequence(at, at + {window - 1}))))"
+
+    def covered(among: str) -> Column:
+        starts = f"collect_set(item_at) FILTER (WHERE {among})"
+        spans = f"transform({starts}, start -> sequence(start, start + {window - 1}))"
+        return F.expr(f"array_distinct(flatten({spans}))")
+
     return (
         hits.groupBy(*match, (F.col("at") - F.col("item_at")).alias("shift"))
-        .agg(F.collect_set("item_at").alias("starts"), F.count("*").alias("n_hits"))
+        .agg(covered("true"), covered("NOT is_template"), F.count("*"))
+        .toDF(*match, "shift", "matched", "quoted", "n_hits")
         .withColumn("opens", drift > _MOST_DRIFT)
         .withColumn("passage", F.count_if("opens").over(by_shift))
-        .selectExpr("*", f"explode({covered}) AS item_at")
+        .selectExpr("*", "explode(matched) AS item_at")
         .groupBy(*match, "passage", "item_at")
-        .agg(F.expr("item_at + max(struct(n_hits, shift)).shift AS at"))
+        .agg(
+            F.expr("item_at + max(struct(n_hits, shift)).shift AS at"),
+            F.expr("bool_or(array_contains(quoted, item_at)) AS is_quoted"),
+        )
         .groupBy(*match, "passage")
-        .agg(F.collect_list(F.struct("item_at", "at")).alias("pairs"))
+        .agg(
+            F.expr("collect_list(struct(item_at, at)) AS pairs"),
+            F.expr("count_if(is_quoted) AS n_quoted"),
+        )
     )
 
 
@@ -187,5 +200,6 @@ def _with_slot_checks(passages: DataFrame) -> DataFrame:
             "size(words) AS n_item_words",
             "size(filter(bindings, binding -> binding.was <> binding.now)) AS n_changed",
             f"greatest(0, round(1 - {conflicts}, 6)) AS consistency",
+            "n_quoted >= n_needed AS is_quotation",
         )
     )

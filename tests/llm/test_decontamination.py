@@ -38,11 +38,13 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(spark, benchm
         10: "Alice drives 12 miles to the market and then stays at home, which is too short",
         11: None,
         12: "",
+        13: ORIGINAL.replace("does Alice travel than Bob", "does Bob travel than Alice"),
     }
     rows = [*docs.items(), (7, FIGURES), (7, "another text"), (None, ORIGINAL)]
     leaks = find_leaks(with_clashes(frame(spark, rows), "item_id", "words", "at"), benchmark)
     assert tuples(leaks) == [
         (1, 1, 3, 30, 30, 0, 1.0),
+        (13, 1, 0, 30, 30, 2, 0.5),
         (2, 1, 0, 30, 30, 0, 1.0),
         (3, 1, 0, 30, 30, 6, 1.0),
         (5, 1, 0, 30, 30, 1, 0.857143),
