@@ -33,10 +33,10 @@ _ENDED_BY = {
 # Words in classes, ids and roles by which sites commonly mark what surrounds an article.
 _FURNITURE_WORDS = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb "
-    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright dialog "
-    "disclaimer foot footer gdpr header login masthead menu modal nav navbar navigation newsletter "
-    "notice pager pagination popup promo recommended related replies reply search share sharing "
-    "sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
+    "breadcrumbs comment comments complementary consent contentinfo cookie cookies copyright "
+    "dialog disclaimer foot footer gdpr header login masthead menu modal nav navbar navigation "
+    "newsletter notice pager pagination popup promo recommended related replies reply search "
+    "share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
 _DESCRIBING_PREFIXES = ("category-", "has-", "no-", "tag-", "with-")
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")

@@ -18,11 +18,13 @@ from siltbed.llm.cluster import Steps, column, ship_code, utf8
 from siltbed.llm.cutting_stock import Configuration, plan_bins
 from siltbed.llm.tokens import BYTES_PER_BATCH, Encoder
 from siltbed.metadata import collect_metadata, lookup, metadata_frame
-from siltbed.operators.joins import join_ranges
 
 _PIECES_PER_LOT = 2_000
+# A piece meets only the places in its own slice of the ranks of its length.
+_SLICES = 32
 _PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
-_PLACES = "length BIGINT, from_rank BIGINT, until_rank BIGINT, first_sequence BIGINT, offset BIGINT"
+_PLACES = """length BIGINT, slice BIGINT, from_rank BIGINT, until_rank BIGINT,
+    first_sequence BIGINT, offset BIGINT"""
 
 
 def cut_pieces(
@@ -71,9 +73,13 @@ def pack(pieces: DataFrame, capacity: int, key: Sequence[str] = ("doc_id", "piec
     pieces = Steps(spark, "pieces").save(pieces.drop("sequence_id", "offset"))
     lengths = pieces.groupBy(F.coalesce("length", F.lit(0))).count()
     demand = dict(collect_metadata(lengths, capacity))
-    places = metadata_frame(spark, _places(plan_bins(demand, capacity)), _PLACES)
-    ranked = _ranked(pieces, demand, key)
-    placed = join_ranges(ranked, places, ["length"], "rank", ("from_rank", "until_rank"))
+    places = list(_places(plan_bins(demand, capacity), demand))
+    placed = (
+        _ranked(pieces, demand, key)
+        .withColumn("slice", F.expr(f"rank * {_SLICES} DIV n_alike"))
+        .join(lookup(metadata_frame(spark, places, _PLACES), len(places)), ["length", "slice"])
+        .where("rank >= from_rank AND rank < until_rank")
+    )
     # The length that the pieces were ranked by lets a later filter on it reach the scan.
     own = [F.col(name) if name == "length" else F.col("row")[name] for name in pieces.columns]
     place = F.expr("first_sequence + rank - from_rank"), "offset"
@@ -100,21 +106,24 @@ def assemble(packed: DataFrame, capacity: int) -> DataFrame:
     )
 
 
-def _places(plan: Mapping[Configuration, int]) -> Iterator[tuple[int, ...]]:
+def _places(plan: Mapping[Configuration, int], demand: Mapping[int, int]) -> Iterator[tuple]:
     n_placed, first_sequence = Counter(), 0
     for configuration, n_sequences in sorted(plan.items(), reverse=True):
         offset = 0
         for length in configuration:
-            yield length, n_placed[length], n_placed[length] + n_sequences, first_sequence, offset
-            n_placed[length] += n_sequences
+            start, stop = n_placed[length], n_placed[length] + n_sequences
+            first, last = (rank * _SLICES // demand[length] for rank in (start, stop - 1))
+            for number in range(first, last + 1):
+                yield length, number, start, stop, first_sequence, offset
+            n_placed[length] = stop
             offset += length
         first_sequence += n_sequences
 
 
 def _ranked(pieces: DataFrame, demand: Mapping[int, int], key: Sequence[str]) -> DataFrame:
     """Number the pieces of each length from 0. A common length is numbered in many small lots."""
-    n_lots = [(length, -(-count // _PIECES_PER_LOT)) for length, count in demand.items()]
-    splits = metadata_frame(pieces.sparkSession, n_lots, "length BIGINT, n_lots BIGINT")
+    n_lots = [(length, n, -(-n // _PIECES_PER_LOT)) for length, n in demand.items()]
+    splits = metadata_frame(pieces.sparkSession, n_lots, "length LONG, n_alike LONG, n_lots LONG")
     draw = F.xxhash64(*map(column, key))
     in_lots = (
         pieces.select(F.col("length").cast("long"), draw.alias("draw"), F.struct("*").alias("row"))
@@ -125,5 +134,5 @@ def _ranked(pieces: DataFrame, demand: Mapping[int, int], key: Sequence[str]) ->
     so_far = F.sum("count").over(Window.partitionBy("length").orderBy("lot"))
     bases = sizes.select("length", "lot", (so_far - F.col("count")).alias("base"))
     within = F.row_number().over(Window.partitionBy("length", "lot").orderBy("draw", "row")) - 1
-    based = in_lots.join(lookup(bases, sum(n for _, n in n_lots)), ["length", "lot"])
-    return based.select("length", (F.col("base") + within).alias("rank"), "row")
+    based = in_lots.join(lookup(bases, sum(n for *_, n in n_lots)), ["length", "lot"])
+    return based.select("length", "n_alike", (F.col("base") + within).alias("rank"), "row")

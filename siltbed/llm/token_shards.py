@@ -148,7 +148,7 @@ class TokenShards:
         return by_shard.groupBy("token").agg(F.sum("count").alias("count"))
 
     def occurrences(self, token: int) -> DataFrame:
-        """Every ``position`` of a token, with the ``doc_id`` and its ``offset`` in that document."""
+        """Every ``position`` of a token, with the ``doc_id`` and the ``offset`` there."""
 
         def locate(shard: Shard, start: int) -> Iterator[dict]:
             offsets = arrays.offsets_of(shard.lengths)

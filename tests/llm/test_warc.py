@@ -22,7 +22,8 @@ ROWS += [(6, "u", " ".join(invented_words(0, 100_000))), (7, "u", "same"), (7, "
 
 def described(rows: list[tuple], min_revisit_bytes: int = 0) -> list[tuple]:
     payloads = [(page_id, (html or "").encode()) for page_id, _, html in rows]
-    firsts = {data: n for n, data in sorted((p for p in payloads if p[0] is not None), reverse=True)}
+    numbered = (payload for payload in payloads if payload[0] is not None)
+    firsts = {data: page_id for page_id, data in sorted(numbered, reverse=True)}
     records = []
     for page_id, data in payloads:
         revisits = page_id not in (None, firsts.get(data)) and len(data) >= min_revisit_bytes
