@@ -5,15 +5,19 @@ its input. Here every record of a batch has a cursor, and NumPy advances all cur
 Python runs per field rather than per record.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
+from copy import copy
 
 import numpy as np
 import pyarrow as pa
 
 from siltbed.records.schema import AvroType
+from siltbed.records.skipping import MAX_VARINT_BYTES, BrokenRecord, Cursor
 
-_MAX_VARINT_BYTES = 10
-_MAX_EMPTY_ITEMS = 10_000
+# A step of all cursors costs as much as stepping about so many one by one.
+_FEWEST_IN_STEP = 32
+_LONGEST_SPARK_ARRAY = 2**31 - 16
 
 
 class BatchReader:
@@ -21,19 +25,23 @@ class BatchReader:
 
     ``broken`` marks those that end early or have an impossible length, enum or union index.
     Methods take ``rows``, the ascending numbers of the records to advance, and give a value each.
+    No column type nests without end, so a record within a record of its own type reads as null.
     """
 
     def __init__(self, records: pa.LargeBinaryArray, skip: int = 0) -> None:
         offsets, data = _buffers(records)
-        self._data = np.concatenate([data, np.zeros(_MAX_VARINT_BYTES, np.uint8)])
+        self._data = np.concatenate([data, np.zeros(MAX_VARINT_BYTES, np.uint8)])
         self._at = offsets[:-1] + skip
         self._end = offsets[1:]
+        self._is_wanted = True
         self.broken = np.zeros(len(records), bool)
 
     def read_fields(self, schema: AvroType, wanted: Collection[str]) -> dict[str, pa.Array]:
         """Read all records to their end and return the wanted top-level fields."""
-        rows = np.arange(len(self.broken))
-        values = {name: self._read(field, rows) for name, field in schema.fields}
+        rows, values = np.arange(len(self.broken)), {}
+        for name, field in schema.fields:
+            self._is_wanted = name in wanted
+            values[name] = self._read(field, rows)
         return {name: values[name] for name in wanted}
 
     def _read(self, avro: AvroType, rows: np.ndarray) -> pa.Array:
@@ -62,6 +70,10 @@ class BatchReader:
                 return self._union(avro, rows)
             case "array" | "map":
                 return self._collection(avro, rows)
+            case "recursive":
+                for row in rows:
+                    with self._cursor(row) as cursor:
+                        cursor.skip(avro)
             case "unknown":
                 self._fail(rows)
         return pa.nulls(len(rows), pa.bool_())
@@ -76,16 +88,16 @@ class BatchReader:
         return members["member0"] if len(members) == 1 else _struct(members, len(rows))
 
     def _collection(self, avro: AvroType, rows: np.ndarray) -> pa.Array:
-        """Read every record's next item in step until all lists have ended."""
-        item = avro.element
-        if avro.kind == "map":
-            item = AvroType("record", fields=(("key", AvroType("string")), ("value", item)))
+        """Read every record's next item in step while many lists go on, then all that are left."""
+        item = avro.item
+        if not item.takes_space:
+            return self._empty_items(item, rows)
         owners, items = [], []
         going = np.arange(len(rows))
         left = np.zeros(len(rows), np.int64)
-        while len(going) or not items:
+        while len(going) >= _FEWEST_IN_STEP:
             between_blocks = going[left[going] == 0]
-            left[between_blocks] = self._block_sizes(rows[between_blocks], item)
+            left[between_blocks] = self._block_sizes(rows[between_blocks])
             going = going[(left[going] > 0) & ~self.broken[rows[going]]]
             if item.kind == "long":
                 counts, values = self._long_runs(rows[going], left[going])
@@ -94,26 +106,69 @@ class BatchReader:
             owners.append(np.repeat(going, counts))
             items.append(values)
             left[going] -= counts
-        owner = np.concatenate(owners)
-        flat = pa.concat_arrays(items).take(np.argsort(owner, kind="stable"))
+        counts, values = self._remaining_items(item, rows[going], left[going])
+        owner = np.concatenate([*owners, np.repeat(going, counts)])
+        flat = pa.concat_arrays([*items, values]).take(np.argsort(owner, kind="stable"))
         offsets = _offsets(np.bincount(owner, minlength=len(rows))).astype(np.int32)
         if avro.kind == "map":
             return pa.MapArray.from_arrays(offsets, flat.field("key"), flat.field("value"))
         return pa.ListArray.from_arrays(offsets, flat)
 
-    def _block_sizes(self, rows: np.ndarray, item: AvroType) -> np.ndarray:
+    def _remaining_items(
+        self, item: AvroType, rows: np.ndarray, left_in_block: np.ndarray
+    ) -> tuple[np.ndarray, pa.Array]:
+        """Find where the items of a few long lists begin, and read them as a batch of their own."""
+        starts, counts = [], np.zeros(len(rows), np.int64)
+        for place, (row, left) in enumerate(zip(rows, left_in_block.tolist())):
+            n_before = len(starts)
+            with self._cursor(row) as cursor:
+                for each in cursor.items(item, left):
+                    start = cursor.at
+                    cursor.skip(each)
+                    starts.append(start)
+            counts[place] = len(starts) - n_before
+        inner = copy(self)
+        inner._at, inner._end = np.array(starts, np.int64), np.repeat(self._end[rows], counts)
+        inner.broken = np.zeros(len(starts), bool)
+        values = inner._read(item, np.arange(len(starts)))
+        self._fail(np.repeat(rows, counts)[inner.broken])
+        return counts, values
+
+    def _empty_items(self, item: AvroType, rows: np.ndarray) -> pa.Array:
+        """Items without bytes are all alike, so only the sizes of their blocks are read."""
+        counts = np.zeros(len(rows), np.int64)
+        for place, row in enumerate(rows):
+            with self._cursor(row) as cursor:
+                count = sum(iter(cursor.block_size, 0)) * self._is_wanted
+                if count > _LONGEST_SPARK_ARRAY:
+                    raise BrokenRecord
+                counts[place] = count
+        value = self._read(item, rows[:1])
+        flat = pa.repeat(value[0], counts.sum()) if len(rows) else value
+        return pa.ListArray.from_arrays(pa.array(_offsets(counts), pa.int32()), flat)
+
+    @contextmanager
+    def _cursor(self, row: int) -> Iterator[Cursor]:
+        """Take one record aside; it goes on from wherever the cursor ends."""
+        cursor = Cursor(self._data.data, int(self._at[row]), int(self._end[row]))
+        try:
+            yield cursor
+            self._at[row] = cursor.at
+        except BrokenRecord:
+            self._fail(row)
+
+    def _block_sizes(self, rows: np.ndarray) -> np.ndarray:
         """Item counts of the next blocks. A negative count is followed by the size in bytes."""
         counts = self._longs(rows)
         self._longs(rows[counts < 0])
         counts = np.abs(counts)
-        room = self._end[rows] - self._at[rows] if _takes_space(item) else _MAX_EMPTY_ITEMS
-        self._fail(rows[(counts < 0) | (counts > room)])
+        self._fail(rows[(counts < 0) | (counts > self._end[rows] - self._at[rows])])
         return counts
 
     def _long_runs(self, rows: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, pa.Array]:
         """Whole blocks of longs at once: each value ends at the next byte below 128."""
         starts = self._at[rows]
-        reach = np.minimum(counts * _MAX_VARINT_BYTES, self._end[rows] - starts)
+        reach = np.minimum(counts * MAX_VARINT_BYTES, self._end[rows] - starts)
         offsets, ahead = _buffers(self._slices(starts, reach))
         value_ends = np.flatnonzero(ahead < 0x80) + 1
         firsts = np.searchsorted(value_ends, offsets, side="right")
@@ -144,7 +199,7 @@ class BatchReader:
         bits = np.zeros(len(starts), np.uint64)
         widths = np.zeros(len(starts), np.int64)
         going = np.arange(len(starts))
-        for place in range(_MAX_VARINT_BYTES):
+        for place in range(MAX_VARINT_BYTES):
             byte = self._data[starts[going] + place]
             bits[going] |= (byte & 0x7F).astype(np.uint64) << np.uint64(7 * place)
             widths[going] = place + 1
@@ -210,9 +265,3 @@ def _text(values: pa.BinaryArray) -> pa.StringArray:
         return values.cast(pa.string())
     except pa.ArrowInvalid:
         return pa.array([raw.decode(errors="replace") for raw in values.to_pylist()], pa.string())
-
-
-def _takes_space(avro: AvroType) -> bool:
-    if avro.kind == "record":
-        return any(_takes_space(field) for _, field in avro.fields)
-    return avro.size > 0 if avro.kind == "fixed" else avro.kind != "null"

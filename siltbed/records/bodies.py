@@ -18,9 +18,14 @@ _PARSED = r"""transform(array(try_parse_json(concat('[', body, ',0]'))), list ->
 
 
 class JsonBodies:
-    """Messages whose bodies are parsed once, ready to be conformed to any target columns."""
+    """Messages whose bodies are parsed once, ready to be conformed to any target columns.
+
+    A body that repeats a key is still an object, in which the last value counts. Spark decides that
+    only per session and only when a query runs, so this turns it on for the messages' session.
+    """
 
     def __init__(self, messages: DataFrame, registry: SchemaRegistry) -> None:
+        messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
         self.schemas = registry.schemas_for(messages)
         envelope = map(quoted, messages.drop("body").columns)
         self._carried = [*envelope, "IF(outcome = 'ok', NULL, body) AS body", "outcome"]

@@ -16,6 +16,7 @@ from siltbed.plans.ranges import POSITION
 from siltbed.records.binary import BatchReader, scatter
 from siltbed.records.conform import Unpacked
 from siltbed.records.schema import AvroType, table_schema, unpacked_type
+from siltbed.records.skipping import Cursor
 from siltbed.records.versions import by_schema, first_schema_id, is_known, record_columns
 from siltbed.sources.registry import SchemaRegistry
 
@@ -25,7 +26,7 @@ HEADER_BYTES = 5
 ENVELOPE = (*POSITION, "appended_at", "msg_key", "frame", "schema_id", "outcome")
 
 # Tasks get this code along with the function, so executors need no copy of the package.
-for _module in (AvroType.__module__, BatchReader.__module__, __name__):
+for _module in (AvroType.__module__, Cursor.__module__, BatchReader.__module__, __name__):
     cloudpickle.register_pickle_by_value(sys.modules[_module])
 
 

@@ -1,7 +1,8 @@
 """Avro schemas and the Spark types that they map to."""
 
+import dataclasses
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, replace
 from typing import Any
 
@@ -34,7 +35,11 @@ _SOURCE_MARK = "avro:"
 
 @dataclass(frozen=True)
 class AvroType:
-    """A node of an Avro schema. Undefined and recursive names have the kind ``unknown``."""
+    """A node of an Avro schema.
+
+    An undefined name has the kind ``unknown``. A name used within its own definition has the kind
+    ``recursive``, and ``scope`` leads to that definition.
+    """
 
     kind: str
     name: str = ""
@@ -46,6 +51,23 @@ class AvroType:
     element: "AvroType | None" = None
     fields: tuple[tuple[str, "AvroType"], ...] = ()
     branches: tuple["AvroType", ...] = ()
+    scope: Mapping[str, "AvroType"] | None = dataclasses.field(
+        default=None, compare=False, repr=False
+    )
+
+    @property
+    def item(self) -> "AvroType":
+        """What an array repeats, or a map's entry."""
+        if self.kind == "array":
+            return self.element
+        return AvroType("record", fields=(("key", AvroType("string")), ("value", self.element)))
+
+    @property
+    def takes_space(self) -> bool:
+        """Whether the binary encoding of a value has any bytes."""
+        if self.kind == "record":
+            return any(field.takes_space for _, field in self.fields)
+        return self.size > 0 if self.kind == "fixed" else self.kind != "null"
 
     @property
     def members(self) -> tuple["AvroType", ...]:
@@ -102,6 +124,7 @@ def _node(spec: Any, namespace: str, named: dict[str, AvroType]) -> AvroType:
         case {"type": "record" | "enum" | "fixed" as kind, "name": name}:
             if "." not in name:
                 name = f"{spec.get('namespace', namespace) or ''}.{name}".lstrip(".")
+            named[name] = AvroType("recursive", name, scope=named)
             fields = tuple(
                 (field["name"], _node(field["type"], name.rpartition(".")[0], named))
                 for field in spec.get("fields", ())

@@ -32,8 +32,6 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A JSON body that repeats a key is still an object; its last value counts.
-    "spark.sql.variant.allowDuplicateKeys": "true",
     **STATE_ON_DISK,
     # Every run and streaming batch repeats the same plans; these let it reuse the compiled code.
     "spark.sql.codegen.cache.maxEntries": "4000",
@@ -86,6 +84,11 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def is_single_process(spark: SparkSession) -> bool:
+    """Whether all tasks of the session run in its own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def side_by_side[T](
     spark: SparkSession, steps: Iterable[Callable[[], T]], at_once: int = 8
 ) -> list[T]:

@@ -1,8 +1,8 @@
 """Schema registries: from the ids on messages to their writer schemas."""
 
 import json
+import logging
 from collections.abc import Callable, Mapping
-from functools import cached_property
 from http import HTTPStatus
 from typing import Protocol
 from urllib.error import HTTPError
@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from siltbed.metadata import collect_metadata
 from siltbed.records.schema import AvroType, parse_schema
 
-MAX_SCHEMAS_PER_BATCH = 10_000
+_LOG = logging.getLogger(__name__)
 
 
 class SchemaRegistry(Protocol):
@@ -24,24 +24,16 @@ class SchemaRegistry(Protocol):
 class TableRegistry:
     """A registry kept as a table of ``schema_id`` and ``schema_text``.
 
-    A small one is used whole. A larger one is narrowed to the ids in use, at the price of one more
-    pass over the messages, to keep plans small.
+    Only the entries that a batch uses leave the table. One that is no schema counts as unknown.
     """
 
-    def __init__(self, schemas: DataFrame, use_whole_up_to: int = 32) -> None:
+    def __init__(self, schemas: DataFrame) -> None:
         self._schemas = schemas.select("schema_id", "schema_text")
-        self._use_whole_up_to = use_whole_up_to
 
     def schemas_for(self, messages: DataFrame) -> dict[int, AvroType]:
-        rows = self._first_rows
-        if len(rows) > self._use_whole_up_to:
-            used = self._schemas.join(messages.select("schema_id").distinct(), "schema_id")
-            rows = collect_metadata(used, MAX_SCHEMAS_PER_BATCH)
-        return {schema_id: parse_schema(text) for schema_id, text in sorted(rows)}
-
-    @cached_property
-    def _first_rows(self) -> list:
-        return self._schemas.take(self._use_whole_up_to + 1)
+        used = self._schemas.join(messages.select("schema_id").distinct(), "schema_id")
+        parsed = {n: _parse_entry(n, text) for n, text in sorted(collect_metadata(used))}
+        return {schema_id: schema for schema_id, schema in parsed.items() if schema}
 
 
 class HttpRegistry:
@@ -62,13 +54,14 @@ class HttpRegistry:
 
     def schemas_for(self, messages: DataFrame) -> dict[int, AvroType]:
         used = messages.select("schema_id").dropna().distinct()
-        schema_ids = sorted(row.schema_id for row in collect_metadata(used, MAX_SCHEMAS_PER_BATCH))
-        for schema_id in schema_ids:
-            if schema_id not in self._known:
-                self._fetch(schema_id)
-        return {n: self._known[n] for n in schema_ids if n in self._known}
-
-    def _fetch(self, schema_id: int) -> None:
+        found = {}
+        # Damaged frames can carry any number of ids, so these pass by instead of being gathered.
+        for (schema_id,) in used.toLocalIterator():
+            if schema := self._known.get(schema_id) or self._fetch(schema_id):
+                found[schema_id] = self._known[schema_id] = schema
+        return dict(sorted(found.items()))
+
+    def _fetch(self, schema_id: int) -> AvroType | None:
         """Only "not found" makes an id unknown; an outage must not quarantine good messages."""
         request = Request(f"{self._url}/schemas/ids/{schema_id}", headers=self._headers)
         try:
@@ -76,7 +69,15 @@ class HttpRegistry:
                 answer = json.load(response)
         except HTTPError as error:
             if error.code == HTTPStatus.NOT_FOUND:
-                return
+                return None
             raise
-        if answer.get("schemaType", "AVRO") == "AVRO":
-            self._known[schema_id] = parse_schema(answer["schema"])
+        is_avro = answer.get("schemaType", "AVRO") == "AVRO"
+        return _parse_entry(schema_id, answer["schema"]) if is_avro else None
+
+
+def _parse_entry(schema_id: int, text: str) -> AvroType | None:
+    try:
+        return parse_schema(text)
+    except (ValueError, LookupError, TypeError) as error:
+        _LOG.warning("schema %d cannot be read, so its messages cannot be: %r", schema_id, error)
+        return None

@@ -3,6 +3,7 @@
 import io
 import json
 import random
+import time
 from decimal import Decimal
 
 import pyarrow as pa
@@ -30,10 +31,9 @@ def array(items) -> dict:
     return {"type": "array", "items": items}
 
 
-def registry_of(spark, schemas: dict, **settings) -> TableRegistry:
+def registry_of(spark, schemas: dict) -> TableRegistry:
     rows = [(schema_id, json.dumps(schema)) for schema_id, schema in schemas.items()]
-    entries = metadata_frame(spark, rows, "schema_id LONG, schema_text STRING")
-    return TableRegistry(entries, **settings)
+    return TableRegistry(metadata_frame(spark, rows, "schema_id LONG, schema_text STRING"))
 
 
 MONEY = {"type": "fixed", "name": "m", "size": 4, "logicalType": "decimal", "precision": 9}
@@ -141,8 +141,10 @@ def unpacked(schema, read):
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(bodies(), max_size=6))
-def test_the_columnar_reader_agrees_with_reading_record_by_record(batch):
+@given(st.lists(bodies(), max_size=6), st.sampled_from([1, 12, 32]))
+def test_the_columnar_reader_agrees_with_reading_record_by_record(drawn, n_copies):
+    # Lists are read in step while many go on, and one by one after that.
+    batch = drawn * n_copies
     writer = parse_schema(json.dumps(EVERYTHING))
     reader = BatchReader(pa.array([b"skip", *batch], pa.large_binary())[1:])
     records = pa.table(reader.read_fields(writer, dict(writer.fields))).to_pylist()
@@ -156,6 +158,40 @@ def test_the_columnar_reader_agrees_with_reading_record_by_record(batch):
             assert plain(got | {"tags": dict(got["tags"])}) == plain(expected)
 
 
+def read_one(schema: dict, body: bytes, *wanted: str) -> dict | None:
+    reader = BatchReader(pa.array([body], pa.large_binary()))
+    fields = reader.read_fields(parse_schema(json.dumps(schema)), wanted)
+    return None if reader.broken[0] else pa.table(fields).to_pylist()[0]
+
+
+def test_items_without_bytes_are_read_by_their_count():
+    schema = record(gaps=array("null"), id="long")
+
+    def body(n_items: int) -> bytes:
+        return avro.varint(n_items) + avro.varint(0) + avro.varint(7)
+
+    assert read_one(schema, body(10_001), "gaps", "id") == {"gaps": [None] * 10_001, "id": 7}
+    assert read_one(schema, body(2**60), "id") == {"id": 7}
+    assert read_one(schema, body(2**60), "gaps") is None
+
+
+def test_fields_that_refer_to_their_own_record_are_stepped_over():
+    schema = record(parent=["null", "r"], children=array("r"), id="long")
+    leaf = b"\x00\x00\x02"
+    assert read_one(schema, b"\x02" + leaf + b"\x04" + leaf * 2 + b"\x00\x0e", "id") == {"id": 7}
+    assert read_one(schema, b"\x02" * 5_000 + leaf + b"\x00\x0e" * 5_000, "id") == {"id": 7}
+    assert read_one(schema, b"\x02" * 5_000, "id") is None
+    assert read_one(record(endless="r", id="long"), b"\x02", "id") is None
+
+
+def test_one_long_map_does_not_cost_a_step_of_the_batch_per_entry():
+    schema = record(tags={"type": "map", "values": "string"})
+    tags = {f"key {n}": str(n) for n in range(20_000)}
+    body, began = avro.to_binary(schema, {"tags": tags}, block=7_000), time.thread_time()
+    assert dict(read_one(schema, body, "tags")["tags"]) == tags
+    assert time.thread_time() - began < 1
+
+
 VERSIONS = {
     -1: record(id="int", pet=[CAT, DOG], dropped=array(CAT | {"name": "other"})),
     2: record(Pet=[DOG, CAT], ID=["null", "long"], price=MONEY | {"scale": 3}),
@@ -181,10 +217,9 @@ def target(spark) -> StructType:
     return StructType.fromDDL("id BIGINT, price DECIMAL(5,2)").add("pet", pet)
 
 
-@pytest.mark.parametrize("use_whole_up_to", [0, 32])
-def test_binary_versions_conform_to_one_target(spark, target, use_whole_up_to):
+def test_binary_versions_conform_to_one_target(spark, target):
     frames = [(avro.framed(n, avro.to_binary(VERSIONS[n], value)),) for n, value in WRITTEN]
-    registry = registry_of(spark, VERSIONS, use_whole_up_to=use_whole_up_to)
+    registry = registry_of(spark, VERSIONS)
     decoded = decode_frames(metadata_frame(spark, frames, "frame BINARY"), registry, target)
     assert rows_of(decoded.select(*target.names)) == CONFORMED
 
@@ -196,6 +231,22 @@ def test_json_versions_conform_to_the_same_target(spark, target):
     assert rows_of(decoded.select(*target.names)) == CONFORMED
 
 
+def test_a_repeated_key_is_no_fault_in_a_session_that_was_not_set_up_for_it(spark, target):
+    session = spark.newSession()
+    messages = metadata_frame(session, [(-1, '{"id":1,"id":2}')], "schema_id BIGINT, body STRING")
+    decoded = JsonBodies(messages, registry_of(session, VERSIONS)).conform(target)
+    assert decoded.select("outcome", "id").collect() == [("ok", 2)]
+
+
+@pytest.mark.parametrize("n_entries", [32, 33])
+def test_an_entry_that_is_no_schema_affects_only_its_own_messages(spark, target, n_entries):
+    entries = [(n, json.dumps(record(id="int")) if n else "not JSON") for n in range(n_entries)]
+    registry = TableRegistry(metadata_frame(spark, entries, "schema_id LONG, schema_text STRING"))
+    frames = metadata_frame(spark, [(avro.framed(n, b"\x02"),) for n in (0, 1)], "frame BINARY")
+    outcomes = decode_frames(frames, registry, target).select("outcome", "id").collect()
+    assert outcomes == [("unknown_schema", None), ("ok", 1)]
+
+
 def test_an_empty_registry_knows_no_schema(spark, target):
     frames = metadata_frame(spark, [(avro.framed(1, b""),)], "frame BINARY")
     assert decode_frames(frames, registry_of(spark, {}), target).first().outcome == "unknown_schema"

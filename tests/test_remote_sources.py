@@ -82,3 +82,11 @@ def test_the_registry_is_asked_once_per_schema_and_an_outage_is_an_error(spark):
     assert asked == [0, 1, 1]
     with pytest.raises(HTTPError):
         registry.schemas_for(spark.range(3).toDF("schema_id"))
+
+
+def test_any_number_of_junk_ids_is_merely_unknown(spark):
+    def not_found(request, timeout):
+        raise HTTPError(request.full_url, 404, "", None, None)
+
+    registry = HttpRegistry("http://registry.invalid/", open_url=not_found)
+    assert registry.schemas_for(spark.range(10_001).toDF("schema_id")) == {}
