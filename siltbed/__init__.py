@@ -9,18 +9,18 @@ from siltbed.session import build_session
 from siltbed.sinks.batches import BatchFolder
 from siltbed.sinks.jdbc import JdbcTable
 from siltbed.sinks.messages import relational_sink, table_sink
-from siltbed.sinks.relational import RelationalTable
-from siltbed.sinks.sqlite import SqliteTable
 from siltbed.sources.kafka import KafkaBroker
 from siltbed.sources.log import TableLog
 from siltbed.sources.offsets import FileOffsetStore
 from siltbed.sources.registry import HttpRegistry, TableRegistry
+from siltbed.table.lock import DeadlineError
 from siltbed.table.merge import delete_matching, insert_new, upsert
 from siltbed.table.spec import TableSpec
 from siltbed.table.versioned import VersionedTable
 
 __all__ = [
     "BatchFolder",
+    "DeadlineError",
     "FileOffsetStore",
     "HttpRegistry",
     "Ingestion",
@@ -28,9 +28,7 @@ __all__ = [
     "JsonBodies",
     "KafkaBroker",
     "OffsetRange",
-    "RelationalTable",
     "RunReport",
-    "SqliteTable",
     "TableLog",
     "TableRegistry",
     "TableSpec",

@@ -75,6 +75,8 @@ def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
     ingestion = Settings.load(spark, arguments.settings).ingestion(arguments.feed)
     for report in ingestion.drain() if arguments.drain else [ingestion.run_once()]:
         print(f"{report.n_messages} messages: {report.outcomes}")
+        if report.capped:
+            print(f"capped, with {sum(left.span for left in report.backlog)} offsets left")
 
 
 def _dry_run(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -92,8 +94,8 @@ def _retry(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _maintain(spark: SparkSession, arguments: argparse.Namespace) -> None:
     table = Settings.load(spark, arguments.settings).table(arguments.feed)
-    for path in sorted(table.paths(arguments.task(table))):
-        print(table.storage.url(path))
+    for url in sorted(map(table.url, arguments.task(table))):
+        print(url)
 
 
 def _audit(spark: SparkSession, arguments: argparse.Namespace) -> None:

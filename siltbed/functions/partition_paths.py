@@ -1,22 +1,31 @@
 """Partition paths, ``name=value/.../partition_version=N``: their values, and parsing them."""
 
 from siltbed.functions.sql import literal
-from siltbed.table.folders import NULL_FOLDER
+from siltbed.table.folders import ESCAPED, NULL_FOLDER, escape
 from siltbed.table.spec import VERSION
 
 _WELL_FORMED = rf"\A(?:[^/=]+=[^/]*/)+{VERSION}=[0-9]{{1,9}}\z"
 _ESCAPE = "%[0-9A-Fa-f]{2}"
-# Escaped, so many bytes still fit into a file name. A digest is longer, so it equals no such text.
-_LONGEST_VALUE = 64
+_DIGEST = r"\A~[0-9a-f]{64}\z"
+# The most bytes that HDFS and local file systems allow in the name of a folder.
+_LONGEST_NAME = 255
 
 
-def folder_value(text: str) -> str:
-    """A partition value for any text: the text itself, unless no folder can be named after it.
+def names_a_folder(column: str, text: str) -> str:
+    """Whether a folder can be named after this value of a text partition column.
 
-    Text that is too long, holds a NUL or spells the null folder becomes ``~`` and a digest.
+    It cannot if the escaped name is too long, or the text holds a NUL or could be taken for the
+    null folder or for a digest.
     """
-    fits = f"octet_length({text}) <= {_LONGEST_VALUE} AND instr({text}, chr(0)) = 0"
-    return f"IF({fits} AND {text} <> '{NULL_FOLDER}', {text}, '~' || sha2({text}, 256))"
+    n_bytes = f"octet_length({text}) + 2 * regexp_count({text}, {literal(ESCAPED.pattern)})"
+    fits = f"{n_bytes} < {_LONGEST_NAME - len(escape(column).encode())}"
+    is_reserved = f"{text} = '{NULL_FOLDER}' OR {text} RLIKE {literal(_DIGEST)}"
+    return f"({fits} AND instr({text}, chr(0)) = 0 AND NOT ({is_reserved}))"
+
+
+def folder_value(column: str, text: str) -> str:
+    """A partition value for any text: itself if it :func:`names_a_folder`, else its digest."""
+    return f"IF({names_a_folder(column, text)}, {text}, '~' || sha2({text}, 256))"
 
 
 def is_version_path(path: str) -> str:

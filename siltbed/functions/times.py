@@ -1,5 +1,7 @@
 """Epoch numbers to dates and instants, and instants to UTC calendar slots."""
 
+from pyspark.sql.types import DataType, DateType, TimestampType
+
 # 0001-01-01 and 9999-12-31 as days since 1970-01-01.
 FIRST_DAY = -719_162
 LAST_DAY = 2_932_896
@@ -44,3 +46,17 @@ def utc_week_micros(instant: str) -> str:
     first_monday = 4 * DAY_MICROS
     micros = f"unix_micros({instant})"
     return f"({micros} - pmod({micros} - {first_monday}, {7 * DAY_MICROS}))"
+
+
+def in_calendar_gap(value: str, data_type: DataType) -> str:
+    """Whether a date, or an instant in any time zone, is one that the reform of 1582 skipped.
+
+    Java's older date classes lack those days. For other types the condition is empty text.
+    """
+    match data_type:
+        case DateType():
+            return f"({value} BETWEEN DATE '1582-10-05' AND DATE '1582-10-14')"
+        case TimestampType():
+            first, last = "TIMESTAMP '1582-10-04 06:00:00Z'", "TIMESTAMP '1582-10-15 18:00:00Z'"
+            return f"({value} >= {first} AND {value} < {last})"
+    return ""

@@ -6,9 +6,10 @@ and the insert-only merge makes the replayed messages harmless.
 
 import hashlib
 import logging
+import time
 from collections.abc import Callable, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +21,8 @@ from siltbed.sinks.messages import Sink, table_sink
 from siltbed.sources.log import MessageLog, UnknownTopicError
 from siltbed.sources.offsets import OffsetStore, commit_ranges
 from siltbed.storage import Workspace
+from siltbed.table.lock import DeadlineError
+from siltbed.table.spec import ONE_DAY
 from siltbed.table.versioned import VersionedTable
 
 _LOG = logging.getLogger(__name__)
@@ -32,10 +35,23 @@ Decoder = Callable[[DataFrame], DataFrame]
 
 @dataclass(frozen=True)
 class RunReport:
-    """What one run read: its ranges, and how many messages had each decoding outcome."""
+    """What one run did.
+
+    Attributes:
+        ranges: What it read.
+        outcomes: How many messages had each decoding outcome.
+        committed: Where the next run begins, by topic and partition.
+        backlog: What the log held beyond the ranges when the run was planned.
+    """
 
     ranges: Sequence[OffsetRange]
     outcomes: dict[str, int]
+    committed: dict[tuple[str, int], int] = field(default_factory=dict)
+    backlog: Sequence[OffsetRange] = ()
+
+    @property
+    def capped(self) -> bool:
+        return bool(self.backlog)
 
     @property
     def n_messages(self) -> int:
@@ -56,6 +72,8 @@ class Ingestion:
         store_batch: Whether the decoded batch is written to shared storage, so that messages are
             fetched and parsed once however often the sinks scan them. A columnar log whose
             decoding is a plain projection is faster without.
+        deadline_seconds: A run that takes longer commits nothing, as a later one may have got
+            further meanwhile.
     """
 
     spark: SparkSession
@@ -66,24 +84,35 @@ class Ingestion:
     sinks: Sequence[Sink]
     quarantine: BatchFolder | None = None
     store_batch: bool = True
+    deadline_seconds: float = ONE_DAY
 
     def run_once(self) -> RunReport:
         """Ingest the next batch."""
-        return self.run(self.plan())
+        extents = self._extents()
+        return self.run(self.plan(extents), extents)
 
-    def run(self, ranges: Sequence[OffsetRange]) -> RunReport:
-        """Ingest and commit the given ranges."""
+    def run(self, ranges: Sequence[OffsetRange], extents: Sequence[OffsetRange] = ()) -> RunReport:
+        """Ingest and commit the given ranges; what ``extents`` have beyond them is the backlog."""
+        began = time.monotonic()
         report = self.deliver(ranges)
+        if time.monotonic() - began > self.deadline_seconds:
+            raise DeadlineError(f"the run is past its deadline of {self.deadline_seconds:g} s")
         commit_ranges(self.offsets, self.topics, ranges)
+        ends = {(r.topic, r.log_partition): r.until_offset for r in ranges}
+        rests = (e._replace(from_offset=ends[e.topic, e.log_partition]) for e in extents)
+        report = replace(report, committed=ends, backlog=[rest for rest in rests if rest.span > 0])
+        _LOG.info("committed %s", report.committed)
+        if report.capped:
+            _LOG.warning("the run was capped and leaves %s", report.backlog)
         return report
 
     def drain(self) -> list[RunReport]:
         """Work off, in capped runs, what is pending now. Only the first uses initial offsets."""
         resumed = replace(self, topics=[replace(spec, initial_offsets={}) for spec in self.topics])
         extents = self._extents()
-        reports = [self.run(self.plan(extents))]
-        while _has_offsets(ranges := resumed.plan(extents)):
-            reports.append(resumed.run(ranges))
+        reports = [self.run(self.plan(extents), extents)]
+        while reports[-1].capped:
+            reports.append(resumed.run(resumed.plan(extents), extents))
         return reports
 
     def plan(self, extents: Sequence[OffsetRange] | None = None) -> list[OffsetRange]:

@@ -1,5 +1,7 @@
 """The account records: their schema, their topic, and the versioned table that it feeds."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -14,6 +16,7 @@ from siltbed.records.conform import Unpacked
 from siltbed.records.schema import parse_schema
 from siltbed.sources.log import TableLog
 from siltbed.sources.offsets import newest_positions
+from siltbed.table.folders import Key
 from siltbed.table.spec import VERSION
 from siltbed.table.versioned import VersionedTable
 
@@ -22,6 +25,7 @@ LOADER = "loader"
 IDENTITY = ["id"]
 GROUP = ["group_id"]
 RECORD_KEY = [*IDENTITY, *GROUP]
+N_IDS = "count(DISTINCT id) + max(INT(id IS NULL))"
 BRIEF_COLUMNS = ["id", "group_id", VERSION, "account_level", "last_visited", "amount_payed"]
 FLAT_COLUMNS = [
     "id",
@@ -106,8 +110,13 @@ def commits_of(spark: SparkSession, data_dir: str, consumer_group: str = LOADER)
 
 def pending_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic's raw messages that the loader has yet to read. The scan skips the others."""
-    ranges = [OffsetRange(TOPIC, n, at, HIGHEST_OFFSET) for n, at in _positions(spark, data_dir)]
-    messages = read_table(spark, data_dir, "account_log").where(f"topic = '{TOPIC}'")
+    return at_or_past(read_table(spark, data_dir, "account_log"), dict(_positions(spark, data_dir)))
+
+
+def at_or_past(log: DataFrame, positions: Mapping[int, int]) -> DataFrame:
+    """The topic's messages from the given positions on, and all of any other partition."""
+    ranges = [OffsetRange(TOPIC, n, at, HIGHEST_OFFSET) for n, at in positions.items()]
+    messages = log.where(f"topic = '{TOPIC}'")
     return select_ranges(messages, ranges, keep_unranged=True) if ranges else messages
 
 
@@ -137,3 +146,15 @@ def group_totals(table: VersionedTable, **aggregates: str) -> DataFrame:
     """One row per registered group as a reader sees it now: version, n_rows and ``aggregates``."""
     folders = table.current().values()
     return group_figures(table.read_folders(folders), table.folder_frame(folders), **aggregates)
+
+
+def reader_view(table: VersionedTable, stage: str) -> DataFrame:
+    """The :func:`group_totals` with distinct ids and amounts, under the name of a job's stage."""
+    totals = group_totals(table, n_ids=N_IDS, total_payed="sum(amount_payed)")
+    return totals.selectExpr(f"'{stage}' AS stage", "*").fillna({"n_ids": 0})
+
+
+def is_even_group(key: Key) -> bool:
+    """Picks about half of the partitions; the null group is not among them."""
+    (group_id,) = key
+    return group_id is not None and int(group_id) % 2 == 0

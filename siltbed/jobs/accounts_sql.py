@@ -77,4 +77,14 @@ def after_run(name: str, messages: str, rows: str = "stored", versions: str = "v
     JOIN {name}_versions v ON {same("r", "v", "group_id")})"""
 
 
+def stage_view(stage: str, rows: str, versions: str, groups: str = "true") -> str:
+    """What a reader sees of each registered group at one stage of a job."""
+    return f"""
+SELECT '{stage}' AS stage, v.group_id, v.partition_version, count(r.partition_version) AS n_rows,
+       count(DISTINCT [r.id]) FILTER (r.partition_version IS NOT NULL) AS n_ids,
+       sum(r.amount_payed)::DECIMAL(18,2) AS total_payed
+FROM {versions} v LEFT JOIN {rows} r ON {same("v", "r", "group_id")}
+WHERE {groups} GROUP BY v.group_id, v.partition_version"""
+
+
 AFTER_ONE_RUN = f"{PENDING}, {after_run('merged', 'FROM pending')}"

@@ -63,9 +63,10 @@ def ingest_topic_once(
 def ingest_capped_run(spark: SparkSession, data_dir: str, cap: int = 100) -> DataFrame:
     """Do one run of at most ``cap`` offsets per partition, as a frequent schedule does.
 
-    Such a batch is tiny beside the table. Returns each group's version and totals afterwards.
+    Such a batch is tiny beside the table, so stored rows are copied without a shuffle. Returns each
+    group's version and totals afterwards.
     """
-    site, table = restored_site(spark, data_dir)
+    site, table = restored_site(spark, data_dir, copy_stored_rows=True)
     site.loader(table, max_messages=cap).run_once()
     return group_totals(table, total_payed="sum(amount_payed)")
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltbed.audits.merges import dry_run, ignored_changes, message_outcomes
-from siltbed.functions.partition_paths import folder_value
+from siltbed.functions.partition_paths import folder_value, names_a_folder
 from siltbed.jobs.accounts import (
     ACCOUNT_FIELDS,
     BRIEF_COLUMNS,
@@ -70,21 +70,26 @@ def repartition_by_text_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Move the accounts to a table partitioned by country and segment, and go on merging into it.
 
     Returns each partition's version and size. Keys such as ``007``, ``a/b`` or ``null`` name their
-    folders exactly. For those that no folder can be named after, rows also carry the key's text.
+    folders exactly. A key that no folder can be named after is filed under its digest, and only
+    then do the rows carry its text.
     """
     texts = {"country_code": "country_code", "segment": "preferences['segment']"}
-    key_text = F.struct(*(F.expr(f"nullif({text}, '') AS {name}") for name, text in texts.items()))
-    keys = {name: F.expr(folder_value(f"key_text.{name}")) for name in texts}
+    texts = {name: f"nullif({text}, '')" for name, text in texts.items()}
+    columns = {"key_order": F.struct(*map(F.expr, texts.values()))}
+    for name, text in texts.items():
+        columns[f"full_{name}"] = F.expr(f"IF({names_a_folder(name, text)}, NULL, {text})")
+        columns[name] = F.expr(folder_value(name, text))
     batches = [
-        rows.select(*ACCOUNT_FIELDS, key_text.alias("key_text")).withColumns(keys)
+        rows.select(*ACCOUNT_FIELDS).withColumns(columns)
         for rows in (current_rows(spark, data_dir), typed(_pending_records(spark, data_dir)))
     ]
-    table = Site(spark, data_dir).create_table("segments", batches[0].schema, partition_by=[*keys])
+    schema = batches[0].drop("key_order").schema
+    table = Site(spark, data_dir).create_table("segments", schema, partition_by=[*texts])
     for batch in batches:
-        insert_new(table, batch, order_by=["key_text"])
+        insert_new(table, batch, order_by=["key_order"])
     return (
         table.read()
-        .groupBy("key_text.country_code", "key_text.segment", VERSION)
+        .groupBy(*(F.coalesce(f"full_{name}", name).alias(name) for name in texts), VERSION)
         .agg(F.expr("count(*) AS n_rows"), F.expr("min(id) AS min_id"), F.expr("max(id) AS max_id"))
     )
 

@@ -1,29 +1,19 @@
 """What the recovery drills return, in DuckDB SQL."""
 
-from siltbed.jobs.accounts_sql import AFTER_ONE_RUN, PENDING, after_run, same
+from siltbed.jobs.accounts_sql import AFTER_ONE_RUN, PENDING, after_run, stage_view
 from siltbed.jobs.relational_sql import TOPIC_TO_RELATIONAL
 
-
-def _view(stage: str, rows: str, versions: str, groups: str = "true") -> str:
-    return f"""
-SELECT '{stage}' AS stage, v.group_id, v.partition_version, count(r.partition_version) AS n_rows,
-       count(DISTINCT [r.id]) FILTER (r.partition_version IS NOT NULL) AS n_ids,
-       sum(r.amount_payed)::DECIMAL(18,2) AS total_payed
-FROM {versions} v LEFT JOIN {rows} r ON {same("v", "r", "group_id")}
-WHERE {groups} GROUP BY v.group_id, v.partition_version"""
-
-
 RESTART_BEFORE_SWAP = f"""
 WITH {AFTER_ONE_RUN}
-{_view("stopped", "stored", "versions")}
-UNION ALL {_view("restarted", "merged", "merged_versions")}
+{stage_view("stopped", "stored", "versions")}
+UNION ALL {stage_view("restarted", "merged", "merged_versions")}
 """
 
 RESTART_DURING_SWAP = f"""
 WITH {AFTER_ONE_RUN}
-{_view("stopped", "merged", "merged_versions", "v.group_id % 2 = 0")}
-UNION ALL {_view("stopped", "stored", "versions", "v.group_id % 2 IS DISTINCT FROM 0")}
-UNION ALL {_view("restarted", "merged", "merged_versions")}
+{stage_view("stopped", "merged", "merged_versions", "v.group_id % 2 = 0")}
+UNION ALL {stage_view("stopped", "stored", "versions", "v.group_id % 2 IS DISTINCT FROM 0")}
+UNION ALL {stage_view("restarted", "merged", "merged_versions")}
 """
 
 RESTART_BEFORE_COMMIT = f"""
@@ -34,9 +24,17 @@ first_half AS (
 {after_run("run1", "FROM first_half")},
 {after_run("run2", "FROM pending", "run1", "run1_versions")},
 {after_run("run3", "FROM pending", "run2", "run2_versions")}
-{_view("stopped", "run1", "run1_versions")}
-UNION ALL {_view("restarted", "run2", "run2_versions")}
-UNION ALL {_view("replayed", "run3", "run3_versions")}
+{stage_view("stopped", "run1", "run1_versions")}
+UNION ALL {stage_view("restarted", "run2", "run2_versions")}
+UNION ALL {stage_view("replayed", "run3", "run3_versions")}
+"""
+
+MERGE_DEADLINE_TAKEOVER = f"""
+WITH {AFTER_ONE_RUN}
+SELECT * EXCLUDE (n_ids), IF(stage = 'expired', (SELECT count(*) FROM pending), 0) AS n_pending
+FROM ({stage_view("expired", "stored", "versions")}
+    UNION ALL {stage_view("taken_over", "merged", "merged_versions")}
+    UNION ALL {stage_view("woken", "merged", "merged_versions")})
 """
 
 # The same as one undisturbed run.

@@ -5,19 +5,31 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from siltbed.functions.times import utc_day
 from siltbed.jobs.accounts import (
     BRIEF_COLUMNS,
+    GROUP,
+    N_IDS,
     RECORD_KEY,
     current_rows,
     group_totals,
+    is_even_group,
+    reader_view,
     with_preference_entries,
 )
-from siltbed.jobs.site import Site
+from siltbed.jobs.site import Site, restored_site
 from siltbed.operators.joins import join_null_safe
 from siltbed.session import side_by_side
 from siltbed.table.maintenance import compact, count_files, purge_repeats, roll_back, vacuum
 from siltbed.table.spec import VERSION
-from siltbed.table.transfer import export_table, read_export, restore_table
+from siltbed.table.summary import refresh_summary
+from siltbed.table.transfer import (
+    export_table,
+    move_partitions,
+    read_export,
+    relocate,
+    restore_table,
+)
 
 FILE_FORMATS = ("parquet", "orc", "json", "csv")
 
@@ -114,6 +126,57 @@ def purge_stored_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def move_table_storage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the table to new storage in two steps, with an ingestion run between them.
+
+    Returns, per stage and group, what a reader sees and under which root the catalog has it.
+    """
+    site, old = restored_site(spark, data_dir)
+    table = relocate(old, site.workspace.url("new_root"))
+    new_root = f"{table.storage.qualified_root()}/"
+
+    def view(stage: str) -> DataFrame:
+        moved = {f: int(f.location.startswith(new_root)) for f in table.current().values()}
+        roots = table.folder_frame(moved, moved=moved).drop(VERSION)
+        return join_null_safe(reader_view(table, stage), roots, GROUP, "inner").selectExpr(
+            "stage",
+            "group_id",
+            VERSION,
+            "IF(moved = 1, 'new', 'old') AS storage_root",
+            "n_rows",
+            "n_ids",
+            "total_payed",
+        )
+
+    move_partitions(table, list(filter(is_even_group, table.current())))
+    views = [view("half_moved")]
+    site.loader(table).run_once()
+    views.append(view("ingested"))
+    move_partitions(table)
+    return reduce(DataFrame.union, [*views, view("moved")])
+
+
+def refresh_stored_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the table's totals by group and day of visit, ingest, and refresh what changed."""
+    site, table = restored_site(spark, data_dir)
+
+    def daily_totals(rows: DataFrame, refreshed: bool = False) -> DataFrame:
+        day, version = F.expr(utc_day("last_visited")), F.col(VERSION).alias("source_version")
+        return rows.groupBy("group_id", day.alias("visit_day"), version).agg(
+            F.expr("count(*) AS n_rows"),
+            F.expr(f"{N_IDS} AS n_ids"),
+            F.expr("sum(amount_payed) AS total_payed"),
+            F.lit(refreshed).alias("refreshed"),
+        )
+
+    columns = daily_totals(table.read_folders([])).schema
+    summary = site.create_table("summary", columns, identity=["visit_day"])
+    refresh_summary(summary, table, daily_totals)
+    site.loader(table).run_once()
+    refresh_summary(summary, table, partial(daily_totals, refreshed=True))
+    return summary.read().select(columns.names)
+
+
 def table_format_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the current rows, flattened, in each file format, and return all copies read back."""
     site = Site(spark, data_dir)

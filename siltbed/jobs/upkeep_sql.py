@@ -1,6 +1,6 @@
 """What the jobs that read and maintain the stored table return, in DuckDB SQL."""
 
-from siltbed.jobs.accounts_sql import ACCOUNT_FIELDS, STORED, same
+from siltbed.jobs.accounts_sql import ACCOUNT_FIELDS, AFTER_ONE_RUN, STORED, same, stage_view
 
 _EARLIER_VERSIONS = f"""{STORED},
 retained AS (
@@ -55,3 +55,25 @@ SELECT unnest(['parquet', 'orc', 'json', 'csv']) AS file_format, id, group_id, p
        [e.value FOR e IN preferences IF e.key = 'motto'][1] AS motto
 FROM stored
 """
+
+MOVE_TABLE_STORAGE = f"""
+WITH {AFTER_ONE_RUN}
+SELECT stage, group_id, partition_version,
+       CASE WHEN stage = 'moved' OR group_id % 2 = 0 THEN 'new'
+            WHEN EXISTS (FROM versions v WHERE {same("s", "v", "group_id", "partition_version")})
+            THEN 'old' ELSE 'new' END AS storage_root,
+       n_rows, n_ids, total_payed
+FROM ({stage_view("half_moved", "stored", "versions")}
+    UNION ALL {stage_view("ingested", "merged", "merged_versions")}
+    UNION ALL {stage_view("moved", "merged", "merged_versions")}) s
+"""
+
+REFRESH_STORED_SUMMARY = f"""
+WITH {AFTER_ONE_RUN},
+totals AS (
+    SELECT group_id, CAST(timezone('UTC', last_visited) AS DATE) AS visit_day,
+           partition_version AS source_version, count(*) AS n_rows, count(DISTINCT [id]) AS n_ids,
+           sum(amount_payed)::DECIMAL(18,2) AS total_payed
+    FROM merged GROUP BY ALL)
+SELECT *, EXISTS (FROM merged_fresh f WHERE {same("t", "f", "group_id")}) AS refreshed FROM totals t
+"""

@@ -19,7 +19,7 @@ from siltbed.sources.kafka import KafkaBroker
 from siltbed.sources.log import MessageLog, TableLog
 from siltbed.sources.offsets import FileOffsetStore, OffsetStore
 from siltbed.sources.registry import HttpRegistry, SchemaRegistry, TableRegistry
-from siltbed.table.spec import TableSpec
+from siltbed.table.spec import ONE_DAY, TableSpec
 from siltbed.table.versioned import VersionedTable
 
 _TARGETS = ("table", "relational", "quarantine")
@@ -57,6 +57,7 @@ class Settings:
             decode=lambda messages: decode_frames(messages, registry, self._columns(name)),
             sinks=sinks,
             quarantine=quarantine,
+            deadline_seconds=feed.get("table", {}).get("deadline_seconds", ONE_DAY),
         )
 
     def table(self, name: str) -> VersionedTable:

@@ -6,20 +6,21 @@ PySpark has no file API, so this module reaches Hadoop's through the JVM. Only a
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
-from functools import cache, partial
-from itertools import batched, chain
+from functools import cache
+from itertools import batched
 from pathlib import Path
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from siltbed.session import is_single_machine, side_by_side
+from siltbed.session import is_single_machine
 
 ABANDONED = "_abandoned"
 
-_LOOKUPS_PER_THREAD = 200
+_NAMES_PER_THREAD = 32
 
 
 def unique_name(label: str) -> str:
@@ -27,6 +28,12 @@ def unique_name(label: str) -> str:
     return f"{label}_{uuid.uuid4().hex[:16]}"
 
 
+def in_parallel(step: Callable[[str], object], names: Iterable[str]) -> None:
+    """Do a step for many names at once, as each call to an object store is slow."""
+    with ThreadPoolExecutor(32) as pool:
+        list(pool.map(lambda some: list(map(step, some)), batched(names, _NAMES_PER_THREAD)))
+
+
 class Storage:
     """The files below ``root``, addressed by relative names."""
 
@@ -40,6 +47,10 @@ class Storage:
         """The full location of ``name``."""
         return f"{self.root}/{name}" if name else self.root
 
+    def qualified_root(self) -> str:
+        """The root with its file system, as catalogs spell locations."""
+        return self._fs.makeQualified(self._path("")).toString()
+
     def mounted_path(self) -> Path | None:
         """The root as ordinary programs can open it; None on HDFS and object stores."""
         address = self._fs.makeQualified(self._path("")).toUri()
@@ -48,12 +59,6 @@ class Storage:
     def exists(self, name: str = "") -> bool:
         return self._fs.exists(self._path(name))
 
-    def existing(self, names: Iterable[str]) -> list[str]:
-        """Those of ``names`` that exist. Many are looked up at once, as object stores are slow."""
-        shares = batched(names, _LOOKUPS_PER_THREAD)
-        lookups = [partial(list, filter(self.exists, share)) for share in shares]
-        return list(chain.from_iterable(side_by_side(self.spark, lookups, at_once=32)))
-
     def make_folder(self, name: str = "") -> None:
         self._fs.mkdirs(self._path(name))
 

@@ -2,35 +2,37 @@
 
 import re
 from collections.abc import Iterable, Sequence
-from typing import NamedTuple, Self
-from urllib.parse import unquote
+from dataclasses import dataclass, field
 
 from siltbed.table.spec import VERSION
 
 # The folder name for a null partition value, and the characters that paths carry as %XX.
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
-_ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
+ESCAPED = re.compile(r"""[\x01-\x1f"#%'*/:=?\[\\\]^{\x7f]""")
 
 # A partition's values as text, in the order of the partition columns.
 Key = tuple[str | None, ...]
 
 
-class Folder(NamedTuple):
-    """One version of one partition."""
+@dataclass(frozen=True, order=True)
+class Folder:
+    """One version of one partition.
+
+    Attributes:
+        key: The typed values as Spark prints them, so that equal partitions have equal keys.
+        location: Where the folder was found; None for its usual place below the table's location.
+        spelling: The key as the catalog has it, such as ``01`` for 1.
+    """
 
     key: Key
     version: int
-
-    @classmethod
-    def from_path(cls, path: str) -> Self:
-        *values, version = (step.partition("=")[2] for step in path.split("/"))
-        key = (None if value == NULL_FOLDER else unquote(value, "latin-1") for value in values)
-        return cls(tuple(key), int(version))
+    location: str | None = field(default=None, compare=False)
+    spelling: Key | None = field(default=None, compare=False)
 
     def path(self, partition_by: Sequence[str]) -> str:
-        """The folder's path below the table's location."""
+        """The folder's usual path below the table's location."""
         steps = [
-            f"{_escape(name)}={NULL_FOLDER if value is None else _escape(value)}"
+            f"{escape(name)}={NULL_FOLDER if value is None else escape(value)}"
             for name, value in zip(partition_by, self.key, strict=True)
         ]
         return "/".join([*steps, f"{VERSION}={self.version}"])
@@ -41,5 +43,5 @@ def newest(folders: Iterable[Folder]) -> dict[Key, Folder]:
     return {folder.key: folder for folder in sorted(folders, key=lambda folder: folder.version)}
 
 
-def _escape(text: str) -> str:
-    return _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", text)
+def escape(text: str) -> str:
+    return ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", text)

@@ -7,11 +7,14 @@ from pyspark.sql.types import (
     DateType,
     MapType,
     StringType,
+    StructField,
     StructType,
     TimestampType,
 )
 
-from siltbed.functions.sql import literal, literal_list, type_name
+from siltbed.functions.nested import any_scalar
+from siltbed.functions.sql import literal, literal_list, quoted, type_name
+from siltbed.functions.times import in_calendar_gap
 
 _EXACT_TIMES = {
     "timeZone": "UTC",
@@ -33,31 +36,57 @@ _OPTIONS = {
     },
 }
 
+_LIKE_NULL_MARKER = literal(r"\A\\+N\z")
+
 
 def format_options(file_format: str) -> dict[str, str]:
     """The options for both writing and reading a format."""
     return dict(_OPTIONS.get(file_format.lower(), {}))
 
 
+def into_file(file_format: str, column: StructField) -> str:
+    """A table's column as it is written, so that no value comes back as another.
+
+    CSV reads the text of its null marker as null, so that text gets one more backslash. Times that
+    ORC would shift have no such way out within their type, and fail the write.
+    """
+    name = quoted(column.name)
+    match file_format.lower(), column.dataType:
+        case "csv", StringType():
+            return f"IF({name} RLIKE {_LIKE_NULL_MARKER}, {literal('\\')} || {name}, {name})"
+        case "orc", data_type if shifted := any_scalar(name, data_type, _shifted_by_orc):
+            refusal = literal(f"ORC cannot keep a date or time in {column.name}")
+            return f"IF({shifted}, raise_error({refusal}), {name})"
+    return name
+
+
+def from_file(file_format: str, column: StructField) -> str:
+    """Undoes :func:`into_file`."""
+    name = quoted(column.name)
+    if file_format.lower() == "csv" and isinstance(column.dataType, StringType):
+        return f"IF({name} RLIKE {_LIKE_NULL_MARKER}, substring({name}, 2), {name})"
+    return name
+
+
+def _shifted_by_orc(value: str, data_type: DataType) -> str:
+    """The days that the calendar reform of 1582 skipped, and the last second before 1970."""
+    skipped = in_calendar_gap(value, data_type)
+    if isinstance(data_type, TimestampType):
+        return f"{skipped} OR unix_micros({value}) BETWEEN -999000 AND -1"
+    return skipped
+
+
 def stored_form(file_format: str, column: str, data_type: DataType) -> tuple[str, str]:
-    """Expressions that take a column into a form the format keeps whole, and back out of it.
+    """Expressions that take a column into a type that the format keeps whole, and back out of it.
 
-    ORC shifts the last millisecond before 1970 and the days that the calendar reform of 1582
-    skipped, so it gets epoch numbers. CSV has no bytes or nested values, and reads the text of its
-    null marker as null, so text that starts with a backslash gets a second one.
+    ORC shifts some times, so it gets epoch numbers. CSV has no bytes or nested values.
     """
-    backslash = literal("\\")
     json_options = f"map({literal_list(text for pair in _EXACT_TIMES.items() for text in pair)})"
     match file_format.lower(), data_type:
         case "orc", TimestampType():
             return f"unix_micros({column})", f"timestamp_micros({column})"
         case "orc", DateType():
             return f"unix_date({column})", f"date_from_unix_date({column})"
-        case "csv", StringType():
-            return (
-                f"IF(startswith({column}, {backslash}), {backslash} || {column}, {column})",
-                f"IF(startswith({column}, {backslash}), substring({column}, 2), {column})",
-            )
         case "csv", BinaryType():
             return f"hex({column})", f"unhex({column})"
         case "csv", ArrayType() | MapType() | StructType():

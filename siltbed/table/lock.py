@@ -4,16 +4,24 @@ import logging
 import random
 import threading
 import time
-from contextlib import ExitStack
+from collections import defaultdict
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
 from typing import Self
 
 from py4j.protocol import Py4JError
 
-from siltbed.storage import OwnFolder, Storage
+from siltbed.storage import OwnFolder, Storage, unique_name
+from siltbed.table.spec import ONE_DAY
 
 _LOG = logging.getLogger(__name__)
 _WRITERS = "_writers"
 _HEARTBEAT = "heartbeat"
+_DEADLINE = "deadline-"
+
+
+class DeadlineError(TimeoutError):
+    """A run took longer than it may, and has changed nothing since."""
 
 
 class WriterLock:
@@ -22,16 +30,22 @@ class WriterLock:
     A writer leaves a ticket and then looks for other live ones. If it finds any, it withdraws and
     tries again after a random pause. That needs no atomic operation, only storage that lists what
     was just written, so it holds on object stores too. The ticket of a killed writer is no longer
-    renewed and is ignored once its lease has run out.
+    renewed and is ignored once its lease has run out. A ticket also states its writer's deadline,
+    after which it is ignored even if a hung writer goes on renewing it.
     """
 
     def __init__(
-        self, storage: Storage, lease_seconds: float = 300, wait_seconds: float = 86_400
+        self,
+        storage: Storage,
+        deadline_seconds: float = ONE_DAY,
+        lease_seconds: float = 300,
+        wait_seconds: float = 2 * ONE_DAY,
     ) -> None:
         self._storage = storage
+        self._deadline_seconds = deadline_seconds
         self._lease_seconds = lease_seconds
         self._wait_seconds = wait_seconds
-        self._valid_until = 0.0
+        self._valid_until = self._deadline = 0.0
         self._held = ExitStack()
 
     def __enter__(self) -> Self:
@@ -47,20 +61,41 @@ class WriterLock:
         self._held.close()
 
     def check(self) -> None:
-        """Fail if the lease ever ran out, since another writer may have taken over meanwhile."""
+        """Fail if the deadline or the lease has passed, as another writer may have taken over."""
+        if self.seconds_left() <= 0:
+            limit = f"its deadline of {self._deadline_seconds:g} s"
+            raise DeadlineError(f"the change to {self._storage.root} is past {limit}")
         if time.monotonic() > self._valid_until:
             raise TimeoutError(f"the lease on {self._storage.root} has run out")
 
+    def seconds_left(self) -> float:
+        return self._deadline - time.monotonic()
+
+    @contextmanager
+    def cancelling_late_jobs(self) -> Iterator[None]:
+        """Stop at the deadline the Spark jobs that the block starts."""
+        self.check()
+        context, tag = self._storage.spark.sparkContext, unique_name("writer")
+        alarm = threading.Timer(self.seconds_left(), context.cancelJobsWithTag, [tag])
+        context.addJobTag(tag)
+        alarm.start()
+        try:
+            yield
+        finally:
+            alarm.cancel()
+            context.removeJobTag(tag)
+            self.check()
+
     def _try_acquire(self) -> bool:
         with ExitStack() as attempt:
+            self._deadline = time.monotonic() + self._deadline_seconds
             self._valid_until = time.monotonic() + self._lease_seconds
             ticket = attempt.enter_context(
                 OwnFolder(self._storage.spark, self._storage.url(_WRITERS), "writer")
             )
             ticket.touch(_HEARTBEAT)
-            beats = self._storage.modified_at(f"{_WRITERS}/*/{_HEARTBEAT}")
-            storage_time = beats.pop(f"{_WRITERS}/{ticket.name}/{_HEARTBEAT}")
-            if any(storage_time - beat < self._lease_seconds for beat in beats.values()):
+            ticket.touch(f"{_DEADLINE}{self._deadline_seconds}")
+            if self._others_are_live(ticket.name):
                 return False
             released = threading.Event()
             renewal = threading.Thread(target=self._renew, args=(ticket, released), daemon=True)
@@ -70,6 +105,19 @@ class WriterLock:
             self._held = attempt.pop_all()
             return True
 
+    def _others_are_live(self, own_ticket: str) -> bool:
+        """Judged by the storage's clock alone, since those of the writers may differ."""
+        ends, now = defaultdict(list), 0.0
+        for path, modified in self._storage.modified_at(f"{_WRITERS}/*/*").items():
+            _, ticket, marker = path.split("/")
+            if ticket == own_ticket:
+                now = max(now, modified)
+            elif marker == _HEARTBEAT:
+                ends[ticket].append(modified + self._lease_seconds)
+            elif marker.startswith(_DEADLINE):
+                ends[ticket].append(modified + float(marker.removeprefix(_DEADLINE)))
+        return any(now < min(own) for own in ends.values())
+
     def _renew(self, ticket: OwnFolder, released: threading.Event) -> None:
         while not released.wait(self._lease_seconds / 5):
             began = time.monotonic()

@@ -9,7 +9,6 @@ from siltbed.functions.sql import quoted_list
 from siltbed.operators.dedup import keep_first
 from siltbed.storage import OwnFolder
 from siltbed.table.folders import Folder, Key, newest
-from siltbed.table.lock import WriterLock
 from siltbed.table.versioned import VersionedTable
 from siltbed.table.writer import Rewrite
 
@@ -21,8 +20,8 @@ def compact(table: VersionedTable) -> list[Folder]:
     def is_crowded(n_files: int, n_rows: int) -> bool:
         return n_files > (spec.max_files or n_files) or n_files >= 2 * spec.files_for(n_rows)
 
-    def stage() -> list[Folder]:
-        rewrite = Rewrite(table)
+    with table.lock() as lock:
+        rewrite = Rewrite(table, lock)
         folders = (
             _with_file_name(rewrite.stored)
             .groupBy(*spec.partition_by, "_file")
@@ -32,9 +31,8 @@ def compact(table: VersionedTable) -> list[Folder]:
         )
         found = table.by_key(folders)
         sizes = {key: f.n_rows for key, f in found.items() if is_crowded(f.n_files, f.n_rows)}
-        return rewrite.replace(rewrite.stored_in(sizes), sizes, full_files=True)
-
-    return table.change(stage)
+        rewrite.replace(rewrite.stored_in(sizes), sizes, full_files=True)
+        return rewrite.publish()
 
 
 def count_files(table: VersionedTable) -> dict[Folder, int]:
@@ -45,13 +43,12 @@ def count_files(table: VersionedTable) -> dict[Folder, int]:
 def purge_repeats(table: VersionedTable) -> list[Folder]:
     """Rewrite the partitions that hold an identity more than once, keeping any one row of it."""
 
-    def stage() -> list[Folder]:
-        rewrite = Rewrite(table)
+    with table.lock() as lock:
+        rewrite = Rewrite(table, lock)
         n_identities = f"count(DISTINCT struct({quoted_list(table.spec.identity)}))"
         sizes = table.count_by_key(rewrite.stored, having=f"count(*) > {n_identities}")
-        return rewrite.replace(keep_first(rewrite.stored_in(sizes), table.spec.record_key), sizes)
-
-    return table.change(stage)
+        rewrite.replace(keep_first(rewrite.stored_in(sizes), table.spec.record_key), sizes)
+        return rewrite.publish()
 
 
 def roll_back(table: VersionedTable, keys: Collection[Key] | None = None) -> list[Folder]:
@@ -59,8 +56,8 @@ def roll_back(table: VersionedTable, keys: Collection[Key] | None = None) -> lis
 
     Only the catalog changes. Returns the folders that became current.
     """
-    with WriterLock(table.storage) as lock:
-        targets = _rollback_targets(table, table.count_by_folder(table.read_storage()))
+    with table.lock() as lock:
+        targets = _rollback_targets(table, table.stored_folders())
         if keys is not None:
             targets = {key: targets[key] for key in keys if key in targets}
         lock.check()
@@ -75,8 +72,10 @@ def roll_back(table: VersionedTable, keys: Collection[Key] | None = None) -> lis
 
 def obsolete_folders(table: VersionedTable) -> set[Folder]:
     """The folders with rows that are neither current nor what a rollback would return to."""
-    stored = table.count_by_folder(table.read_storage()).keys()
-    return stored - {*table.current().values(), *_rollback_targets(table, stored).values()}
+    stored, current = table.stored_folders(), table.current().values()
+    in_use = {folder.location for folder in current}
+    spare = stored - {*current, *_rollback_targets(table, stored).values()}
+    return {folder for folder in spare if folder.location not in in_use}
 
 
 def vacuum(table: VersionedTable, owner: OwnFolder) -> set[Folder]:
@@ -87,12 +86,12 @@ def vacuum(table: VersionedTable, owner: OwnFolder) -> set[Folder]:
     """
     if not owner.holds(table.storage.root):
         raise PermissionError(f"{table.spec.name} was not created by this run")
-    with WriterLock(table.storage) as lock:
-        table.unregister_shadowed()
-        obsolete = obsolete_folders(table)
-        for path in table.paths(obsolete):
+    with table.lock() as lock:
+        Rewrite(table, lock).publish()
+        obsolete, root = obsolete_folders(table), table.storage.qualified_root()
+        for folder in obsolete:
             lock.check()
-            owner.remove(table.storage.url(path))
+            owner.remove(table.storage.url(folder.location.removeprefix(f"{root}/")))
     return obsolete
 
 

@@ -1,14 +1,14 @@
 """Merging batches into a versioned table.
 
-Every merge first works out which partitions really change, from the key columns where it can, and
-rewrites only those. Applying a batch a second time therefore writes nothing, which is what makes it
-safe to replay messages after a crash. A batch is read more than once, and must give the same rows.
+A merge reads its batch once and stores it, reduced to one row per record. It then works out which
+partitions really change, and rewrites only those. Applying a batch a second time therefore changes
+nothing, which is what makes it safe to replay messages after a crash.
 """
 
 from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltbed.functions.compare import fingerprint
@@ -18,7 +18,8 @@ from siltbed.operators.dedup import keep_first, keep_last
 from siltbed.operators.joins import absent_from, can_broadcast, join_null_safe, narrow_to
 from siltbed.plans.inserts import plan_inserts
 from siltbed.storage import Workspace
-from siltbed.table.folders import Folder, Key
+from siltbed.table.folders import Folder
+from siltbed.table.lock import WriterLock
 from siltbed.table.spec import VERSION
 from siltbed.table.versioned import VersionedTable
 from siltbed.table.writer import Rewrite
@@ -35,10 +36,11 @@ def insert_new(
 ) -> list[Folder]:
     """Add the records whose identity their partition lacks; stored rows always win.
 
-    The batch is first reduced to each identity's lowest row by ``order_by``: one in all, or with
-    ``per_partition`` one in each partition. Returns the folders written.
+    The batch is first reduced to each identity's lowest row by ``order_by``, and then by partition:
+    one in all, or with ``per_partition`` one in each partition. Returns the folders written.
     """
-    return table.change(lambda: stage_new(table, batch, order_by, per_partition))
+    with table.lock() as lock:
+        return _write_new(table, lock, batch, order_by, per_partition).publish()
 
 
 def stage_new(
@@ -47,28 +49,29 @@ def stage_new(
     order_by: Sequence[str] = (),
     per_partition: bool = False,
 ) -> list[Folder]:
-    """The first half of :func:`insert_new`: write the folders, but show them to no reader yet.
+    """The first half of :func:`insert_new`: write the folders, but show them to no reader yet."""
+    with table.lock() as lock:
+        return _write_new(table, lock, batch, order_by, per_partition).written
 
-    A replayed batch ends with the plan, and a batch of nothing but new records is written without
-    being joined to the table.
-    """
-    spec = table.spec
-    rows = table.align(batch, keep=order_by)
-    merge = _Merge(table, rows)
 
-    def firsts(frame: DataFrame) -> DataFrame:
-        # Ties go to the lowest partition, so that plan, write and retried tasks all agree.
-        one_per = spec.record_key if per_partition else spec.identity
-        return keep_first(frame, one_per, [*order_by, *spec.partition_by])
-
-    if not merge.n_stored:
-        # Nothing to plan. A partition whose rows all lose to copies elsewhere gets no folder.
-        return table.on_storage(merge.rewrite.replace(firsts(rows), merge.n_sent))
-    plan = merge.plan(firsts(_only(rows, *spec.record_key, *order_by)))
-    sizes = {key: (merge.n_stored[key], part.n_fresh) for key, part in plan.items() if part.n_fresh}
-    overlapping = [key for key, part in plan.items() if part.n_fresh < part.n_batch]
-    fresh = absent_from(firsts(rows), merge.candidates_in(overlapping), spec.record_key)
-    return merge.rewrite.extend(fresh, sizes)
+def _write_new(
+    table: VersionedTable,
+    lock: WriterLock,
+    batch: DataFrame,
+    order_by: Sequence[str],
+    per_partition: bool,
+) -> Rewrite:
+    spec = table.spec
+    one_per = spec.record_key if per_partition else spec.identity
+    firsts = keep_first(table.align(batch, keep=order_by), one_per, [*order_by, *spec.partition_by])
+    with Workspace(table.spark, "merge") as scratch:
+        merge = _Merge(table, lock, scratch.save(firsts))
+        fresh, n_fresh = merge.records, merge.n_sent
+        if merge.n_stored:
+            fresh = scratch.save(absent_from(merge.records, merge.candidates, spec.record_key))
+            n_fresh = table.count_by_key(fresh)
+        merge.rewrite.extend(fresh, {key: (merge.n_stored[key], n) for key, n in n_fresh.items()})
+    return merge.rewrite
 
 
 def upsert(
@@ -83,28 +86,27 @@ def upsert(
     are compared only in partitions that gain no record, since the others change in any case.
     Returns the folders written.
     """
-    record_key, order = table.spec.record_key, [*order_by, "_delete"]
+    spec, order = table.spec, [*order_by, "_delete"]
     deletes = f"{quoted(delete_flag)} <=> true" if delete_flag else "false"
-
-    def stage() -> list[Folder]:
-        rows = table.align(batch.selectExpr("*", f"{deletes} AS _delete"), keep=order)
-        merge = _Merge(table, rows)
-
-        def winners_in(keys: Collection[Key]) -> DataFrame:
-            return keep_last(rows.where(table.in_partitions(keys)), record_key, order)
-
-        winning_keys = keep_last(_only(rows, *record_key, *order), record_key, order)
-        plan = merge.plan(winning_keys.where("NOT _delete"))
-        sizes = {key: merge.n_stored[key] + p.n_fresh for key, p in plan.items() if p.n_fresh}
+    rows = table.align(batch.selectExpr("*", f"{deletes} AS _delete"), keep=order)
+
+    with table.lock() as lock, Workspace(table.spark, "merge") as scratch:
+        merge = _Merge(table, lock, scratch.save(keep_last(rows, spec.record_key, order)))
+        living = merge.records.where("NOT _delete")
+        plan = plan_inserts(living, merge.candidates, spec.identity, spec.partition_by)
+        growing = table.by_key(plan.where("n_fresh > 0"))
+        sizes = {key: merge.n_stored[key] + part.n_fresh for key, part in growing.items()}
         if unsure := merge.n_stored.keys() - sizes.keys():
-            changes = _effective(table, winners_in(unsure), merge.candidates_in(unsure))
+            stored = merge.narrowed(merge.rewrite.stored_in(unsure))
+            changes = _effective(table, table.rows_in(merge.records, unsure), stored)
             sizes |= {key: merge.n_stored[key] for key in table.count_by_key(changes)}
-        sent = lookup(_only(rows, *record_key), merge.n_sent.total())
-        kept = absent_from(merge.rewrite.stored_in(sizes).drop(VERSION), sent, record_key)
-        added = _only(winners_in(sizes).where("NOT _delete"), *kept.columns)
-        return merge.rewrite.replace(kept.union(added), sizes)
 
-    return table.change(stage)
+        sent = lookup(merge.records.select(*map(quoted, spec.record_key)), merge.n_sent.total())
+        kept = merge.rewrite.stored_in(sizes).drop(VERSION)
+        kept = join_null_safe(kept, sent, spec.record_key, "left_anti")
+        added = table.rows_in(living, sizes).select(*map(quoted, kept.columns))
+        merge.rewrite.replace(kept.union(added), sizes)
+        return merge.rewrite.publish()
 
 
 def delete_matching(table: VersionedTable, keys: DataFrame) -> list[Folder]:
@@ -113,45 +115,37 @@ def delete_matching(table: VersionedTable, keys: DataFrame) -> list[Folder]:
     Nulls match nothing. A partition that loses all its rows gets an empty version, so that it
     never falls back to an older one. Returns the folders written.
     """
-
-    def stage() -> list[Folder]:
-        rewrite = Rewrite(table)
-        with Workspace(table.spark, "merge") as scratch:
-            doomed = scratch.save(keys.distinct()).selectExpr("*", "true AS _doomed")
-            marked = rewrite.stored.join(doomed, keys.columns, "left")
-            sizes = table.count_by_key(marked, having="bool_or(_doomed)")
-            kept = rewrite.stored_in(sizes).join(doomed, keys.columns, "left_anti")
-            return rewrite.replace(kept, sizes)
-
-    return table.change(stage)
+    with table.lock() as lock, Workspace(table.spark, "merge") as scratch:
+        rewrite = Rewrite(table, lock)
+        doomed = scratch.save(keys.distinct()).selectExpr("*", "true AS _doomed")
+        marked = rewrite.stored.join(doomed, keys.columns, "left")
+        sizes = table.count_by_key(marked, having="bool_or(_doomed)")
+        rewrite.replace(rewrite.stored_in(sizes).join(doomed, keys.columns, "left_anti"), sizes)
+        return rewrite.publish()
 
 
 class _Merge:
-    """A batch beside the stored rows of the partitions that it names, both counted by partition.
+    """Saved records beside the stored rows of their partitions, both counted by partition.
 
-    The stored rows that may share a key with the batch are its candidates. For a small batch they
-    are picked out in the scan, so that a huge table's keys are not shuffled for its sake.
+    The stored rows that may share a key with a record are the ``candidates``.
     """
 
-    def __init__(self, table: VersionedTable, rows: DataFrame) -> None:
-        self._table = table
-        self.n_sent = Counter(table.count_by_key(rows))
-        self.rewrite = Rewrite(table, self.n_sent)
-        self.n_stored = Counter(table.count_by_key(self.rewrite.stored))
-        self._candidates = self.rewrite.stored
+    def __init__(self, table: VersionedTable, lock: WriterLock, records: DataFrame) -> None:
+        self._spec = table.spec
+        self.records = records
+        self.n_sent = Counter(table.count_by_key(records))
+        self.rewrite = Rewrite(table, lock, self.n_sent)
+        stored = self.rewrite.stored
+        self.n_stored = Counter(table.count_by_key(stored) if self.rewrite.current else {})
+        self.candidates = self.narrowed(stored)
+
+    def narrowed(self, stored: DataFrame) -> DataFrame:
+        """A small batch picks its keys in the scan, so a huge table is not shuffled for it."""
         n_rows = self.n_sent.total()
-        worthwhile = max(table.spec.rows_per_file, SMALL_BATCH_RATIO * n_rows)
+        worthwhile = max(self._spec.rows_per_file, SMALL_BATCH_RATIO * n_rows)
         if can_broadcast(n_rows) and self.n_stored.total() >= worthwhile:
-            self._candidates = narrow_to(self._candidates, rows, table.spec.record_key, n_rows)
-
-    def candidates_in(self, keys: Collection[Key]) -> DataFrame:
-        return self._candidates.where(self._table.in_partitions(keys))
-
-    def plan(self, records: DataFrame) -> dict[Key, Row]:
-        """Per partition, how many ``records`` there are (``n_batch``) and are new (``n_fresh``)."""
-        spec = self._table.spec
-        counts = plan_inserts(records, self._candidates, spec.identity, spec.partition_by)
-        return self._table.by_key(counts.drop("n_stored"))
+            return narrow_to(stored, self.records, self._spec.record_key, n_rows)
+        return stored
 
 
 def _effective(table: VersionedTable, winners: DataFrame, stored: DataFrame) -> DataFrame:
@@ -166,7 +160,3 @@ def _effective(table: VersionedTable, winners: DataFrame, stored: DataFrame) ->
     return join_null_safe(winners, held, key, "left").where(
         f"IF(_delete, _n_held > 0, NOT (_n_held <=> 1 AND _held <=> {content}))"
     )
-
-
-def _only(rows: DataFrame, *names: str) -> DataFrame:
-    return rows.select(*map(quoted, dict.fromkeys(names)))

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 VERSION = "partition_version"
+ONE_DAY = 86_400
 
 
 def record_key(identity: Sequence[str], partition_by: Sequence[str]) -> list[str]:
@@ -27,6 +28,11 @@ class TableSpec:
         rows_per_file: The rows of a full file, and about the most that one task writes.
         max_files: The most files per folder. It also limits the tasks that share a partition, so
             leave it unset where partitions can grow large.
+        copy_stored_rows: Whether an insert copies a partition's stored rows from scan to file, and
+            shuffles only the new ones. That suits small batches into large partitions. It adds
+            files with every merge, so it rules out ``max_files`` and calls for compaction.
+        deadline_seconds: How long a writer may hold the table. After that it fails before it
+            changes anything more, and others go ahead without it.
     """
 
     name: str
@@ -37,6 +43,8 @@ class TableSpec:
     file_format: str = "parquet"
     rows_per_file: int = 500_000
     max_files: int | None = None
+    copy_stored_rows: bool = False
+    deadline_seconds: float = ONE_DAY
 
     def __post_init__(self) -> None:
         if not re.fullmatch(r"\w+\.\w+", self.name, re.ASCII):
@@ -47,6 +55,10 @@ class TableSpec:
             raise ValueError(f"{self.name} needs partition columns other than {VERSION}")
         if self.rows_per_file < 1 or (self.max_files is not None and self.max_files < 1):
             raise ValueError(f"{self.name}: rows_per_file and max_files must be at least 1")
+        if self.copy_stored_rows and self.max_files is not None:
+            raise ValueError(f"{self.name}: copy_stored_rows cannot keep to max_files")
+        if self.deadline_seconds <= 0:
+            raise ValueError(f"{self.name}: deadline_seconds must be positive")
 
     @property
     def record_key(self) -> list[str]:

@@ -1,6 +1,7 @@
-"""Copying rows that already carry their version into a new versioned table."""
+"""Copying rows that already carry their version: into a new table, or to new storage."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -11,11 +12,11 @@ from siltbed.functions.sql import quoted, quoted_list
 from siltbed.metadata import lookup
 from siltbed.operators.joins import join_null_safe
 from siltbed.session import side_by_side
-from siltbed.table.folders import Folder
+from siltbed.table.folders import Folder, Key
 from siltbed.table.formats import stored_form
 from siltbed.table.spec import VERSION, TableSpec
 from siltbed.table.versioned import VersionedTable
-from siltbed.table.writer import cut_into_files, write_folders
+from siltbed.table.writer import Rewrite, cut_into_files, write_files
 
 
 def restore_table(
@@ -38,7 +39,7 @@ def restore_table(
 
 def _write(table: VersionedTable, rows: DataFrame) -> list[Folder]:
     sizes = table.count_by_folder(rows)
-    write_folders(table, cut_into_files(table, rows, sizes), sizes)
+    write_files(table.spec, cut_into_files(table, rows, sizes), table.storage.root)
     return list(sizes)
 
 
@@ -52,7 +53,38 @@ def _write_file_for_file(table: VersionedTable, rows: DataFrame, file_column: st
     slot = F.expr(f"shiftrightunsigned(hash({quoted_list(folder)}), 2) + _file_no")
     n_tasks = max([table.spark.sparkContext.defaultParallelism, *n_files.values()])
     placed = numbered.repartitionById(n_tasks, slot).drop(file_column, "_file_no")
-    write_folders(table, placed, n_files)
+    write_files(table.spec, placed, table.storage.root)
+
+
+def relocate(table: VersionedTable, location: str) -> VersionedTable:
+    """The same table with its new versions going to ``location``; its folders stay where they are.
+
+    The writer lock moves along, so every writer must open the table again after this.
+    """
+    moved = VersionedTable(table.spark, replace(table.spec, location=location))
+    with table.lock():
+        moved.claim_location()
+        moved.set_location(location)
+    return moved
+
+
+def move_partitions(table: VersionedTable, keys: Collection[Key] | None = None) -> list[Folder]:
+    """Copy the current folders that lie elsewhere, or only those in ``keys``, below the table's.
+
+    Rows go from scan to file without a shuffle and keep their version. The catalog learns of a copy
+    only when it is complete, and the old files stay. Returns the folders that moved.
+    """
+    root, columns = table.storage.qualified_root(), table.spec.partition_by
+    with table.lock() as lock:
+        rewrite = Rewrite(table, lock, keys)
+        homes = {folder: f"{root}/{folder.path(columns)}" for folder in rewrite.current.values()}
+        away = [folder for folder, home in homes.items() if folder.location != home]
+        if away:
+            rewrite.write(table.read_folders(away), away)
+        for folder in away:
+            lock.check()
+            table.set_location(homes[folder], folder)
+    return away
 
 
 def export_table(spec: TableSpec, rows: DataFrame) -> VersionedTable:

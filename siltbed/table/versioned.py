@@ -6,27 +6,32 @@ registered version, so they see a partition either before or after a change, whe
 """
 
 import json
-import logging
-from collections.abc import Callable, Collection, Iterable, Mapping, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterable, Mapping, Sequence
+from dataclasses import replace
+from functools import reduce
 from itertools import batched
 from typing import Self
+from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import IntegerType, StringType, StructType
 
-from siltbed.functions.sql import literal, literal_list, null_of, quoted, quoted_list, type_name
-from siltbed.metadata import collect_metadata, metadata_frame
+from siltbed.functions.nested import field_by_name
+from siltbed.functions.sql import literal, quoted, quoted_list, type_name
+from siltbed.metadata import collect_metadata, lookup, metadata_frame
+from siltbed.operators.joins import join_null_safe
 from siltbed.session import LIST_WITH_FEW_TASKS, unless_set
 from siltbed.storage import Storage
+from siltbed.table.catalog import list_partitions
 from siltbed.table.folders import NULL_FOLDER, Folder, Key, newest
-from siltbed.table.formats import format_options
+from siltbed.table.formats import format_options, from_file
 from siltbed.table.lock import WriterLock
 from siltbed.table.spec import VERSION, TableSpec
 
-_LOG = logging.getLogger(__name__)
 _PARTITIONS_PER_STATEMENT = 500
+_KEEP_SPELLING = {"spark.sql.legacy.skipTypeValidationOnAlterPartition": "true"}
 
 
 class VersionedTable:
@@ -39,15 +44,9 @@ class VersionedTable:
 
     @classmethod
     def create(cls, spark: SparkSession, spec: TableSpec, columns: StructType) -> Self:
-        """Create an empty table of ``columns``, the partition columns among them.
-
-        A location that holds partitions already is refused. It belongs to a table in some other
-        catalog, whose folders would be taken for leftovers.
-        """
+        """Create an empty table of ``columns``, the partition columns among them."""
         table = cls(spark, spec)
-        if table.storage.modified_at("*=*"):
-            raise FileExistsError(f"{spec.location} holds partitions; is this the right catalog?")
-        table.storage.make_folder()
+        table.claim_location()
         definitions = columns.toNullable().toDDL()
         options = {**format_options(spec.file_format), "path": spec.location}
         spark.sql(
@@ -75,6 +74,13 @@ class VersionedTable:
             layout["file_format"] = entry["provider"]
         return cls(spark, TableSpec(name, entry["location"], identity, partition_by, **layout))
 
+    def claim_location(self) -> None:
+        """Refuse a location with partitions: they are another table's, and would be set aside."""
+        if self.storage.modified_at("*=*"):
+            location = self.spec.location
+            raise FileExistsError(f"{location} holds partitions; is this the right catalog?")
+        self.storage.make_folder()
+
     def schema(self, with_partition_columns: bool = True) -> StructType:
         """The record columns as the catalog has them now, in its order and without the version."""
         left_out = {VERSION} if with_partition_columns else {VERSION, *self.spec.partition_by}
@@ -86,103 +92,109 @@ class VersionedTable:
         self.spark.sql(f"ALTER TABLE {self.spec.name} ADD COLUMNS ({definitions})")
 
     def align(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """Match ``rows`` to the table's columns by name, ignoring case.
+        """Match ``rows`` to the table's columns by name, ignoring case, at every depth.
 
         Missing columns become null, and others are dropped unless listed in ``keep``. Partition
         values that a folder name cannot tell from null, such as empty text, become null.
         """
-        schema = self.schema()
-        given = {name.lower(): name for name in rows.columns}
+        schema, given = self.schema(), {name.lower() for name in rows.columns}
         if missing := [name for name in self.spec.record_key if name.lower() not in given]:
             raise ValueError(f"rows for {self.spec.name} lack the key columns {missing}")
         columns = []
         for field in schema:
-            value = null_of(field.dataType)
-            if source := given.get(field.name.lower()):
-                value = f"CAST({quoted(source)} AS {type_name(field.dataType)})"
+            value = field_by_name("", rows.schema, field)
             if field.name in self.spec.partition_by and isinstance(field.dataType, StringType):
                 value = f"IF({value} IN ('', '{NULL_FOLDER}'), NULL, {value})"
             columns.append(f"{value} AS {quoted(field.name)}")
         taken = {name.lower() for name in schema.names}
         return rows.selectExpr(*columns, *(quoted(n) for n in keep if n.lower() not in taken))
 
-    def registered(self) -> list[Folder]:
-        """All folders in the catalog; an interrupted switch leaves two for a partition."""
-        listing = collect_metadata(self.spark.sql(f"SHOW PARTITIONS {self.spec.name}"))
-        return [Folder.from_path(path) for (path,) in listing]
+    def lock(self) -> WriterLock:
+        """What a writer holds from reading the catalog until it has switched versions."""
+        return WriterLock(self.storage, self.spec.deadline_seconds)
+
+    def registered(self, keys: Collection[Key] | None = None) -> list[Folder]:
+        """The folders in the catalog, of all partitions or only of those in ``keys``.
+
+        An interrupted switch leaves two for a partition. Two spellings of one key and version are
+        refused, as neither can be said to hold the partition.
+        """
+        if keys is None:
+            folders = self._list(None)
+        else:
+            shares = map(set, batched(keys, _PARTITIONS_PER_STATEMENT))
+            folders = [f for some in shares for f in self._list(some) if f.key in some]
+        if twice := [folder for folder, n in Counter(folders).items() if n > 1]:
+            raise ValueError(f"{self.spec.name} has {twice[0]} under several spellings")
+        return folders
 
-    def current(self) -> dict[Key, Folder]:
-        """The folder that readers see, for each registered partition."""
-        return newest(self.registered())
+    def current(self, keys: Collection[Key] | None = None) -> dict[Key, Folder]:
+        """The folder that readers see, for each registered partition or those in ``keys``."""
+        return newest(self.registered(keys))
 
     def register(self, folders: Iterable[Folder]) -> None:
         for some in batched(folders, _PARTITIONS_PER_STATEMENT):
-            clauses = " ".join(map(self._partition_clause, some))
+            clauses = " ".join(
+                self._partition_clause(folder)
+                + (f" LOCATION {literal(folder.location)}" if folder.location else "")
+                for folder in some
+            )
             self.spark.sql(f"ALTER TABLE {self.spec.name} ADD IF NOT EXISTS {clauses}")
 
     def unregister(self, folders: Iterable[Folder]) -> None:
         """Take folders out of the catalog. Their files stay, as the table is external."""
         for some in batched(folders, _PARTITIONS_PER_STATEMENT):
             clauses = ", ".join(map(self._partition_clause, some))
-            self.spark.sql(f"ALTER TABLE {self.spec.name} DROP IF EXISTS {clauses}")
-
-    def unregister_shadowed(self) -> None:
-        """Leave only the current version of each partition in the catalog."""
-        registered = self.registered()
-        self.unregister(set(registered) - set(newest(registered).values()))
-
-    def change(self, stage: Callable[[], list[Folder]]) -> list[Folder]:
-        """Run ``stage`` as the table's only writer and switch readers to the folders it wrote."""
-        with WriterLock(self.storage) as lock:
-            folders = stage()
-            lock.check()
-            self.register(folders)
-            try:
-                self.unregister_shadowed()
-            except AnalysisException:
-                # Readers ignore the lower versions, and the next change tries again.
-                _LOG.warning("old versions of %s stay registered", self.spec.name, exc_info=True)
-        _LOG.info("%s: switched %d partitions", self.spec.name, len(folders))
-        return folders
+            self._alter_as_spelled(f"DROP IF EXISTS {clauses}", some)
+
+    def set_location(self, location: str, folder: Folder | None = None) -> None:
+        """Tell the catalog where a folder lies now or, without one, where new folders go."""
+        part = self._partition_clause(folder) if folder else ""
+        self._alter_as_spelled(f"{part} SET LOCATION {literal(location)}", filter(None, [folder]))
 
-    def read(self, keys: Iterable[Key] | None = None) -> DataFrame:
+    def read(self, keys: Collection[Key] | None = None) -> DataFrame:
         """The current rows of all partitions, or of those in ``keys``.
 
         The frame is tied to the folders that are current now; later changes do not affect it.
         """
-        current = self.current()
-        wanted = current if keys is None else keys
-        return self.read_folders([current[key] for key in wanted if key in current])
+        return self.read_folders(self.current(keys).values())
 
     def read_partitions(self, condition: str) -> DataFrame:
         """The current rows of the partitions whose key meets a SQL condition.
 
         The folders of other partitions are not even listed.
         """
-        matching = self.folder_frame(self.current().values()).where(condition)
-        return self.read(self.count_by_key(matching))
-
-    def read_folders(self, folders: Collection[Folder]) -> DataFrame:
-        """The rows of the given folders, whether or not these are registered."""
-        try:
-            return self._load(self.paths(folders))
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            # A version without a folder is an empty one.
-            return self._load(self.paths(self.on_storage(folders)))
-
-    def paths(self, folders: Iterable[Folder]) -> list[str]:
-        """The folders' paths below the table's location."""
-        return [folder.path(self.spec.partition_by) for folder in folders]
-
-    def on_storage(self, folders: Iterable[Folder]) -> list[Folder]:
-        """Those of ``folders`` that exist."""
-        return [Folder.from_path(path) for path in self.storage.existing(self.paths(folders))]
+        current = self.current()
+        matching = self.by_key(self.folder_frame(current.values()).where(condition))
+        return self.read_folders([current[key] for key in matching])
+
+    def read_folders(self, folders: Iterable[Folder]) -> DataFrame:
+        """The rows of the given folders, wherever they lie. One that is not there is an error."""
+        by_root, parts = defaultdict(list), []
+        for folder in folders:
+            url = self.url(folder)
+            root = url.removesuffix(f"/{folder.path(self.spec.partition_by)}")
+            if root == url:
+                parts.append(self._load(url, [url], folder))
+            else:
+                by_root[root].append(url)
+        parts += [self._load(root, urls) for root, urls in by_root.items()]
+        if not parts:
+            return metadata_frame(self.spark, [], f"{self.schema().toDDL()}, {VERSION} INT")
+        return reduce(DataFrame.union, parts)
+
+    def url(self, folder: Folder) -> str:
+        return folder.location or self.storage.url(folder.path(self.spec.partition_by))
 
     def read_storage(self) -> DataFrame:
-        """The rows of every folder on storage: current, superseded and stray."""
-        return self._load([""])
+        """The rows of every folder below the table's location: current, superseded and stray."""
+        return self._load(self.storage.root, [self.storage.root])
+
+    def stored_folders(self) -> set[Folder]:
+        """The folders below the table's location that have rows."""
+        place = "regexp_replace(replace(input_file_name(), ':///', ':/'), '/[^/]*$', '')"
+        found = self.read_storage().selectExpr(self._key_text(), VERSION, place).distinct()
+        return {Folder(tuple(key), n, unquote(url)) for key, n, url in found.toLocalIterator()}
 
     def folder_frame(self, folders: Iterable[Folder], **counts: Mapping[Folder, int]) -> DataFrame:
         """One row per folder: its typed key, its version and any ``counts``, 0 where absent."""
@@ -215,25 +227,58 @@ class VersionedTable:
         found = collect_metadata(counts.selectExpr(self._key_text(), VERSION, "_n"))
         return {Folder(tuple(key), version): n for key, version, n in found}
 
-    def in_partitions(self, keys: Collection[Key]) -> Column:
-        """A condition on the partition columns alone, so that Spark prunes whole folders by it."""
-        arrays = ", ".join(f"array({literal_list(key)})" for key in keys)
-        return F.expr(f"{self._key_text()} IN ({arrays})" if keys else "false")
-
-    def _load(self, paths: list[str]) -> DataFrame:
-        schema = StructType([*self.schema(), StructField(VERSION, IntegerType())])
-        if not paths:
-            return metadata_frame(self.spark, [], schema.toDDL())
-        options = {"basePath": self.storage.root, **format_options(self.spec.file_format)}
-        locations = [self.storage.url(path) for path in paths]
+    def rows_in(self, rows: DataFrame, keys: Collection[Key]) -> DataFrame:
+        """Those of ``rows`` that belong to the partitions in ``keys``."""
+        wanted = self.folder_frame(Folder(key, 0) for key in keys).drop(VERSION)
+        return join_null_safe(rows, lookup(wanted, len(keys)), self.spec.partition_by, "left_semi")
+
+    def _load(self, root: str, urls: list[str], only: Folder | None = None) -> DataFrame:
+        """Key and version come from the paths below ``root``, or from the ``only`` folder."""
+        spec, schema = self.spec, self.schema().add(VERSION, IntegerType())
+        in_path = [*spec.partition_by, VERSION]
+        columns = {
+            f.name: quoted(f.name) if f.name in in_path else from_file(spec.file_format, f)
+            for f in schema
+        }
+        if only:
+            for name, value in zip(in_path, [*only.key, str(only.version)], strict=True):
+                columns[name] = f"CAST({literal(value)} AS {type_name(schema[name].dataType)})"
+            schema = StructType([field for field in schema if field.name not in in_path])
+        options = {"basePath": root, **format_options(spec.file_format)}
         with unless_set(self.spark, LIST_WITH_FEW_TASKS if self.storage.mounted_path() else {}):
-            return self.spark.read.load(locations, self.spec.file_format, schema, **options)
+            rows = self.spark.read.load(urls, spec.file_format, schema, **options)
+        return rows.selectExpr(*(f"{value} AS {quoted(name)}" for name, value in columns.items()))
+
+    def _alter_as_spelled(self, action: str, folders: Iterable[Folder]) -> None:
+        """Spark would respell an odd key by its type, and so miss the catalog's entry."""
+        is_odd = any((folder.spelling or folder.key) != folder.key for folder in folders)
+        with unless_set(self.spark, _KEEP_SPELLING if is_odd else {}):
+            self.spark.sql(f"ALTER TABLE {self.spec.name} {action}")
+
+    def _list(self, near: Collection[Key] | None) -> list[Folder]:
+        names = [name.lower() for name in self.spec.partition_by]
+        condition, spelled = near and self._enclosing(near), []
+        for values, location in list_partitions(self.spark, self.spec.name, condition):
+            key = tuple(None if values[name] == NULL_FOLDER else values[name] for name in names)
+            spelled.append(Folder(key, int(values[VERSION]), location, spelling=key))
+        keys = self.folder_frame(spelled).selectExpr(self._key_text()).collect() if spelled else []
+        return [replace(f, key=tuple(key)) for f, (key,) in zip(spelled, keys, strict=True)]
+
+    def _enclosing(self, keys: Collection[Key]) -> str:
+        """A condition that all ``keys`` meet, simple enough for a metastore to evaluate."""
+        schema, terms = self.schema(), []
+        for name, values in zip(self.spec.partition_by, map(set, zip(*keys)), strict=True):
+            data_type = type_name(schema[name].dataType)
+            typed = ", ".join(f"CAST({literal(value)} AS {data_type})" for value in values)
+            term = f"{quoted(name)} IN ({typed})"
+            terms.append(f"({term} OR {quoted(name)} IS NULL)" if None in values else term)
+        return " AND ".join(terms)
 
     def _key_text(self) -> str:
         values = ", ".join(f"CAST({quoted(name)} AS STRING)" for name in self.spec.partition_by)
         return f"array({values})"
 
     def _partition_clause(self, folder: Folder) -> str:
-        pairs = zip(self.spec.partition_by, folder.key, strict=True)
+        pairs = zip(self.spec.partition_by, folder.spelling or folder.key, strict=True)
         values = ", ".join(f"{quoted(name)} = {literal(value)}" for name, value in pairs)
         return f"PARTITION ({values}, {VERSION} = {folder.version})"

@@ -1,90 +1,128 @@
 """Writing version folders. However many partitions change, that is one Spark job."""
 
+import logging
 from collections.abc import Collection, Mapping
+from functools import cached_property, partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltbed.functions.sql import quoted, quoted_list
 from siltbed.metadata import lookup
 from siltbed.operators.joins import join_null_safe
-from siltbed.table.folders import Folder, Key
-from siltbed.table.formats import format_options
+from siltbed.storage import OwnFolder, in_parallel
+from siltbed.table.folders import Folder, Key, newest
+from siltbed.table.formats import format_options, into_file
+from siltbed.table.lock import WriterLock
 from siltbed.table.spec import VERSION, TableSpec
 from siltbed.table.versioned import VersionedTable
 
-# Once in this many versions, the files of a large partition are cut anew instead of copied.
-RECUT_EVERY = 16
+_LOG = logging.getLogger(__name__)
 
 # Opening and committing a file takes about as long as writing so many rows.
 _FILE_COST_IN_ROWS = 2_000
 # Files are made smaller to keep idle cores busy, but not below this share of a full one.
 _LOWEST_FILL = 0.05
 
-_UNSTABLE = "the batch gave other rows when it was read again; store it before merging"
+_UNSTABLE = "the rows to write are not those that were counted; store them first"
 
 
 class Rewrite:
-    """Writes the next versions of a table's partitions, without showing them to any reader.
+    """One change to a table, made under its ``lock``: write new versions, then publish them.
 
-    ``stored`` has the current rows to build on. Given ``keys``, it has only those partitions, and
-    no other folder is even listed.
+    The catalog is read once, at the start. Given ``keys``, only those partitions are looked up,
+    and only they may be written.
     """
 
-    def __init__(self, table: VersionedTable, keys: Collection[Key] | None = None) -> None:
-        self._table = table
-        self._current = table.current()
-        self._read = self._current.keys() if keys is None else self._current.keys() & keys
-        self.stored = table.read_folders([self._current[key] for key in self._read])
+    def __init__(
+        self, table: VersionedTable, lock: WriterLock, keys: Collection[Key] | None = None
+    ) -> None:
+        self._table, self._lock, self._keys = table, lock, keys
+        self._registered = table.registered(keys)
+        self.current = newest(self._registered)
+        self.written: list[Folder] = []
+
+    @cached_property
+    def stored(self) -> DataFrame:
+        """The current rows to build on."""
+        return self._table.read_folders(self.current.values())
 
     def stored_in(self, keys: Collection[Key]) -> DataFrame:
-        return self.stored.where(self._table.in_partitions(keys))
+        folders = [self.current[key] for key in keys if key in self.current]
+        is_all = len(folders) == len(self.current)
+        return self.stored if is_all else self._table.read_folders(folders)
 
-    def replace(
-        self, rows: DataFrame, sizes: Mapping[Key, int], full_files: bool = False
-    ) -> list[Folder]:
-        """Make ``rows`` the whole content of the partitions in ``sizes``.
+    def replace(self, rows: DataFrame, sizes: Mapping[Key, int], full_files: bool = False) -> None:
+        """Make ``rows`` the whole content of the next version of the partitions in ``sizes``.
 
         ``sizes`` gives about how many rows each partition gets; it may get none.
         """
-        folders = {self._next_folder(key): n_rows for key, n_rows in sizes.items()}
-        if folders:
-            placed = cut_into_files(self._table, rows.drop(VERSION), folders, full_files)
-            write_folders(self._table, placed, folders)
-        return list(folders)
+        self.put(rows, {self._next_folder(key): n for key, n in sizes.items()}, full_files)
 
-    def extend(self, rows: DataFrame, sizes: Mapping[Key, tuple[int, int]]) -> list[Folder]:
-        """Add ``rows`` to the partitions in ``sizes``, which counts their stored and added rows.
+    def put(self, rows: DataFrame, sizes: Mapping[Folder, int], full_files: bool = False) -> None:
+        """As :meth:`replace`, into versions of the caller's choice that are not registered."""
+        if taken := sizes.keys() & self._registered:
+            raise FileExistsError(f"{self._table.spec.name} has registered {taken.pop()} already")
+        if sizes:
+            self.write(cut_into_files(self._table, rows.drop(VERSION), sizes, full_files), sizes)
 
-        The stored rows of a large partition go from each scan task straight into its new folder.
-        So the shuffle carries the batch and the small partitions, not the bulk of the table.
-        """
+    def extend(self, rows: DataFrame, sizes: Mapping[Key, tuple[int, int]]) -> None:
+        """Add ``rows`` to the partitions in ``sizes``, which counts their stored and added rows."""
         if not sizes:
-            return []
-        copied = {key for key, (n_stored, _) in sizes.items() if self._may_copy(key, n_stored)}
-        folders = {
-            self._next_folder(key): n_added if key in copied else n_stored + n_added
-            for key, (n_stored, n_added) in sizes.items()
-        }
-        recut = self.stored_in(sizes.keys() - copied).drop(VERSION)
-        shuffled = recut.union(rows.select(*map(quoted, recut.columns)))
-        as_they_lie = self.stored_in(copied).withColumn(VERSION, F.col(VERSION) + 1)
-        placed = cut_into_files(self._table, shuffled, folders).unionByName(as_they_lie)
-        write_folders(self._table, placed, folders)
-        return list(folders)
-
-    def _may_copy(self, key: Key, n_stored: int) -> bool:
-        """Copying adds a file with each merge, which small or capped folders cannot afford."""
-        spec = self._table.spec
-        is_large = spec.max_files is None and n_stored >= spec.rows_per_file / 2
-        return is_large and self._next_folder(key).version % RECUT_EVERY != 0
+            return
+        stored = self.stored_in(sizes)
+        rows = rows.select(*map(quoted, stored.drop(VERSION).columns))
+        if self._table.spec.copy_stored_rows:
+            folders = {self._next_folder(key): n_added for key, (_, n_added) in sizes.items()}
+            as_they_lie = stored.withColumn(VERSION, F.col(VERSION) + 1)
+            self.write(cut_into_files(self._table, rows, folders).unionByName(as_they_lie), folders)
+        else:
+            totals = {key: sum(counts) for key, counts in sizes.items()}
+            self.replace(stored.drop(VERSION).union(rows), totals)
+
+    def write(self, placed: DataFrame, folders: Collection[Folder]) -> None:
+        """Fill ``folders``, at their usual places, with rows that carry their version.
+
+        They are written in a private folder and moved in only while the lock still holds, so a
+        job that ends too late touches nothing. What a stopped run left there is set aside.
+        """
+        table, storage = self._table, self._table.storage
+        paths = [folder.path(table.spec.partition_by) for folder in folders]
+        root = storage.qualified_root()
+        if taken := {f"{root}/{path}" for path in paths} & {f.location for f in self._registered}:
+            raise FileExistsError(f"{taken.pop()} holds a registered version of {table.spec.name}")
+
+        def move_in(draft: str, path: str) -> None:
+            self._lock.check()
+            storage.set_aside(path)
+            storage.make_folder(f"{draft}/{path}")
+            storage.move(f"{draft}/{path}", path)
+
+        self._lock.check()
+        with OwnFolder(table.spark, storage.root, "_draft") as draft:
+            with self._lock.cancelling_late_jobs():
+                write_files(table.spec, placed, draft.root)
+            in_parallel(partial(move_in, draft.name), paths)
+        self.written += folders
+
+    def publish(self) -> list[Folder]:
+        """Switch readers to the folders written, and return these."""
+        self._lock.check()
+        self._table.register(self.written)
+        staying = self.current | {folder.key: folder for folder in self.written}
+        try:
+            self._table.unregister(set(self._registered) - set(staying.values()))
+        except AnalysisException:
+            # Readers ignore the lower versions, and the partition's next change tries again.
+            _LOG.warning("old versions of %s stay registered", self._table.spec.name, exc_info=True)
+        _LOG.info("%s: switched %d partitions", self._table.spec.name, len(self.written))
+        return self.written
 
     def _next_folder(self, key: Key) -> Folder:
-        if key not in self._current:
-            return Folder(key, 1)
-        if key not in self._read:
+        if self._keys is not None and key not in self._keys:
             raise RuntimeError(_UNSTABLE)
-        return Folder(key, self._current[key].version + 1)
+        return Folder(key, self.current[key].version + 1 if key in self.current else 1)
 
 
 def deal_tasks(
@@ -129,23 +167,20 @@ def cut_into_files(
     )
 
 
-def write_folders(table: VersionedTable, placed: DataFrame, folders: Collection[Folder]) -> None:
-    """Let each task of ``placed`` write one sorted file into each of the folders it has rows for.
-
-    Whatever a stopped run left in these folders, or half committed, is set aside first.
-    """
-    spec, storage = table.spec, table.storage
-    if taken := set(folders) & set(table.registered()):
-        raise FileExistsError(f"{spec.name} has registered {taken.pop()} already")
-    for path in storage.existing(["_temporary", *table.paths(folders)]):
-        storage.set_aside(path)
-    partition_columns = [*spec.partition_by, VERSION]
-    in_order = map(quoted, [*partition_columns, *(spec.sort_by or spec.identity)])
+def write_files(spec: TableSpec, placed: DataFrame, root: str) -> None:
+    """Let each task of ``placed`` write one sorted file into each folder that it has rows for."""
+    in_path = [*spec.partition_by, VERSION]
+    columns = (
+        f"{quoted(f.name) if f.name in in_path else into_file(spec.file_format, f)} "
+        f"AS {quoted(f.name)}"
+        for f in placed.schema
+    )
     (
-        placed.sortWithinPartitions(*in_order)
+        placed.sortWithinPartitions(*map(quoted, [*in_path, *(spec.sort_by or spec.identity)]))
+        .selectExpr(*columns)
         .write.format(spec.file_format)
         .options(**format_options(spec.file_format))
-        .partitionBy(*partition_columns)
+        .partitionBy(*in_path)
         .mode("append")
-        .save(storage.root)
+        .save(root)
     )

@@ -1,5 +1,7 @@
 """Inputs that the shared data folders do not have."""
 
+from hashlib import sha256
+
 import pytest
 
 from siltbed.jobs import conforming, estimates, loading, merging, schemas, streams, upkeep
@@ -41,6 +43,7 @@ def test_empty_tables_give_an_empty_result(result, data_dir):
 
 def test_keys_that_no_folder_can_be_named_after_stay_exact(spark, tmp_path):
     texts = [NULL_FOLDER, None, "a\0b", "%" * 64, "x" * 20_000, "x" * 20_000 + "y", "z"]
+    texts += ["%" * 81, "k" * 65, "k" * 242, "k" * 243, "~" + sha256(b"k" * 243).hexdigest()]
     records = [
         {"id": record_id, "country_code": text, "preferences": [("segment", text)]}
         for place, text in enumerate(texts)
@@ -56,3 +59,6 @@ def test_keys_that_no_folder_can_be_named_after_stay_exact(spark, tmp_path):
     result = merging.repartition_by_text_keys(spark, data_dir)
     assert_same_rows(result, sql_rows(data_dir, REPARTITION_BY_TEXT_KEYS))
     assert {row.segment for row in result.collect()} == set(texts)
+    for exact in ("k" * 65, "k" * 242):
+        folder = f"/country_code={exact}/segment={exact}/"
+        assert any(folder in name for name in result.inputFiles())

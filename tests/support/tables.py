@@ -28,5 +28,5 @@ def data_files(table: VersionedTable) -> set[Path]:
 
 
 def current_files(table: VersionedTable) -> list[Path]:
-    folders = (Path(table.spec.location, path) for path in table.paths(table.current().values()))
+    folders = (Path(folder.location.removeprefix("file:")) for folder in table.current().values())
     return [path for folder in folders for path in folder.glob("part-*")]

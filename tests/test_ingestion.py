@@ -9,6 +9,7 @@ from siltbed.metadata import metadata_frame
 from siltbed.plans.ranges import select_ranges
 from siltbed.sources.log import UnknownTopicError
 from siltbed.sources.offsets import newest_positions
+from siltbed.table.lock import DeadlineError
 
 
 @pytest.fixture
@@ -61,6 +62,19 @@ def test_capped_runs_read_everything_once(ingestion, received):
     assert received == list(range(10))
 
 
+def test_a_report_tells_what_was_committed_and_what_a_cap_left(ingestion):
+    first, last = (ingestion(range(5), max_messages=3).run_once() for _ in range(2))
+    assert (first.capped, first.committed, first.backlog) == (True, {("t", 0): 3}, [("t", 0, 3, 5)])
+    assert (last.capped, last.committed) == (False, {("t", 0): 5})
+
+
+def test_a_run_past_its_deadline_commits_nothing(ingestion):
+    run = replace(ingestion(range(3)), deadline_seconds=0.001)
+    with pytest.raises(DeadlineError):
+        run.run_once()
+    assert run.offsets.positions("reader", "t") == {}
+
+
 def test_the_cap_counts_offsets_and_the_report_counts_messages(ingestion):
     report = ingestion([5, 9, 10], max_messages=5).run_once()
     assert (bounds(report), report.n_messages) == ((5, 10), 2)

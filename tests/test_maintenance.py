@@ -1,16 +1,23 @@
-"""Compaction, repair, rollback, vacuum and export."""
+"""Compaction, repair, rollback, vacuum, moving, summaries and export."""
 
 from dataclasses import replace
 
 import pytest
 
-from siltbed import TableSpec, insert_new
+from siltbed import TableSpec, VersionedTable, insert_new
 from siltbed.functions.compare import sorted_entries
 from siltbed.metadata import metadata_frame
 from siltbed.storage import Workspace, unique_name
 from siltbed.table import maintenance
 from siltbed.table.folders import Folder
-from siltbed.table.transfer import export_table, read_export, restore_table
+from siltbed.table.summary import refresh_summary
+from siltbed.table.transfer import (
+    export_table,
+    move_partitions,
+    read_export,
+    relocate,
+    restore_table,
+)
 from tests.support.results import assert_same_rows
 from tests.support.tables import batch, contents, data_files
 
@@ -79,6 +86,40 @@ def test_vacuum_refuses_a_table_that_the_run_did_not_make(spark, untidy):
     assert data_files(untidy) == files
 
 
+def test_a_moved_table_neither_needs_nor_changes_its_old_storage(spark, untidy, tmp_path):
+    files, before = data_files(untidy), contents(untidy)
+    table = relocate(untidy, str(tmp_path / "new"))
+    assert move_partitions(table, [("2",)]) == [Folder(("2",), 1)]
+    assert contents(table) == before
+    assert move_partitions(table) == [Folder(("1",), 10)]
+    assert move_partitions(table) == []
+    reopened = VersionedTable.open(spark, table.spec.name, ["id"])
+    assert contents(reopened) == before
+    assert all(str(tmp_path / "new") in name for name in reopened.read().inputFiles())
+    assert reopened.stored_folders() == set(reopened.current().values())
+    assert data_files(untidy) == files
+
+
+def test_a_summary_follows_merges_and_rollbacks_and_reads_only_what_changed(
+    spark, untidy, new_table
+):
+    summary, opened = new_table("count BIGINT, group_id INT", identity=["group_id"]), []
+
+    def count(rows):
+        opened[:] = rows.inputFiles()
+        return rows.groupBy("group_id").count()
+
+    refresh_summary(summary, untidy, count)
+    insert_new(untidy, batch(spark, (8, 2)))
+    assert refresh_summary(summary, untidy, count) == [Folder(("2",), 2)]
+    assert all("/group_id=2/" in name for name in opened)
+    assert sorted(summary.read().collect()) == [(2, 2, 2), (3, 1, 10)]
+    assert refresh_summary(summary, untidy, count) == []
+    maintenance.roll_back(untidy)
+    refresh_summary(summary, untidy, count)
+    assert sorted(summary.read().collect()) == [(1, 1, 9), (1, 2, 1)]
+
+
 @pytest.mark.parametrize("file_format", ["parquet", "orc", "json", "csv"])
 def test_exports_round_trip_every_type(spark, workspace, file_format):
     rows = spark.sql(

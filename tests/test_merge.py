@@ -1,5 +1,6 @@
 """Merging into versioned tables: results, versions and what lands on storage."""
 
+import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from datetime import date
@@ -7,16 +8,20 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PySparkException
+from pyspark.sql import functions as F
 
-from siltbed import TableSpec, VersionedTable, delete_matching, insert_new, upsert
+from siltbed import DeadlineError, TableSpec, VersionedTable, delete_matching, insert_new, upsert
 from siltbed.metadata import metadata_frame
 from siltbed.operators import joins
 from siltbed.storage import unique_name
+from siltbed.table import versioned, writer
 from siltbed.table.folders import Folder
+from siltbed.table.maintenance import compact, roll_back
 from siltbed.table.merge import stage_new
-from siltbed.table.writer import RECUT_EVERY, deal_tasks, write_folders
+from siltbed.table.writer import Rewrite, deal_tasks
 from tests.support.awkward import TEXTS
+from tests.support.results import assert_same_rows
 from tests.support.tables import batch, contents, current_files, data_files
 
 
@@ -105,8 +110,8 @@ def test_failing_to_unregister_fails_no_run_and_is_mended_later(spark, new_table
 def test_a_registered_folder_is_never_written_again(spark, new_table):
     table = new_table()
     (folder,) = insert_new(table, batch(spark, (1, 1)))
-    with pytest.raises(FileExistsError):
-        write_folders(table, table.read(), [folder])
+    with table.lock() as lock, pytest.raises(FileExistsError):
+        Rewrite(table, lock).put(table.read(), {folder: 1})
 
 
 def test_concurrent_writers_lose_nothing(spark, new_table):
@@ -158,20 +163,143 @@ def test_a_hot_folder_gets_many_tasks_and_tiny_ones_share():
     assert 1 < len(shared) < 10 and shared.isdisjoint(tasks[hot])
 
 
-def test_a_large_partition_is_copied_as_it_lies_and_now_and_then_cut_anew(spark, new_table):
-    table = new_table(rows_per_file=100)
+def test_stored_rows_can_be_copied_as_they_lie_and_later_cut_anew(spark, new_table):
+    table = new_table(rows_per_file=100, copy_stored_rows=True)
     stored = spark.range(60).selectExpr("id", "STRING(id) AS note").coalesce(1)
-    start = Folder(("1",), RECUT_EVERY - 2)
-    stored.write.parquet(table.storage.url(start.path(["group_id"])))
-    table.register([start])
+    stored.write.parquet(table.url(Folder(("1",), 1)))
+    table.register([Folder(("1",), 1)])
 
-    def rows_per_file_after(record_id: int) -> list[int]:
-        insert_new(table, batch(spark, (record_id, 1), (5, 1)))
+    def rows_per_file() -> list[int]:
         return sorted(pq.read_metadata(path).num_rows for path in current_files(table))
 
-    assert rows_per_file_after(60) == [1, 60]
-    recut = rows_per_file_after(61)
-    assert sum(recut) == 62 and 60 not in recut
+    insert_new(table, batch(spark, (60, 1), (5, 1)))
+    assert rows_per_file() == [1, 60]
+    compact(table)
+    assert rows_per_file() == [61]
+
+
+def add_by_hand(table: VersionedTable, group: str, location: str | Path, *ids: int) -> None:
+    batch(table.spark, *((n, 0) for n in ids)).drop("group_id").write.parquet(str(location))
+    session = table.spark.newSession()
+    session.conf.set("spark.sql.legacy.skipTypeValidationOnAlterPartition", "true")
+    session.sql(
+        f"ALTER TABLE {table.spec.name} "
+        f"ADD PARTITION (group_id = '{group}', partition_version = 1) LOCATION '{location}'"
+    )
+
+
+def test_a_partition_is_read_from_wherever_the_catalog_has_it(spark, new_table, tmp_path):
+    table = new_table()
+    add_by_hand(table, "1", tmp_path / "some where" / "note=else", 1, 2, 3)
+    insert_new(table, batch(spark, (3, 1), (4, 1)))
+    assert contents(table) == [(n, 1, 2) for n in (1, 2, 3, 4)]
+
+
+def test_keys_are_compared_as_typed_values_however_they_are_spelled(spark, new_table):
+    table = new_table()
+    add_by_hand(table, "01", table.storage.url("group_id=01/partition_version=1"), 1)
+    assert insert_new(table, batch(spark, (1, 1))) == []
+    insert_new(table, batch(spark, (2, 1)))
+    assert contents(table) == [(1, 1, 2), (2, 1, 2)]
+    assert table.registered() == [Folder(("1",), 2)]
+    roll_back(table)
+    assert contents(table) == [(1, 1, 1)]
+
+
+def test_a_partition_that_cannot_be_merged_safely_is_refused_before_any_write(
+    spark, new_table, tmp_path
+):
+    table = new_table()
+    add_by_hand(table, "1", table.url(Folder(("1",), 2)), 1)
+    add_by_hand(table, "2", tmp_path / "two", 2)
+    add_by_hand(table, "02", tmp_path / "also two", 2)
+    table.register([Folder(("3",), 1)])
+    table.set_location(str(tmp_path / "not mounted"), Folder(("3",), 1))
+    files = data_files(table)
+    for group_id, error in [(1, FileExistsError), (2, ValueError), (3, AnalysisException)]:
+        with pytest.raises(error):
+            insert_new(table, batch(spark, (9, group_id)))
+    assert data_files(table) == files
+
+
+@pytest.mark.parametrize("merge", [insert_new, upsert])
+def test_a_merge_reads_its_batch_once_and_asks_the_catalog_once_for_its_keys(
+    spark, new_table, monkeypatch, merge
+):
+    table, n_read, listings = new_table(), spark.sparkContext.accumulator(0), []
+    insert_new(table, batch(spark, (1, 1), (2, 2), (3, 3), (4, None)))
+    list_partitions = versioned.list_partitions
+
+    def list_and_note(*arguments):
+        listings.append(list_partitions(*arguments))
+        return listings[-1]
+
+    def count_rows(batches):
+        for rows in batches:
+            n_read.add(len(rows))
+            yield rows
+
+    monkeypatch.setattr(versioned, "list_partitions", list_and_note)
+    rows = batch(spark, (1, 1), (5, 1), (5, 1), (4, None))
+    assert merge(table, rows.mapInArrow(count_rows, rows.schema)) == [Folder(("1",), 2)]
+    assert n_read.value == 4
+    assert list(map(len, listings)) == [2]
+
+
+@pytest.mark.parametrize("merge", [insert_new, upsert])
+def test_nested_fields_match_by_name_at_every_depth(spark, new_table, merge):
+    person = "STRUCT<name: STRING, email: STRING, age: BIGINT>"
+    table = new_table(
+        f"id INT, group_id INT, who {person}, nobody {person}, all MAP<STRING, ARRAY<{person}>>"
+    )
+    sent = "named_struct('EMAIL', 'a@example.com', 'extra', 1, 'name', 'Ann')"
+    rows = f"1 AS id, 1 AS group_id, {sent} AS who, IF(false, {sent}, NULL) AS nobody"
+    merge(table, spark.sql(f"SELECT {rows}, map('k', array({sent}, NULL)) AS all"))
+    ann = ("Ann", "a@example.com", None)
+    stored = table.read().select("who", "nobody", "all").collect()
+    assert stored == [(ann, None, {"k": [ann, None]})]
+
+
+def test_text_like_the_null_marker_survives_merges_into_csv(spark, new_table):
+    table, texts = new_table(file_format="csv"), ["\\N", "\\\\N", "\\n", "N", None]
+    insert_new(table, batch(spark, *((n, 1, text) for n, text in enumerate(texts))))
+    upsert(table, batch(spark, (9, 1, "\\N")))
+    assert [row[-1] for row in contents(table, "note")] == [*texts, "\\N"]
+
+
+def test_times_that_orc_would_shift_are_refused_and_those_beside_them_kept(spark, new_table):
+    table = new_table("id INT, day DATE, times ARRAY<TIMESTAMP>, group_id INT", file_format="orc")
+
+    def row(record_id: int, day: str, micros: str):
+        times = f"transform(array({micros}), n -> timestamp_micros(n)) AS times"
+        return spark.sql(f"SELECT {record_id} AS id, DATE '{day}' AS day, {times}, 1 AS group_id")
+
+    kept = row(1, "1582-10-04", "-1000001, -999001, 0, -12220308000001000, -12219228000000000")
+    insert_new(table, kept)
+    for shifted in (row(2, "1582-10-10", "0"), row(2, "2000-01-01", "0, -1")):
+        with pytest.raises(PySparkException, match="ORC cannot keep"):
+            insert_new(table, shifted)
+    assert_same_rows(table.read().drop("partition_version"), kept)
+
+
+@pytest.mark.parametrize("hangs_in", ["job", "commit"])
+def test_a_write_that_outlasts_the_deadline_leaves_no_trace(
+    spark, new_table, monkeypatch, hangs_in
+):
+    table, write_files = new_table(deadline_seconds=3), writer.write_files
+
+    def write_slowly(spec, placed, root):
+        if hangs_in == "job":
+            placed = placed.withColumn("note", F.expr("reflect('java.lang.Thread', 'sleep', id)"))
+        write_files(spec, placed, root)
+        time.sleep(3)
+
+    monkeypatch.setattr(writer, "write_files", write_slowly)
+    began = time.monotonic()
+    with pytest.raises(DeadlineError, match="deadline"):
+        insert_new(table, batch(spark, (100_000, 1)))
+    assert time.monotonic() - began < 90
+    assert not data_files(table) and not table.registered()
 
 
 @pytest.mark.parametrize("most_broadcast", [0, 10])
@@ -184,7 +312,8 @@ def test_a_small_batch_finds_its_keys_in_a_large_table(
     insert_new(table, stored)
     known = [(None, None, "new"), (1, 1, "new")]
     assert insert_new(table, batch(spark, *known, (4, 2, "new"))) == [Folder(("2",), 2)]
-    assert set(upsert(table, batch(spark, *known, (2, 2)))) == {((None,), 2), (("1",), 2)}
+    changed = upsert(table, batch(spark, *known, (2, 2)))
+    assert set(changed) == {Folder((None,), 2), Folder(("1",), 2)}
     rows = contents(table, "note")
     assert len(rows) == 301
     assert [row[:2] for row in rows if row[3]] == [(None, None), (1, 1), (4, 2)]

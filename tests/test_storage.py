@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from siltbed import BatchFolder
+from siltbed import BatchFolder, DeadlineError
 from siltbed.metadata import collect_metadata, pinned
 from siltbed.storage import Storage, Workspace
 from siltbed.table.lock import WriterLock
@@ -61,6 +61,14 @@ def test_a_writer_whose_lease_ran_out_may_not_go_on(storage, monkeypatch):
         lock.check()
 
 
+def test_a_writer_past_its_deadline_keeps_nobody_out_and_may_not_go_on(storage):
+    with WriterLock(storage, deadline_seconds=1) as hung:
+        with WriterLock(storage, wait_seconds=30):
+            assert hung.seconds_left() <= 0
+        with pytest.raises(DeadlineError):
+            hung.check()
+
+
 def test_a_batch_arrives_once_and_replaces_a_half_moved_one(spark, tmp_path):
     folder = BatchFolder(spark, str(tmp_path))
     folder.write(spark.range(5), 0)
