@@ -1,8 +1,8 @@
 """Feeding a relational database from the log and from the versioned table.
 
 The database is named by the session's ``spark.siltbed.jdbc.url``. Further settings with that
-prefix, such as ``user`` and ``password``, become connection options. Without an address, each job
-uses a SQLite file in its workspace, which must then be on a mounted file system.
+prefix, such as ``user`` and ``password``, become connection options. Without an address, a local
+session uses the Derby that comes with Spark, in memory; no other process can see that database.
 """
 
 import logging
@@ -28,20 +28,20 @@ from siltbed.operators.dedup import keep_first
 from siltbed.operators.joins import join_null_safe
 from siltbed.plans.ranges import POSITION
 from siltbed.plans.topics import TopicSpec
-from siltbed.sinks.jdbc import JdbcTable
+from siltbed.session import is_single_process
+from siltbed.sinks.jdbc import JdbcTable, MissingTableError
 from siltbed.sinks.messages import relational_sink
-from siltbed.sinks.relational import MissingTableError, RelationalTable
-from siltbed.sinks.sqlite import SqliteTable
-from siltbed.storage import Workspace, unique_name
+from siltbed.storage import unique_name
 from siltbed.table.spec import VERSION
 
 MIRROR = "mirror"
 
 _LOG = logging.getLogger(__name__)
 _SETTINGS = "spark.siltbed.jdbc."
+_IN_PROCESS_URL = "jdbc:derby:memory:siltbed;create=true"
 
 
-def new_relational_table(spark: SparkSession, label: str) -> RelationalTable:
+def new_relational_table(spark: SparkSession, label: str) -> JdbcTable:
     """A fresh table name in the session's database. The table itself is not created yet."""
     options = {
         name.removeprefix(_SETTINGS): value
@@ -50,9 +50,11 @@ def new_relational_table(spark: SparkSession, label: str) -> RelationalTable:
     }
     if url := options.pop("url", None):
         return JdbcTable(spark, url, unique_name(label), options)
-    if folder := Workspace(spark, "database").mounted_path():
-        return SqliteTable(spark, folder / f"{label}.sqlite", label)
-    raise RuntimeError(f"set {_SETTINGS}url to a database that all executors can reach")
+    if not is_single_process(spark):
+        raise RuntimeError(f"set {_SETTINGS}url to a database that all executors can reach")
+    # Derby would otherwise leave a log file in the working folder.
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    return JdbcTable(spark, _IN_PROCESS_URL, unique_name(label), max_connections=2)
 
 
 def relational_append_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +80,7 @@ def topic_to_relational(spark: SparkSession, data_dir: str) -> DataFrame:
     return target.read()
 
 
-def mirror_run(spark: SparkSession, data_dir: str) -> tuple[Ingestion, RelationalTable]:
+def mirror_run(spark: SparkSession, data_dir: str) -> tuple[Ingestion, JdbcTable]:
     """The run of consumer ``mirror``, and the new, empty relational table that it appends to."""
     site = Site(spark, data_dir)
     site.restore_offsets()
@@ -131,7 +133,7 @@ def _flat_schema() -> StructType:
     return StructType.fromDDL(COLUMNS["account_mirror"])
 
 
-def _restore_mirror(spark: SparkSession, data_dir: str) -> RelationalTable:
+def _restore_mirror(spark: SparkSession, data_dir: str) -> JdbcTable:
     mirror = new_relational_table(spark, "mirror")
     mirror.create(_flat_schema())
     mirror.append(read_table(spark, data_dir, "account_mirror"))

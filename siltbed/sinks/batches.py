@@ -1,13 +1,15 @@
 """A Parquet table made of named batches, each of which arrives exactly once."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from siltbed.metadata import metadata_frame
 from siltbed.storage import Storage, unique_name
 
+_SHARD = "batch_shard"
+
 
 class BatchFolder:
     """The target for quarantines, landing tables and other output that a replay must not double.
@@ -28,22 +30,35 @@ class BatchFolder:
         markers = self._storage.modified_at("batch-*/_SUCCESS")
         return [marker.removeprefix("batch-").removesuffix("/_SUCCESS") for marker in markers]
 
-    def write(self, rows: DataFrame, batch: int | str) -> None:
+    def write(self, rows: DataFrame, batch: int | str, shard: Column | None = None) -> None:
+        """With ``shard``, rows go to a folder per value, so that some can be read on their own."""
         if self.has(batch):
             return
         draft = unique_name("_draft")
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
-            self._storage.url(draft)
-        )
+        writer = rows.write
+        if shard is not None:
+            sharded = rows.withColumn(_SHARD, shard).hint("rebalance", _SHARD)
+            writer = sharded.write.partitionBy(_SHARD)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+        writer.parquet(self._storage.url(draft))
         # An object store renames file by file, so only the marker says that all of them arrived.
         self._storage.set_aside(f"batch-{batch}")
         self._storage.move(draft, f"batch-{batch}")
         self._storage.touch(f"batch-{batch}/_SUCCESS")
 
-    def read(self, schema: StructType, batches: Iterable[int | str] | None = None) -> DataFrame:
-        """The rows of all batches, or of the named ones."""
+    def read(
+        self,
+        schema: StructType,
+        batches: Iterable[int | str] | None = None,
+        shards: Collection[int] | None = None,
+    ) -> DataFrame:
+        """The rows of all batches or of the named ones; with ``shards``, only of these."""
         spark = self._storage.spark
         names = [""] if batches is None else [f"batch-{batch}" for batch in batches]
+        if shards is not None:
+            wanted = f"{_SHARD}={{{','.join(map(str, shards))}}}"
+            patterns = (f"{name or 'batch-*'}/{wanted}" for name in names)
+            names = [found for pattern in patterns for found in self._storage.modified_at(pattern)]
         if not names:
             return metadata_frame(spark, [], schema.toDDL())
         locations = map(self._storage.url, names)

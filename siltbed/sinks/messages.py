@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from siltbed.metadata import collect_metadata, lookup, metadata_frame
 from siltbed.plans.ranges import PARTITION, POSITION
-from siltbed.sinks.relational import RelationalTable
+from siltbed.sinks.jdbc import JdbcTable, Stretch
 from siltbed.table.merge import insert_new
 from siltbed.table.versioned import VersionedTable
 
@@ -22,28 +22,24 @@ def table_sink(table: VersionedTable) -> Sink:
     return lambda records: insert_new(table, records, order_by=POSITION)
 
 
-def relational_sink(target: RelationalTable, columns: Sequence[str], consumer_group: str) -> Sink:
+def relational_sink(target: JdbcTable, columns: Sequence[str], consumer_group: str) -> Sink:
     """A sink that appends every message once, even if the commit after an append is lost.
 
-    The database stores, along with the rows, how far the consumer got in each log partition, and
-    messages below that are skipped. A topic whose offsets start over needs a new consumer group.
+    The database notes, along with the rows, which stretches of each log partition it has. Exactly
+    those are skipped, so a backfill adds what lies before and between them. A topic whose offsets
+    start over needs a new consumer group.
     """
 
     def append(records: DataFrame) -> None:
-        reached = target.progress().items()
-        progress = metadata_frame(records.sparkSession, reached, "_source STRING, _reached BIGINT")
-        judged = (
-            records.withColumn("_source", F.concat_ws("/", F.lit(consumer_group), *PARTITION))
-            .join(lookup(progress, len(reached)), "_source", "left")
-            .selectExpr("*", "coalesce(log_offset >= _reached, true) AS _new")
-        )
-        spans = judged.groupBy("_source", "_new").agg(F.min("log_offset"), F.max("log_offset"))
-        covers = {}
-        for source, is_new, first, last in collect_metadata(spans):
-            if is_new:
-                covers[source] = range(first, last + 1)
-            else:
-                _LOG.warning("%s has offsets %d to %d of %s", target.name, first, last, source)
-        target.append(judged.where("_new").select(*columns), covers)
+        records = records.withColumn("_source", F.concat_ws("/", F.lit(consumer_group), *PARTITION))
+        ends = records.groupBy("_source").agg(F.min("log_offset"), F.max("log_offset") + 1)
+        sent = [Stretch(*row) for row in collect_metadata(ends)]
+        new = target.uncovered(sent)
+        if new != sent:
+            _LOG.warning("of %s, %s lacks only %s", sent, target.name, new)
+            gaps = metadata_frame(target.spark, new, "_source STRING, _start BIGINT, _stop BIGINT")
+            beside_gaps = records.join(lookup(gaps, len(new)), "_source")
+            records = beside_gaps.where("log_offset >= _start AND log_offset < _stop")
+        target.append_once(records.select(*columns), new)
 
     return append

@@ -1,8 +1,8 @@
 """Tables that a stream keeps current by writing only what each batch changes."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -12,11 +12,17 @@ from siltbed.sinks.batches import BatchFolder
 BATCH_ID = "change_batch"
 
 
+def update_state(batch: DataFrame) -> None:
+    """Compute a replayed batch whose output is stored already; only then is its state saved."""
+    batch.write.format("noop").mode("append").save()
+
+
 class Changelog:
     """One folder of changes per batch, which ``settle`` turns into the rows they amount to.
 
     A settled copy is kept every ``snapshot_every`` batches, which bounds what a read has to go
-    through. Use a new ``location`` with every new checkpoint location.
+    through. With ``shard``, each folder is divided by that number. Use a new ``location`` with
+    every new checkpoint location.
     """
 
     def __init__(
@@ -26,7 +32,9 @@ class Changelog:
         schema: StructType,
         settle: Callable[[DataFrame], DataFrame],
         snapshot_every: int,
+        shard: Column | None = None,
     ) -> None:
+        self._shard = shard
         self._schema = schema
         self._settle = settle
         self._snapshot_every = snapshot_every
@@ -39,17 +47,19 @@ class Changelog:
     def record(self, changes: DataFrame, batch_id: int) -> None:
         """Store a batch's changes, unless that was done before a restart."""
         if batch_id and batch_id % self._snapshot_every == 0:
-            self._snapshots.write(self._settle(self.before(batch_id)), batch_id)
-        self._changes.write(changes, batch_id)
+            self._snapshots.write(self._settle(self.before(batch_id)), batch_id, self._shard)
+        self._changes.write(changes, batch_id, self._shard)
 
     def changes(self, batch_id: int) -> DataFrame:
         return self._changes.read(self._schema, [batch_id])
 
-    def before(self, batch_id: int) -> DataFrame:
-        """Unsettled rows that amount to the table as that batch found it."""
+    def before(self, batch_id: int, shards: Collection[int] | None = None) -> DataFrame:
+        """Unsettled rows that amount to the table, or some shards, as that batch found it."""
         snapshot = max((n for n in map(int, self._snapshots.names()) if n <= batch_id), default=0)
-        rows = self._changes.read(self._schema, range(snapshot, batch_id))
-        return rows.union(self._snapshots.read(self._schema, [snapshot])) if snapshot else rows
+        rows = self._changes.read(self._schema, range(snapshot, batch_id), shards)
+        if snapshot:
+            rows = rows.union(self._snapshots.read(self._schema, [snapshot], shards))
+        return rows
 
     def read(self) -> DataFrame:
         """The table after all batches so far."""
@@ -88,7 +98,6 @@ class KeyedTable:
 
     def _apply(self, changed: DataFrame, batch_id: int) -> None:
         if self._log.has(batch_id):
-            # The changes are stored, but Spark saves its state only if the batch is computed.
-            changed.write.format("noop").mode("append").save()
+            update_state(changed)
         else:
             self._log.record(changed.selectExpr("*", f"{batch_id}L AS {BATCH_ID}"), batch_id)

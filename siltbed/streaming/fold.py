@@ -6,11 +6,12 @@ to be withdrawn instead, so these results are stored as a changelog.
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import IntegerType, StructField, StructType
 
+from siltbed.metadata import collect_metadata
 from siltbed.operators.joins import narrow_to
 from siltbed.streaming.changelog import Changelog
 
@@ -23,10 +24,12 @@ class Fold:
     For each batch, ``summarise`` turns its rows into result rows, and ``combine`` fuses these with
     the stored rows of the same ``keys``. Only the difference is written: rows that appear with the
     sign 1 and rows that go with -1. The stored table is the state, so nothing lives in executor
-    memory and both functions may be any DataFrame operation. ``summarise`` must not multiply rows,
-    and ``combine`` must leave its own result as it is.
+    memory and both functions may be any DataFrame operation. ``summarise`` must keep the keys as
+    they are, and ``combine`` must leave its own result as it is.
 
-    A small batch picks its keys out of the stored rows as they are scanned, without shuffling them.
+    The stored rows lie in ``n_shards`` folders by the hash of their key. A batch opens only the
+    folders of its own keys, and a small one picks these out as they are scanned, without a shuffle.
+    Choose more shards than a batch has keys, and keep the number for the life of the stream.
     """
 
     def __init__(
@@ -37,16 +40,17 @@ class Fold:
         summarise: Callable[[DataFrame], DataFrame],
         combine: Callable[[DataFrame], DataFrame],
         snapshot_every: int = 24,
+        n_shards: int = 16,
     ) -> None:
         self._stream = stream
         self._keys = keys
         self._summarise = summarise
         self._combine = combine
-        schema = StructType([*summarise(stream).schema, StructField(SIGN, IntegerType())])
-        self._log = Changelog(stream.sparkSession, location, schema, _net, snapshot_every)
+        self._shard = F.pmod(F.xxhash64(*keys), F.lit(n_shards))
+        self._log = signed_log(summarise(stream), location, snapshot_every, self._shard)
 
     def writer(self) -> DataStreamWriter:
-        return self._stream.writeStream.foreachBatch(self._apply)
+        return self._stream.writeStream.foreachBatch(self.apply)
 
     def read(self) -> DataFrame:
         """The result after all batches so far."""
@@ -56,22 +60,33 @@ class Fold:
         """What one batch added and withdrew, for consumers that follow the result."""
         return self._log.changes(batch_id)
 
-    def _apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self._summarise(batch)
-        if batch_id == 0:
-            self._log.record(_signed(self._combine(arrived), 1), batch_id)
-            return
-        stored = narrow_to(self._log.before(batch_id), arrived, self._keys, batch.count())
-        before = _net(stored).drop(SIGN)
-        after = self._combine(before.unionByName(arrived))
-        self._log.record(_net(_signed(before, -1).unionByName(_signed(after, 1))), batch_id)
+    def stored_for(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """The rows that a batch found stored under the keys of ``rows``."""
+        n_rows = dict(collect_metadata(rows.groupBy(self._shard).count())) if batch_id else {}
+        stored = self._log.before(batch_id, n_rows)
+        return net(narrow_to(stored, rows, self._keys, sum(n_rows.values()))).drop(SIGN)
 
+    def apply(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Fold in a batch, unless that was done before a restart; returns what it built on."""
+        before = self.stored_for(batch, batch_id)
+        after = self._combine(before.unionByName(self._summarise(batch)))
+        self._log.record(net(signed(before, -1).unionByName(signed(after, 1))), batch_id)
+        return before
 
-def _signed(rows: DataFrame, sign: int) -> DataFrame:
+
+def signed_log(
+    rows: DataFrame, location: str, snapshot_every: int = 24, shard: Column | None = None
+) -> Changelog:
+    """A changelog of additions and withdrawals of rows with the columns of ``rows``."""
+    schema = StructType([*rows.schema, StructField(SIGN, IntegerType())])
+    return Changelog(rows.sparkSession, location, schema, net, snapshot_every, shard)
+
+
+def signed(rows: DataFrame, sign: int) -> DataFrame:
     return rows.selectExpr("*", f"{sign} AS {SIGN}")
 
 
-def _net(rows: DataFrame) -> DataFrame:
+def net(rows: DataFrame) -> DataFrame:
     """Cancel additions against withdrawals."""
     columns = [name for name in rows.columns if name != SIGN]
     totals = rows.groupBy(*columns).agg(F.expr(f"CAST(sum({SIGN}) AS INT) AS {SIGN}"))

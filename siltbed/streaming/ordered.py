@@ -1,17 +1,28 @@
-"""Order-dependent results over streams whose rows may arrive in any order."""
+"""Order-dependent results over streams whose rows may arrive in any order.
+
+``layout`` holds further settings of a :class:`Fold`, such as ``n_shards``.
+"""
 
 from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from siltbed.functions.sql import quoted
 from siltbed.functions.times import time_slot
 from siltbed.operators.dedup import keep_last
-from siltbed.operators.sequences import CHUNK_BITS, chunk_of, coalesce_intervals, take_until
+from siltbed.operators.sequences import (
+    CHUNK_BITS,
+    chunk_of,
+    coalesce_intervals,
+    distinct_until_changed,
+    take_until,
+)
+from siltbed.storage import Workspace
 from siltbed.streaming.changelog import KeyedTable
-from siltbed.streaming.fold import Fold
+from siltbed.streaming.fold import SIGN, Fold, net, signed, signed_log
 
 
 def latest_rows(
@@ -29,7 +40,12 @@ def latest_rows(
 
 
 def fold_bursts(
-    stream: DataFrame, location: str, keys: Sequence[str], time: str, max_gap: timedelta
+    stream: DataFrame,
+    location: str,
+    keys: Sequence[str],
+    time: str,
+    max_gap: timedelta,
+    **layout: int,
 ) -> Fold:
     """Each key's bursts of rows at most ``max_gap`` apart: first_at, last_at and n_messages.
 
@@ -54,43 +70,74 @@ def fold_bursts(
             bursts, keys, ("first_at", "last_at"), F.lit(max_gap), n_messages=F.sum("n_messages")
         )
 
-    return Fold(stream, location, keys, summarise, combine)
+    return Fold(stream, location, keys, summarise, combine, **layout)
 
 
-def fold_stretches(
-    stream: DataFrame,
-    location: str,
-    entity: Sequence[str],
-    sequence: str,
-    value: str,
-    chunk_bits: int = CHUNK_BITS,
-) -> Fold:
-    """The first event of each stretch of consecutive sequence numbers with one ``value``.
+class ChangeFeed:
+    """Each entity's first event and those whose ``value`` differs from the event before.
 
-    These are the events that are, or that a late event could still make, a change: a late event
-    fits only into the gaps between stretches. All others are dropped as they arrive. The result
-    has the stream's columns, ``stretch_end`` and ``chunk``; ``distinct_until_changed`` over it
-    gives the changes as known so far.
+    Every batch reports the changes that it brings, and withdraws those that a late event undoes. A
+    late event fits only into the gaps between stretches of consecutive sequence numbers with one
+    value, so ``stretches`` keeps just the first event and the end of each.
     """
-    keys = [*entity, "chunk"]
-    others = [name for name in stream.columns if name not in (*entity, sequence, value)]
 
-    def summarise(batch: DataFrame) -> DataFrame:
-        return batch.distinct().withColumns(
-            {"chunk": chunk_of(sequence, chunk_bits), "stretch_end": F.col(sequence)}
-        )
+    def __init__(
+        self,
+        stream: DataFrame,
+        location: str,
+        entity: Sequence[str],
+        sequence: str,
+        value: str,
+        chunk_bits: int = CHUNK_BITS,
+        **layout: int,
+    ) -> None:
+        others = [name for name in stream.columns if name not in (*entity, sequence, value)]
+
+        def summarise(batch: DataFrame) -> DataFrame:
+            return batch.distinct().withColumns(
+                {"chunk": chunk_of(sequence, chunk_bits), "stretch_end": F.col(sequence)}
+            )
 
-    def combine(stretches: DataFrame) -> DataFrame:
-        firsts = {name: F.min_by(name, sequence) for name in others}
-        return coalesce_intervals(
-            stretches, [*keys, value], (sequence, "stretch_end"), F.lit(1), **firsts
-        )
+        def combine(stretches: DataFrame) -> DataFrame:
+            firsts = {name: F.min_by(name, sequence) for name in others}
+            return coalesce_intervals(
+                stretches, [*entity, "chunk", value], (sequence, "stretch_end"), F.lit(1), **firsts
+            )
 
-    return Fold(stream, location, keys, summarise, combine)
+        self._stream, self._entity, self._sequence, self._value = stream, entity, sequence, value
+        self.stretches = Fold(stream, f"{location}/stretches", entity, summarise, combine, **layout)
+        self._reports = signed_log(stream, f"{location}/reports")
+
+    def writer(self) -> DataStreamWriter:
+        return self._stream.writeStream.foreachBatch(self._apply)
+
+    def read(self) -> DataFrame:
+        """The changes as known after all batches so far."""
+        return self._reports.read().drop(SIGN)
+
+    def changes(self, batch_id: int) -> DataFrame:
+        """The events that one batch reported, with the sign 1, or withdrew, with -1."""
+        return self._reports.changes(batch_id)
+
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        before = self.stretches.apply(batch, batch_id)
+        after = net(signed(before, 1).unionByName(self.stretches.changes(batch_id)))
+        # With the sign as part of the entity, one pass finds the changes before and after.
+        both = signed(before, -1).unionByName(after)
+        with Workspace(batch.sparkSession, "changes") as scratch:
+            found = distinct_until_changed(
+                both, [*self._entity, SIGN], self._sequence, self._value, scratch
+            )
+            self._reports.record(net(found.select(*self._stream.columns, SIGN)), batch_id)
 
 
 def fold_until(
-    stream: DataFrame, location: str, entity: Sequence[str], sequence: str, stop_when: str
+    stream: DataFrame,
+    location: str,
+    entity: Sequence[str],
+    sequence: str,
+    stop_when: str,
+    **layout: int,
 ) -> Fold:
     """Each entity's distinct events up to its first one that meets ``stop_when``.
 
@@ -101,4 +148,4 @@ def fold_until(
     def combine(events: DataFrame) -> DataFrame:
         return take_until(events, entity, sequence, stop_when, keep_stop=True).distinct()
 
-    return Fold(stream, location, entity, summarise=lambda batch: batch, combine=combine)
+    return Fold(stream, location, entity, lambda batch: batch, combine, **layout)

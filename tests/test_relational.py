@@ -1,15 +1,11 @@
-"""The relational sinks: SQLite, and JDBC on the in-process Derby that comes with Spark."""
-
-import sqlite3
+"""The relational sink, on the in-process Derby that comes with Spark."""
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from siltbed import JdbcTable, RelationalTable, SqliteTable, relational_sink
-from siltbed.jobs import recovery, recovery_sql, relational, relational_sql, streams, streams_sql
-from siltbed.sinks import sqlite
-from siltbed.sinks.relational import MissingTableError
+from siltbed import JdbcTable, relational_sink
+from siltbed.jobs import relational, relational_sql
+from siltbed.sinks.jdbc import AlreadyCoveredError, MissingTableError, Stretch
 from siltbed.storage import unique_name
 from tests.support.results import assert_same_rows, sql_rows
 from tests.support.tables import DERBY_URL, batch
@@ -21,43 +17,48 @@ def rows(spark):
 
 
 @pytest.fixture
-def over_jdbc(spark) -> JdbcTable:
-    return JdbcTable(spark, DERBY_URL, unique_name("test"), rows_per_connection=2)
+def uncreated(spark) -> JdbcTable:
+    return JdbcTable(spark, DERBY_URL, unique_name("test"))
 
 
 @pytest.fixture
-def in_sqlite(spark, tmp_path) -> SqliteTable:
-    return SqliteTable(spark, tmp_path / "test.sqlite", "test")
+def target(uncreated, rows) -> JdbcTable:
+    uncreated.create(rows.schema)
+    return uncreated
 
 
-@pytest.fixture(params=["over_jdbc", "in_sqlite"])
-def uncreated(request) -> RelationalTable:
-    return request.getfixturevalue(request.param)
+@pytest.fixture(params=[JdbcTable.append, JdbcTable.append_once])
+def append(request):
+    return request.param
 
 
-@pytest.fixture
-def target(uncreated, rows) -> RelationalTable:
-    uncreated.create(rows.schema)
-    return uncreated
+def table_names(spark) -> set[str]:
+    listing = spark.read.jdbc(DERBY_URL, "SYS.SYSTABLES").select("TABLENAME")
+    return {name for (name,) in listing.collect()}
 
 
-def leftovers(target: RelationalTable) -> set:
-    if isinstance(target, SqliteTable):
-        return set(target.path.parent.iterdir()) - {target.path}
-    listing = target.spark.read.jdbc(target.url, "SYS.SYSTABLES").select("TABLENAME").collect()
-    return {name for (name,) in listing if name.startswith(f"{target.name.upper()}_")}
+def leftovers(target: JdbcTable) -> set[str]:
+    prefix = f"{target.name.upper()}_"
+    return {name for name in table_names(target.spark) if name.startswith(prefix)}
 
 
-def test_appends_add_up_and_leave_nothing_staged(target, rows):
+def deliver(target: JdbcTable, offsets: range, consumer_group: str = "mirror") -> None:
+    messages = target.spark.range(offsets.start, offsets.stop).selectExpr(
+        "id", "'t' AS topic", "INT(id % 2) AS log_partition", "id AS log_offset"
+    )
+    relational_sink(target, ["id"], consumer_group)(messages)
+
+
+def test_appends_add_up_and_leave_nothing_staged(target, rows, append):
     assert target.read().isEmpty()
-    target.append(rows)
-    target.append(rows.limit(0))
-    target.append(rows.select("note", "group_id", "id"))
+    append(target, rows)
+    append(target, rows.limit(0))
+    append(target, rows.select("note", "group_id", "id"))
     assert_same_rows(target.read(), rows.union(rows))
     assert not leftovers(target)
 
 
-def test_values_come_back_unchanged(spark, uncreated):
+def test_values_come_back_unchanged(spark, uncreated, append):
     rows = spark.sql(
         """SELECT id, id = 1 AS flag, array(-999999.99, 0.10, NULL)[id] AS amount,
             array(DATE '0001-01-01', DATE '9999-12-31', NULL)[id] AS day,
@@ -67,78 +68,91 @@ def test_values_come_back_unchanged(spark, uncreated):
         FROM range(3)"""
     )
     uncreated.create(rows.schema)
-    uncreated.append(rows)
+    append(uncreated, rows)
     assert uncreated.read().dtypes == rows.dtypes
     assert_same_rows(uncreated.read(), rows)
 
 
+def test_days_that_jdbc_lacks_arrive_unchanged_or_not_at_all(spark, uncreated):
+    rows = spark.sql("SELECT DATE '1582-10-10' AS day")
+    uncreated.create(rows.schema)
+    with pytest.raises(PySparkException, match="1582"):
+        uncreated.append(rows)
+    uncreated.append_once(rows)
+    assert_same_rows(uncreated.read(), rows)
+
+
+def test_a_plain_append_writes_to_its_table_alone(target, rows, monkeypatch):
+    written, write = [], JdbcTable._write
+    monkeypatch.setattr(JdbcTable, "_write", lambda *work: written.append(work[2:]) or write(*work))
+    target.append(rows)
+    assert written == [(target.name, "append")]
+
+
 def test_a_failed_append_leaves_nothing_behind(spark, target):
     failing = spark.range(100).selectExpr("IF(id = 99, raise_error('lost'), id) AS id")
     with pytest.raises(PySparkException):
-        target.append(failing, covers={"source": range(100)})
+        target.append_once(failing, [Stretch("source", 0, 100)])
     assert target.read().count() == 0
-    assert target.progress() == {}
+    assert target.uncovered([Stretch("source", 0, 100)]) == [("source", 0, 100)]
     assert leftovers(target) <= {target.ledger.upper()}
 
 
-def test_tasks_that_commit_twice_double_no_row(over_jdbc, rows, monkeypatch):
+def test_tasks_that_commit_twice_double_no_row(target, rows, monkeypatch):
     def write_twice(table, staged, name):
         monkeypatch.undo()
         table._write(staged, name)
         table._write(staged, name, "append")
 
-    over_jdbc.create(rows.schema)
     monkeypatch.setattr(JdbcTable, "_write", write_twice)
-    over_jdbc.append(rows)
-    assert_same_rows(over_jdbc.read(), rows)
-
-
-def test_parts_of_lost_tasks_double_no_row(in_sqlite, rows, monkeypatch):
-    write = sqlite._write_parts
-    monkeypatch.setattr(sqlite, "_write_parts", lambda *work: write(*work) and write(*work))
-    in_sqlite.create(rows.schema)
-    in_sqlite.append(rows)
-    assert_same_rows(in_sqlite.read(), rows)
+    target.append_once(rows)
+    assert_same_rows(target.read(), rows)
 
 
 def test_positions_are_covered_once(target, rows):
-    assert target.progress() == {}
-    target.append(rows, covers={"it's": range(3), "other": range(2**40)})
-    with pytest.raises((Py4JJavaError, sqlite3.IntegrityError), match="(?i)unique"):
-        target.append(rows, covers={"new": range(1), "it's": range(2, 5)})
-    target.append(rows, covers={"it's": range(7, 9)})
-    assert target.progress() == {"it's": 9, "other": 2**40}
+    target.append_once(rows, [Stretch("it's", 0, 3), Stretch("other", 0, 2**40)])
+    with pytest.raises(AlreadyCoveredError):
+        target.append_once(rows, [Stretch("new", 0, 1), Stretch("it's", 2, 5)])
+    target.append_once(rows, [Stretch("it's", 7, 9)])
+    asked = [Stretch("it's", 1, 12), Stretch("other", 5, 2**40), Stretch("new", 0, 1)]
+    assert target.uncovered(asked) == [("it's", 3, 7), ("it's", 9, 12), ("new", 0, 1)]
     assert target.read().count() == 8
 
 
-def test_replayed_messages_are_appended_once_per_consumer(spark, target):
-    def deliver(consumer_group: str, n_messages: int) -> None:
-        messages = spark.range(n_messages).selectExpr(
-            "id", "'t' AS topic", "INT(id % 2) AS log_partition", "id AS log_offset"
-        )
-        relational_sink(target, ["id"], consumer_group)(messages)
-
+def test_replayed_messages_are_appended_once_per_consumer(target):
     for n_messages in (1, 4, 4):
-        deliver("mirror", n_messages)
-    deliver("other", 1)
+        deliver(target, range(n_messages))
+    deliver(target, range(1), "other")
     assert sorted(row.id for row in target.read().collect()) == [0, 0, 1, 2, 3]
 
 
+def test_a_backfill_adds_the_offsets_below_those_appended_before(target):
+    for offsets in (range(5, 10), range(10), range(10)):
+        deliver(target, offsets)
+    assert sorted(row.id for row in target.read().collect()) == list(range(10))
+
+
+def test_a_read_is_shared_by_key_ranges(spark, target):
+    target.append(spark.range(800))
+    shares = target.read().selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert [90 < n < 110 for _, n in shares.collect()] == [True] * target.max_connections
+
+
 def test_append_missing_matches_null_keys(spark, target, rows):
     target.append(rows)
     target.append_missing(batch(spark, (None, None), (5, 2)), ["id", "group_id"])
     assert_same_rows(target.read(), rows.union(batch(spark, (5, 2))))
 
 
-def test_columns_match_whatever_case_the_database_keeps(uncreated, rows):
+def test_columns_match_whatever_case_the_database_keeps(uncreated, rows, append):
     uncreated.create(rows.toDF("ID", "GROUP_ID", "NOTE").schema)
-    uncreated.append(rows)
+    append(uncreated, rows)
     assert_same_rows(uncreated.read().toDF(*rows.columns), rows)
 
 
-def test_appending_never_creates_the_table(uncreated, rows):
+def test_appending_never_creates_the_table(uncreated, rows, append):
     with pytest.raises(MissingTableError):
-        uncreated.append(rows)
+        append(uncreated, rows)
 
 
 def test_credentials_stay_out_of_logs(spark):
@@ -146,19 +160,9 @@ def test_credentials_stay_out_of_logs(spark):
     assert "made-up" not in repr(JdbcTable(spark, DERBY_URL, "t", {"password": "made-up"}))
 
 
-@pytest.mark.parametrize(
-    ("job", "sql"),
-    [
-        (relational.mirror_catch_up, relational_sql.MIRROR_CATCH_UP),
-        (recovery.restart_relational_append, recovery_sql.RESTART_RELATIONAL_APPEND),
-        (streams.stream_relational_append, streams_sql.STREAM_RELATIONAL_APPEND),
-    ],
-    ids=["catch_up", "restart", "stream"],
-)
-def test_jobs_use_the_database_that_the_session_names(spark, sample_dir, capsys, job, sql):
-    session = spark.newSession()
+def test_jobs_use_the_database_that_the_session_names(spark, sample_dir):
+    session, before = spark.newSession(), table_names(spark)
     session.conf.set("spark.siltbed.jdbc.url", DERBY_URL)
-    result = job(session, sample_dir)
-    result.explain()
-    assert "JDBCRelation" in capsys.readouterr().out
-    assert_same_rows(result, sql_rows(sample_dir, sql))
+    result = relational.mirror_catch_up(session, sample_dir)
+    assert_same_rows(result, sql_rows(sample_dir, relational_sql.MIRROR_CATCH_UP))
+    assert len(table_names(spark) - before) == 1

@@ -7,13 +7,14 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from siltbed import BatchFolder
 from siltbed.operators import joins
 from siltbed.operators.dedup import keep_last
 from siltbed.operators.sequences import distinct_until_changed, take_until
 from siltbed.session import STATE_ON_DISK
 from siltbed.storage import Workspace
 from siltbed.streaming.fold import Fold
-from siltbed.streaming.ordered import fold_bursts, fold_stretches, fold_until, latest_rows
+from siltbed.streaming.ordered import ChangeFeed, fold_bursts, fold_until, latest_rows
 from siltbed.streaming.replay import Replay
 from siltbed.streaming.writers import first_sightings, upsert_stream
 from tests.support.results import assert_same_rows, tuples_of
@@ -65,7 +66,7 @@ def test_latest_rows(events, tmp_path):
     assert_same_rows(latest.read(), keep_last(events, ["entity"], ["seq"]))
 
 
-def test_a_large_replay_keeps_its_state_on_disk_and_leaves_the_session_as_it_was(
+def test_a_replay_keeps_its_state_on_disk_and_leaves_the_session_as_it_was(
     spark, tmp_path, monkeypatch
 ):
     monkeypatch.setattr("siltbed.streaming.replay.ROWS_PER_STATE_PARTITION", 1)
@@ -97,13 +98,29 @@ def test_an_outdated_row_does_not_revive_a_deleted_key(spark, tmp_path):
 def test_changes_with_late_events(spark, events, tmp_path, arrival):
     def changes(rows):
         kept = distinct_until_changed(rows, ["entity"], "seq", "value", Workspace(spark))
-        return kept.select(*events.columns, "change_no")
+        return kept.select(*events.columns)
 
     replay = Replay(events, arrival)
-    fold = fold_stretches(replay.stream, str(tmp_path), ["entity"], "seq", "value", chunk_bits=5)
-    replay.play(fold.writer(), crash=True)
-    assert_same_rows(changes(fold.read()), changes(events))
-    assert fold.read().count() < events.count() / 3
+    feed = ChangeFeed(replay.stream, str(tmp_path), ["entity"], "seq", "value", 5, n_shards=4)
+    replay.play(feed.writer(), crash=True)
+    assert_same_rows(feed.read(), changes(events))
+    assert feed.stretches.read().count() < events.count() / 3
+
+    inbox = Path(replay.checkpoint).with_name("inbox")
+    first_delivery = spark.read.parquet(str(inbox / "0"))
+    assert_same_rows(feed.changes(0), changes(first_delivery).selectExpr("*", "1 AS change_sign"))
+    assert feed.changes(1).where("change_sign < 0").count() > 0
+
+
+def test_a_batch_opens_only_the_shards_of_its_keys(spark, tmp_path):
+    rows = spark.range(200)
+    distinct = type(rows).distinct
+    fold = Fold(rows, str(tmp_path), ["id"], distinct, distinct, n_shards=8)
+    fold.apply(rows, 0)
+    built_on = fold.apply(spark.range(5, 6), 1)
+    assert built_on.collect() == [(5,)]
+    assert len({Path(name).parent for name in built_on.inputFiles()}) == 1
+    assert len({Path(name).parent for name in fold.read().inputFiles()}) == 8
 
 
 def test_a_late_stop_withdraws_what_came_after_it(events, tmp_path):
@@ -129,10 +146,12 @@ def test_a_late_row_joins_two_bursts(spark, tmp_path):
 
 def test_first_sightings_survive_a_crash(spark, events, tmp_path):
     replay = Replay(events, SHUFFLED)
-    firsts = first_sightings(replay.stream, ["entity", "value"], spread_by=["seq"])
-    replay.play(firsts.writeStream.format("parquet").option("path", str(tmp_path)), crash=True)
-    emitted = spark.read.parquet(str(tmp_path)).select("entity", "value")
-    assert_same_rows(emitted, events.select("entity", "value").distinct())
+    output, keys = BatchFolder(spark, str(tmp_path)), ["entity", "value"]
+    replay.play(first_sightings(replay.stream, keys, output), crash=True)
+    distinct = events.select(keys).distinct()
+    assert_same_rows(output.read(events.schema).select(keys), distinct)
+    assert [path.name for path in Path(replay.checkpoint, "state").iterdir()] == ["0"]
+    assert spark.read.format("statestore").load(replay.checkpoint).count() == distinct.count()
 
 
 def test_a_streaming_aggregate_keeps_a_table_current_through_a_crash(events, new_table):
