@@ -3,8 +3,10 @@
 import re
 from collections import Counter
 from dataclasses import dataclass, field
+from enum import IntEnum
 from functools import lru_cache
 from html.parser import HTMLParser
+from itertools import count
 from typing import NamedTuple, Self
 
 # Elements of HTML by what they mean for a page's text.
@@ -45,16 +47,28 @@ _MARKUP = re.compile(r"<[!/?A-Za-z]")
 _MOST_NESTING = 256
 
 
+class Region(IntEnum):
+    """How closely the markup itself says that a text is the page's content."""
+
+    PAGE = 0
+    MAIN = 1
+    ARTICLE = 2
+
+
 @dataclass(eq=False, slots=True)
 class TagPath:
-    """The block elements from the root down to a text. Inline elements are not part of it."""
+    """The block elements from the root down to a text. Inline elements are not part of it.
+
+    ``furniture`` has a word for each element on the way that is marked as something else than
+    content, such as ``nav`` or ``comments``.
+    """
 
     tag: str = ""
     parent: "TagPath | None" = None
     depth: int = 0
     is_layout: bool = True
-    in_article: bool = False
-    furniture: str | None = None
+    region: Region = Region.PAGE
+    furniture: tuple[str, ...] = ()
     _children: dict[tuple[str, str], "TagPath"] = field(default_factory=dict)
 
     def child(self, tag: str, names: str = "") -> Self:
@@ -62,22 +76,25 @@ class TagPath:
         if self.depth == _MOST_NESTING:
             return self.parent.child(tag, names)
         if (tag, names) not in self._children:
-            is_main = tag == "main" or "main" in names.split()
-            furniture = self.furniture
-            if is_main or tag == "article" and furniture == "form":
-                furniture = None
-            elif tag == "h1" and furniture == "header" and self.in_article:
-                furniture = None
+            region, furniture = self.region, self.furniture
+            if tag == "main":
+                region, furniture = max(region, Region.MAIN), ()
+            elif tag == "article":
+                region = Region.ARTICLE
+            elif tag == "h1" and furniture == ("header",) and region:
+                furniture = ()
+            furniture += _furniture(tag, names)
             is_layout = tag not in _PROSE or tag == "td" and bool(names)
-            in_article = self.in_article or is_main or tag == "article"
-            furniture = furniture or _furniture(tag, names)
-            path = TagPath(tag, self, self.depth + 1, is_layout, in_article, furniture)
+            path = TagPath(tag, self, self.depth + 1, is_layout, region, furniture)
             self._children[tag, names] = path
         return self._children[tag, names]
 
 
 class Block(NamedTuple):
+    """``box`` numbers the element around the block's own; ``n_linked`` counts text in links."""
+
     path: TagPath
+    box: int
     text: str
     n_linked: int
 
@@ -94,13 +111,13 @@ def text_blocks(html: str) -> list[Block]:
 
 
 @lru_cache(maxsize=4096)
-def _furniture(tag: str, names: str) -> str | None:
+def _furniture(tag: str, names: str) -> tuple[str, ...]:
     if tag in _FURNITURE:
-        return tag
+        return (tag,)
     if tag in ("html", "body", "main"):
-        return None
+        return ()
     own = " ".join(name for name in names.split() if not name.startswith(_DESCRIBING_PREFIXES))
-    return min(_FURNITURE_WORDS.intersection(map(str.lower, _WORD.findall(own))), default=None)
+    return tuple(sorted(_FURNITURE_WORDS.intersection(map(str.lower, _WORD.findall(own))))[:1])
 
 
 class _Open(NamedTuple):
@@ -108,6 +125,7 @@ class _Open(NamedTuple):
     path: TagPath
     is_unseen: bool
     in_link: bool
+    boxes: tuple[int, int]
 
 
 class _Parser(HTMLParser):
@@ -116,7 +134,8 @@ class _Parser(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self._open = [_Open("", TagPath(), False, False)]
+        self._open = [_Open("", TagPath(), False, False, (0, 0))]
+        self._numbers = count(1)
         self._n_open: Counter[str] = Counter()
         self._texts: list[str] = []
         self._n_linked = 0
@@ -129,7 +148,7 @@ class _Parser(HTMLParser):
         if tag in _VOID:
             self._texts.append(" " if tag == "br" else "")
             return
-        _, path, is_unseen, in_link = self._open[-1]
+        _, path, is_unseen, in_link, boxes = self._open[-1]
         given = {name: value or "" for name, value in attrs}
         # The ids of headings and paragraphs are anchors made of their own words.
         keys = ("class", "role") if tag in _PROSE and tag != "ul" else ("class", "id", "role")
@@ -137,10 +156,11 @@ class _Parser(HTMLParser):
         is_unseen |= tag in _UNSEEN or "hidden" in given
         is_unseen |= "style" in given and bool(_HIDING_STYLE.search(given["style"]))
         if tag in _BLOCKS:
-            path = path.child(tag, names)
+            path, boxes = path.child(tag, names), (boxes[1], next(self._numbers))
         elif names and not self._n_open["code"]:
-            is_unseen |= _furniture(tag, names) is not None
-        self._open.append(_Open(tag, path, is_unseen, in_link or tag == "a" and "href" in given))
+            is_unseen |= bool(_furniture(tag, names))
+        in_link |= tag == "a" and "href" in given
+        self._open.append(_Open(tag, path, is_unseen, in_link, boxes))
         self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -162,5 +182,6 @@ class _Parser(HTMLParser):
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._texts).split()):
-            self.blocks.append(Block(self._open[-1].path, text, min(self._n_linked, len(text))))
+            inner, n_linked = self._open[-1], min(self._n_linked, len(text))
+            self.blocks.append(Block(inner.path, inner.boxes[0], text, n_linked))
         self._texts, self._n_linked = [], 0

@@ -1,6 +1,6 @@
 """The article of a web page, found by the ratios of its tag paths.
 
-An article's blocks share a few paths, which carry much text and punctuation, in all and per block.
+An article's blocks share a few paths, which carry much text and punctuation per box and per block.
 Each path's four measures are fused into a score. Scores are then smoothed: a path lends its score
 to blocks that are near on the page and in the tree, which lifts headings and lists. Paths that
 reach a share of the best score are the content. See Wu et al., "Web news extraction via path
@@ -11,21 +11,24 @@ import re
 from collections import defaultdict
 from collections.abc import Sequence
 from functools import cache
-from math import exp
+from math import exp, prod
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from siltbed.llm.cluster import ship_code, utf8
-from siltbed.llm.html_blocks import Block, TagPath, text_blocks
+from siltbed.llm.html_blocks import Block, Region, TagPath, text_blocks
 
 _PUNCTUATION = re.compile(r"[.,;:!?。，、；：！？،؟।]")
 _KERNEL = [exp(-(gap**2) / (2 * 6.0**2)) for gap in range(1, 7)]
 
-# What is left of a score after passing an element of prose, a box in an article, and any other box.
-_ACROSS_PROSE, _ACROSS_ARTICLE_BOX, _ACROSS_BOX = 0.96, 0.85, 0.35
-_OUTSIDE_ARTICLE = 0.05
+# What is left of a score after passing an element of prose, or a box in each region.
+_ACROSS_PROSE = 0.96
+_ACROSS_BOX = {Region.PAGE: 0.35, Region.MAIN: 0.6, Region.ARTICLE: 0.85}
+_OUTSIDE_BEST_REGION = 0.15
+# Some sites wrap the whole page in a form, or in a box that is named after the sidebar in it.
+_WRAPPERS = {"form", "sidebar"}
 
 
 def extract_main_text(
@@ -46,12 +49,12 @@ def extract_main_text(
 
 def main_text(html: str, threshold: float = 0.4) -> str:
     """The blocks of the paths that score ``threshold`` times the best, joined by blank lines."""
-    blocks = [_with_link_leaf(block) for block in text_blocks(html) if not block.path.furniture]
+    blocks = [_with_link_leaf(block) for block in _without_furniture(text_blocks(html))]
     by_path = defaultdict(list)
     for block in blocks:
         by_path[block.path].append(block)
-    has_article = any(path.in_article for path in by_path)
-    trust = {path: _trust(own, has_article) for path, own in by_path.items()}
+    best_region = max((path.region for path in by_path), default=Region.PAGE)
+    trust = {path: _trust(own, best_region) for path, own in by_path.items()}
     scores = {path: _fused(own) * trust[path] for path, own in by_path.items()}
     lent = _smoothed(blocks, scores)
     enough = threshold * max(scores.values(), default=0)
@@ -59,6 +62,13 @@ def main_text(html: str, threshold: float = 0.4) -> str:
     return "\n\n".join(block.text for block in blocks if block.path in content)
 
 
+def _without_furniture(blocks: Sequence[Block]) -> list[Block]:
+    """A marked element that holds the page's title may be a mere wrapper."""
+    around_titles = (block.path.furniture for block in blocks if block.path.tag == "h1")
+    wrapper = min(filter(_WRAPPERS.issuperset, around_titles), default=())
+    return [block for block in blocks if block.path.furniture in ((), wrapper)]
+
+
 def _with_link_leaf(block: Block) -> Block:
     """A box that holds little but links has its text on a path of its own."""
     is_links = block.path.is_layout and 2 * block.n_linked > len(block.text)
@@ -66,23 +76,23 @@ def _with_link_leaf(block: Block) -> Block:
 
 
 def _fused(blocks: Sequence[Block]) -> float:
-    """The geometric mean of a path's length and punctuation, in all and per block."""
+    """The geometric mean of a path's length and punctuation, per box and per block.
+
+    An article fills one box, whereas comments and teasers each have their own.
+    """
     length = sum(len(block.text) for block in blocks)
     marks = sum(len(_PUNCTUATION.findall(block.text)) for block in blocks)
-    return (length * (length / len(blocks)) * (1 + marks) * (1 + marks / len(blocks))) ** 0.25
+    n_boxes = len({block.box for block in blocks})
+    return prod(length / n * (1 + marks / n) for n in (n_boxes, len(blocks))) ** 0.25
 
 
-def _trust(blocks: Sequence[Block], has_article: bool) -> float:
-    """Text counts less in links, and outside the article if the page marks one."""
+def _trust(blocks: Sequence[Block], best_region: Region) -> float:
+    """Text counts less in links, and outside what the page marks as its content."""
     path = blocks[0].path
-    if has_article and not path.in_article:
-        weight = _OUTSIDE_ARTICLE
-    elif path.in_article and path.tag == "h1":
+    if path.region and path.tag == "h1":
         return 1.0
-    else:
-        weight = 1.0
     linked = sum(block.n_linked for block in blocks) / sum(len(block.text) for block in blocks)
-    return weight * (1 - linked**2)
+    return (1.0 if path.region == best_region else _OUTSIDE_BEST_REGION) * (1 - linked**2)
 
 
 def _smoothed(blocks: Sequence[Block], scores: dict[TagPath, float]) -> dict[TagPath, float]:
@@ -105,9 +115,6 @@ def _kinship(one: TagPath, other: TagPath) -> float:
     while one is not other:
         if one.depth < other.depth:
             one, other = other, one
-        if one.is_layout:
-            left *= _ACROSS_ARTICLE_BOX if one.parent.in_article else _ACROSS_BOX
-        else:
-            left *= _ACROSS_PROSE
+        left *= _ACROSS_BOX[one.parent.region] if one.is_layout else _ACROSS_PROSE
         one = one.parent
     return left

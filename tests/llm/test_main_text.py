@@ -32,8 +32,10 @@ CHATTER = "<p>I think, as I said before, that this is long, rambling, and quite
         f'<table><tr><td class="l">{LINKS}<td class="m">{BODY}<td class="r">Weather: rain</table>',
         f"<form><div>{CHATTER}</div><article>{BODY}</article></form>",
         f"<article>{BODY.replace('<h1', '<header><h1').replace('h1><p', 'h1>By us</header><p')}",
+        f'<div class="sidebar-left"><div class="sidebar">{CHATTER}</div><div>{BODY}</div></div>',
+        f'<main><div class="x">{BODY}</div>' + '<div class="y"><p>Well said, I agree.</div>' * 40,
     ],
-    ids=["marked", "unmarked", "table", "in a form", "own header"],
+    ids=["marked", "unmarked", "table", "in a form", "own header", "wrapped", "many replies"],
 )
 def test_the_article_is_found_in_any_layout(page):
     assert main_text(page) == ARTICLE
