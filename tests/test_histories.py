@@ -9,7 +9,7 @@ from siltbed import (
     BatchFolder,
     FileOffsetStore,
     Ingestion,
-    SqliteTable,
+    JdbcTable,
     TableLog,
     TopicSpec,
     VersionedTable,
@@ -19,8 +19,9 @@ from siltbed import (
     table_sink,
     upsert,
 )
+from siltbed.storage import unique_name
 from siltbed.table import writer
-from tests.support.tables import batch, contents
+from tests.support.tables import DERBY_URL, batch, contents
 
 
 def inserted(stored: dict, rows: list[tuple]) -> dict:
@@ -55,6 +56,7 @@ def test_random_changes_leave_what_a_dictionary_holds(spark, new_table):
         before, model = model, change(model, rows)
         for group_id in {key[1] for key, _ in before.items() ^ model.items()}:
             versions[group_id] += 1
+        table.spec = replace(table.spec, copy_stored_rows=size < 90)
         CHANGES[change](table, batch(spark, *rows))
         expected = [(*key, versions[key[1]], note) for key, note in model.items()]
         assert sorted(contents(table, "note"), key=str) == sorted(expected, key=str)
@@ -68,13 +70,14 @@ class Stop(Exception):
     ("owner", "step"),
     [
         (BatchFolder, "write"),
-        (writer, "write_folders"),
+        (writer, "write_files"),
+        (writer.Rewrite, "write"),
         (VersionedTable, "register"),
         (VersionedTable, "unregister"),
-        (SqliteTable, "append"),
+        (JdbcTable, "append_once"),
         (FileOffsetStore, "commit"),
     ],
-    ids=["quarantine", "folders", "register", "unregister", "append", "commit"],
+    ids=["quarantine", "files", "folders", "register", "unregister", "append", "commit"],
 )
 def test_a_run_may_stop_after_any_step(spark, new_table, tmp_path, monkeypatch, owner, step):
     def log_of(n_messages: int) -> TableLog:
@@ -85,7 +88,7 @@ def test_a_run_may_stop_after_any_step(spark, new_table, tmp_path, monkeypatch,
         do(*arguments)
         raise Stop
 
-    table, mirror = new_table(), SqliteTable(spark, tmp_path / "mirror.sqlite", "mirror")
+    table, mirror = new_table(), JdbcTable(spark, DERBY_URL, unique_name("mirror"))
     insert_new(table, batch(spark, (0, 1)))
     mirror.create(spark.range(0).schema)
     run = Ingestion(
