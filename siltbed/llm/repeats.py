@@ -20,14 +20,14 @@ from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from siltbed.llm import arrays
 from siltbed.llm.bwt import START, build_transform, smallest_labels
-from siltbed.llm.cluster import Steps, column, task_count, utf8
+from siltbed.llm.cluster import Steps, column, per_key, task_count, utf8
 from siltbed.llm.tally import TextBlocks
 
 # Between the steps, a range counts in the bytes of all texts of its block.
@@ -303,11 +303,9 @@ def _repeats_among(pieces: DataFrame, width: int, steps: Steps) -> DataFrame:
         .groupBy("shard")
         .applyInArrow(lambda shard: _search_shard(shard, width, folder), _SPAN)
     )
-    crowded = (
-        pieces.where("cell IS NULL AND piece IS NOT NULL")
-        .withColumn("first", F.min("id").over(Window.partitionBy("piece")))
-        .where("id > first")
-    )
+    single = pieces.where("cell IS NULL AND piece IS NOT NULL")
+    firsts = per_key(single, "piece", F.min("id").alias("first"))
+    crowded = single.join(firsts, "piece").where("id > first")
     copies, span = pieces.where("piece IS NULL"), by_suffix.columns
     return by_suffix.union(crowded.select(span)).union(copies.select(span))
 
