@@ -35,7 +35,7 @@ _SPAN = "block BIGINT, start INT, end INT"
 _CUT = "repeats ARRAY<STRUCT<start: INT, end: INT>>, kept BINARY"
 _SIGHTING = np.dtype([("cell", "<u4"), ("count", "<u2")])
 _WINDOWS_PER_SLICE = 1 << 16
-_PIECES_PER_SHARD = 40_000
+_BYTES_PER_SHARD = 3 << 20
 _PIECES_PER_SLICE = 4_000
 
 
@@ -296,7 +296,8 @@ def _least_by_kind(values: np.ndarray, kinds: np.ndarray, n_kinds: int) -> np.nd
 def _repeats_among(pieces: DataFrame, width: int, steps: Steps) -> DataFrame:
     """The ranges of the pieces whose windows occur under a smaller id."""
     filed, folder = pieces.where("cell IS NOT NULL"), steps.root
-    n_shards = task_count(pieces.sparkSession, filed.count(), _PIECES_PER_SHARD)
+    n_bytes = filed.selectExpr("sum(end - start)").first()[0] or 0
+    n_shards = task_count(pieces.sparkSession, n_bytes, _BYTES_PER_SHARD)
     by_suffix = steps.save(
         filed.withColumn("shard", F.pmod(F.xxhash64("cell"), F.lit(n_shards)).cast("int"))
         .repartitionById(n_shards, "shard")
