@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from siltbed.llm import arrays
 from siltbed.llm.cluster import Steps, bounded_sample, column, ship_code
-from siltbed.llm.hamming import Ball, BinaryCoder, MultiIndex, norms
+from siltbed.llm.hamming import SUBSTRING_BITS, Ball, BinaryCoder, MultiIndex, norms
 
+_SHARD_BYTES = 48 << 20
 _QUERIES_PER_BLOCK = 4_096
 _FOUND = pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())])
 
@@ -67,7 +68,7 @@ class VectorIndex:
         queries: DataFrame,
         k: int = 20,
         confidence: float = 0.95,
-        shard_size: int = 16_384,
+        shard_size: int | None = None,
         id_col: str = "vec_id",
         vector_col: str = "embedding",
     ) -> DataFrame:
@@ -75,9 +76,12 @@ class VectorIndex:
 
         ``confidence`` is the chance, were the bits independent, that the final radius holds a
         vector as good as a shard's k-th. Ties go to the smaller id. A query never finds its own id,
-        and an id that several rows share counts once, with its best score.
+        and an id that several rows share counts once, with its best score. Larger shards take fewer
+        probes in all, so by default one has as many rows as fit into 48 MB.
         """
         queries, coder = _usable(queries, id_col, vector_col), self.coder
+        width, n_bits = coder.rotation.shape
+        shard_size = shard_size or ceil(_SHARD_BYTES / 8 / (width + n_bits // SUBSTRING_BITS))
         n_shards = ceil(max(self.rows.count(), 1) / shard_size)
         n_cores = self.rows.sparkSession.sparkContext.defaultParallelism
         n_blocks = max(ceil(queries.count() / _QUERIES_PER_BLOCK), ceil(n_cores / n_shards))
