@@ -22,6 +22,8 @@ _ARCHIVE = f"{_PACKAGE.name}-tasks.zip"
 _SHIPPING = Lock()
 _MOST_BUCKETS = 100_000
 _MOST_BROADCAST_FACTS = 500_000
+# A key's salts are gathered as the bits of one long.
+_SALTS = 64
 
 # Once a step's table is written, nothing reads the step's shuffle files again.
 _WHILE_SAVING = {
@@ -90,14 +92,18 @@ class Steps(Workspace):
             self.spark.sql(f"DROP TABLE {name}")
 
 
-def per_key(rows: DataFrame, key: str, *aggregates: Column) -> DataFrame:
-    """Aggregates to be joined back to their rows, however many of these have one key.
+def with_key_totals(rows: DataFrame, key: str, spread_by: str, *aggregates: Column) -> DataFrame:
+    """Each row that has a key, with the named ``aggregates`` over all rows of that key.
 
-    Adaptive execution splits a hot key only if both sides are shuffled for the join itself.
-    Grouping by the key in a struct keeps the join from building on the aggregation's shuffle.
+    Unlike a window, this never brings a key's rows to one task. They are salted by ``spread_by``,
+    and the aggregates are copied to just the salts that the key has, so a rare key costs no copies.
+    Adaptive execution can split a salt further, as both sides are shuffled for the join itself.
     """
-    grouped = rows.groupBy(F.struct(key).alias(key)).agg(*aggregates)
-    return grouped.withColumn(key, F.col(key)[key])
+    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(_SALTS)).cast("int"))
+    totals = salted.groupBy(key).agg(F.expr("bit_or(shiftleft(1L, _salt)) AS _salts"), *aggregates)
+    salts = F.expr(f"filter(sequence(0, {_SALTS - 1}), salt -> getbit(_salts, salt) = 1)")
+    copies = totals.withColumn("_salt", F.explode(salts)).drop("_salts")
+    return salted.join(copies, [key, "_salt"]).drop("_salt")
 
 
 def beside_texts(facts: DataFrame, n_facts: int | None = None) -> DataFrame:

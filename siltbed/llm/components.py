@@ -1,13 +1,13 @@
 """Connected components by alternating large-star and small-star steps.
 
 See Kiveris et al., "Connected components in MapReduce and beyond" (2014). A hub's links are reduced
-before each shuffle and split in each join, so no task needs a whole component.
+before each shuffle and salted in each join, so no task needs a whole component.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from siltbed.llm.cluster import Steps, per_key
+from siltbed.llm.cluster import Steps, with_key_totals
 
 
 def connected_components(links: DataFrame, steps: Steps) -> DataFrame:
@@ -25,14 +25,14 @@ def connected_components(links: DataFrame, steps: Steps) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move each edge from its smaller end to that end's smallest neighbour."""
-    lowest = per_key(edges, "node", F.min("root")).toDF("root", "lowest")
-    return edges.join(lowest, "root", "left").selectExpr("node", "coalesce(lowest, root) AS root")
+    both_ways = edges.selectExpr("stack(2, node, root, root, node) AS (node, root)")
+    moved = with_key_totals(both_ways, "root", "node", F.min("node").alias("lowest"))
+    return moved.where("node > root").selectExpr("node", "least(lowest, root) AS root")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the smallest of them."""
-    lowest = per_key(edges, "node", F.min("root").alias("lowest"))
-    moved = edges.join(lowest, "node")
+    moved = with_key_totals(edges, "node", "root", F.min("root").alias("lowest"))
     return moved.selectExpr("if(root = lowest, node, root) AS node", "lowest AS root").distinct()
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from siltbed.llm import arrays
-from siltbed.llm.cluster import Steps, column, per_key, task_count, utf8, without_ids
+from siltbed.llm.cluster import Steps, column, task_count, utf8, with_key_totals, without_ids
 from siltbed.llm.components import connected_components
 from siltbed.llm.prefix_tree import PrefixTree, as_bits
 from siltbed.llm.tally import TextBlocks
@@ -70,11 +70,8 @@ def similar_pairs(
             "greatest(one, other) AS right_id",
             "n_common / n_all AS jaccard",
         )
-        members = join.sets.join(join.firsts, "digest", "left").select(
-            F.col("id").alias(id_col),
-            F.col("size").alias("n_shingles"),
-            F.coalesce("first", "id").alias("representative_id"),
-        )
+        unique = join.sets.where("digest IS NULL").selectExpr("id", "size", "id AS first")
+        members = unique.union(join.copies).toDF(id_col, "n_shingles", "representative_id")
         results = Steps(docs.sparkSession, "pairs")
         pairs = pairs.where("left_id < right_id").distinct()
         return SimilarPairs(results.save(pairs), results.save(members))
@@ -219,7 +216,8 @@ class _Join:
             rarities = scratch.save(blocks.tally(shingles.counts, _rarities, _BYTES_PER_SHINGLE))
             self.sets = steps.save(blocks.with_answers(rarities, shingles.ordered, _SETS), "sets")
         self._open = self.sets.where("digest IS NOT NULL")
-        self.firsts = per_key(self._open, "digest", F.min("id").alias("first"))
+        copies = with_key_totals(self._open, "digest", "id", F.min("id").alias("first"))
+        self.copies = copies.select("id", "size", "first")
         self._members = steps.save(self._group_members(), "members")
 
     def all_links(self) -> DataFrame:
@@ -231,7 +229,7 @@ class _Join:
         What is then left to compare is each member outside the bulk with all others.
         """
         members = _chunked(self._members, self._chunk_size)
-        copies = self._open.join(self.firsts, "digest").select("id", "first")
+        copies = self.copies.select("id", "first")
         links = self._links(members, _parent_and_children(), spanning=True)
         roots = connected_components(links.select("one", "other").union(copies), self._steps)
 
@@ -239,19 +237,20 @@ class _Join:
         large = self._steps.save(large.selectExpr("home", "id", "size", "nvl(root, id) AS root"))
         if large.isEmpty():
             return roots
-        rest = _bulk_last(large, self._chunk_size)
+        rest = _bulk_last(large, self._chunk_size, self._steps)
         links = self._links(rest, _chunks_below("n_partners"), spanning=True)
         return connected_components(links.select("one", "other").union(roots), self._steps)
 
     def _group_members(self) -> DataFrame:
         """The first shingle that two similar sets share is in both prefixes, and early in one."""
-        distinct = self._open.join(self.firsts.toDF("digest", "id"), ["digest", "id"], "left_semi")
+        firsts = self._open.groupBy("digest").agg(F.min("id").alias("id"))
+        distinct = self._open.join(firsts, ["digest", "id"], "left_semi")
         prefixes = distinct.selectExpr(
             "id", "size", "n_early", "posexplode(prefix) AS (place, shingle)"
         ).selectExpr("id", "size", "shingle", "place < n_early AS early")
         useful = F.expr("count(*) > 1 AND max(early) AS useful")
-        homes = per_key(prefixes, "shingle", F.min("id").alias("home"), useful).where("useful")
-        return prefixes.join(homes, "shingle").select("home", "id", "size").distinct()
+        housed = with_key_totals(prefixes, "shingle", "id", F.min("id").alias("home"), useful)
+        return housed.where("useful").select("home", "id", "size").distinct()
 
     def _links(self, members: DataFrame, partners: Column, spanning: bool = False) -> DataFrame:
         """Search each member's chunk with its ``partners``: chunks of the same group."""
@@ -285,24 +284,24 @@ def _n_chunks(chunk_size: int, among: str = "true") -> Column:
 
 
 def _chunked(members: DataFrame, chunk_size: int) -> DataFrame:
-    counts = per_key(members, "home", _n_chunks(chunk_size).alias("n_chunks"))
-    chunk = F.pmod(F.xxhash64("home", "id"), "n_chunks")
-    return members.join(counts, "home").withColumn("chunk", chunk)
+    counted = with_key_totals(members, "home", "id", _n_chunks(chunk_size).alias("n_chunks"))
+    return counted.withColumn("chunk", F.pmod(F.xxhash64("home", "id"), "n_chunks"))
 
 
-def _bulk_last(members: DataFrame, chunk_size: int) -> DataFrame:
+def _bulk_last(members: DataFrame, chunk_size: int, steps: Steps) -> DataFrame:
     """Chunk each group anew, with its largest component in chunks that need not meet each other."""
-    sizes = members.groupBy("home", "root").count()
-    bulks = per_key(sizes, "home", F.max(F.struct("count", "root"))["root"].alias("bulk"))
-    members = members.join(bulks, "home")
-    counts = per_key(
-        members,
+    parts = members.withColumn("part", F.xxhash64("home", "root"))
+    sized = with_key_totals(parts, "part", "id", F.count("*").alias("n_linked"))
+    bulk = F.max(F.struct("n_linked", "root"))["root"].alias("bulk")
+    counted = with_key_totals(
+        steps.save(with_key_totals(sized, "home", "id", bulk), "bulks"),
         "home",
+        "id",
         _n_chunks(chunk_size, "root <> bulk").alias("n_outside"),
         _n_chunks(chunk_size, "root = bulk").alias("n_inside"),
     )
     draw = "xxhash64(home, id)"
-    return members.join(counts.where("n_outside > 0"), "home").selectExpr(
+    return counted.where("n_outside > 0").selectExpr(
         "home",
         "id",
         "size",

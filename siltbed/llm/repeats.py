@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from siltbed.llm import arrays
 from siltbed.llm.bwt import START, build_transform, smallest_labels
-from siltbed.llm.cluster import Steps, column, per_key, task_count, utf8
+from siltbed.llm.cluster import Steps, column, task_count, utf8, with_key_totals
 from siltbed.llm.tally import TextBlocks
 
 # Between the steps, a range counts in the bytes of all texts of its block.
@@ -305,8 +305,8 @@ def _repeats_among(pieces: DataFrame, width: int, steps: Steps) -> DataFrame:
         .applyInArrow(lambda shard: _search_shard(shard, width, folder), _SPAN)
     )
     single = pieces.where("cell IS NULL AND piece IS NOT NULL")
-    firsts = per_key(single, "piece", F.min("id").alias("first"))
-    crowded = single.join(firsts, "piece").where("id > first")
+    first = F.min("id").alias("first")
+    crowded = with_key_totals(single, "piece", "block", first).where("id > first")
     copies, span = pieces.where("piece IS NULL"), by_suffix.columns
     return by_suffix.union(crowded.select(span)).union(copies.select(span))
 

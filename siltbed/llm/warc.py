@@ -28,10 +28,10 @@ from siltbed.llm.cluster import (
     beside_texts,
     column,
     file_system,
-    per_key,
     ship_code,
     task_count,
     utf8,
+    with_key_totals,
 )
 from siltbed.operators.joins import present_in
 from siltbed.storage import unique_name
@@ -106,8 +106,9 @@ class WarcArchive:
         with Steps(spark, "archive") as steps:
             large = pages.where(F.length("payload") >= min_revisit_bytes)
             contents = steps.save(large.select("page_id", "content"))
-            firsts = per_key(contents, "content", F.min("page_id").alias("refers_to"))
-            revisits = contents.join(firsts, "content").where("page_id > refers_to").distinct()
+            first = F.min("page_id").alias("refers_to")
+            referring = with_key_totals(contents, "content", "page_id", first)
+            revisits = referring.where("page_id > refers_to").distinct()
             marked = pages.join(beside_texts(steps.save(revisits)), ["page_id", "content"], "left")
             index = marked.select("page_id", "url", "refers_to", "payload").mapInArrow(
                 writer.write, from_arrow_schema(_INDEX)
