@@ -1,11 +1,17 @@
 """Dialogues of any number of speakers as chat samples, once from each speaker's side."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from siltbed.llm.cluster import Steps, column, with_total_before
+from siltbed.llm import arrays
+from siltbed.llm.cluster import Steps, column, ship_code, with_total_before
+from siltbed.llm.tokens import BYTES_PER_BATCH, Encoder
 from siltbed.metadata import lookup
 
 _TURN = ["conv_id", "is_unnumbered", "turn", "speaker", "text"]
@@ -42,7 +48,7 @@ def rotate_perspectives(
     A null text is empty, a null or blank speaker is ``unknown``, and turns without a number come
     last. Turns with one number go by speaker and text, and repeated rows are all rendered. Rows
     without a dialogue are left out, as are other columns. In headers, all but letters, digits,
-    dots and hyphens of a name become ``_``.
+    dots and hyphens of a name become ``_``. Bytes of a text that are not UTF-8 become U+FFFD.
     """
     speaker = F.nullif(F.trim(column(speaker_col).cast("string")), F.lit(""))
     turns = turns.select(
@@ -50,7 +56,7 @@ def rotate_perspectives(
         column(turn_col).isNull(),
         column(turn_col),
         F.coalesce(speaker, F.lit("unknown")),
-        F.coalesce(column(text_col).cast("string"), F.lit("")),
+        F.coalesce(F.make_valid_utf8(column(text_col).cast("string")), F.lit("")),
     )
     turns = turns.toDF(*_TURN).where("conv_id IS NOT NULL")
 
@@ -78,6 +84,39 @@ def rotate_perspectives(
     return _rendered(views, template, system_speaker)
 
 
+def with_token_masks(samples: DataFrame, encoder: Encoder) -> DataFrame:
+    """Give :func:`rotate_perspectives` samples ``input_ids`` and a ``loss_mask`` of equal length.
+
+    A text is encoded stretch by stretch between the edges of its loss spans, so that no token is
+    half header and half reply, and a reply has the ids that a model would generate after its
+    header. No end id is added, as the template ends each message. Every row stays with its other
+    columns, apart from older ones of the two new names.
+    """
+    ship_code(samples.sparkSession)
+    samples = samples.drop("input_ids", "loss_mask")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.bounded_batches(batches, "text", BYTES_PER_BATCH):
+            stretches, is_trained, firsts = [], [], [0]
+            for text, spans in zip(batch["text"].to_pylist(), batch["loss_spans"].to_pylist()):
+                edges = [0, *(edge for span in spans for edge in span.values()), len(text)]
+                stretches += [text[start:end] for start, end in pairwise(edges)]
+                is_trained += [False, True] * len(spans) + [False]
+                firsts.append(len(stretches))
+            ids, offsets = encoder.without_ends(pa.array(stretches, pa.string()))
+            mask, bounds = np.repeat(is_trained, np.diff(offsets)), offsets[firsts].astype(np.int32)
+            for name, values in (("input_ids", ids.astype(np.int32)), ("loss_mask", mask)):
+                batch = batch.append_column(name, pa.ListArray.from_arrays(bounds, values))
+            yield batch
+
+    # Spark cannot hand a task columns whose names need quoting, so the others go by number.
+    names, used = samples.columns, ("text", "loss_spans")
+    numbered = samples.toDF(*(name if name in used else f"_{n}" for n, name in enumerate(names)))
+    added = "input_ids ARRAY<INT>, loss_mask ARRAY<BOOLEAN>"
+    masked = numbered.mapInArrow(encode, f"{numbered.schema.toNullable().toDDL()}, {added}")
+    return masked.toDF(*names, "input_ids", "loss_mask")
+
+
 def _in_parts(counted: DataFrame, turns_per_sample: int, steps: Steps) -> DataFrame:
     placed = with_total_before(counted, _TURN, "count", "place", steps)
     firsts = placed.groupBy("conv_id").agg(F.min("place").alias("first"))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from siltbed.jobs.tables import read_table
-from siltbed.llm.chat import rotate_perspectives
+from siltbed.llm.chat import rotate_perspectives, with_token_masks
 from siltbed.llm.decontamination import find_leaks
 from siltbed.llm.jaccard import near_duplicate_groups
 from siltbed.llm.main_text import extract_main_text
@@ -37,7 +37,8 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def chat_perspectives(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn each conversation into a masked training sample for each of its participants."""
-    return rotate_perspectives(read_table(spark, data_dir, "conversations"))
+    samples = rotate_perspectives(read_table(spark, data_dir, "conversations"))
+    return with_token_masks(samples, Encoder(tokenizer_path(PACKING_TOKENIZER), END_ID))
 
 
 def token_shards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,9 +39,13 @@ class Encoder:
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between the texts. Null is empty."""
-        ids, offsets = _memory(self._definition).encode(*arrays.flat_bytes(texts))
+        ids, offsets = self.without_ends(texts)
         return np.insert(ids, offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
+    def without_ends(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The same for parts of texts, which get no end id."""
+        return _memory(self._definition).encode(*arrays.flat_bytes(texts))
+
 
 class _Memory:
     """A tokenizer with the ids of the words that it has encoded; it outlasts a worker's tasks."""

@@ -1,11 +1,12 @@
 from collections import defaultdict
-from itertools import batched
+from itertools import batched, chain, pairwise
 
 import pytest
 
 from siltbed.llm import jobs
-from siltbed.llm.chat import rotate_perspectives
-from tests.llm.support import frame, sample_rows, with_clashes
+from siltbed.llm.chat import rotate_perspectives, with_token_masks
+from siltbed.llm.tokens import Encoder, tokenizer_path
+from tests.llm.support import frame, plain_ids, sample_rows, with_clashes
 
 TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 
@@ -29,6 +30,21 @@ def brute_force(rows: list[tuple], turns_per_sample: int) -> list[tuple]:
     return sorted(samples)
 
 
+def with_plain_masks(sample: tuple) -> tuple:
+    *_, text, spans = sample
+    ids, mask = [], []
+    for start, end in pairwise([0, *chain(*spans), len(text)]):
+        own = plain_ids(jobs.PACKING_TOKENIZER, text[start:end])[:-1]
+        ids += own
+        mask += [(start, end) in spans] * len(own)
+    return *sample, ids, mask
+
+
+@pytest.fixture
+def encoder() -> Encoder:
+    return Encoder(tokenizer_path(jobs.PACKING_TOKENIZER), jobs.END_ID)
+
+
 def test_each_participant_is_the_assistant_once(spark):
     # The chat turns are made up for the test.
     said = [("system", "Be kind."), ("Ann Lee", "Hi 🙂"), ("bo", "Hello"), ("cy", "Hey")]
@@ -58,8 +74,23 @@ def test_odd_and_long_dialogues_equal_brute_force(spark, turns_per_sample):
 
 def test_the_job_equals_brute_force(spark, sample_dir):
     rows = sample_rows(sample_dir, "conversations", "conv_id", "turn", "role", "text")
-    assert sorted(jobs.chat_perspectives(spark, sample_dir).collect()) == brute_force(rows, 256)
+    expected = list(map(with_plain_masks, brute_force(rows, 256)))
+    assert sorted(jobs.chat_perspectives(spark, sample_dir).collect()) == expected
+
+
+def test_odd_samples_get_token_masks(spark, encoder):
+    # The chat turns and the broken byte that replaces "#" are made up for the test.
+    rows = [(1, 0, "a", None), (1, 1, "b", "\n🙂 #"), (1, 2, "b", "so long " * 40_000)]
+    broken = "replace(text, '#', CAST(X'FF' AS STRING)) AS text"
+    turns = frame(spark, rows, TURNS).selectExpr("conv_id", "turn", "role", broken)
+    samples = with_clashes(rotate_perspectives(turns, turns_per_sample=2), "loss_mask")
+    masked = with_token_masks(samples, encoder)
+
+    mended = [(*row, text and text.replace("#", "\ufffd")) for *row, text in rows]
+    expected = list(map(with_plain_masks, brute_force(mended, 2)))
+    assert masked.columns[-3:] == ["odd.name", "input_ids", "loss_mask"]
+    assert sorted(masked.drop("odd.name").collect()) == expected
 
 
-def test_no_turns_give_no_samples(spark):
-    assert rotate_perspectives(frame(spark, [], TURNS)).collect() == []
+def test_no_turns_give_no_samples(spark, encoder):
+    assert with_token_masks(rotate_perspectives(frame(spark, [], TURNS)), encoder).collect() == []
