@@ -1,10 +1,11 @@
 """Benchmark items in a corpus, also with other numbers, names and units. All of it is Spark SQL.
 
 A text's *template* is its words in one case, with a typed placeholder in each *slot*: a number, a
-unit or a capitalised name. Windows of templates, and of the plain words, are hashed and joined with
-the benchmark's. Windows that hit one item at about the same shift form a passage. A passage counts
-if it is long enough and fills the item's slots consistently: what is the same in the item is the
-same in the passage, and different people stay different. A long literal quotation always counts.
+unit, a capitalised name or a pronoun that goes with one. Windows of templates, and of the plain
+words, are hashed and joined with the benchmark's. Windows that hit one item at about the same shift
+form a passage. A passage counts if it is long enough and fills the item's slots consistently: what
+is the same in the item is the same in the passage, and different people stay different. A long
+literal quotation always counts.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,9 +16,10 @@ from siltbed.operators.joins import narrow_to
 
 _WORD = r"[\p{L}\p{M}]++|\p{N}++(?:[.,]\p{N}++)*+"
 _DOCUMENT = ["doc_id", "doc_version"]
+_ITEM = ["item_id", "item_version"]
 _MOST_DRIFT = 3
 
-# English number words, units, and words that begin sentences without being names.
+# English number words, units, gendered pronouns, and words that begin sentences without being names.
 NUMBER_WORDS = """
     zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen
     sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety
@@ -32,6 +34,7 @@ UNITS = """
     cent cents dollar dollars euro euros yen rupee rupees percent degree degrees celsius fahrenheit
     watt watts volt volts joule joules calorie calories kb mb gb
 """.upper().split()
+PRONOUNS = "he him his himself she her hers herself".upper().split()
 SENTENCE_OPENERS = """
     a after all an and are as at before but by calculate can compute did do does during each every
     find for from given he her his how if in is it its let of on she since so solve suppose that the
@@ -63,19 +66,20 @@ def find_leaks(
     """
     steps = Steps(docs.sparkSession, "leaks")
     docs = _keyed(docs, id_col, text_col, "doc")
-    items = steps.save(_canonical(_keyed(benchmark, item_id_col, item_text_col, "item").distinct()))
+    items = _canonical(_keyed(benchmark, item_id_col, item_text_col, "item").distinct())
+    items = steps.save(items.withColumn("n_needed", F.least(F.lit(min_words), F.size("words"))))
 
     # A window of mostly slots would fit any table of figures; its plain words still count.
     n_slots = f"size(array_compact(slice(slots, at + 1, {window})))"
     wanted = _windows(items, window).where(f"NOT is_template OR 2 * {n_slots} <= {window}")
-    wanted = steps.save(wanted.selectExpr("key", "item_id", "item_version", "at AS item_at"))
-    hits = _windows(_canonical(docs), window).select(*_DOCUMENT, "at", "key", "is_template")
-    passages = steps.save(_passages(hits.join(beside_texts(wanted), "key"), window))
+    wanted = steps.save(wanted.selectExpr("key", *_ITEM, "at AS item_at", "n_needed"))
+    windows = _windows(_canonical(docs), window).select(*_DOCUMENT, "at", "key", "is_template")
+    seen = steps.save(windows.join(beside_texts(wanted.select("key")), "key", "left_semi"))
+    passages = steps.save(_passages(_hits(seen, wanted, window, min_words, steps), window))
 
     suspects = _canonical(narrow_to(docs, passages, ["doc_id"], passages.count()))
     judged = _with_slot_checks(
-        passages.join(items, ["item_id", "item_version"])
-        .withColumn("n_needed", F.least(F.lit(min_words), F.size("words")))
+        passages.join(items, _ITEM)
         .where("size(pairs) >= n_needed")
         .join(suspects.selectExpr("doc_id", "doc_version", "words AS found"), _DOCUMENT)
     ).where(f"consistency >= {min_consistency} OR is_quotation")
@@ -112,6 +116,7 @@ def _canonical(texts: DataFrame) -> DataFrame:
         return (
             F.when(is_figure | word.isin(NUMBER_WORDS), "<number>")
             .when(word.isin(UNITS), "<unit>")
+            .when(word.isin(PRONOUNS), "<pronoun>")
             .when(is_name, "<name>")
         )
 
@@ -145,13 +150,35 @@ def _windows(canonical: DataFrame, window: int) -> DataFrame:
     )
 
 
+def _hits(
+    seen: DataFrame, wanted: DataFrame, window: int, min_words: int, steps: Steps
+) -> DataFrame:
+    """Pair the windows ``seen`` in documents with the items', wherever a passage may come of it.
+
+    An item's most often seen windows are *stock* as long as they cover too few words for a passage.
+    Every passage has one of its other windows then, so stock ones are looked up only in documents
+    that those have hit. A phrase that many items and many documents share does not pair them all.
+    """
+    # A position has at most two windows, so a full frame covers enough words by itself.
+    by_frequency = Window.partitionBy(_ITEM).orderBy(F.desc("count"), "item_at", "key")
+    so_far = by_frequency.rowsBetween(-2 * min_words, 0)
+    spans = F.collect_list(F.expr(f"sequence(item_at, item_at + {window - 1})")).over(so_far)
+    is_stock = F.size(F.array_distinct(F.flatten(spans))) < F.col("n_needed")
+    met = wanted.join(seen.groupBy("key").count(), "key")
+    met = beside_texts(steps.save(met.select("key", *_ITEM, "item_at", is_stock.alias("is_stock"))))
+
+    telling = seen.join(met.where("NOT is_stock"), "key")
+    asked = telling.select(*_DOCUMENT, *_ITEM).distinct().join(met.where("is_stock"), _ITEM)
+    return telling.unionByName(asked.join(seen, [*_DOCUMENT, "key"]))
+
+
 def _passages(hits: DataFrame, window: int) -> DataFrame:
     """Each passage's ``pairs``: for every matched word of the item, its place in the document.
 
     A passage may drift by a few words, as when a name gains a surname. Where an item repeats itself
     and so fits at several shifts, each word follows the shift with the most hits.
     """
-    match = [*_DOCUMENT, "item_id", "item_version"]
+    match = [*_DOCUMENT, *_ITEM]
     by_shift = Window.partitionBy(match).orderBy("shift")
     drift = F.col("shift") - F.lag("shift").over(by_shift)
 
@@ -181,9 +208,12 @@ def _passages(hits: DataFrame, window: int) -> DataFrame:
 
 
 def _with_slot_checks(passages: DataFrame) -> DataFrame:
-    """A binding is a slot's value in the item together with its value in the document."""
+    """A binding is a slot's value in the item together with its value in the document.
+
+    Pronouns bind nothing, as one "her" may rightly become both "him" and "his".
+    """
     bindings = """array_distinct(transform(
-        filter(pairs, pair -> slots[pair.item_at] IS NOT NULL),
+        filter(pairs, pair -> slots[pair.item_at] <> '<pronoun>'),
         pair -> named_struct(
             'slot', slots[pair.item_at], 'was', words[pair.item_at], 'now', found[pair.at])))"""
     split_values = "size(bindings) - size(array_distinct(bindings.was))"

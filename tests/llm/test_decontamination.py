@@ -1,6 +1,6 @@
 import pytest
 
-from siltbed.llm import jobs
+from siltbed.llm import decontamination, jobs
 from siltbed.llm.decontamination import drop_leaks, find_leaks
 from tests.llm.support import frame, invented_words, sample_rows, tuples, with_clashes
 
@@ -54,6 +54,31 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(spark, benchm
     ]
 
 
+def test_pronouns_may_change_with_the_name(spark):
+    # The question is made up for the test.
+    item = "Maya has 8 pears. She gives her aunt 3, who thanks her. How many has she left herself?"
+    found = "Omar has 9 pears. He gives his aunt 5, who thanks him. How many has he left himself?"
+    leaks = find_leaks(frame(spark, [(1, found)]), frame(spark, [(2, item)], ITEMS))
+    assert tuples(leaks) == [(1, 2, 0, 18, 18, 3, 1.0)]
+
+
+def test_a_stock_phrase_pairs_nothing_but_counts_within_a_passage(spark, monkeypatch):
+    def asking(seed: int, n_words: int) -> str:
+        opening = "which of the following statements best describes the role of"
+        return " ".join([opening, *invented_words(seed, n_words)])
+
+    def counted(hits, window):
+        paired.update(map(tuple, hits.select("doc_id", "item_id").collect()))
+        return passages(hits, window)
+
+    paired, passages = set(), decontamination._passages
+    monkeypatch.setattr(decontamination, "_passages", counted)
+    items = frame(spark, [(n, asking(n, 12)) for n in range(50)], ITEMS)
+    docs = [(n, asking(n, 12)) for n in range(100, 150)] + [(7, asking(7, 3)), (8, asking(8, 2))]
+    assert tuples(find_leaks(frame(spark, docs), items)) == [(7, 7, 0, 13, 22, 0, 1.0)]
+    assert paired == {(7, 7)}
+
+
 def test_dropping_keeps_all_other_rows_with_their_columns(spark, benchmark):
     rows = [(1, ORIGINAL), (2, "clean"), (2, "clean"), (3, None), (None, ORIGINAL)]
     kept = drop_leaks(with_clashes(frame(spark, rows), "item_id"), benchmark)
