@@ -84,9 +84,9 @@ class Site:
 def restored_site(
     spark: SparkSession, data_dir: str, log: TableLog | None = None, **table_settings
 ) -> tuple[Site, VersionedTable]:
-    """A site with the account table and the consumers' positions restored, and its log measured."""
+    """A site with the account table and consumers' positions restored, and its topic measured."""
     site = Site(spark, data_dir, log)
     restore_accounts = partial(site.restore_accounts, **table_settings)
-    steps = [restore_accounts, site.restore_offsets, site.account_log.all_extents]
+    steps = [restore_accounts, site.restore_offsets, partial(site.account_log.measure, TOPIC)]
     table, *_ = side_by_side(spark, steps)
     return site, table

@@ -1,7 +1,6 @@
 """Message logs: anything that has topic partitions and can be read by offset range."""
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Iterable, Sequence
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Row
@@ -38,8 +37,9 @@ class TableLog:
     """A log kept as a table with ``topic``, ``log_partition`` and ``log_offset``.
 
     ``partitions`` lists what exists on the broker, including empty partitions. Without it, the
-    topics are those with messages and those named in ``topics``. The extents are measured once, in
-    one pass over three columns, so make a new ``TableLog`` to see messages that arrived since.
+    topics are those with messages and those named in ``topics``. A topic's extents are measured
+    once, from three columns of its own messages, so make a new ``TableLog`` to see messages that
+    arrived since. Asking for all topics measures them all in one pass.
     """
 
     def __init__(
@@ -48,33 +48,45 @@ class TableLog:
         self.messages = messages
         self._partitions = partitions
         self._named_topics = topics
+        self._measured: dict[str | None, list[Row]] = {}
 
     def topics(self) -> list[str]:
-        return sorted({*self._named_topics, *(row.topic for row in self._measured if row.listed)})
+        return sorted({*self._named_topics, *(row.topic for row in self.measure() if row.listed)})
 
     def extents(self, topic: str) -> list[OffsetRange]:
-        if topic not in self.topics():
+        rows = self.measure(topic)
+        if topic not in self._named_topics and not any(row.listed for row in rows):
             raise UnknownTopicError(f"no such topic: {topic}")
-        return [extent for extent in self.all_extents() if extent.topic == topic]
+        return _as_extents(rows)
 
     def all_extents(self, listed_only: bool = False) -> list[OffsetRange]:
         """The extents of all partitions, or only of those in the broker's list."""
-        rows = (row for row in self._measured if row.listed or not listed_only)
-        return sorted(OffsetRange(r.topic, r.log_partition, r.low, r.high) for r in rows)
+        return _as_extents(row for row in self.measure() if row.listed or not listed_only)
 
     def read(self, ranges: Sequence[OffsetRange]) -> DataFrame:
         return select_ranges(self.messages, ranges)
 
-    @cached_property
-    def _measured(self) -> list[Row]:
+    def measure(self, topic: str | None = None) -> list[Row]:
+        """Fix the ends of the partitions of one topic, or of all, unless that is done already."""
+        if topic not in self._measured:
+            if None in self._measured:
+                return [row for row in self._measured[None] if row.topic == topic]
+            ends = self._ends()
+            wanted = ends if topic is None else ends.where(F.col("topic") == topic)
+            self._measured[topic] = collect_metadata(wanted)
+        return self._measured[topic]
+
+    def _ends(self) -> DataFrame:
         has_list = self._partitions is not None
         offsets = self.messages.selectExpr(*PARTITION, "log_offset", f"{not has_list} AS listed")
         if has_list:
             offsets = offsets.union(self._partitions.selectExpr(*PARTITION, "NULL", "true"))
-        return collect_metadata(
-            offsets.groupBy(*PARTITION).agg(
-                F.expr("coalesce(min(log_offset), 0) AS low"),
-                F.expr("coalesce(max(log_offset) + 1, 0) AS high"),
-                F.expr("bool_or(listed) AS listed"),
-            )
+        return offsets.groupBy(*PARTITION).agg(
+            F.expr("coalesce(min(log_offset), 0) AS low"),
+            F.expr("coalesce(max(log_offset) + 1, 0) AS high"),
+            F.expr("bool_or(listed) AS listed"),
         )
+
+
+def _as_extents(rows: Iterable[Row]) -> list[OffsetRange]:
+    return sorted(OffsetRange(row.topic, row.log_partition, row.low, row.high) for row in rows)

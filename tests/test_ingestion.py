@@ -56,6 +56,20 @@ def test_each_run_begins_where_the_last_committed(ingestion, received):
     assert received == [0, 1, 2, 3]
 
 
+def test_measuring_a_topic_opens_no_files_of_other_topics(spark, tmp_path):
+    schema = "topic STRING, log_partition INT, log_offset BIGINT"
+    messages = metadata_frame(spark, [("t", 0, 4), ("t", 0, 9)], schema)
+    messages.write.parquet(str(tmp_path / "log"), partitionBy="topic")
+    # A corrupt file, made up for the test: reading it would fail.
+    (tmp_path / "log/topic=other").mkdir()
+    (tmp_path / "log/topic=other/part.parquet").write_text("not Parquet")
+
+    log = TableLog(spark.read.schema(schema).parquet(str(tmp_path / "log")))
+    assert log.extents("t") == [OffsetRange("t", 0, 4, 10)]
+    with pytest.raises(UnknownTopicError):
+        log.extents("absent")
+
+
 def test_capped_runs_read_everything_once(ingestion, received):
     reports = ingestion(range(10), max_messages=2).drain()
     assert [report.n_messages for report in reports] == [2] * 5
