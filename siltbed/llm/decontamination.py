@@ -60,6 +60,9 @@ def find_leaks(
     slot bindings that contradict no other. A passage needs ``min_words`` words in matching windows,
     or all of a shorter item. Case, punctuation and spacing never matter.
 
+    Slots alone would fit any table of figures. So unless it is a quotation, a passage needs half a
+    window's worth of words that are no slots, anywhere in it; one will do if it is the whole item.
+
     Null and empty texts, items of fewer than ``window`` words and rows without an id match nothing.
     Repeated rows count once, of equally long passages the first is given, and other columns are
     ignored.
@@ -69,20 +72,20 @@ def find_leaks(
     items = _canonical(_keyed(benchmark, item_id_col, item_text_col, "item").distinct())
     items = steps.save(items.withColumn("n_needed", F.least(F.lit(min_words), F.size("words"))))
 
-    # A window of mostly slots would fit any table of figures; its plain words still count.
-    n_slots = f"size(array_compact(slice(slots, at + 1, {window})))"
-    wanted = _windows(items, window).where(f"NOT is_template OR 2 * {n_slots} <= {window}")
-    wanted = steps.save(wanted.selectExpr("key", *_ITEM, "at AS item_at", "n_needed"))
+    is_blank = f"is_template AND size(array_compact(slice(slots, at + 1, {window}))) = {window}"
+    wanted = _windows(items, window).withColumn("is_blank", F.expr(is_blank))
+    wanted = steps.save(wanted.selectExpr("key", *_ITEM, "at AS item_at", "n_needed", "is_blank"))
     windows = _windows(_canonical(docs), window).select(*_DOCUMENT, "at", "key", "is_template")
     seen = steps.save(windows.join(beside_texts(wanted.select("key")), "key", "left_semi"))
     passages = steps.save(_passages(_hits(seen, wanted, window, min_words, steps), window))
 
     suspects = _canonical(narrow_to(docs, passages, ["doc_id"], passages.count()))
+    is_worded = f"2 * n_plain >= {window} OR (n_plain > 0 AND n_matched = n_item_words)"
     judged = _with_slot_checks(
         passages.join(items, _ITEM)
         .where("size(pairs) >= n_needed")
         .join(suspects.selectExpr("doc_id", "doc_version", "words AS found"), _DOCUMENT)
-    ).where(f"consistency >= {min_consistency} OR is_quotation")
+    ).where(f"(consistency >= {min_consistency} AND ({is_worded})) OR is_quotation")
     facts = F.struct("first_word", "n_matched", "n_item_words", "n_changed", "consistency")
     best = F.min(F.struct(-F.col("n_matched"), facts.alias("facts")))["facts"].alias("best")
     return judged.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
@@ -158,18 +161,27 @@ def _hits(
     An item's most often seen windows are *stock* as long as they cover too few words for a passage.
     Every passage has one of its other windows then, so stock ones are looked up only in documents
     that those have hit. A phrase that many items and many documents share does not pair them all.
+
+    A *blank* window, all slots, fits a table of figures at every shift, so it is looked up only at
+    the shifts where other windows have hit. Blank ones rank first: the words that they cover could
+    complete a passage of otherwise stock windows.
     """
     # A position has at most two windows, so a full frame covers enough words by itself.
-    by_frequency = Window.partitionBy(_ITEM).orderBy(F.desc("count"), "item_at", "key")
-    so_far = by_frequency.rowsBetween(-2 * min_words, 0)
+    order = F.desc("is_blank"), F.desc("count"), "item_at", "key"
+    so_far = Window.partitionBy(_ITEM).orderBy(*order).rowsBetween(-2 * min_words, 0)
     spans = F.collect_list(F.expr(f"sequence(item_at, item_at + {window - 1})")).over(so_far)
     is_stock = F.size(F.array_distinct(F.flatten(spans))) < F.col("n_needed")
-    met = wanted.join(seen.groupBy("key").count(), "key")
-    met = beside_texts(steps.save(met.select("key", *_ITEM, "item_at", is_stock.alias("is_stock"))))
+    met = wanted.join(seen.groupBy("key").count(), "key").withColumn("is_stock", is_stock)
+    met = beside_texts(steps.save(met.drop("n_needed", "count")))
+    blank, worded = met.where("is_blank"), met.where("NOT is_blank")
+
+    telling = seen.join(worded.where("NOT is_stock"), "key")
+    asked = telling.select(*_DOCUMENT, *_ITEM).distinct().join(worded.where("is_stock"), _ITEM)
+    hits = telling.unionByName(asked.join(seen, [*_DOCUMENT, "key"]))
 
-    telling = seen.join(met.where("NOT is_stock"), "key")
-    asked = telling.select(*_DOCUMENT, *_ITEM).distinct().join(met.where("is_stock"), _ITEM)
-    return telling.unionByName(asked.join(seen, [*_DOCUMENT, "key"]))
+    shifts = hits.selectExpr(*_DOCUMENT, *_ITEM, "at - item_at AS shift").distinct()
+    places = shifts.join(blank, _ITEM).withColumn("at", F.expr("item_at + shift")).drop("shift")
+    return hits.unionByName(places.join(seen, [*_DOCUMENT, "key", "at"]))
 
 
 def _passages(hits: DataFrame, window: int) -> DataFrame:
@@ -227,6 +239,7 @@ def _with_slot_checks(passages: DataFrame) -> DataFrame:
             "item_id",
             "array_min(pairs.at) AS first_word",
             "size(pairs) AS n_matched",
+            "size(filter(pairs, pair -> slots[pair.item_at] IS NULL)) AS n_plain",
             "size(words) AS n_item_words",
             "size(filter(bindings, binding -> binding.was <> binding.now)) AS n_changed",
             f"greatest(0, round(1 - {conflicts}, 6)) AS consistency",

@@ -62,6 +62,35 @@ def test_pronouns_may_change_with_the_name(spark):
     assert tuples(leaks) == [(1, 2, 0, 18, 18, 3, 1.0)]
 
 
+def test_questions_of_mostly_slots_are_found_with_all_numbers_changed(spark):
+    # The questions are made up for the test. Slots fill most of every window of the second and the
+    # last, and whole windows of the third.
+    questions = [
+        "Tom runs {} miles in {} hours. Ann runs {} miles in {} hours. Who is faster?",
+        "Ida has {} dollars, Max owes {} euros, Lea earns {} yen, Bo pays {} cents.",
+        "Find the mean of {} {} {} {} {} {} {} {} {} {} {} {}.",
+        "Convert {} feet {} inches to meters.",
+    ]
+    items = [(n, text.format(*range(1, 13))) for n, text in enumerate(questions)]
+    docs = [(n, text.format(*range(21, 33))) for n, text in enumerate(questions)]
+    docs += [(4, docs[1][1].removesuffix("24 cents.")), (5, docs[0][1].split("Ann")[0])]
+    assert tuples(find_leaks(frame(spark, docs), frame(spark, items, ITEMS))) == [
+        (0, 0, 0, 17, 17, 4, 1.0),
+        (1, 1, 0, 16, 16, 4, 1.0),
+        (2, 2, 0, 16, 16, 12, 1.0),
+        (3, 3, 0, 7, 7, 2, 1.0),
+        (4, 1, 0, 14, 16, 3, 1.0),
+    ]
+
+
+def test_other_figures_are_no_leak_for_sharing_a_few_words(spark):
+    # The question and the tables are made up for the test.
+    others = " ".join(map(str, range(500, 560)))
+    items = [(1, FIGURES), (2, f"Find the mean of {FIGURES}")]
+    docs = [f"a table of {others}", f"100 101 102 103 104 105 {others}", "the mean of 1 2 3 4 5 6"]
+    assert find_leaks(frame(spark, enumerate(docs)), frame(spark, items, ITEMS)).collect() == []
+
+
 def test_a_stock_phrase_pairs_nothing_but_counts_within_a_passage(spark, monkeypatch):
     def asking(seed: int, n_words: int) -> str:
         opening = "which of the following statements best describes the role of"
