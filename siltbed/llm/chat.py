@@ -43,7 +43,9 @@ def rotate_perspectives(
     A row has ``conv_id``, ``part``, ``speaker``, ``n_turns``, ``text`` and ``loss_spans``: the
     half-open ranges of code points that the speaker says, each with its end marker. The system is
     no participant and is never trained on. A dialogue of more than ``turns_per_sample`` turns goes
-    on in further parts, numbered from 0, so no row or task has to hold all of it.
+    on in further parts, numbered from 0, so no row or task has to hold all of it. Each of these
+    opens with its context: all earlier system turns and the ``turns_per_sample`` turns before its
+    own. Context counts in ``n_turns`` but has no loss spans, so every reply is trained on once.
 
     A null text is empty, a null or blank speaker is ``unknown``, and turns without a number come
     last. Turns with one number go by speaker and text, and repeated rows are all rendered. Rows
@@ -69,10 +71,10 @@ def rotate_perspectives(
 
     parts = (
         turns.join(long, "conv_id", "left_anti")
-        .withColumn("part", F.lit(0))
-        .unionByName(_in_parts(long_turns, turns_per_sample, steps))
+        .withColumns({"part": F.lit(0), "is_new": F.lit(True)})
+        .unionByName(_in_parts(long_turns, turns_per_sample, system_speaker, steps))
         .groupBy("conv_id", "part")
-        .agg(F.sort_array(F.collect_list(F.struct(_TURN[1:]))).alias("turns"))
+        .agg(F.sort_array(F.collect_list(F.struct(*_TURN[1:], "is_new"))).alias("turns"))
     )
     # A long dialogue's participants need not all speak in every part.
     speakers = "if(speaker IS NULL, array_distinct(turns.speaker), array(speaker))"
@@ -117,13 +119,23 @@ def with_token_masks(samples: DataFrame, encoder: Encoder) -> DataFrame:
     return masked.toDF(*names, "input_ids", "loss_mask")
 
 
-def _in_parts(counted: DataFrame, turns_per_sample: int, steps: Steps) -> DataFrame:
+def _in_parts(
+    counted: DataFrame, turns_per_sample: int, system_speaker: str, steps: Steps
+) -> DataFrame:
+    """Each turn in the ``part`` where it ``is_new``, and in the later ones that repeat it."""
     placed = with_total_before(counted, _TURN, "count", "place", steps)
-    firsts = placed.groupBy("conv_id").agg(F.min("place").alias("first"))
+    bounds = placed.groupBy("conv_id").agg(
+        F.min("place").alias("first"),
+        F.expr(f"(sum(count) - 1) DIV {turns_per_sample} AS last_part"),
+    )
+    is_system = F.col("speaker") == system_speaker
+    until = F.when(is_system, F.col("last_part")).otherwise(F.expr("least(home + 1, last_part)"))
     return (
-        placed.join(lookup(firsts), "conv_id")
+        placed.join(lookup(bounds), "conv_id")
         .selectExpr("*", "explode(sequence(place - first, place - first + count - 1)) AS number")
-        .selectExpr(*_TURN, f"number DIV {turns_per_sample} AS part")
+        .selectExpr("*", f"number DIV {turns_per_sample} AS home")
+        .withColumn("part", F.explode(F.sequence("home", until)))
+        .selectExpr(*_TURN, "part", "part = home AS is_new")
     )
 
 
@@ -137,13 +149,14 @@ def _rendered(views: DataFrame, template: ChatTemplate, system_speaker: str) ->
             .otherwise(F.format_string(template.user, name))
         )
         body = F.concat(turn["text"], F.lit(template.end))
-        return F.struct(is_own.alias("is_own"), header.alias("header"), body.alias("body"))
+        is_trained = (is_own & turn["is_new"]).alias("is_trained")
+        return F.struct(is_trained, header.alias("header"), body.alias("body"))
 
     def advance(so_far: Column, said: Column) -> Column:
         start = so_far["at"] + F.length(said["header"])
         end = start + F.length(said["body"])
         longer = F.array_append(so_far["spans"], F.struct(start.alias("start"), end.alias("end")))
-        spans = F.when(said["is_own"], longer).otherwise(so_far["spans"])
+        spans = F.when(said["is_trained"], longer).otherwise(so_far["spans"])
         return F.struct((end + len(template.separator)).alias("at"), spans.alias("spans"))
 
     def written(said: Column) -> Column:

@@ -19,13 +19,20 @@ def brute_force(rows: list[tuple], turns_per_sample: int) -> list[tuple]:
             dialogues[conv_id].append((turn is None, turn or 0, speaker, text or ""))
     for conv_id, turns in dialogues.items():
         for own in {speaker for *_, speaker, _ in turns} - {"system"}:
-            for part, some in enumerate(batched(sorted(turns), turns_per_sample)):
-                text, spans = "", []
-                for *_, speaker, said in some:
+            parts = list(batched(sorted(turns), turns_per_sample))
+            for part, new in enumerate(parts):
+                context = [
+                    turn
+                    for earlier in range(part)
+                    for turn in parts[earlier]
+                    if earlier == part - 1 or turn[2] == "system"
+                ]
+                some, text, spans = [*context, *new], "", []
+                for at, (*_, speaker, said) in enumerate(some):
                     roles = {own: "assistant", "system": "system"}
                     text += f"<|im_start|>{roles.get(speaker, f'user name={speaker}')}\n"
                     start, text = len(text), f"{text}{said}<|im_end|>\n"
-                    spans += [(start, len(text) - 1)] * (speaker == own)
+                    spans += [(start, len(text) - 1)] * (speaker == own and at >= len(context))
                 samples.append((conv_id, part, own, len(some), text, spans))
     return sorted(samples)
 
@@ -60,6 +67,22 @@ def test_each_participant_is_the_assistant_once(spark):
     assert trained == ["Hello<|im_end|>", "Bye<|im_end|>"]
 
 
+def test_every_reply_of_a_long_dialogue_is_trained_once_and_in_context(spark):
+    # The chat turns are made up for the test.
+    roles = ["system" if n in (0, 101) else ("bo", "ann")[n % 2] for n in range(800)]
+    rows = [(1, n, role, f"[{n}]") for n, role in enumerate(roles)]
+    samples = rotate_perspectives(frame(spark, rows, TURNS)).where("speaker = 'bo'")
+    trained = []
+    for sample in sorted(samples.collect()):
+        assert sample.text.startswith("<|im_start|>system\n[0]<|im_end|>")
+        for start, end in sample.loss_spans:
+            n = int(sample.text[start:end].removesuffix("<|im_end|>").strip("[]"))
+            needed = [m for m in range(n) if m >= n - 256 or roles[m] == "system"]
+            assert all(f"[{m}]" in sample.text[:start] for m in needed)
+            trained.append(n)
+    assert trained == list(range(2, 800, 2))
+
+
 @pytest.mark.parametrize("turns_per_sample", [7, 256])
 def test_odd_and_long_dialogues_equal_brute_force(spark, turns_per_sample):
     # The chat turns are made up for the test.
